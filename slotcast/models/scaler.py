@@ -1,0 +1,73 @@
+"""Z-scores whose fitting is separate from their use."""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple, Self
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
+
+
+def numeric_columns(rows: DataFrame) -> list[str]:
+    """The columns that can be scaled."""
+    return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+
+
+class Moments(NamedTuple):
+    """One input's statistics. The deviation is the sample's; undefined values are None."""
+
+    row_count: int
+    mean: float | None
+    deviation: float | None
+
+
+@dataclass(frozen=True)
+class Scaler:
+    """The statistics of each input. Applying them takes no join and no shuffle."""
+
+    moments: dict[str, Moments]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, inputs: Sequence[str]) -> Self:
+        """Fit in one pass, skipping nulls input by input."""
+        found = rows.selectExpr(
+            *[f"(count({x}), avg({x}), stddev_samp({x}) * int(min({x}) < max({x})))" for x in inputs]
+        ).first()
+        return cls({name: Moments(*values) for name, values in zip(inputs, found)})
+
+    @classmethod
+    def fit_cells(cls, cells: DataFrame, inputs: Sequence[str]) -> Self:
+        """Fit on a summary in which each row stands for `slots` rows with the same inputs."""
+        firsts = cells.selectExpr(
+            *[f"(sum(if({x} IS NULL, 0, slots)), sum(double({x}) * slots), min({x}) < max({x}))" for x in inputs]
+        ).first()
+        means = [total / count if count else None for count, total, _ in firsts]
+        squares = cells.select(
+            *[F.sum(F.col("slots") * (F.col(name) - (mean or 0.0)) ** 2) for name, mean in zip(inputs, means)]
+        ).first()
+        return cls(
+            {
+                name: Moments(count or 0, mean, math.sqrt(square * varies / (count - 1)) if (count or 0) > 1 else None)
+                for name, (count, _, varies), mean, square in zip(inputs, firsts, means, squares)
+            }
+        )
+
+    @classmethod
+    def from_record(cls, record: dict[str, Sequence]) -> Self:
+        """Restore a scaler from its `moments` as they come back from JSON."""
+        return cls({name: Moments(*values) for name, values in record.items()})
+
+    def z_score(self, name: str) -> Column:
+        """The scaled input. A null value, or a zero or undefined deviation, gives 0."""
+        _, mean, deviation = self.moments[name]
+        return F.coalesce((F.col(name) - mean) / deviation, F.lit(0.0)) if deviation else F.lit(0.0)
+
+    def z_scores(self) -> list[Column]:
+        """All scaled inputs in order, named `<input>_z` so that keys such as `periods` stay intact."""
+        return [self.z_score(name).alias(f"{name}_z") for name in self.moments]
+
+    def features(self) -> Column:
+        """All scaled inputs as one array."""
+        return F.array(*[self.z_score(name) for name in self.moments]).alias("features")
