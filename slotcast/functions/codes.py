@@ -8,20 +8,19 @@ from pyspark.sql import functions as F
 from slotcast.domain import DAY_TYPES, NAMED_POSTS, SLOTS_PER_DAY
 
 
-def index_in(value: Column | str, vocabulary: Sequence[str]) -> Column:
-    """The value's place in a short vocabulary, from 0; null if it is not there."""
-    place = F.array_position(F.lit(list(vocabulary)), F.col(value) if isinstance(value, str) else value)
-    return F.when(place > 0, place - 1).cast("int")
+def day_type_code() -> Column:
+    """0 to 4 for the five values of `day_type`, else null."""
+    return _place_in("day_type", DAY_TYPES)
 
 
-def day_type_code(day_type: Column | str = "day_type") -> Column:
-    """0 to 4 for the five day types, else null."""
-    return index_in(day_type, DAY_TYPES)
+def named_post_code() -> Column:
+    """0 where `post_id` is A, 1 where it is B, else null."""
+    return _place_in("post_id", NAMED_POSTS)
 
 
-def named_post_code(post_id: Column | str = "post_id") -> Column:
-    """0 for post A, 1 for post B, else null."""
-    return index_in(post_id, NAMED_POSTS)
+def _place_in(column: str, values: Sequence[str]) -> Column:
+    cases = " ".join(f"WHEN '{value}' THEN {place}" for place, value in enumerate(values))
+    return F.expr(f"CASE {column} {cases} END")
 
 
 def biz_type_number(biz_type: Column | str = "biz_type") -> Column:

@@ -12,7 +12,7 @@ from slotcast.functions.amounts import quotient, whole_amount
 from slotcast.functions.dates import before_month, in_month, shift_month
 from slotcast.models.slot_model import Settings, SlotModel
 from slotcast.models.training import trend_of_cells
-from slotcast.models.usual_volume import UsualVolume, monthly_cells, recency
+from slotcast.models.usual_volume import UsualVolume, monthly_cells, with_recency
 from slotcast.operators.calendar import with_day_type
 from slotcast.operators.totals import key_totals, slot_totals
 from slotcast.operators.trend import dated, monthly_levels, trend_table, with_trend
@@ -61,12 +61,17 @@ def forecast_quantiles(slots: DataFrame, horizon: DataFrame, month: date, half_l
 
     Small counts scatter far more than large ones, so errors are pooled among slots of about the same volume.
     """
-    slots, weight = stage(slots), recency(month, half_life_months)
-    encoding = UsualVolume.fit(stage(monthly_cells(slots)), ["post_id"], weight)
+    slots = stage(slots)
+    encoding = UsualVolume.fit(with_recency(monthly_cells(slots), month, half_life_months), ["post_id"])
     centre = F.greatest("usual", F.lit(0.0)) + 1
     band = F.floor(2 * F.log2(centre)).alias("band")
     error = F.round(_ERROR_STEPS * F.log((F.greatest("amount", F.lit(0)) + 1.0) / centre)).alias("error")
-    histogram = encoding.encode(slots).groupBy(band, error).agg(F.sum(weight).alias("weight"))
+    past = encoding.encode(slots).groupBy("month_start", band, error).count()
+    histogram = (
+        with_recency(past, month, half_life_months)
+        .groupBy("band", "error")
+        .agg(F.sum(F.col("weight") * F.col("count")).alias("weight"))
+    )
     # A bigint spans at most 127 bands, which bounds this broadcast.
     errors = F.broadcast(_weighted_quantiles(histogram))
 

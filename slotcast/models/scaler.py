@@ -44,8 +44,8 @@ class Scaler:
             *[f"(sum(if({x} IS NULL, 0, slots)), sum(double({x}) * slots), min({x}) < max({x}))" for x in inputs]
         ).first()
         means = [total / count if count else None for count, total, _ in firsts]
-        squares = cells.select(
-            *[F.sum(F.col("slots") * (F.col(name) - (mean or 0.0)) ** 2) for name, mean in zip(inputs, means)]
+        squares = cells.selectExpr(
+            *[f"sum(slots * pow({x} - {mean or 0.0!r}D, 2))" for x, mean in zip(inputs, means)]
         ).first()
         return cls(
             {
@@ -62,7 +62,7 @@ class Scaler:
     def z_score(self, name: str) -> Column:
         """The scaled input. A null value, or a zero or undefined deviation, gives 0."""
         _, mean, deviation = self.moments[name]
-        return F.coalesce((F.col(name) - mean) / deviation, F.lit(0.0)) if deviation else F.lit(0.0)
+        return F.expr(f"coalesce(({name} - {mean!r}D) / {deviation!r}D, 0)" if deviation else "0D")
 
     def z_scores(self) -> list[Column]:
         """All scaled inputs in order, named `<input>_z` so that keys such as `periods` stay intact."""

@@ -14,13 +14,14 @@ from datetime import date
 from typing import Self
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.domain import SEED
 from slotcast.models.scaler import Scaler
-from slotcast.models.usual_volume import UsualVolume, recency, weighted_mean
+from slotcast.models.trees import Tree, extract_trees, tree_sql
+from slotcast.models.usual_volume import UsualVolume, stable, with_recency
 from slotcast.operators.trend import CALENDAR_INPUTS, FORECAST_INPUTS, TREND_INPUTS, with_trend
 from slotcast.sources.storage import checkpoint, is_complete, read_record, stage, store, write_record
 
@@ -28,6 +29,8 @@ from slotcast.sources.storage import checkpoint, is_complete, read_record, stage
 _TREE_CELL = ["size_class", "month_start", "periods", "wkd"]
 # The number of tree cells does not grow with the volume, and a fixed layout makes boosting repeatable.
 _BOOSTING_TASKS = 4
+# The volume that a correction of 1 stands for.
+_UNIT = "(abs(usual) + 1)"
 
 
 @dataclass(frozen=True)
@@ -37,8 +40,8 @@ class Settings:
     inputs: Sequence[str] = tuple(FORECAST_INPUTS)
     series: Sequence[str] = ("post_id",)
     half_life_months: float | None = 2.0
-    trees: int = 4
-    depth: int = 4
+    trees: int = 3
+    depth: int = 3
     step_size: float = 0.25
 
 
@@ -49,34 +52,23 @@ HINDSIGHT = Settings(inputs=tuple(TREND_INPUTS), half_life_months=None)
 
 @dataclass(frozen=True)
 class SlotModel:
-    """Everything that scoring needs. `boosted` is None if there was nothing to learn from."""
+    """Everything that scoring needs."""
 
     settings: Settings
     trend: DataFrame
     encoding: UsualVolume
     scaler: Scaler
-    boosted: GBTRegressionModel | None
+    trees: Sequence[Tree]
 
     @classmethod
     def fit(cls, cells: DataFrame, trend: DataFrame, month: date, settings: Settings) -> Self:
         """Fit on stored `monthly_cells` from before `month`, whose lags `trend` holds."""
-        weight = recency(month, settings.half_life_months)
-        encoding = UsualVolume.fit(cells, settings.series, weight)
-        examples = _tree_examples(_encode(cells, encoding), weight, trend)
-        scaler = Scaler.fit_cells(examples, settings.inputs)
-        if not any(moments.row_count for moments in scaler.moments.values()):
-            return cls(settings, trend, encoding, scaler, None)
-        regressor = GBTRegressor(
-            lossType="squared",
-            maxIter=settings.trees,
-            maxDepth=settings.depth,
-            stepSize=settings.step_size,
-            maxBins=64,
-            weightCol="weight",
-            predictionCol="correction",
-            seed=SEED,
-        )
-        return cls(settings, trend, encoding, scaler, regressor.fit(_with_features(examples, scaler)))
+        cells = with_recency(cells, month, settings.half_life_months)
+        encoding = UsualVolume.fit(cells, settings.series)
+        examples = _tree_examples(_encode(cells, encoding), trend)
+        scaler = Scaler.fit(examples, settings.inputs)
+        has_examples = any(moments.row_count for moments in scaler.moments.values())
+        return cls(settings, trend, encoding, scaler, _boost(examples, scaler, settings) if has_examples else [])
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add a finite `prediction` to dated rows, batch or stream, also for new posts and unknown day types."""
@@ -84,82 +76,87 @@ class SlotModel:
 
     def predict_from_inputs(self, rows: DataFrame) -> DataFrame:
         """Like `predict`, for rows that bring their own trend columns."""
-        features = _with_features(_encode(rows, self.encoding), self.scaler)
-        corrected = self.boosted.transform(features) if self.boosted else features.withColumn("correction", F.lit(0.0))
-        return corrected.select(*rows.columns, _prediction())
+        correction = " + ".join(self._tree_expressions()) or "0"
+        scaled = _scale(_encode(rows, self.encoding), self.scaler)
+        return scaled.selectExpr(*rows.columns, f"usual + {_UNIT} * ({correction}) AS prediction")
 
     def predict_by_stage(self, rows: DataFrame) -> DataFrame:
         """Each row once per tree, with the `prediction` of the model as it stood at that `checkpoint`.
 
-        The trees are run once per tree cell and not once per row.
+        The running corrections are worked out once per tree cell and not once per row.
         """
         encoded = _encode(rows, self.encoding).withColumn("cell", F.struct(*_TREE_CELL))
-        cells = _with_features(with_trend(encoded.select("cell", "cell.*").distinct(), self.trend), self.scaler)
-        trees = zip(self.boosted.trees, self.boosted.treeWeights) if self.boosted else []
-        corrections = []
-        for number, (tree, weight) in enumerate(trees):
-            cells = tree.setPredictionCol(f"tree_{number}").transform(cells)
-            corrections.append(" + ".join([*corrections[-1:], f"{weight!r}D * tree_{number}"]))
-        staged = stage(cells.selectExpr("cell", f"cast(array({', '.join(corrections)}) AS array<double>) AS stages"))
+        cells = _scale(with_trend(encoded.select("cell", "cell.*").distinct(), self.trend), self.scaler)
+        steps = f"cast(array({', '.join(self._tree_expressions())}) AS array<double>)"
+        running_sums = f"aggregate({steps}, array(0D), (sums, step) -> sums || array(element_at(sums, -1) + step))"
+        staged = stage(cells.selectExpr("cell", f"slice({running_sums}, 2, {len(self.trees)}) AS stages"))
         return (
-            encoded.join(staged, "cell")
-            .select(*rows.columns, "usual", F.posexplode("stages").alias("stage", "correction"))
-            .select(*rows.columns, (F.col("stage") + 1).alias("checkpoint"), _prediction())
+            encoded.join(staged, "cell", "left")
+            .select("*", F.posexplode("stages").alias("stage", "correction"))
+            .selectExpr(*rows.columns, "stage + 1 AS checkpoint", f"usual + {_UNIT} * correction AS prediction")
         )
 
     def save(self, path: str) -> None:
         """Save the trees together with the fitted scaling, encoding and trend."""
         store(self.trend, f"{path}/trend")
         self.encoding.save(f"{path}/encoding")
-        if self.boosted:
-            self.boosted.write().overwrite().save(f"{path}/trees")
-        record = {"settings": asdict(self.settings), "scaler": self.scaler.moments, "has_trees": bool(self.boosted)}
-        write_record(self.trend.sparkSession, record, f"{path}/summary")
+        record = {"settings": asdict(self.settings), "scaler": self.scaler.moments, "trees": self.trees}
+        write_record(self.trend.sparkSession, record, f"{path}/parameters")
 
-    @classmethod
-    def is_saved(cls, spark: SparkSession, path: str) -> bool:
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
         """Whether a save to `path` ran to its end."""
-        return is_complete(spark, f"{path}/summary")
+        return is_complete(spark, f"{path}/parameters")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        record = read_record(spark, f"{path}/summary")
+        record = read_record(spark, f"{path}/parameters")
         return cls(
             Settings(**record["settings"]),
             spark.read.parquet(f"{path}/trend"),
             UsualVolume.load(spark, f"{path}/encoding"),
             Scaler.from_record(record["scaler"]),
-            GBTRegressionModel.load(f"{path}/trees") if record["has_trees"] else None,
+            record["trees"],
         )
 
+    def _tree_expressions(self) -> list[str]:
+        return [tree_sql(tree, _features(self.settings)) for tree in self.trees]
 
-def _encode(rows: DataFrame, encoding: UsualVolume) -> DataFrame:
-    """Add `usual`, and `size_class`, which goes up by one each time the series' level doubles."""
-    return encoding.encode(rows).withColumn("size_class", F.floor(F.log2(F.abs("level") + 1)))
 
+def _features(settings: Settings) -> list[str]:
+    return [*(f"{name}_z" for name in settings.inputs), "size_class"]
 
-def _unit() -> Column:
-    """The volume that a correction of 1 stands for."""
-    return F.abs("usual") + 1
 
+def _encode(rows: DataFrame, encoding: UsualVolume) -> DataFrame:
+    """Add `usual`, and `size_class`, which goes up by one each time the series' level doubles."""
+    return encoding.encode(rows).selectExpr("*", "floor(log2(abs(level) + 1)) AS size_class")
 
-def _prediction() -> Column:
-    return (F.col("usual") + _unit() * F.col("correction")).alias("prediction")
 
+def _scale(rows: DataFrame, scaler: Scaler) -> DataFrame:
+    """Add the z-scores, in single precision so that rounding noise cannot move one across a threshold."""
+    return rows.withColumns({f"{name}_z": scaler.z_score(name).cast("float") for name in scaler.moments})
 
-def _tree_examples(encoded_cells: DataFrame, weight: Column, trend: DataFrame) -> DataFrame:
+
+def _tree_examples(encoded_cells: DataFrame, trend: DataFrame) -> DataFrame:
     """The correction that each tree cell calls for. Weighting by the squared unit keeps the loss in items."""
-    correction = (F.col("amount") / F.col("slots") - F.col("usual")) / _unit()
-    weight = weight * F.col("slots") * _unit() ** 2
+    weight = f"sum(weight * slots * {_UNIT} * {_UNIT})"
     examples = encoded_cells.groupBy(*_TREE_CELL).agg(
-        F.sum("slots").alias("slots"),
-        weighted_mean(correction, weight).alias("label"),
-        F.exp(F.log(F.sum(weight)).cast("float")).alias("weight"),
+        stable(f"sum(weight * {_UNIT} * (amount - slots * usual)) / {weight}").alias("label"),
+        F.exp(stable(f"ln({weight})")).alias("weight"),
     )
     laid_out = examples.repartition(_BOOSTING_TASKS, *_TREE_CELL).sortWithinPartitions(*_TREE_CELL)
     return checkpoint(with_trend(laid_out, trend))
 
 
-def _with_features(rows: DataFrame, scaler: Scaler) -> DataFrame:
-    features = F.array_append(scaler.features(), F.col("size_class").cast("double"))
-    return rows.withColumn("features", array_to_vector(features.cast("array<float>")))
+def _boost(examples: DataFrame, scaler: Scaler, settings: Settings) -> list[Tree]:
+    regressor = GBTRegressor(
+        lossType="squared",
+        maxIter=settings.trees,
+        maxDepth=settings.depth,
+        stepSize=settings.step_size,
+        maxBins=64,
+        weightCol="weight",
+        seed=SEED,
+    )
+    features = array_to_vector(F.array(*_features(settings)).cast("array<double>"))
+    return extract_trees(regressor.fit(_scale(examples, scaler).withColumn("features", features)))

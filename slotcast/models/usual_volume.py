@@ -8,29 +8,23 @@ such as a post's business types.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.domain import DAY_TYPES, SLOTS_PER_DAY
-from slotcast.functions.amounts import ratio_if_positive
-from slotcast.functions.codes import is_real_slot
-from slotcast.functions.dates import month_number
 from slotcast.sources.storage import read_record, stage, store, write_record
 
 # A series keeps its means in a map of at most 350 entries, keyed by slot and day type. Slots outside the day
-# share one key, as do unknown day types, and a further key on each side stands for all of them together.
-_ODD_SLOT, _ALL_SLOTS = 0, SLOTS_PER_DAY + 1
-_UNKNOWN_DAY, _ALL_DAYS = len(DAY_TYPES), len(DAY_TYPES) + 1
+# share the number 0 and unknown day types the number 5; one more number on each side stands for "all".
+_ALL_SLOTS, _ALL_DAYS = SLOTS_PER_DAY + 1, len(DAY_TYPES) + 1
+_SLOT = f"if(periods >= 1 AND periods <= {SLOTS_PER_DAY}, periods, 0)"
+_DAY = f"coalesce(wkd, {len(DAY_TYPES)})"
 
 
-def _key(slot: Column | int = _ALL_SLOTS, day: Column | int = _ALL_DAYS) -> Column:
-    return F.lit(slot * (_ALL_DAYS + 1) + day)
-
-
-def _slot_and_day() -> tuple[Column, Column]:
-    return F.when(is_real_slot(), F.col("periods")).otherwise(_ODD_SLOT), F.coalesce("wkd", F.lit(_UNKNOWN_DAY))
+def _key(slot: str | int = _ALL_SLOTS, day: str | int = _ALL_DAYS) -> str:
+    return f"{slot} * 10 + {day}"
 
 
 def monthly_cells(slots: DataFrame, series: Sequence[str] = ("post_id",)) -> DataFrame:
@@ -40,70 +34,90 @@ def monthly_cells(slots: DataFrame, series: Sequence[str] = ("post_id",)) -> Dat
     )
 
 
-def recency(month: date, half_life_months: float | None) -> Column:
-    """A weight that halves with every half-life between `month_start` and `month`; always 1 without a half-life."""
+def with_recency(rows: DataFrame, month: date, half_life_months: float | None) -> DataFrame:
+    """Add `weight`, which halves with every half-life from `month_start` to `month`; without a half-life it is 1."""
     if half_life_months is None:
-        return F.lit(1.0)
-    half_lives = (month_number(F.lit(month)) - month_number("month_start")) / half_life_months
+        return rows.withColumn("weight", F.lit(1.0))
+    half_lives = F.months_between(F.lit(month), "month_start") / half_life_months
     # Very old months keep a tiny weight, so that a post that has nothing newer is still known.
-    return F.pow(F.lit(0.5), F.least(half_lives, F.lit(40.0)))
+    return rows.withColumn("weight", F.pow(0.5, F.least(half_lives, F.lit(40.0))))
+
+
+def stable(value: str) -> Column:
+    """An aggregate cut to single precision. That hides the order of summation, so refitting gives the same model."""
+    return F.expr(f"double(float({value}))")
+
 
+class Typical(NamedTuple):
+    """The average series: its level, and what each slot and day type multiplies a level by."""
 
-def weighted_mean(value: Column, weight: Column) -> Column:
-    """A weighted mean in single precision. That hides the order of summation, so refitting gives the same model."""
-    return (F.sum(weight * value) / F.sum(weight)).cast("float").cast("double")
+    level: float
+    slot_factors: list[float]
+    day_factors: list[float]
 
 
 @dataclass(frozen=True)
 class UsualVolume:
-    """Mean slot totals by slot and day type: a table of them per series, and one set for all series pooled."""
+    """A table with each series' `level` and its `means` by slot and day type, and what to assume beyond it."""
 
     series: Sequence[str]
-    means: DataFrame
-    pooled_means: Sequence[tuple[int, float]]
+    table: DataFrame
+    typical: Typical
 
     @classmethod
-    def fit(cls, cells: DataFrame, series: Sequence[str], weight: Column) -> Self:
-        """Fit on `monthly_cells`, giving each of their slot totals `weight`."""
-        slot, day = _slot_and_day()
-        keys = F.array(_key(slot, day), _key(slot=slot), _key(day=day), _key())
-        entries = cells.select(
-            *series,
-            (F.col("amount") / F.col("slots")).alias("mean"),
-            (weight * F.col("slots")).alias("weight"),
-            F.explode(keys).alias("key"),
+    def fit(cls, cells: DataFrame, series: Sequence[str]) -> Self:
+        """Fit on `monthly_cells` that have a `weight`."""
+        keys = ", ".join([_key(_SLOT, _DAY), _key(slot=_SLOT), _key(day=_DAY), _key()])
+        table = stage(
+            cells.selectExpr("*", f"explode(array({keys})) AS key")
+            .groupBy(*series, "key")
+            .agg(stable("sum(weight * amount) / sum(weight * slots)").alias("mean"))
+            .groupBy(*series)
+            .agg(F.expr("map_from_entries(collect_list((key, mean)))").alias("means"))
+            .selectExpr("*", f"means[{_key()}] AS level")
         )
-        mean = weighted_mean(F.col("mean"), F.col("weight")).alias("mean")
-        as_map = F.map_from_entries(F.collect_list(F.struct("key", "mean"))).alias("own_means")
-        means = stage(entries.groupBy(*series, "key").agg(mean).groupBy(*series).agg(as_map))
-        return cls(list(series), means, sorted(map(tuple, entries.groupBy("key").agg(mean).collect())))
+        return cls(list(series), table, _typical(table))
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the series' overall `level`, and its `usual` volume in the row's slot and day type.
 
         A combination that the series never had gets its level times a slot factor and a day type factor.
-        Whatever of these it lacks, as a new post does, comes from all series pooled. Neither is ever null.
+        Whatever of these it lacks, as a new post does, is taken from the typical series. Nothing is ever null.
         """
-        pooled_entries = ", ".join(f"{key}, {mean!r}D" for key, mean in self.pooled_means)
-        pooled = F.expr(f"cast(map({pooled_entries}) AS map<int, double>)")
-        sources = [F.col("own_means"), pooled]
 
-        def factor(key: Column) -> Column:
-            ratios = [ratio_if_positive(means[key], means[_key()]) for means in sources]
-            return F.coalesce(*ratios, F.lit(1.0))
+        def factor(key: str, typical: Sequence[float], index: str) -> str:
+            fallback = ", ".join(f"{value!r}D" for value in typical)
+            return f"coalesce(means[{key}] / if(level > 0, level, null), array({fallback})[{index}])"
 
-        slot, day = _slot_and_day()
-        level = F.coalesce(*[means[_key()] for means in sources], F.lit(0.0))
-        estimate = level * factor(_key(slot=slot)) * factor(_key(day=day))
-        usual = F.coalesce(F.col("own_means")[_key(slot, day)], estimate)
-        encoded = rows.join(self.means, list(self.series), "left")
-        return encoded.select(*rows.columns, level.alias("level"), usual.alias("usual"))
+        level = f"coalesce(level, {self.typical.level!r}D)"
+        slot_factor = factor(_key(slot=_SLOT), self.typical.slot_factors, _SLOT)
+        day_factor = factor(_key(day=_DAY), self.typical.day_factors, _DAY)
+        usual = f"coalesce(means[{_key(_SLOT, _DAY)}], {level} * {slot_factor} * {day_factor})"
+        joined = rows.join(self.table, list(self.series), "left")
+        return joined.selectExpr(*rows.columns, f"{usual} AS usual", f"{level} AS level")
 
     def save(self, path: str) -> None:
-        store(self.means, f"{path}/means")
-        write_record(self.means.sparkSession, {"series": self.series, "means": self.pooled_means}, f"{path}/pooled")
+        store(self.table, f"{path}/table")
+        write_record(self.table.sparkSession, {"series": self.series, **self.typical._asdict()}, f"{path}/typical")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        record = read_record(spark, f"{path}/pooled")
-        return cls(record["series"], spark.read.parquet(f"{path}/means"), record["means"])
+        record = read_record(spark, f"{path}/typical")
+        return cls(record.pop("series"), spark.read.parquet(f"{path}/table"), Typical(**record))
+
+
+def _typical(table: DataFrame) -> Typical:
+    pooled = (
+        table.selectExpr("level", "explode(means)")
+        .groupBy("key")
+        .agg(F.avg("value").alias("mean"), F.avg("level").alias("level"))
+        .select("key", stable("mean"), stable("if(level > 0, mean / level, 1)"))
+        .collect()
+    )
+    means = {divmod(key, 10): mean for key, mean, _ in pooled}
+    factors = {divmod(key, 10): factor for key, _, factor in pooled}
+    return Typical(
+        means.get((_ALL_SLOTS, _ALL_DAYS), 0.0),
+        [factors.get((slot, _ALL_DAYS), 1.0) for slot in range(_ALL_SLOTS)],
+        [factors.get((_ALL_SLOTS, day), 1.0) for day in range(_ALL_DAYS)],
+    )

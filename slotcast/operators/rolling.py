@@ -8,6 +8,7 @@ from slotcast.functions.amounts import quotient
 from slotcast.functions.dates import format_slash_date, month_start
 from slotcast.operators.calendar import join_by_date, with_day_type
 from slotcast.operators.ordering import with_position
+from slotcast.sources.storage import checkpoint
 
 TRAILING_ROWS = 200
 TRAILING_DAYS = 28
@@ -47,39 +48,45 @@ def with_trailing_means(slots: DataFrame) -> DataFrame:
     )
 
 
-def smoothed_monthly_level(slots: DataFrame, dates_as_text: bool, rows: int = TRAILING_ROWS) -> DataFrame:
-    """Order all slot totals in one sequence and average the monthly level over the trailing `rows` of it.
+def smoothed_monthly_level(
+    slots: DataFrame, calendar: DataFrame, dates_as_text: bool, rows: int = TRAILING_ROWS
+) -> DataFrame:
+    """Order the slot totals of calendar dates in one sequence, and average the monthly level over its trailing `rows`.
 
     `dates_as_text` orders dates as their unpadded text does: 2020/1/10 before 2020/1/2, October before February.
-    Either way a month's rows follow each other and share a level. The mean thus follows from a row's position
-    and the months' spans, and no window has to run over the sequence.
+    Either way a month's rows follow each other and share a level, so the mean differs from the level only in the
+    first rows of a month. Those few are worked out from the months' spans, and no window runs over the sequence.
     """
+    date_order = Window.orderBy(format_slash_date("work_date") if dates_as_text else "work_date")
+    dates = calendar.select("work_date", F.row_number().over(date_order).alias("date_rank"))
+    numbered = with_position(join_by_date(slots, dates), ["date_rank", "post_id", "periods"]).select("*", month_start())
+    spans = checkpoint(
+        numbered.groupBy("month_start").agg(
+            F.min("position").alias("first"),
+            F.max("position").alias("last"),
+            quotient(F.sum("amount"), F.count("*")).alias("month_amount"),
+        )
+    )
+    # There are at most `rows` of these a month, which bounds the broadcast.
+    transitions = F.broadcast(_transition_means(spans, rows))
+    return (
+        join_by_date(numbered, spans, "month_start")
+        .join(transitions, "position", "left")
+        .select(*SLOT_KEY, "position", "month_amount", F.coalesce("mean", "month_amount").alias("rolling_mean"))
+    )
 
-    def date_order(day: str) -> Column:
-        return format_slash_date(day) if dates_as_text else F.col(day)
 
-    numbered = with_position(slots.select(*SLOT_KEY, "amount"), [date_order("work_date"), "post_id", "periods"])
-    numbered = numbered.select("*", month_start())
+def _transition_means(spans: DataFrame, rows: int) -> DataFrame:
+    """The trailing `mean` at each month's first `rows` positions, where the frame reaches into earlier months."""
     position = F.col("position")
 
     def add_overlap(total: Column, span: Column) -> Column:
-        overlap = F.least(span["last"], position) - F.greatest(span["before"], position - rows)
+        overlap = F.least(span["last"], position) - F.greatest(span["first"] - 1, position - rows)
         return total + F.greatest(overlap, F.lit(0)) * span["month_amount"].cast("double")
 
-    across_months = F.aggregate("recent_spans", F.lit(0.0), add_overlap) / F.least(position, F.lit(rows))
-    mean = F.when(position - F.col("before") >= rows, F.col("month_amount")).otherwise(across_months)
-    spans = _month_spans(numbered, date_order("month_start"), rows)
-    return join_by_date(numbered, spans, "month_start").select(
-        *SLOT_KEY, "position", "month_amount", mean.alias("rolling_mean")
-    )
-
-
-def _month_spans(slots: DataFrame, order: Column, rows: int) -> DataFrame:
-    """Per month: its level, the rows `before` it, and the spans of the months that its frames can reach."""
-    in_order = Window.orderBy(order)
-    months = slots.groupBy("month_start").agg(
-        F.count("*").alias("slots"), quotient(F.sum("amount"), F.count("*")).alias("month_amount")
+    reach = Window.orderBy("first").rowsBetween(1 - rows, 0)
+    return (
+        spans.withColumn("recent", F.collect_list(F.struct("first", "last", "month_amount")).over(reach))
+        .withColumn("position", F.explode(F.sequence("first", F.least("last", F.col("first") + rows - 1))))
+        .select(position, (F.aggregate("recent", F.lit(0.0), add_overlap) / F.least(position, F.lit(rows))).alias("mean"))
     )
-    spans = months.withColumn("last", F.sum("slots").over(in_order)).withColumn("before", F.expr("last - slots"))
-    recent = F.collect_list(F.struct("before", "last", "month_amount")).over(in_order.rowsBetween(1 - rows, 0))
-    return spans.select("month_start", "month_amount", "before", recent.alias("recent_spans"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.domain import FORECAST_MONTH, NORMAL_WORKDAY
 from slotcast.operators import rolling, time_series, totals
-from slotcast.operators.calendar import on_day_types, with_day_type
+from slotcast.operators.calendar import on_day_types
 from slotcast.plans.shared_sql import CALENDAR, DAYS, SLOTS, TYPED_DAYS
 from slotcast.sources.tables import Tables
 
@@ -14,15 +14,13 @@ from slotcast.sources.tables import Tables
 def trend_rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth the monthly level with a trailing 200-row mean over the slot table, its dates ordered as text."""
     tables = Tables(spark, data_dir)
-    slots = with_day_type(totals.slot_totals(tables.history), tables.calendar)
-    return rolling.smoothed_monthly_level(slots, dates_as_text=True)
+    return rolling.smoothed_monthly_level(totals.slot_totals(tables.history), tables.calendar, dates_as_text=True)
 
 
 def rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth the monthly level with a trailing 200-row mean over the slot table in chronological order."""
     tables = Tables(spark, data_dir)
-    slots = with_day_type(totals.slot_totals(tables.history), tables.calendar)
-    return rolling.smoothed_monthly_level(slots, dates_as_text=False)
+    return rolling.smoothed_monthly_level(totals.slot_totals(tables.history), tables.calendar, dates_as_text=False)
 
 
 def _smoothed_level_sql(date_order: str) -> str:

@@ -6,6 +6,10 @@ from slotcast.session import SCAN_SETTINGS, set_if_unset
 from slotcast.sources.csv_files import header_names, read_csv
 from slotcast.sources.schemas import TABLES
 from slotcast.sources.storage import exists
+from slotcast.sources.text_files import read_lines
+
+# A backlog is worked off in batches of this size, so that a stop costs one batch and not all of it.
+_STREAM_BATCH_BYTES = 64 * 1024**3
 
 
 class SchemaError(ValueError):
@@ -26,11 +30,9 @@ class Tables:
             return read_csv(self.spark, self._path(name, "csv"), TABLES[name])
         return self.spark.read.schema(TABLES[name]).parquet(self._path(name)).select(*TABLES[name].names)
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """The Parquet table as a stream of the files that land in it."""
-        reader = self.spark.readStream.schema(TABLES[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", _STREAM_BATCH_BYTES)
         # A file stream refuses the plain path of a single file, but accepts a pattern that matches it.
         return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")
 
@@ -67,7 +69,9 @@ class Tables:
 
     @property
     def lines(self) -> DataFrame:
-        return self.read("volume_lines")
+        """Delivered lines: those of the files in the folder `volume_files` if there is one, else the table."""
+        landing = f"{self.data_dir}/volume_files"
+        return read_lines(self.spark, landing) if exists(self.spark, landing) else self.read("volume_lines")
 
     @property
     def network_weights(self) -> DataFrame:

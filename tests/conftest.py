@@ -1,43 +1,63 @@
+"""Sessions, input folders, and the `db` fixture through which tests look at a job's result."""
+
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from slotcast.catalog import jobs
 from slotcast.session import build_session
 from tests import made_up
-from tests.support import write_tables
+from tests.support import duck, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
+    return session
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def folders(tmp_path_factory) -> dict[str, str]:
+    return {
+        "sample": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
+        "odd": write_tables(tmp_path_factory.mktemp("odd"), **made_up.odd_tables()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
 
 
-@pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+@pytest.fixture(params=["sample", "odd"])
+def tables(request) -> str:
+    """Tests run on the sample tables and on small tables full of odd rows, unless they choose otherwise."""
+    return request.param
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("odd"), **made_up.odd_tables())
+def results(request, spark, folders):
+    """Start the jobs of all selected tests, a few at a time. On small tables one job cannot keep the cores busy."""
+    catalog = jobs()
 
+    def run(name: str, tables: str):
+        return catalog[name](spark, folders[tables]).toArrow()
 
-@pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
+    cases = dict.fromkeys(_case(item) for item in request.session.items if item.get_closest_marker("job"))
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def db(request, results, folders, tables):
+    """DuckDB with the input tables and, as `result`, what the job in the test's `job` mark made of them."""
+    return duck(folders[tables], result=results[_case(request.node)].result())
 
 
-@pytest.fixture(params=["medium_dir", "odd_dir"])
-def data_dir(request) -> str:
-    """The sample tables, and then small tables full of odd rows."""
-    return request.getfixturevalue(request.param)
+def _case(item: pytest.Function) -> tuple[str, str]:
+    return item.get_closest_marker("job").args[0], item.callspec.params["tables"]

@@ -106,7 +106,7 @@ def _predictions(draw: random.Random, slot_template: list[tuple]) -> list[tuple]
         if day <= last_day and draw.random() < 0.9
     ]
     extremes = enumerate([1e19, 2.0**63, 4e18, -1e30, -0.9, 0.9, 1e-300], 1)
-    return rows + [(run, date(2020, 9, 30), "extreme", slot, amount) for slot, amount in extremes for run in (2, 5, 11, 12)]
+    return rows + [(run, date(2020, 9, 30), "extreme", slot, amount) for slot, amount in extremes for run in (1, 2, 5, 11)]
 
 
 def _updates(draw: random.Random, history: list[tuple]) -> list[tuple]:

@@ -2,13 +2,13 @@
 
 import math
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from slotcast.sources.schemas import TABLES
@@ -30,14 +30,14 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
-def duck(data_dir: str, **results: DataFrame) -> duckdb.DuckDBPyConnection:
+def duck(data_dir: str, **results: pa.Table) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB that sees the input tables, and Spark's results under the given names."""
     connection = duckdb.connect()
     for name in TABLES:
         path = Path(data_dir) / f"{name}.parquet"
         connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     for name, rows in results.items():
-        connection.register(name, rows.toArrow())
+        connection.register(name, rows)
     return connection
 
 
@@ -46,14 +46,16 @@ def one_row(connection: duckdb.DuckDBPyConnection, sql: str) -> tuple:
     return row
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, expect_rows: bool = False) -> None:
-    """The same columns, of the same types, and the same rows in any order."""
-    connection = duck(data_dir, result=result)
+def assert_result_is(connection: duckdb.DuckDBPyConnection, sql: str) -> None:
+    """`result` has the statement's columns, of the same types, and its rows in any order."""
     actual, expected = connection.table("result"), connection.sql(sql)
     assert list(zip(actual.columns, actual.types)) == list(zip(expected.columns, expected.types))
-    expected_rows = expected.fetchall()
-    assert expected_rows or not expect_rows, "the tables give this query nothing to return"
-    assert_same_rows(actual.fetchall(), expected_rows)
+    assert_same_rows(actual.fetchall(), expected.fetchall())
+
+
+def assert_no_rows(connection: duckdb.DuckDBPyConnection, sql: str) -> None:
+    rows = connection.sql(sql).limit(5).fetchall()
+    assert not rows, rows
 
 
 def assert_same_answer(connection: duckdb.DuckDBPyConnection, actual_sql: str, expected_sql: str) -> None:
@@ -62,10 +64,11 @@ def assert_same_answer(connection: duckdb.DuckDBPyConnection, actual_sql: str, e
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Equal as multisets. Floats may differ by the error that another order of summation causes."""
-    actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
+    actual, expected = (Counter(map(_hashable, rows)) for rows in (actual, expected))
+    actual, expected = (sorted(rows.elements(), key=_sort_key) for rows in (actual - expected, expected - actual))
     for actual_row, expected_row in zip(actual, expected):
         assert _close(actual_row, expected_row), f"{actual_row} != {expected_row}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"unmatched: {actual[len(expected) :][:3]}, {expected[len(actual) :][:3]}"
 
 
 def file_text(folder: Path) -> str:
@@ -73,13 +76,27 @@ def file_text(folder: Path) -> str:
     return b"".join(part.read_bytes() for part in sorted(folder.glob("part-*"))).decode()
 
 
+def csv_lines(folder: Path, header: str) -> list[str]:
+    """The data lines of a folder's part files in name order. Every part must start with the header."""
+    lines = []
+    for part in sorted(folder.glob("part-*")):
+        first, *body, rest = part.read_bytes().decode().split("\n")
+        assert (first, rest) == (header, ""), (first, rest)
+        lines += body
+    return lines
+
+
+def _hashable(row: Sequence) -> tuple:
+    return tuple(tuple(value) if isinstance(value, list) else value for value in row)
+
+
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float | list)]
+    exact = [repr(value) for value in row if not isinstance(value, float | tuple)]
     return exact, [f"{value:.6e}" for value in row if isinstance(value, float)]
 
 
 def _close(actual, expected) -> bool:
-    if isinstance(actual, list | tuple) and isinstance(expected, list | tuple):
+    if isinstance(actual, tuple) and isinstance(expected, tuple):
         return len(actual) == len(expected) and all(map(_close, actual, expected))
     if isinstance(actual, float) and isinstance(expected, float):
         return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9) or math.isnan(actual) and math.isnan(expected)

@@ -3,23 +3,22 @@
 import pytest
 
 from slotcast.catalog import jobs, stated_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_result_is, one_row
 
-STATED = [pytest.param(job, id=name) for name, job in jobs().items() if stated_sql(job)]
-UNSTATED = [pytest.param(job, id=name) for name, job in jobs().items() if not stated_sql(job)]
+SQL = {name: stated_sql(job) for name, job in jobs().items()}
+STATED = [pytest.param(sql, id=name, marks=pytest.mark.job(name)) for name, sql in SQL.items() if sql]
+UNSTATED = [pytest.param(name, marks=pytest.mark.job(name)) for name, sql in SQL.items() if not sql]
 
 
-@pytest.mark.parametrize("job", STATED)
-def test_job_matches_its_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), data_dir, stated_sql(job), expect_rows=True)
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("sql", STATED)
+def test_job_matches_its_sql(db, sql, tables):
+    assert_result_is(db, sql)
+    assert tables == "empty" or one_row(db, "SELECT count(*) FROM result") > (0,)
 
 
-@pytest.mark.parametrize("job", STATED)
-def test_job_matches_its_sql_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), empty_dir, stated_sql(job))
-
-
-@pytest.mark.parametrize("job", UNSTATED)
-def test_job_returns_nothing_for_empty_tables(spark, empty_dir, job):
-    weights_of_an_untrained_network = 18_177 if job.__name__ == "train_dense_network" else 0
-    assert len(job(spark, empty_dir).collect()) == weights_of_an_untrained_network
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", UNSTATED)
+def test_job_returns_nothing_for_empty_tables(db, name):
+    weights_of_an_untrained_network = 18_177 if name == "train_dense_network" else 0
+    assert one_row(db, "SELECT count(*) FROM result") == (weights_of_an_untrained_network,)
