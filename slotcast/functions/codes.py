@@ -37,3 +37,11 @@ def is_well_formed_biz_type(biz_type: Column) -> Column:
 def is_real_slot() -> Column:
     """Whether `periods` names one of the day's slots."""
     return F.col("periods").between(1, SLOTS_PER_DAY)
+
+
+def bit_set_member(column: str) -> tuple[Column, Column]:
+    """An integer as the `word` that holds it in a bit set, and its bit in that word.
+
+    Grouping by word and OR-ing the bits counts distinct values exactly, and combines on the map side.
+    """
+    return F.shiftright(column, 6).alias("word"), F.expr(f"shiftleft(1L, int({column} & 63))")

@@ -36,9 +36,9 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
-def slot_start(periods: Column) -> Column:
-    """When the slot of `work_date` begins, as a timestamp without time zone."""
-    return F.col("work_date").cast("timestamp_ntz") + F.make_dt_interval(mins=(periods - 1) * SLOT_MINUTES)
+def slot_start() -> Column:
+    """When the row's slot begins, as a timestamp without time zone."""
+    return F.col("work_date").cast("timestamp_ntz") + F.make_dt_interval(mins=(F.col("periods") - 1) * SLOT_MINUTES)
 
 
 def format_slash_date(day: Column | str) -> Column:

@@ -7,16 +7,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotcast.domain import SLOT_KEY
+from slotcast.domain import SLOT_KEY, VOLUME_KEY
 from slotcast.functions.amounts import quotient, whole_amount
 from slotcast.functions.dates import before_month, in_month, shift_month
 from slotcast.models.slot_model import Settings, SlotModel
-from slotcast.models.training import trend_of_cells
-from slotcast.models.usual_volume import UsualVolume, monthly_cells, with_recency
+from slotcast.models.training import fit_on_all
+from slotcast.models.usual_volume import UsualVolume, with_recency
 from slotcast.operators.calendar import with_day_type
-from slotcast.operators.totals import key_totals, slot_totals
-from slotcast.operators.trend import dated, monthly_levels, trend_table, with_trend
-from slotcast.sources.storage import checkpoint, stage
+from slotcast.operators.totals import keyed, monthly_slot_sums
+from slotcast.operators.trend import cells_of_history, cells_of_slots, levels_of_slots, trend_table, with_trend
+from slotcast.sources.storage import broadcast_if_few, checkpoint, stage
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 PROFILE_MONTHS = 6
@@ -36,7 +36,7 @@ def recursive_forecast(model: SlotModel, horizon: DataFrame, first_month: date,
     for month in (shift_month(first_month, ahead) for ahead in range(months)):
         if forecasts:
             known = model.trend.where(F.col("month_start") < shift_month(month, -1)).select("month_start", "month_0")
-            levels = known.unionByName(monthly_levels(forecasts[-1]))
+            levels = known.unionByName(levels_of_slots(forecasts[-1]))
             model = replace(model, trend=checkpoint(trend_table(levels, month)))
         forecast = with_trend(whole_forecast(model, horizon.where(in_month(month))), model.trend)
         forecasts.append(stage(forecast.select(*SLOT_KEY, "month_start", "month_1", "amount")))
@@ -45,11 +45,10 @@ def recursive_forecast(model: SlotModel, horizon: DataFrame, first_month: date,
 
 def forecast_biz_types(history: DataFrame, calendar: DataFrame, horizon: DataFrame, month: date) -> DataFrame:
     """Forecast every business type that a post's slot had last month, and add the types up to `slot_amount`."""
-    settings = Settings(series=("post_id", "biz_type"))
-    sums = stage(key_totals(history.where(before_month(month))))
-    cells = stage(monthly_cells(dated(sums, calendar), settings.series))
-    model = SlotModel.fit(cells, trend_of_cells(cells, month), month, settings)
-    current = sums.where(in_month(shift_month(month, -1))).select("post_id", "periods", "biz_type").distinct()
+    cells = cells_of_history(history.where(before_month(month)), calendar, "biz_type")
+    model = fit_on_all(cells, month, Settings(series=("post_id", "biz_type")))
+    last_month = keyed(history.where(in_month(shift_month(month, -1))), VOLUME_KEY)
+    current = last_month.select("post_id", "periods", "biz_type").distinct()
     forecast = whole_forecast(model, horizon.join(stage(current), ["post_id", "periods"]))
     types = stage(forecast.select(*SLOT_KEY, "biz_type", "amount"))
     # Nothing limits the types of a slot, so they are summed on the map side and joined back, not windowed.
@@ -62,7 +61,7 @@ def forecast_quantiles(slots: DataFrame, horizon: DataFrame, month: date, half_l
     Small counts scatter far more than large ones, so errors are pooled among slots of about the same volume.
     """
     slots = stage(slots)
-    encoding = UsualVolume.fit(with_recency(monthly_cells(slots), month, half_life_months), ["post_id"])
+    encoding = UsualVolume.fit(with_recency(cells_of_slots(slots), month, half_life_months), ["post_id"])
     centre = F.greatest("usual", F.lit(0.0)) + 1
     band = F.floor(2 * F.log2(centre)).alias("band")
     error = F.round(_ERROR_STEPS * F.log((F.greatest("amount", F.lit(0)) + 1.0) / centre)).alias("error")
@@ -94,17 +93,14 @@ def forecast_profile_means(history: DataFrame, calendar: DataFrame, slot_templat
 
     `basis` names it: the same post, slot and calendar code; the same post and slot; or the same slot of any post.
     """
-    recent = slot_totals(history.where(in_month(shift_month(month, -PROFILE_MONTHS), PROFILE_MONTHS)))
+    recent = history.where(in_month(shift_month(month, -PROFILE_MONTHS), PROFILE_MONTHS))
+    cells = stage(monthly_slot_sums(with_day_type(recent, calendar, "left"), "day_type"))
     bases = {"day_type": ["post_id", "periods", "day_type"], "post_slot": ["post_id", "periods"], "slot": ["periods"]}
-    cells = stage(
-        with_day_type(recent, calendar, "left")
-        .groupBy(*bases["day_type"])
-        .agg(F.count("*").alias("slots"), F.sum("amount").alias("amount"))
-    )
     rows = with_day_type(slot_template.where(in_month(month)), calendar, "left")
     for basis, key in bases.items():
         match = F.struct(F.lit(basis).alias("basis"), quotient(F.sum("amount"), F.sum("slots")).alias("mean"))
-        rows = rows.join(cells.groupBy(*key).agg(match.alias(f"by_{basis}")), key, "left")
+        means = cells.groupBy(*key).agg(match.alias(f"by_{basis}"))
+        rows = rows.join(means if "post_id" in key else broadcast_if_few(means), key, "left")
     closest = F.coalesce(*[f"by_{basis}" for basis in bases])
     return rows.select(
         *SLOT_KEY,

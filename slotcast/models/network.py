@@ -7,6 +7,7 @@ the same output, so the network only ever sees distinct inputs, weighted by the
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from datetime import date
 from itertools import pairwise
 from typing import Self
 
@@ -18,11 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.domain import NAMED_POSTS, SEED, SLOT_KEY
-from slotcast.functions.codes import named_post_code
 from slotcast.models.scaler import Scaler
-from slotcast.operators.trend import TREND_INPUTS
+from slotcast.operators.training_sets import SUMMARY_KEY, TrendInputs, with_named_post
+from slotcast.operators.trend import LAGS, TREND_INPUTS, with_trend
 from slotcast.sources.schemas import NETWORK_WEIGHTS
-from slotcast.sources.storage import checkpoint, small_table, stage
+from slotcast.sources.storage import broadcast_if_few, checkpoint, small_table
 
 INPUTS = len(TREND_INPUTS) + len(NAMED_POSTS)
 WIDTHS = (INPUTS, 128, 128, 1)
@@ -125,27 +126,32 @@ def network_inputs(scaler: Scaler) -> Column:
     return F.concat(scaler.features(), F.array(*flags)).alias("inputs")
 
 
-def score_slots(network: DenseNetwork, rows: DataFrame, scaler: Scaler) -> DataFrame:
-    """The network's `prediction` for slot rows with trend inputs, computed once per distinct input."""
-    rows = rows.withColumn("named_post", named_post_code())
-    rows = rows.withColumn("cell", F.struct("month_start", "wkd", "periods", "named_post"))
-    cells = rows.select("cell", "named_post", *TREND_INPUTS).distinct()
-    outputs = stage(cells.select("cell", network.output(network_inputs(scaler)).alias("prediction")))
-    return rows.join(outputs, "cell").select(*SLOT_KEY, "prediction")
+def score_slots(network: DenseNetwork, slots: DataFrame, horizon: DataFrame, month: date) -> DataFrame:
+    """The network's `prediction` for complete history rows and horizon rows, each side scaled among itself."""
+    inputs = TrendInputs.of_slots(slots, month)
+    horizon = with_named_post(with_trend(horizon, inputs.trend))
+    cell = F.struct(*SUMMARY_KEY).alias("cell")
+    distinct_inputs = inputs.summary.select(cell, network_inputs(inputs.scaler)).unionByName(
+        horizon.select(*SUMMARY_KEY, "month_0", *LAGS)
+        .distinct()
+        .select(cell, network_inputs(Scaler.fit(horizon, TREND_INPUTS)))
+    )
+    outputs = broadcast_if_few(distinct_inputs.select("cell", network.output(F.col("inputs")).alias("prediction")))
+    rows = with_named_post(slots).select(*SLOT_KEY, cell).unionByName(horizon.select(*SLOT_KEY, cell))
+    return rows.join(outputs, "cell").drop("cell")
 
 
-def train_network(cells: DataFrame, scaler: Scaler, schedule: Schedule = Schedule()) -> DenseNetwork:
-    """Minimize the squared error over all slots behind `cells`, by local steps and averaging (McMahan et al. 2017).
+def train_network(inputs: TrendInputs, schedule: Schedule = Schedule()) -> DenseNetwork:
+    """Minimize the squared error over all complete history rows, by local steps and averaging (McMahan et al. 2017).
 
     A Spark job per gradient step would spend all its time on scheduling; this needs one per epoch. Shards are
     checkpointed and their draws seeded, so a retried task repeats its work exactly.
     """
     network = DenseNetwork.untrained()
-    cell = ["month_start", "wkd", "periods", "named_post"]
     shards = checkpoint(
-        cells.repartition(schedule.shards, *cell)
-        .sortWithinPartitions(*cell)
-        .select(network_inputs(scaler), "slots", (F.col("amount") / F.col("slots")).alias("target"))
+        inputs.summary.repartition(schedule.shards, *SUMMARY_KEY)
+        .sortWithinPartitions(*SUMMARY_KEY)
+        .select(network_inputs(inputs.scaler), "slots", (F.col("amount") / F.col("slots")).alias("target"))
     )
     target_scale = shards.selectExpr("sqrt(sum(slots * target * target) / sum(slots))").first()[0] or 0.0
     for epoch in range(schedule.epochs if target_scale else 0):

@@ -62,7 +62,7 @@ class SlotModel:
 
     @classmethod
     def fit(cls, cells: DataFrame, trend: DataFrame, month: date, settings: Settings) -> Self:
-        """Fit on stored `monthly_cells` from before `month`, whose lags `trend` holds."""
+        """Fit on stored monthly cells from before `month`, whose lags `trend` holds."""
         cells = with_recency(cells, month, settings.half_life_months)
         encoding = UsualVolume.fit(cells, settings.series)
         examples = _tree_examples(_encode(cells, encoding), trend)

@@ -27,13 +27,6 @@ def _key(slot: str | int = _ALL_SLOTS, day: str | int = _ALL_DAYS) -> str:
     return f"{slot} * 10 + {day}"
 
 
-def monthly_cells(slots: DataFrame, series: Sequence[str] = ("post_id",)) -> DataFrame:
-    """`slots` and `amount` per series, month, slot and day type: all that a squared-error fit needs of the rows."""
-    return slots.groupBy(*series, "month_start", "periods", "wkd").agg(
-        F.count("*").alias("slots"), F.sum("amount").alias("amount")
-    )
-
-
 def with_recency(rows: DataFrame, month: date, half_life_months: float | None) -> DataFrame:
     """Add `weight`, which halves with every half-life from `month_start` to `month`; without a half-life it is 1."""
     if half_life_months is None:
@@ -66,7 +59,7 @@ class UsualVolume:
 
     @classmethod
     def fit(cls, cells: DataFrame, series: Sequence[str]) -> Self:
-        """Fit on `monthly_cells` that have a `weight`."""
+        """Fit on monthly cells that have a `weight`."""
         keys = ", ".join([_key(_SLOT, _DAY), _key(slot=_SLOT), _key(day=_DAY), _key()])
         table = stage(
             cells.selectExpr("*", f"explode(array({keys})) AS key")

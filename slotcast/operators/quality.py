@@ -11,9 +11,9 @@ from slotcast.functions.codes import is_real_slot, is_well_formed_biz_type
 from slotcast.functions.dates import before_month, month_start
 from slotcast.operators.calendar import join_by_date, with_day_type, with_workday_sequence
 from slotcast.operators.splitting import validation_size
-from slotcast.operators.totals import keyed
+from slotcast.operators.totals import days_seen, keyed
 from slotcast.operators.trend import LAGS
-from slotcast.sources.storage import checkpoint
+from slotcast.sources.storage import stage
 
 OUTLIER_MIN_TOTALS = 10
 OUTLIER_DEVIATIONS = 6
@@ -57,14 +57,18 @@ def repeated_keys(history: DataFrame) -> DataFrame:
 
 def grain_check(history: DataFrame) -> DataFrame:
     """Per post, whether every reported slot has each of the post's business types exactly once."""
-    rows = keyed(history, SLOT_KEY)
+    months = stage(
+        keyed(history, SLOT_KEY)
+        .groupBy("post_id", month_start(), "periods", "biz_type")
+        .agg(F.count("*").alias("rows"), days_seen().alias("days"))
+    )
     counts = (
-        rows.groupBy(*SLOT_KEY)
-        .agg(F.count("*").alias("rows"), F.count_distinct(F.struct("biz_type")).alias("keys"))
+        months.groupBy("post_id", "month_start", "periods")
+        .agg(F.sum("rows").alias("rows"), F.sum(F.bit_count("days")).alias("keys"), F.bit_or("days").alias("days"))
         .groupBy("post_id")
-        .agg(F.sum("rows").alias("raw_rows"), F.count("*").alias("slot_rows"), F.sum("keys").alias("keys"))
+        .agg(F.sum("rows").alias("raw_rows"), F.sum(F.bit_count("days")).alias("slot_rows"), F.sum("keys").alias("keys"))
     )
-    types = rows.select("post_id", "biz_type").distinct().groupBy("post_id").agg(F.count("*").alias("biz_types"))
+    types = months.select("post_id", "biz_type").distinct().groupBy("post_id").agg(F.count("*").alias("biz_types"))
     missing = F.col("slot_rows") * F.col("biz_types") - F.col("keys")
     surplus = F.col("raw_rows") - F.col("keys")
     return counts.join(types, "post_id").select(
@@ -128,25 +132,20 @@ def _median(values: Column) -> Column:
 
 def stage_sizes(history: DataFrame, calendar: DataFrame, horizon: DataFrame, month: date) -> DataFrame:
     """Rows and posts left at each stage between the raw history and the train, validation and horizon sets."""
-    keys = history.where(before_month(month)).groupBy(*SLOT_KEY).count()
-    is_slot = F.col("post_id").isNotNull() & F.col("periods").isNotNull()
-    post_months = checkpoint(
-        with_day_type(keys, calendar.withColumn("listed", F.lit(True)), "left")
-        .groupBy("post_id", month_start())
-        .agg(
-            F.sum("count").alias("raw"),
-            F.count_if(is_slot).alias("slots"),
-            F.count_if(is_slot & F.col("listed")).alias("in_calendar"),
-            F.count_if(is_slot & F.col("wkd").isNotNull()).alias("coded"),
-        )
+    is_slot = "post_id IS NOT NULL AND periods IS NOT NULL"
+    conditions = {"slots": is_slot, "in_calendar": f"{is_slot} AND listed", "coded": f"{is_slot} AND wkd IS NOT NULL"}
+    cells = stage(
+        with_day_type(history.where(before_month(month)), calendar.withColumn("listed", F.lit(True)), "left")
+        .groupBy("post_id", month_start(), "periods")
+        .agg(F.count("*").alias("raw"), *[F.bit_count(days_seen(when)).alias(name) for name, when in conditions.items()])
     )
-    months = post_months.where("in_calendar > 0").select("month_start").distinct()
+    months = cells.where("in_calendar > 0").select("month_start").distinct()
     warm_up = months.withColumn("has_lags", F.row_number().over(Window.orderBy("month_start")) > len(LAGS))
     posts = (
-        join_by_date(post_months, warm_up, "month_start", "left")
+        join_by_date(cells, warm_up, "month_start", "left")
         .withColumn("usable", F.when(F.col("has_lags"), F.col("coded")))
         .groupBy("post_id")
-        .agg(*[total(stage).alias(stage) for stage in ["raw", "slots", "in_calendar", "usable"]])
+        .agg(*[total(name).alias(name) for name in ["raw", "slots", "in_calendar", "usable"]])
         .withColumn("validation", validation_size(F.col("usable")))
         .withColumn("train", F.col("usable") - F.col("validation"))
     )
@@ -157,10 +156,10 @@ def _sum_stages(posts: DataFrame) -> DataFrame:
     """Turn row counts per post, one column per stage, into one row per stage, also if there are no posts."""
     sizes = [
         F.struct(
-            F.lit(stage).alias("stage"),
-            total(stage).alias("row_count"),
-            F.count(F.when(F.col(stage) > 0, F.col("post_id"))).alias("posts"),
+            F.lit(name).alias("stage"),
+            total(name).alias("row_count"),
+            F.count(F.when(F.col(name) > 0, F.col("post_id"))).alias("posts"),
         )
-        for stage in posts.drop("post_id").columns
+        for name in posts.drop("post_id").columns
     ]
     return posts.agg(F.array(*sizes).alias("sizes")).select(F.inline("sizes"))

@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast.domain import DAY_KEY
+from slotcast.functions.amounts import total
 from slotcast.functions.dates import month_start
 from slotcast.operators.totals import keyed
+from slotcast.sources.storage import checkpoint
 
 # 2^13 HyperLogLog registers give a standard error of about 1.2%.
 _REGISTER_BITS = 13
@@ -57,16 +59,17 @@ def slot_quantiles(slots: DataFrame) -> DataFrame:
 
 def frequent_biz_types(history: DataFrame) -> DataFrame:
     """Every business type with at least 1% of the rows, and none with less than 0.5%, in one pass."""
-    parts = (
+    parts = checkpoint(
         keyed(history, ["biz_type"])
-        .withColumn("part", F.spark_partition_id() % _MERGE_TASKS)
+        .select("biz_type", (F.spark_partition_id() % _MERGE_TASKS).alias("part"))
         .groupBy("part")
-        .agg(F.expr(f"approx_top_k_accumulate(biz_type, {_COUNTERS})").alias("sketch"), F.count("*").alias("rows"))
+        .agg(F.expr(f"approx_top_k(biz_type, {_COUNTERS}, {_COUNTERS})").alias("frequent"), F.count("*").alias("rows"))
     )
-    merged = parts.agg(F.expr(f"approx_top_k_combine(sketch, {_COUNTERS})").alias("sketch"), F.sum("rows").alias("rows"))
     # The cut lies midway between the two shares, which leaves room for the error on both sides.
+    cut = 0.0075 * parts.agg(total("rows")).first()[0]
     return (
-        merged.selectExpr("rows", f"inline(approx_top_k_estimate(sketch, {_COUNTERS}))")
-        .where(F.col("count") >= 0.0075 * F.col("rows"))
-        .select(F.col("item").alias("biz_type"), F.col("count").alias("estimated_rows"))
+        parts.select(F.inline("frequent").alias("biz_type", "estimate"))
+        .groupBy("biz_type")
+        .agg(F.sum("estimate").alias("estimated_rows"))
+        .where(F.col("estimated_rows") >= cut)
     )

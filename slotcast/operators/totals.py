@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from slotcast.domain import DAY_KEY, SLOT_KEY, SLOTS, VOLUME_KEY
 from slotcast.functions.amounts import total
-from slotcast.functions.codes import is_real_slot
+from slotcast.functions.codes import bit_set_member, is_real_slot
 from slotcast.functions.dates import month_start
 
 
@@ -36,9 +36,34 @@ def counted_slot_totals(history: DataFrame) -> DataFrame:
     return slot_totals(history, F.count("*").alias("source_rows"))
 
 
-def daily_totals(history: DataFrame, *more: Column) -> DataFrame:
+def days_seen(condition: str = "true") -> Column:
+    """An aggregate for groups within one month: a bit for each day that has a row meeting the condition."""
+    return F.expr(f"bit_or(if({condition}, shiftleft(1L, dayofmonth(work_date)), 0))")
+
+
+def monthly_slot_sums(history: DataFrame, *by: str) -> DataFrame:
+    """Per post, month, slot and `by`: the number of slot totals, `slots`, and their `amount`.
+
+    Counting days as bits gives this without forming the slot totals. That takes one small shuffle in place of
+    two large ones, and as a single aggregation it also works on a stream.
+    """
+    return (
+        keyed(history, SLOT_KEY)
+        .groupBy("post_id", month_start(), "periods", *by)
+        .agg(F.bit_count(days_seen()).cast("long").alias("slots"), total().alias("amount"))
+    )
+
+
+def daily_totals(history: DataFrame) -> DataFrame:
     """`amount` per date and post. Rows without a slot drop out, so a day equals the sum of its slots."""
-    return keyed(history, SLOT_KEY).groupBy(*DAY_KEY).agg(total().alias("amount"), *more)
+    return keyed(history, SLOT_KEY).groupBy(*DAY_KEY).agg(total().alias("amount"))
+
+
+def counted_daily_totals(history: DataFrame) -> DataFrame:
+    """Daily totals with `slots`, the number of different slots. As a bit set, a day's slots shuffle as one row."""
+    word, bit = bit_set_member("periods")
+    words = keyed(history, SLOT_KEY).groupBy(*DAY_KEY, word).agg(F.bit_or(bit).alias("seen"), total().alias("amount"))
+    return words.groupBy(*DAY_KEY).agg(F.sum(F.bit_count("seen")).alias("slots"), F.sum("amount").alias("amount"))
 
 
 def monthly_totals(history: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 import math
 from datetime import date
-from functools import cached_property
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.domain import SLOT_KEY
@@ -17,12 +17,14 @@ from slotcast.operators.trend import (
     FORECAST_INPUTS,
     TREND_INPUTS,
     complete_rows,
-    monthly_levels,
+    levels_of_cells,
     trend_table,
     with_trend,
 )
 from slotcast.sources.storage import checkpoint, small_table
 
+SUMMARY_KEY = ["month_start", "wkd", "periods", "named_post"]
+
 
 def calendar_train_set(slots: DataFrame) -> DataFrame:
     """Dated slot totals as split rows of scaled slot, scaled day type, post index and label."""
@@ -38,79 +40,78 @@ def calendar_horizon_set(horizon: DataFrame) -> DataFrame:
 
 
 class TrendInputs:
-    """The nine trend inputs of the dated slot totals before `month`.
+    """The trend table and the scaler of the nine trend inputs, from the monthly cells before `month`.
 
     The inputs depend only on month, day type and slot. One pass therefore boils the history down to a summary
-    whose size does not grow with the number of posts, and levels and statistics are all taken from that.
+    whose size does not grow with the number of posts, and everything else is taken from that. `summary` is the
+    part of it that has all nine inputs; it keeps the named posts apart and holds `more` aggregates if wanted.
     """
 
-    def __init__(self, slots: DataFrame, month: date):
-        self.slots = slots
-        self._summary = checkpoint(
-            slots.groupBy("month_start", "wkd", "periods", named_post_code().alias("named_post")).agg(
-                F.count("*").alias("slots"),
-                F.sum("amount").alias("amount"),
-                F.var_pop("amount").alias("variance"),
-                F.min("amount").alias("lowest"),
-                F.max("amount").alias("highest"),
-            )
-        )
-        self.trend = checkpoint(trend_table(monthly_levels(self._summary, F.col("slots")), month))
-
-    @property
-    def rows(self) -> DataFrame:
-        """The slot rows that have all nine inputs."""
-        return complete_rows(self.slots, self.trend)
-
-    @property
-    def cells(self) -> DataFrame:
-        """The same rows summarized: `slots` and `amount` per combination of inputs and named post."""
-        return complete_rows(self._summary, self.trend)
-
-    @cached_property
-    def scaler(self) -> Scaler:
-        """The scaler of the nine inputs over `rows`."""
-        return Scaler.fit_cells(self.cells, TREND_INPUTS)
-
-    def split_rows(self) -> DataFrame:
-        """`rows` with their `split` and without the trend columns, which need not go through the shuffle."""
-        return with_split(self.rows.select(*self.slots.columns))
-
-    def train_set(self, horizon: DataFrame) -> DataFrame:
-        """Train, validation and horizon rows; history and horizon are each scaled among themselves."""
-        horizon = with_trend(horizon, self.trend)
-        past = with_trend(self.split_rows(), self.trend).select(
-            *SLOT_KEY, "split", self.scaler.features(), F.col("amount").alias("label")
+    def __init__(self, cells: DataFrame, month: date, *more: Column):
+        summary = checkpoint(
+            with_named_post(cells)
+            .groupBy(*SUMMARY_KEY)
+            .agg(F.sum("slots").alias("slots"), F.sum("amount").alias("amount"), *more)
         )
-        future = horizon.select(*SLOT_KEY, F.lit("horizon").alias("split"), Scaler.fit(horizon, TREND_INPUTS).features())
-        posts = post_vocabulary(self.rows)
-        rows = with_post_index(past, posts).unionByName(with_post_index(future, posts), allowMissingColumns=True)
-        return rows.select(*SLOT_KEY, "split", "features", "post_index", "label")
+        self.trend = checkpoint(trend_table(levels_of_cells(summary), month))
+        self.summary = complete_rows(summary, self.trend)
+        self.scaler = Scaler.fit_cells(self.summary, TREND_INPUTS)
+
+    @classmethod
+    def of_slots(cls, slots: DataFrame, month: date, *more: Column) -> Self:
+        """The same from dated slot totals."""
+        return cls(slots.withColumn("slots", F.lit(1)), month, *more)
 
     def scale_horizon(self, horizon: DataFrame) -> DataFrame:
         """Horizon rows on the history's scale. Scaled among themselves, their constant lags would all be 0."""
         scaler = Scaler({name: self.scaler.moments[name] for name in FORECAST_INPUTS})
         return with_trend(horizon, self.trend).select(*SLOT_KEY, scaler.features())
 
-    def statistics(self) -> DataFrame:
-        """Each input's row count, mean, deviation and correlation with the slot total."""
-        correlations = self._correlations()
-        return small_table(
-            self.slots.sparkSession,
-            [(name, *moments, correlations.get(name)) for name, moments in self.scaler.moments.items()],
-            "feature string, row_count bigint, mean double, deviation double, correlation double",
-        )
 
-    def _correlations(self) -> dict[str, float]:
-        """Pearson's correlation for each input that varies; none at all if the slot totals are constant."""
-        count, amount, varies = self.cells.selectExpr("sum(slots)", "sum(amount)", "min(lowest) < max(highest)").first()
-        if not varies:
-            return {}
-        inputs = [name for name, moments in self.scaler.moments.items() if moments.deviation]
-        slots = F.col("slots")
-        offset = F.col("amount") / slots - amount / count
-        squares, *products = self.cells.select(
-            F.sum(slots * (F.col("variance") + offset * offset)),
-            *[F.sum(slots * offset * self.scaler.z_score(name)) for name in inputs],
-        ).first()
-        return {name: product / math.sqrt(squares * (count - 1)) for name, product in zip(inputs, products)}
+def with_named_post(rows: DataFrame) -> DataFrame:
+    """Add `named_post`, which completes the summary key of a dated row."""
+    return rows.withColumn("named_post", named_post_code())
+
+
+def split_complete_rows(slots: DataFrame, trend: DataFrame) -> DataFrame:
+    """The slot rows that have all nine inputs, with their `split`. The trend columns stay out of the shuffle."""
+    return with_split(complete_rows(slots, trend).select(*slots.columns))
+
+
+def trend_train_set(slots: DataFrame, horizon: DataFrame, month: date) -> DataFrame:
+    """Train, validation and horizon rows of the trend model. History and horizon are each scaled among themselves."""
+    inputs = TrendInputs.of_slots(slots, month)
+    posts = post_vocabulary(complete_rows(slots, inputs.trend))
+    past = with_trend(with_post_index(split_complete_rows(slots, inputs.trend), posts), inputs.trend)
+    horizon = with_trend(horizon, inputs.trend)
+    future = with_post_index(horizon, posts).withColumn("split", F.lit("horizon"))
+    past = past.select(*SLOT_KEY, "split", inputs.scaler.features(), "post_index", F.col("amount").alias("label"))
+    future = future.select(*SLOT_KEY, "split", Scaler.fit(horizon, TREND_INPUTS).features(), "post_index")
+    return past.unionByName(future, allowMissingColumns=True)
+
+
+def input_statistics(slots: DataFrame, month: date) -> DataFrame:
+    """Each trend input's row count, mean, deviation and correlation with the slot total."""
+    spread = F.var_pop("amount").alias("variance"), F.min("amount").alias("lowest"), F.max("amount").alias("highest")
+    inputs = TrendInputs.of_slots(slots, month, *spread)
+    correlations = _correlations(inputs.summary, inputs.scaler)
+    return small_table(
+        slots.sparkSession,
+        [(name, *moments, correlations.get(name)) for name, moments in inputs.scaler.moments.items()],
+        "feature string, row_count bigint, mean double, deviation double, correlation double",
+    )
+
+
+def _correlations(summary: DataFrame, scaler: Scaler) -> dict[str, float]:
+    """Pearson's correlation for each input that varies; none at all if the slot totals are constant."""
+    count, amount, varies = summary.selectExpr("sum(slots)", "sum(double(amount))", "min(lowest) < max(highest)").first()
+    if not varies:
+        return {}
+    inputs = [name for name, moments in scaler.moments.items() if moments.deviation]
+    slots = F.col("slots")
+    offset = F.col("amount") / slots - amount / count
+    squares, *products = summary.select(
+        F.sum(slots * (F.col("variance") + offset * offset)),
+        *[F.sum(slots * offset * scaler.z_score(name)) for name in inputs],
+    ).first()
+    return {name: product / math.sqrt(squares * (count - 1)) for name, product in zip(inputs, products)}

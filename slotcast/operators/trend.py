@@ -13,7 +13,7 @@ from slotcast.domain import SLOT_KEY
 from slotcast.functions.amounts import quotient
 from slotcast.functions.dates import before_month, format_month_key, month_number, month_start, shift_month
 from slotcast.operators.calendar import join_by_date, with_day_type
-from slotcast.operators.totals import keyed
+from slotcast.operators.totals import keyed, monthly_slot_sums
 
 LAGS = [f"month_{lag}" for lag in range(1, 7)]
 CALENDAR_INPUTS = ["periods", "wkd"]
@@ -27,18 +27,34 @@ def dated(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     return with_day_type(rows, calendar).select(*rows.columns, "wkd", month_start())
 
 
+def cells_of_history(history: DataFrame, calendar: DataFrame, *by: str) -> DataFrame:
+    """The monthly cells of volume on calendar dates: `slots` and `amount` per post, month, slot, day type and `by`.
+
+    A cell's slot totals share all model inputs, so cells are all that levels, scalers and squared-error fits need.
+    """
+    return monthly_slot_sums(with_day_type(keyed(history, [*SLOT_KEY, *by]), calendar), "wkd", *by)
+
+
+def cells_of_slots(slots: DataFrame) -> DataFrame:
+    """The monthly cells of dated slot totals that have already been formed."""
+    return slots.groupBy("post_id", "month_start", "periods", "wkd").agg(
+        F.count("*").alias("slots"), F.sum("amount").alias("amount")
+    )
+
+
 def stack(slots: DataFrame, horizon: DataFrame) -> DataFrame:
     """History and horizon rows in one table. `is_horizon` tells them apart, so row order never matters."""
     return slots.withColumn("is_horizon", F.lit(False)).unionByName(horizon.withColumn("is_horizon", F.lit(True)))
 
 
-def monthly_levels(rows: DataFrame, slots: Column | None = None) -> DataFrame:
-    """`month_0`, each month's mean slot total with all posts pooled, truncated toward zero.
+def levels_of_cells(cells: DataFrame) -> DataFrame:
+    """`month_0`, each month's mean slot total with all posts pooled, truncated toward zero."""
+    return cells.groupBy("month_start").agg(quotient(F.sum("amount"), F.sum("slots")).alias("month_0"))
 
-    If each row already sums several slot totals, `slots` says how many.
-    """
-    count = F.count("*") if slots is None else F.sum(slots)
-    return rows.groupBy("month_start").agg(quotient(F.sum("amount"), count).alias("month_0"))
+
+def levels_of_slots(slots: DataFrame) -> DataFrame:
+    """The same levels from dated slot totals."""
+    return levels_of_cells(slots.withColumn("slots", F.lit(1)))
 
 
 def with_placeholder(levels: DataFrame, month: date) -> DataFrame:
@@ -75,14 +91,14 @@ def describe_trend(trend: DataFrame) -> DataFrame:
     )
 
 
-def merge_month(described: DataFrame, slots: DataFrame, delivered: date) -> DataFrame:
+def merge_month(described: DataFrame, history: DataFrame, calendar: DataFrame, delivered: date) -> DataFrame:
     """Bring a described trend table up to date with the `delivered` month, whether it is new or delivered again.
 
-    Of `slots`, only that month is read, and any months before it that the table has yet to reach.
+    Of the history, only that month is read, and any months before it that the table has yet to reach.
     """
     placeholder = described.agg(F.max("month_start")).first()[0]
     first, following = min(placeholder, delivered), shift_month(delivered, 1)
-    fresh = monthly_levels(slots.where(~before_month(first) & before_month(following)))
+    fresh = levels_of_cells(cells_of_history(history.where(~before_month(first) & before_month(following)), calendar))
     kept = described.where((F.col("month_start") < placeholder) & ~F.col("month_start").between(first, delivered))
     levels = kept.select("month_start", F.col("month_amount").alias("month_0")).unionByName(fresh)
     return describe_trend(trend_table(levels, max(placeholder, following)))
@@ -100,30 +116,30 @@ def complete_rows(rows: DataFrame, trend: DataFrame) -> DataFrame:
 
 def trend_features(slots: DataFrame, horizon: DataFrame, month: date) -> DataFrame:
     """The nine trend inputs of every complete history row and every horizon row."""
-    trend = trend_table(monthly_levels(slots), month)
+    trend = trend_table(levels_of_slots(slots), month)
     rows = stack(complete_rows(slots, trend), with_trend(horizon.fillna({"amount": 0}), trend))
     return rows.select(*SLOT_KEY, "is_horizon", "wkd", "month_0", *LAGS, "amount")
 
 
 def with_own_monthly_lags(slots: DataFrame) -> DataFrame:
     """Add the post's own mean slot total in each of the six calendar months before the row's."""
-    rows = slots.select("*", month_start())
-    months = rows.groupBy("post_id", "month_start").agg(F.avg("amount").alias("mean"))
-    lags = [months_earlier("mean", lag, ["post_id"]).alias(name) for lag, name in enumerate(LAGS, 1)]
-    lagged = months.select("post_id", "month_start", *lags)
-    return rows.join(lagged, ["post_id", "month_start"]).select(*slots.columns, *LAGS)
-
-
-def monthly_daily_means(days: DataFrame) -> DataFrame:
-    """`month_amount`, the mean daily amount of each post and month."""
-    return days.groupBy("post_id", month_start()).agg(F.avg("amount").alias("month_amount"))
+    lags = {name: months_earlier("month_amount", lag, ["post_id"]) for lag, name in enumerate(LAGS, 1)}
+    months = _fold_into_months(slots).withColumns(lags)
+    return months.select("post_id", F.inline("rows"), *LAGS).select(*slots.columns, *LAGS)
 
 
 def daily_trend(days: DataFrame) -> DataFrame:
     """Add the post's mean daily amount in the row's month and in its six preceding months with data."""
-    lagged = with_row_lags(monthly_daily_means(days), "month_amount", ["post_id"])
-    return (
-        days.select("*", month_start())
-        .join(lagged, ["post_id", "month_start"])
-        .select("post_id", "work_date", "amount", "month_amount", *LAGS)
-    )
+    months = with_row_lags(_fold_into_months(days), "month_amount", ["post_id"])
+    return months.select("post_id", F.inline("rows"), "month_amount", *LAGS)
+
+
+def monthly_post_means(rows: DataFrame, *more: Column) -> DataFrame:
+    """`month_amount`, the mean amount of each post and month, with `more` aggregates if wanted."""
+    return rows.groupBy("post_id", month_start()).agg(F.avg("amount").alias("month_amount"), *more)
+
+
+def _fold_into_months(totals: DataFrame) -> DataFrame:
+    """Monthly means that carry their `rows`, at most one per day and slot, so that no join back is needed."""
+    rows = F.collect_list(F.struct(*totals.drop("post_id").columns)).alias("rows")
+    return monthly_post_means(totals.repartition("post_id"), rows)

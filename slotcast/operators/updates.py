@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from slotcast.domain import DAY_KEY, VOLUME_KEY
 from slotcast.functions.amounts import total
+from slotcast.operators.calendar import join_by_date
 from slotcast.operators.totals import daily_totals, key_totals, keyed
 
 
@@ -53,6 +54,7 @@ def updatable_daily_totals(history: DataFrame) -> DataFrame:
 
 def daily_changes(history: DataFrame, latest: DataFrame) -> DataFrame:
     """For each day that the `latest` updates touch: its total before and after, and what happened to its keys."""
+    history = join_by_date(history, latest.select("work_date").distinct(), how="left_semi")
     restated = key_totals(history).join(latest, VOLUME_KEY, "left_semi").withColumnRenamed("amount", "stored")
     was_stored, withdrawn = F.col("stored").isNotNull(), F.col("withdrawn")
     changes = (

@@ -9,8 +9,7 @@ from slotcast.functions.codes import biz_type_number
 from slotcast.operators import encoding, rolling, totals, training_sets, trend
 from slotcast.operators.calendar import with_day_type, with_holiday_distances
 from slotcast.operators.splitting import with_split
-from slotcast.operators.training_sets import TrendInputs
-from slotcast.plans.months import horizon_of, slots_before
+from slotcast.plans.months import cells_before, horizon_of, slots_before
 from slotcast.plans.shared_sql import CALENDAR, DAYS, LAG_COLUMNS, SLOTS, TREND, z_score, z_scores
 from slotcast.sources.storage import output_folder, stage, store
 from slotcast.sources.tables import Tables
@@ -33,7 +32,7 @@ SELECT work_date, post_id, periods, true, wkd, month_0, {LAG_COLUMNS}, coalesce(
 def trend_train_set(spark: SparkSession, data_dir: str, month: date = FORECAST_MONTH) -> DataFrame:
     """Build the scaled and encoded train, validation and horizon sets of the trend model."""
     tables = Tables(spark, data_dir)
-    return TrendInputs(stage(slots_before(tables, month)), month).train_set(horizon_of(tables, month))
+    return training_sets.trend_train_set(stage(slots_before(tables, month)), horizon_of(tables, month), month)
 
 
 # Which rows are held out depends on Spark's hash, so this states everything but `split`.
@@ -53,7 +52,7 @@ def fit_feature_scaler(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, month: date = FORECAST_MONTH
 ) -> DataFrame:
     """Fit and save the scaling statistics of the trend inputs, and show how each input relates to volume."""
-    statistics = TrendInputs(slots_before(Tables(spark, data_dir), month), month).statistics()
+    statistics = training_sets.input_statistics(slots_before(Tables(spark, data_dir), month), month)
     return store(statistics, f"{output_folder(spark, output_dir)}/feature_scaler")
 
 
@@ -70,7 +69,7 @@ FROM history_rows
 def scale_horizon_with_history(spark: SparkSession, data_dir: str, month: date = FORECAST_MONTH) -> DataFrame:
     """Scale the month's inputs with statistics fitted on history, so that the monthly trend reaches the forecast."""
     tables = Tables(spark, data_dir)
-    return TrendInputs(slots_before(tables, month), month).scale_horizon(horizon_of(tables, month))
+    return training_sets.TrendInputs(cells_before(tables, month), month).scale_horizon(horizon_of(tables, month))
 
 
 SCALE_HORIZON_WITH_HISTORY_SQL = f"""

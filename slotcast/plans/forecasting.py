@@ -13,7 +13,7 @@ from slotcast.models import daily_model, forecasts, training
 from slotcast.models.slot_model import CALENDAR_ONLY, Settings
 from slotcast.operators import finalize, totals
 from slotcast.operators.calendar import join_by_date
-from slotcast.plans.months import horizon_of, slots_before
+from slotcast.plans.months import cells_before, horizon_of, slots_before
 from slotcast.plans.shared_sql import CALENDAR, SLOTS
 from slotcast.sources.csv_files import read_csv, store_csv, write_csv
 from slotcast.sources.schemas import SLOT_PREDICTIONS
@@ -84,7 +84,7 @@ def recursive_month_forecast(
 ) -> DataFrame:
     """Forecast several months ahead by feeding each month's predicted mean into the next month's lags."""
     tables = Tables(spark, data_dir)
-    model = training.fit_on_all(slots_before(tables, month), month, Settings())
+    model = training.fit_on_all(cells_before(tables, month), month, Settings())
     return forecasts.recursive_forecast(model, horizon_of(tables, month, months), month, months)
 
 

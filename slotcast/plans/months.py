@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from slotcast.functions.dates import before_month, in_month
 from slotcast.operators.totals import slot_totals
-from slotcast.operators.trend import dated
+from slotcast.operators.trend import cells_of_history, dated
 from slotcast.sources.tables import Tables
 
 
@@ -15,6 +15,11 @@ def slots_before(tables: Tables, month: date) -> DataFrame:
     return dated(slot_totals(tables.history.where(before_month(month))), tables.calendar)
 
 
+def cells_before(tables: Tables, month: date) -> DataFrame:
+    """The same volume as monthly cells, for jobs that have no use for single slot totals."""
+    return cells_of_history(tables.history.where(before_month(month)), tables.calendar)
+
+
 def horizon_of(tables: Tables, month: date, months: int = 1) -> DataFrame:
     """The dated slot template of the `months` months from `month`."""
     return dated(tables.slot_template.where(in_month(month, months)), tables.calendar)

@@ -1,7 +1,6 @@
 """Jobs that report volume by day, month, day type and business type, exactly or from sketches."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from slotcast.domain import DAY_KEY
 from slotcast.operators import reports, sketches, totals, trend
@@ -14,7 +13,7 @@ from slotcast.sources.tables import Tables
 def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll volume up to one total per post and day, with the day type and the number of reported slots."""
     tables = Tables(spark, data_dir)
-    days = totals.daily_totals(tables.history, F.count_distinct("periods").alias("slots"))
+    days = totals.counted_daily_totals(tables.history)
     return with_day_type(days, tables.calendar, "left").select(*DAY_KEY, "day_type", "slots", "amount")
 
 

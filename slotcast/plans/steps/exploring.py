@@ -71,7 +71,7 @@ DAILY_DISTINCT_SUM_SQL = f"WITH {DISTINCT_SUMS} SELECT work_date, post_id, amoun
 
 def monthly_daily_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average each post's daily sums of different amounts by month."""
-    return trend.monthly_daily_means(daily_distinct_sum(spark, data_dir))
+    return trend.monthly_post_means(daily_distinct_sum(spark, data_dir))
 
 
 MONTHLY_DAILY_MEAN_SQL = f"""

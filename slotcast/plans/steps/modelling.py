@@ -13,7 +13,7 @@ from slotcast.models.slot_model import Settings
 from slotcast.operators import encoding, totals
 from slotcast.operators.evaluation import split_scores
 from slotcast.operators.trend import CALENDAR_INPUTS, TREND_INPUTS
-from slotcast.plans.months import horizon_of, slots_before
+from slotcast.plans.months import cells_before, horizon_of, slots_before
 from slotcast.plans.shared_sql import SLOTS, TREND, z_score, z_scores
 from slotcast.plans.steps.trend import drop_incomplete_rows
 from slotcast.sources.tables import Tables
@@ -111,5 +111,5 @@ def fit_regressor(spark: SparkSession, data_dir: str, month: date = FORECAST_MON
 def predict_horizon(spark: SparkSession, data_dir: str, month: date = FORECAST_MONTH) -> DataFrame:
     """Fit the forecasting model with nothing held out, and return its raw predictions without writing files."""
     tables = Tables(spark, data_dir)
-    model = training.fit_on_all(slots_before(tables, month), month, Settings())
+    model = training.fit_on_all(cells_before(tables, month), month, Settings())
     return model.predict(horizon_of(tables, month)).select(*SLOT_KEY, "prediction")

@@ -9,10 +9,9 @@ from slotcast.domain import FORECAST_MONTH, SLOT_KEY
 from slotcast.functions import dates
 from slotcast.operators import totals, trend
 from slotcast.operators.calendar import with_day_type
-from slotcast.operators.training_sets import TrendInputs
-from slotcast.plans.months import horizon_of, slots_before
+from slotcast.plans.months import cells_before, horizon_of, slots_before
 from slotcast.plans.shared_sql import CALENDAR, DAYS, LAG_COLUMNS, SLOTS, TREND
-from slotcast.sources.storage import output_folder, stage, store
+from slotcast.sources.storage import checkpoint, output_folder, stage, store
 from slotcast.sources.tables import Tables
 
 _DATED_COLUMNS = "work_date, post_id, periods, amount, wkd, month_start"
@@ -105,7 +104,8 @@ WITH {DAYS} SELECT DISTINCT strftime(month_start, '%Y-%-m-%-d') AS year_month, m
 
 def monthly_slot_mean(spark: SparkSession, data_dir: str, month: date = FORECAST_MONTH) -> DataFrame:
     """Give each month's mean slot total, all posts pooled, before it is truncated."""
-    return slots_before(Tables(spark, data_dir), month).groupBy("month_start").agg(F.avg("amount").alias("mean_amount"))
+    cells = cells_before(Tables(spark, data_dir), month)
+    return cells.groupBy("month_start").agg((F.sum("amount") / F.sum("slots")).alias("mean_amount"))
 
 
 MONTHLY_SLOT_MEAN_SQL = f"WITH {TREND} SELECT month_start, avg(amount) AS mean_amount FROM past GROUP BY ALL"
@@ -113,7 +113,7 @@ MONTHLY_SLOT_MEAN_SQL = f"WITH {TREND} SELECT month_start, avg(amount) AS mean_a
 
 def truncate_to_int(spark: SparkSession, data_dir: str, month: date = FORECAST_MONTH) -> DataFrame:
     """Give each month's level, which is its mean slot total truncated toward zero."""
-    return trend.monthly_levels(slots_before(Tables(spark, data_dir), month))
+    return trend.levels_of_cells(cells_before(Tables(spark, data_dir), month))
 
 
 TRUNCATE_TO_INT_SQL = f"WITH {TREND} SELECT month_start, trunc(avg(amount))::BIGINT AS month_0 FROM past GROUP BY ALL"
@@ -149,8 +149,9 @@ SELECT (row_number() OVER (ORDER BY month_start))::INT AS position, month_start,
 
 def join_monthly_trend(spark: SparkSession, data_dir: str, month: date = FORECAST_MONTH) -> DataFrame:
     """Give every history row its month's level and lags, keeping the first months, whose lags are null."""
-    inputs = TrendInputs(stage(slots_before(Tables(spark, data_dir), month)), month)
-    return trend.with_trend(inputs.slots, inputs.trend).select(*SLOT_KEY, "amount", "wkd", "month_0", *trend.LAGS)
+    slots = stage(slots_before(Tables(spark, data_dir), month))
+    months = checkpoint(trend.trend_table(trend.levels_of_slots(slots), month))
+    return trend.with_trend(slots, months).select(*SLOT_KEY, "amount", "wkd", "month_0", *trend.LAGS)
 
 
 JOIN_MONTHLY_TREND_SQL = f"""

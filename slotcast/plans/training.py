@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 from slotcast.domain import FORECAST_MONTH, HOLDOUT_MONTH, SLOT_KEY
 from slotcast.functions.dates import in_month, shift_month
 from slotcast.models import network, training
-from slotcast.models.scaler import Scaler
 from slotcast.models.slot_model import HINDSIGHT, Settings, SlotModel
 from slotcast.operators.evaluation import split_scores
 from slotcast.operators.splitting import validation_rows
 from slotcast.operators.training_sets import TrendInputs
-from slotcast.operators.trend import TREND_INPUTS, with_trend
-from slotcast.plans.months import horizon_of, slots_before
+from slotcast.plans.months import cells_before, horizon_of, slots_before
 from slotcast.sources.storage import output_folder, stage, store, write_record
 from slotcast.sources.tables import Tables
 
@@ -52,7 +50,7 @@ def tune_slot_regressor(
     """Choose among three model settings by how well each forecasts a held-out month, and save the best."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
     held_out = slots_before(tables, shift_month(month, 1)).where(in_month(month))
-    tuning = training.tune(_on_known_days(slots_before(tables, month)), _on_known_days(held_out), month, CANDIDATES)
+    tuning = training.tune(_on_known_days(cells_before(tables, month)), _on_known_days(held_out), month, CANDIDATES)
     trials = [
         {"candidate": number, "settings": asdict(model.settings), "mse": tuning.errors.get(number)}
         for number, model in tuning.models.items()
@@ -62,8 +60,8 @@ def tune_slot_regressor(
     return tuning.predictions.withColumn("chosen", F.col("candidate") == tuning.chosen)
 
 
-def _on_known_days(slots: DataFrame) -> DataFrame:
-    return slots.where(F.col("wkd").isNotNull())
+def _on_known_days(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("wkd").isNotNull())
 
 
 def feature_importance(spark: SparkSession, data_dir: str, month: date = FORECAST_MONTH) -> DataFrame:
@@ -77,8 +75,8 @@ def train_dense_network(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, month: date = FORECAST_MONTH
 ) -> DataFrame:
     """Train the 11-128-128-1 network on the whole history across the cluster, and write its weights."""
-    inputs = TrendInputs(slots_before(Tables(spark, data_dir), month), month)
-    weights = network.train_network(inputs.cells, inputs.scaler).to_table(spark)
+    inputs = TrendInputs(cells_before(Tables(spark, data_dir), month), month)
+    weights = network.train_network(inputs).to_table(spark)
     return store(weights, f"{output_folder(spark, output_dir)}/network_weights.parquet")
 
 
@@ -86,7 +84,4 @@ def score_dense_network(spark: SparkSession, data_dir: str, month: date = FORECA
     """Score every history and horizon slot with the supplied network. Each side is scaled among itself."""
     tables = Tables(spark, data_dir)
     supplied = network.DenseNetwork.from_table(tables.network_weights)
-    inputs = TrendInputs(stage(slots_before(tables, month)), month)
-    horizon = with_trend(horizon_of(tables, month), inputs.trend)
-    past = network.score_slots(supplied, inputs.rows, inputs.scaler)
-    return past.unionByName(network.score_slots(supplied, horizon, Scaler.fit(horizon, TREND_INPUTS)))
+    return network.score_slots(supplied, stage(slots_before(tables, month)), horizon_of(tables, month), month)

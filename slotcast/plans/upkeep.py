@@ -3,12 +3,11 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from slotcast.domain import DAY_KEY, FORECAST_MONTH, VOLUME_KEY
 from slotcast.functions.dates import in_month, month_start, shift_month
 from slotcast.operators import totals, trend, updates
-from slotcast.plans.months import slots_before
+from slotcast.plans.months import cells_before
 from slotcast.plans.shared_sql import HAS_VOLUME_KEY, LAG_COLUMNS, SLOTS, TREND, WINNERS
 from slotcast.sources.storage import output_folder, read_stored, stage, store
 from slotcast.sources.tables import Tables
@@ -42,11 +41,11 @@ def monthly_trend(
     The first run builds the table as it stood a month earlier. Later runs read only volume that it lacks.
     """
     tables, delivered = Tables(spark, data_dir), shift_month(month, -1)
-    earlier = trend.describe_trend(trend.trend_table(trend.monthly_levels(slots_before(tables, delivered)), delivered))
+    earlier = trend.describe_trend(trend.trend_table(trend.levels_of_cells(cells_before(tables, delivered)), delivered))
     table = UpsertTable(spark, f"{output_folder(spark, output_dir)}/monthly_trend", earlier.schema, ["month_start"])
     if not table.exists():
         table.replace(earlier)
-    table.replace(trend.merge_month(table.read(), slots_before(tables, month), delivered))
+    table.replace(trend.merge_month(table.read(), tables.history, tables.calendar, delivered))
     return table.read()
 
 

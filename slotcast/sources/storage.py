@@ -4,6 +4,7 @@ Everything is kept where all executors can reach it, so losing an executor loses
 """
 
 import json
+import logging
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a single-machine session may leave it unset."""
@@ -30,7 +33,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
     """The caller's folder if there is one, else a new one in shared storage."""
-    return output_dir or f"{shared_folder(spark)}/slotcast/{uuid.uuid4().hex}"
+    folder = output_dir or _new_folder(spark, "output")
+    log.info("Output goes to %s", folder)
+    return folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -40,9 +45,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table. Later steps read only the columns they need, and the
-    planner learns the true size, so it broadcasts the table only while it is small."""
-    return store(rows, output_folder(rows.sparkSession))
+    """Compute `rows` once into a scratch table of its own, which is removed when the application ends.
+
+    Later steps read only the columns they need. The planner also learns the table's true size, so it broadcasts
+    the table while that is below the session's threshold, and shuffles it beyond.
+    """
+    folder = _new_folder(rows.sparkSession, "scratch")
+    staged = store(rows, folder)
+    file_system, location = _locate(rows.sparkSession, folder)
+    file_system.deleteOnExit(location)
+    return staged
+
+
+def broadcast_if_few(lookup: DataFrame, limit: int = 200_000) -> DataFrame:
+    """Compute a lookup with narrow rows once, and have it broadcast if it turns out to have at most `limit` of them.
+
+    This is for join keys with few values, such as runs, which would make a shuffle lopsided. A lookup beyond the
+    limit has enough keys to be joined the usual way.
+    """
+    lookup = checkpoint(lookup)
+    return F.broadcast(lookup) if lookup.count() <= limit else lookup
 
 
 def replacing(rows: DataFrame) -> DataFrameWriter:
@@ -109,6 +131,10 @@ def complete_folders(spark: SparkSession, parent: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or []]
 
 
+def _new_folder(spark: SparkSession, kind: str) -> str:
+    return f"{shared_folder(spark)}/slotcast/{kind}/{uuid.uuid4().hex}"
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

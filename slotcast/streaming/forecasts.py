@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.domain import DAY_KEY, FORECAST_MONTH, SLOT_KEY
-from slotcast.functions.amounts import total
 from slotcast.functions.dates import before_month, in_month
 from slotcast.models import training
 from slotcast.models.forecasts import whole_forecast
 from slotcast.models.slot_model import Settings, SlotModel
 from slotcast.operators.evaluation import within_dates_of
 from slotcast.operators.finalize import daily_forecasts
-from slotcast.operators.totals import daily_totals, keyed
-from slotcast.operators.trend import dated
-from slotcast.plans.months import horizon_of, slots_before
+from slotcast.operators.totals import daily_totals
+from slotcast.operators.trend import cells_of_history, dated
+from slotcast.plans.months import cells_before, horizon_of
 from slotcast.plans.shared_sql import DAILY_FORECASTS, DAYS
 from slotcast.sources.schemas import SLOT_TEMPLATE
 from slotcast.sources.storage import output_folder, read_stored, stage
@@ -61,23 +60,13 @@ def stream_score_slots(
     """Forecast template slots as they arrive with a saved model. Only the first run trains and saves it."""
     tables, folder = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/live_scoring/{month:%Y-%m}"
     if not SlotModel.is_saved(spark, f"{folder}/model"):
-        training.fit_on_all(slots_before(tables, month), month, Settings()).save(f"{folder}/model")
+        training.fit_on_all(cells_before(tables, month), month, Settings()).save(f"{folder}/model")
     arriving = dated(tables.stream("slot_template").where(in_month(month)), tables.calendar)
     scored = whole_forecast(SlotModel.load(spark, f"{folder}/model"), arriving).select(*SLOT_KEY, "amount")
     catch_up(spark, scored.writeStream.format("parquet").option("path", f"{folder}/forecast"), folder)
     return read_stored(spark, f"{folder}/forecast", scored.schema)
 
 
-def running_cells(history: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The slot model's monthly cells in one aggregation. A cell counts its slot totals with one bit per day."""
-    day_bit = F.expr("shiftleft(1L, dayofmonth(work_date))")
-    return (
-        dated(keyed(history, SLOT_KEY), calendar)
-        .groupBy(*_CELL_KEY)
-        .agg(F.bit_count(F.bit_or(day_bit)).cast("long").alias("slots"), total().alias("amount"))
-    )
-
-
 def stream_update_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, month: date = FORECAST_MONTH
 ) -> DataFrame:
@@ -90,11 +79,10 @@ def stream_update_model(
     forecast = UpsertTable(spark, f"{folder}/forecast", SLOT_TEMPLATE, SLOT_KEY)
 
     def refresh(cells: DataFrame) -> None:
-        cells = stage(cells)
-        model = SlotModel.fit(cells, training.trend_of_cells(cells, month), month, Settings())
+        model = training.fit_on_all(cells, month, Settings())
         model.save(f"{folder}/model")
         forecast.replace(whole_forecast(model, horizon_of(tables, month)))
 
     arriving = tables.stream("volume_history").where(before_month(month))
-    keep_current(running_cells(arriving, tables.calendar), _CELL_KEY, f"{folder}/cells", after_batch=refresh)
+    keep_current(cells_of_history(arriving, tables.calendar), _CELL_KEY, f"{folder}/cells", after_batch=refresh)
     return forecast.read()

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.domain import DAY_KEY, VOLUME_KEY
-from slotcast.functions.codes import is_real_slot
-from slotcast.functions.dates import slot_start
+from slotcast.domain import DAY_KEY, SLOT_MINUTES, VOLUME_KEY
+from slotcast.functions.codes import bit_set_member, is_real_slot
 from slotcast.operators.totals import keyed
 from slotcast.operators.updates import winners
 from slotcast.plans.shared_sql import WINNERS
@@ -25,34 +24,37 @@ def stream_latest_updates(spark: SparkSession, data_dir: str, output_dir: str |
 STREAM_LATEST_UPDATES_SQL = f"WITH {WINNERS} SELECT * FROM winners"
 
 
-def report_delays(updates: DataFrame) -> DataFrame:
-    """Per day of receipt and post: its messages, those over a day late, and the longest delay after a slot's end."""
-    received_date = F.col("received_at").cast("date")
-    midnight = received_date.cast("timestamp_ntz")
-    # Counting from midnight keeps the fractional part positive, so early reports are rounded down as well.
-    delay = F.timestamp_diff("SECOND", midnight, "received_at") + F.timestamp_diff(
-        "SECOND", slot_start(F.col("periods") + 1), midnight
-    )
-    messages = (
+def messages_seen(updates: DataFrame) -> DataFrame:
+    """Per day of receipt and post: bit sets of the ids of all messages and of the late ones, and the longest delay.
+
+    Setting a bit twice changes nothing, so copies vanish on the map side, however many and however far apart.
+    `dropDuplicates` would send all copies of a message to one task.
+    """
+    days = "bigint(datediff(date(received_at), work_date))"
+    minutes = f"({days} * 24 + hour(received_at)) * 60 + minute(received_at) - periods * {SLOT_MINUTES}"
+    delay = F.expr(f"({minutes}) * 60 + second(received_at)")
+    word, bit = bit_set_member("update_id")
+    return (
         keyed(updates, DAY_KEY)
         .where(is_real_slot())
-        .select("update_id", received_date.alias("received_date"), "post_id", delay.alias("delay"))
-    )
-    return (
-        messages.dropDuplicates(["update_id"])
-        .groupBy("received_date", "post_id")
+        .groupBy(F.col("received_at").cast("date").alias("received_date"), "post_id", word)
         .agg(
-            F.count("*").alias("updates"),
-            F.count_if(F.col("delay") > LATE_AFTER_SECONDS).alias("late_updates"),
-            F.max("delay").alias("max_delay_seconds"),
+            F.bit_or(bit).alias("ids"),
+            F.bit_or(F.when(delay > LATE_AFTER_SECONDS, bit).otherwise(0)).alias("late_ids"),
+            F.max(delay).alias("max_delay_seconds"),
         )
     )
 
 
 def stream_late_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Watch how late each post's reports arrive, per day of receipt, counting repeated messages once."""
-    delays = report_delays(Tables(spark, data_dir).stream("volume_updates"))
-    return keep_current(delays, ["received_date", "post_id"], f"{output_folder(spark, output_dir)}/live_delays")
+    """Watch how long after their slot's end each post's reports arrive, per day of receipt, counting copies once."""
+    seen = messages_seen(Tables(spark, data_dir).stream("volume_updates"))
+    stored = keep_current(seen, ["received_date", "post_id", "word"], f"{output_folder(spark, output_dir)}/live_delays")
+    return stored.groupBy("received_date", "post_id").agg(
+        F.sum(F.bit_count("ids")).alias("updates"),
+        F.sum(F.bit_count("late_ids")).alias("late_updates"),
+        F.max("max_delay_seconds").alias("max_delay_seconds"),
+    )
 
 
 STREAM_LATE_REPORTS_SQL = """

@@ -54,7 +54,7 @@ FROM slots GROUP BY post_id, month_start
 
 def sliding_load(history: DataFrame) -> DataFrame:
     """Each post's volume in the two-hour windows that start on every full hour, also across midnight."""
-    rows = keyed(history, DAY_KEY).where(is_real_slot()).withColumn("slot_start", slot_start(F.col("periods")))
+    rows = keyed(history, DAY_KEY).where(is_real_slot()).withColumn("slot_start", slot_start())
     windows = rows.groupBy("post_id", F.window("slot_start", "2 hours", "1 hour")).agg(
         total().alias("amount"), F.count("*").alias("source_rows")
     )

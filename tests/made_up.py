@@ -10,6 +10,8 @@ ODD_TYPES = [None, "", "A", " A2", "a02", "A13\n", "A1234567890", "\N{ROCKET}7",
 HEADER = "date,post_id,biz_type,periods,amount"
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+# Some time zones skip an hour of this night. Slots have no time zone and must not notice.
+_CLOCK_CHANGE = date(2020, 3, 8)
 _OPENING_SLOTS = {"A": [1, 2, 20, 21, 24, 48], "B": [18, 19, 20], "K-shift": [10, 11], "L-workdays": [30, 32]}
 
 
@@ -76,6 +78,7 @@ def _history(draw: random.Random, calendar: dict) -> list[tuple]:
         rows += [(day, post, "C1", 5, amount) for post, amount in [("flat", 7), ("idle", 0), ("minus", -1), ("nil", None)]]
     rows += [(date(2019, 8, 3), "B", None, 19, 5), (date(2019, 8, 5), "early", "E1", 7, 9), (None, "dateless", "D1", 1, 1)]
     rows += [(date(2021, 2, 1), "B", "B1", 18, 4), (None, None, None, None, None)]
+    rows += [(_CLOCK_CHANGE, "A", "A1", slot, 1) for slot in range(3, 8)]
     draw.shuffle(rows)
     return rows
 
@@ -112,8 +115,9 @@ def _predictions(draw: random.Random, slot_template: list[tuple]) -> list[tuple]
 def _updates(draw: random.Random, history: list[tuple]) -> list[tuple]:
     keys = [row[:4] for row in draw.sample(history, 120)] + [(date(2020, 11, 7), "late", "L1", slot) for slot in (0, 1, 48)]
     keys += [(None, "A", "A1", 1), (date(2020, 3, 8), None, "A1", 5), (date(2020, 3, 8), "A", None, 5)]
+    keys += [(_CLOCK_CHANGE, f"night {slot}", "N1", slot) for slot in range(3, 8)]
     rows = []
-    for update_id, key in enumerate(keys * 3):
+    for update_id, key in enumerate(keys * 3, -100):
         slot_end = datetime.combine(key[0] or date(2020, 1, 1), datetime.min.time()) + timedelta(minutes=30 * (key[3] or 0))
         delay = timedelta(seconds=draw.choice([-900.5, -0.25, 60, 86_400, 86_400.75, 86_401, 9e6]))
         rows.append((update_id, slot_end + delay, *key, draw.choice([None, -2, 0, 8, 31]), draw.choice([True, False, None])))

@@ -12,8 +12,9 @@ from slotcast.models import daily_model, training
 from slotcast.models.slot_model import Settings, SlotModel
 from slotcast.models.trees import extract_trees, tree_sql
 from slotcast.models.usual_volume import UsualVolume, with_recency
+from slotcast.operators.trend import cells_of_slots
 from slotcast.plans import forecasting
-from slotcast.plans.months import horizon_of, slots_before
+from slotcast.plans.months import cells_before, horizon_of
 from slotcast.sources.schemas import DAY_TEMPLATE
 from slotcast.sources.storage import small_table
 from slotcast.sources.tables import Tables
@@ -51,14 +52,14 @@ def test_monthly_lags_reach_the_forecast(spark):
     months = [date(year, month, 1) for year in (2018, 2019) for month in range(1, 13)]
     schema = "post_id string, month_start date, periods int, wkd int, amount long"
     slots = small_table(spark, [("A", month, 1, 0, 150 if month.month % 2 else 50) for month in months], schema)
-    model = training.fit_on_all(slots, date(2020, 1, 1), Settings())
+    model = training.fit_on_all(cells_of_slots(slots), date(2020, 1, 1), Settings())
     predicted = model.predict(small_table(spark, [("A", date(2020, 1, 1), 1, 0, None)], schema)).first().prediction
     assert predicted == pytest.approx(150, abs=1)
 
 
 def test_reloaded_model_predicts_the_same(spark, folders, tmp_path):
     tables, path = Tables(spark, folders["odd"]), str(tmp_path / "model")
-    model = training.fit_on_all(slots_before(tables, FORECAST_MONTH), FORECAST_MONTH, Settings())
+    model = training.fit_on_all(cells_before(tables, FORECAST_MONTH), FORECAST_MONTH, Settings())
     assert not SlotModel.is_saved(spark, path)
     model.save(path)
     assert SlotModel.is_saved(spark, path)

@@ -8,7 +8,7 @@ from slotcast.models.scaler import Moments, Scaler, numeric_columns
 from slotcast.operators.encoding import one_hot
 from slotcast.operators.splitting import with_split
 from slotcast.operators.totals import slot_totals
-from slotcast.operators.trend import LAGS, complete_rows, monthly_levels, trend_table
+from slotcast.operators.trend import LAGS, complete_rows, levels_of_slots, trend_table
 from slotcast.plans.features import UNSPLIT_BASELINE_TRAIN_SET_SQL, UNSPLIT_TREND_TRAIN_SET_SQL
 from slotcast.plans.shared_sql import SLOTS
 from slotcast.sources.storage import small_table
@@ -89,6 +89,6 @@ def test_only_months_with_six_predecessors_are_complete(spark):
         [(month, 1, 0, 10 * place + extra) for place, month in enumerate(months, 1) for extra in (0, 1)],
         "month_start date, periods int, wkd int, amount long",
     )
-    trend = trend_table(monthly_levels(slots), date(2020, 9, 1))
+    trend = trend_table(levels_of_slots(slots), date(2020, 9, 1))
     assert {row.month_start for row in complete_rows(slots, trend).collect()} == {date(2020, 8, 1)}
     assert tuple(trend.where("month_start = '2020-09-01'").select("month_0", *LAGS).first()) == (0, 70, 60, 50, 40, 30, 20)
