@@ -9,6 +9,8 @@ from datetime import date, datetime
 from slotcast.catalog import Job, jobs
 from slotcast.session import build_session
 
+_PARSERS = {date: date.fromisoformat, int: int}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
@@ -40,7 +42,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         if parameter.annotation is bool:
             command.add_argument(flag, action="store_true")
             continue
-        parse = year_month if parameter.name == "month" else {date: date.fromisoformat, int: int}.get(parameter.annotation)
+        parse = year_month if parameter.name == "month" else _PARSERS.get(parameter.annotation, str)
         command.add_argument(flag, type=parse, default=default, help=None if default is None else f"default: {default}")
     command.add_argument("--result-dir", help="new folder to save the result in as Parquet; otherwise it is previewed")
     command.add_argument("--master", help="Spark master, such as local[*]")

@@ -37,3 +37,13 @@ def whole_amount(prediction: Column) -> Column:
     """A prediction truncated toward zero and raised to 0; null if it is not finite or too large for a bigint."""
     usable = is_finite(prediction) & (prediction < _BIGINT_LIMIT)
     return F.when(usable, F.greatest(prediction, F.lit(0.0))).cast("long")
+
+
+def zero_filled(amounts: Column | str) -> Column:
+    """An array of amounts with 0 in place of null."""
+    return F.transform(amounts, lambda amount: F.coalesce(amount, F.lit(0)))
+
+
+def array_total(amounts: Column | str, element_type: str = "long") -> Column:
+    """The sum of an array without nulls."""
+    return F.aggregate(amounts, F.lit(0).cast(element_type), lambda so_far, amount: so_far + amount)

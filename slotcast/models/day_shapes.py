@@ -7,8 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.domain import DAY_KEY, SEED, SLOTS
-from slotcast.operators.totals import slot_curves
+from slotcast.domain import DAY_KEY, SEED
 from slotcast.sources.storage import small_table, stage
 
 CLUSTERS = 8
@@ -20,21 +19,13 @@ class Clustering(NamedTuple):
     centres: DataFrame
 
 
-def day_shapes(history: DataFrame) -> DataFrame:
-    """Per date and post with positive slot totals: their sum, and `shape`, each of the 48 slots' share of it."""
-    busy = [f"greatest(curve[{slot - 1}], 0)" for slot in SLOTS]
-    shares = ", ".join(f"{amount} / amount" for amount in busy)
-    days = slot_curves(history, DAY_KEY).withColumn("amount", F.expr(" + ".join(busy))).where("amount > 0")
-    return days.selectExpr(*DAY_KEY, "amount", f"array({shares}) AS shape")
-
-
 def cluster_shapes(shapes: DataFrame, clusters: int = CLUSTERS) -> Clustering:
     """Give each day the `cluster_no` of its nearest centre."""
     points = stage(shapes).withColumn("features", array_to_vector(F.col("shape")))
     if points.isEmpty():
         labelled, centres = points.withColumn("cluster_no", F.lit(0)), []
     else:
-        model = KMeans(k=clusters, seed=SEED, maxIter=30, tol=1e-3, predictionCol="cluster_no").fit(points)
+        model = KMeans(k=clusters, seed=SEED, maxIter=20, tol=1e-3, predictionCol="cluster_no").fit(points)
         labelled, centres = model.transform(points), [centre.tolist() for centre in model.clusterCenters()]
     return Clustering(
         labelled.select(*DAY_KEY, "amount", "cluster_no"),

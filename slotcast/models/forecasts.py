@@ -77,7 +77,8 @@ def forecast_quantiles(slots: DataFrame, horizon: DataFrame, month: date, half_l
     def quantile(name: str) -> Column:
         return F.greatest(centre * F.exp(F.coalesce(name, F.lit(0.0)) / _ERROR_STEPS) - 1, F.lit(0.0)).alias(name)
 
-    return encoding.encode(horizon).select("*", band).join(errors, "band", "left").select(*SLOT_KEY, *map(quantile, QUANTILES))
+    rows = encoding.encode(horizon).select("*", band).join(errors, "band", "left")
+    return rows.select(*SLOT_KEY, *map(quantile, QUANTILES))
 
 
 def _weighted_quantiles(histogram: DataFrame) -> DataFrame:

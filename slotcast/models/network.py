@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotcast.domain import NAMED_POSTS, SEED, SLOT_KEY
@@ -129,16 +129,36 @@ def network_inputs(scaler: Scaler) -> Column:
 def score_slots(network: DenseNetwork, slots: DataFrame, horizon: DataFrame, month: date) -> DataFrame:
     """The network's `prediction` for complete history rows and horizon rows, each side scaled among itself."""
     inputs = TrendInputs.of_slots(slots, month)
-    horizon = with_named_post(with_trend(horizon, inputs.trend))
-    cell = F.struct(*SUMMARY_KEY).alias("cell")
-    distinct_inputs = inputs.summary.select(cell, network_inputs(inputs.scaler)).unionByName(
-        horizon.select(*SUMMARY_KEY, "month_0", *LAGS)
-        .distinct()
-        .select(cell, network_inputs(Scaler.fit(horizon, TREND_INPUTS)))
-    )
-    outputs = broadcast_if_few(distinct_inputs.select("cell", network.output(F.col("inputs")).alias("prediction")))
-    rows = with_named_post(slots).select(*SLOT_KEY, cell).unionByName(horizon.select(*SLOT_KEY, cell))
-    return rows.join(outputs, "cell").drop("cell")
+    horizon = with_trend(horizon, inputs.trend)
+    past = inputs.summary.select(_cell(), network_inputs(inputs.scaler))
+    future = _distinct_inputs(horizon, Scaler.fit(horizon, TREND_INPUTS))
+    return _with_output(slots.unionByName(horizon.select(*slots.columns)), past.unionByName(future), network)
+
+
+def forecast_slots(network: DenseNetwork, inputs: TrendInputs, horizon: DataFrame) -> DataFrame:
+    """The network's `prediction` for horizon rows, on the history's scale.
+
+    A month's own level is not known in advance, and a network is unreliable at trend inputs it has never seen.
+    The rows therefore get the trend inputs of the last month with data.
+    """
+    in_order = Window.orderBy("month_start")
+    carried_over = inputs.trend.withColumns({name: F.lag(name).over(in_order) for name in ["month_0", *LAGS]})
+    horizon = with_trend(horizon, carried_over)
+    return _with_output(horizon, _distinct_inputs(horizon, inputs.scaler), network)
+
+
+def _cell() -> Column:
+    return F.struct(*SUMMARY_KEY).alias("cell")
+
+
+def _distinct_inputs(rows: DataFrame, scaler: Scaler) -> DataFrame:
+    cells = with_named_post(rows).select(*SUMMARY_KEY, "month_0", *LAGS).distinct()
+    return cells.select(_cell(), network_inputs(scaler))
+
+
+def _with_output(rows: DataFrame, cells: DataFrame, network: DenseNetwork) -> DataFrame:
+    outputs = broadcast_if_few(cells.select("cell", network.output(F.col("inputs")).alias("prediction")))
+    return with_named_post(rows).select(*SLOT_KEY, _cell()).join(outputs, "cell").drop("cell")
 
 
 def train_network(inputs: TrendInputs, schedule: Schedule = Schedule()) -> DenseNetwork:

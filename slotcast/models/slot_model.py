@@ -27,8 +27,9 @@ from slotcast.sources.storage import checkpoint, is_complete, read_record, stage
 
 # What the trees know of a row. The month stands for its trend columns.
 _TREE_CELL = ["size_class", "month_start", "periods", "wkd"]
-# The number of tree cells does not grow with the volume, and a fixed layout makes boosting repeatable.
-_BOOSTING_TASKS = 4
+# Tree cells are few whatever the volume. Lags often tie as splits, and rounding then decides between them.
+# Two partial sums add up the same in either order, so with two tasks every refit picks the same splits.
+_BOOSTING_TASKS = 2
 # The volume that a correction of 1 stands for.
 _UNIT = "(abs(usual) + 1)"
 
@@ -144,8 +145,9 @@ def _tree_examples(encoded_cells: DataFrame, trend: DataFrame) -> DataFrame:
         stable(f"sum(weight * {_UNIT} * (amount - slots * usual)) / {weight}").alias("label"),
         F.exp(stable(f"ln({weight})")).alias("weight"),
     )
-    laid_out = examples.repartition(_BOOSTING_TASKS, *_TREE_CELL).sortWithinPartitions(*_TREE_CELL)
-    return checkpoint(with_trend(laid_out, trend))
+    # The sort must come last, because the optimizer drops a sort that feeds a join.
+    laid_out = with_trend(examples, trend).repartition(_BOOSTING_TASKS, *_TREE_CELL)
+    return checkpoint(laid_out.sortWithinPartitions(*_TREE_CELL))
 
 
 def _boost(examples: DataFrame, scaler: Scaler, settings: Settings) -> list[Tree]:

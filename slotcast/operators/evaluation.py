@@ -22,7 +22,8 @@ def within_dates_of(rows: DataFrame, other: DataFrame) -> DataFrame:
 def slot_pairs(predictions: DataFrame, history: DataFrame) -> DataFrame:
     """Each finite raw `prediction` with the `actual` total of its slot."""
     actuals = slot_totals(within_dates_of(history, predictions)).withColumnRenamed("amount", "actual")
-    return predictions.where(is_finite(F.col("amount"))).withColumnRenamed("amount", "prediction").join(actuals, SLOT_KEY)
+    finite = predictions.where(is_finite(F.col("amount")))
+    return finite.withColumnRenamed("amount", "prediction").join(actuals, SLOT_KEY)
 
 
 def run_scores(pairs: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def error_breakdown(pairs: DataFrame) -> DataFrame:
 
 
 def rank_runs(pairs: DataFrame) -> DataFrame:
-    """Rank each post's runs by smoothed MAPE on the slots they all predicted, so that skipping hard slots doesn't pay."""
+    """Rank each post's runs by smoothed MAPE on the slots they all predicted, so skipping hard ones gains nothing."""
     post = Window.partitionBy("post_id")
     shared = (
         pairs.where("actual != -1")
@@ -71,7 +72,8 @@ def rank_runs(pairs: DataFrame) -> DataFrame:
     scores = shared.groupBy("post_id", "run_id").agg(
         F.count("*").alias("slots"), smoothed_mape(F.col("actual"), F.col("prediction")).alias("smoothed_mape")
     )
-    return scores.withColumn("position", F.row_number().over(post.orderBy(round_score(F.col("smoothed_mape")), "run_id")))
+    best_first = post.orderBy(round_score(F.col("smoothed_mape")), "run_id")
+    return scores.withColumn("position", F.row_number().over(best_first))
 
 
 def error_bands(pairs: DataFrame) -> DataFrame:
@@ -93,7 +95,8 @@ def backtest_profile_means(slots: DataFrame, months: int = BACKTEST_MONTHS) -> D
     One window replays all forecast origins at once.
     """
     earlier = Window.partitionBy("post_id", "periods", "wkd").orderBy("month_no").rangeBetween(-months, -1)
-    predicted = slots.withColumn("month_no", month_number("work_date")).withColumn("mean", F.avg("amount").over(earlier))
+    numbered = slots.withColumn("month_no", month_number("work_date"))
+    predicted = numbered.withColumn("mean", F.avg("amount").over(earlier))
     return (
         keyed(predicted, ["mean"])
         .groupBy("post_id", month_start())

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast.domain import DAY_KEY, SLOTS, SLOTS_PER_DAY
-from slotcast.functions.amounts import ratio_if_positive, total
-from slotcast.functions.codes import is_real_slot
+from slotcast.functions.amounts import array_total, ratio_if_positive, total, zero_filled
 from slotcast.functions.dates import month_start
-from slotcast.operators.totals import keyed, slot_curves, slot_totals
+from slotcast.operators.totals import keyed, slot_curves
+from slotcast.operators.trend import months_earlier
 
 
 def day_profile(history: DataFrame, day: date, post_id: str) -> DataFrame:
@@ -33,11 +33,9 @@ def typical_days(slots: DataFrame) -> DataFrame:
 
 def peak_hours(history: DataFrame) -> DataFrame:
     """Each day's busiest two consecutive slots, the earliest on ties. Unreported slots count as 0."""
-    slots = [f"coalesce(curve[{slot - 1}], 0)" for slot in SLOTS]
-    hours = ", ".join(f"{first} + {second}" for first, second in zip(slots, slots[1:]))
-    days = slot_curves(history, DAY_KEY).selectExpr(
-        *DAY_KEY, f"array({hours}) AS hours", f"{' + '.join(slots)} AS day_amount"
-    )
+    days = slot_curves(history, DAY_KEY).select(*DAY_KEY, zero_filled("curve").alias("slots"))
+    hours = F.zip_with(F.slice("slots", 1, SLOTS_PER_DAY - 1), F.slice("slots", 2, SLOTS_PER_DAY), lambda a, b: a + b)
+    days = days.withColumns({"hours": hours, "day_amount": array_total("slots")})
     peak = F.array_max("hours")
     return days.select(
         *DAY_KEY,
@@ -50,9 +48,9 @@ def peak_hours(history: DataFrame) -> DataFrame:
 
 def filled_curves(history: DataFrame) -> DataFrame:
     """Each day as 48 amounts: interpolated between reported slots, and 0 before the first and after the last."""
-    reported = slot_totals(keyed(history, ["amount"]).where(is_real_slot()))
-    point = F.struct("periods", F.col("amount").cast("double").alias("amount"))
-    days = reported.groupBy(*DAY_KEY).agg(F.sort_array(F.collect_list(point)).alias("points"))
+    points = F.transform("curve", lambda x, n: F.struct((n + 1).alias("periods"), x.cast("double").alias("amount")))
+    reported = F.filter(points, lambda point: point["amount"].isNotNull())
+    days = slot_curves(keyed(history, ["amount"]), DAY_KEY).withColumn("points", reported)
     count = F.size("points")
     first, last = F.element_at("points", 1), F.element_at("points", -1)
     between = F.zip_with(F.slice("points", 1, count - 1), F.slice("points", 2, count - 1), _line_between)
@@ -77,28 +75,32 @@ def _line_between(left: Column, right: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), width - 1), lambda step: left["amount"] + rise * step / width)
 
 
-def shape_drift(slots: DataFrame) -> DataFrame:
-    """Per post and month: how much its slot shares overlap with those of the month before, and both peaks."""
-    busy = slots.where(is_real_slot() & (F.col("amount") > 0))
-    cells = busy.groupBy("post_id", month_start(), "periods").agg(F.sum("amount").alias("amount"))
-    months = cells.repartition("post_id").groupBy("post_id", "month_start").agg(
-        F.map_from_entries(F.collect_list(F.struct("periods", "amount"))).alias("amounts"),
-        F.sum("amount").alias("total"),
-        F.min_by("periods", F.struct(-F.col("amount"), "periods")).alias("peak_slot"),
-    )
-    in_order = Window.partitionBy("post_id").orderBy("month_start")
-    paired = months.withColumn(
-        "previous", F.lag(F.struct("month_start", "amounts", "total", "peak_slot")).over(in_order)
-    ).where(F.col("previous.month_start") == F.add_months("month_start", -1))
+def day_shapes(history: DataFrame) -> DataFrame:
+    """Per date and post with positive slot totals: their sum, and `shape`, each of the 48 slots' share of it."""
+    days = slot_curves(history, DAY_KEY).withColumn("curve", F.transform("curve", lambda x: F.greatest(x, F.lit(0))))
+    return _as_shapes(days)
+
 
-    def add_common_share(overlap: Column, slot: Column) -> Column:
-        before = F.coalesce(F.try_element_at("previous.amounts", slot["key"]), F.lit(0))
-        return overlap + F.least(slot["value"] / F.col("total"), before / F.col("previous.total"))
+def shape_drift(history: DataFrame) -> DataFrame:
+    """Per post and month: how much the shape of its positive slot totals overlaps with that of the month before."""
+    sums = ", ".join(f"sum(greatest(curve[{slot - 1}], 0))" for slot in SLOTS)
+    days = slot_curves(history, DAY_KEY)
+    months = days.groupBy("post_id", month_start()).agg(F.expr(f"array({sums})").alias("curve"))
+    paired = _as_shapes(months).withColumn("previous", months_earlier("shape", 1, ["post_id"]))
 
-    return paired.select(
+    def peak_slot(shape: str) -> Column:
+        return F.array_position(shape, F.array_max(shape)).cast("int")
+
+    return keyed(paired, ["previous"]).select(
         "post_id",
         "month_start",
-        F.aggregate(F.map_entries("amounts"), F.lit(0.0), add_common_share).alias("overlap"),
-        "peak_slot",
-        F.col("previous.peak_slot").alias("previous_peak_slot"),
+        array_total(F.zip_with("shape", "previous", lambda a, b: F.least(a, b)), "double").alias("overlap"),
+        peak_slot("shape").alias("peak_slot"),
+        peak_slot("previous").alias("previous_peak_slot"),
     )
+
+
+def _as_shapes(curves: DataFrame) -> DataFrame:
+    """Replace each non-negative `curve` by its `amount` and `shape`. Curves without volume have no shape."""
+    summed = curves.withColumn("amount", array_total("curve")).where("amount > 0")
+    return summed.withColumn("shape", F.transform("curve", lambda x: x / F.col("amount"))).drop("curve")

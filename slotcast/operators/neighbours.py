@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast.domain import SEED
-from slotcast.functions.amounts import quotient
+from slotcast.functions.amounts import quotient, zero_filled
 from slotcast.operators.ordering import with_position
 from slotcast.operators.totals import slot_curves
 from slotcast.sources.storage import stage
@@ -28,7 +28,7 @@ _HYPERPLANES = 256
 def post_profiles(history: DataFrame) -> DataFrame:
     """`profile`: each post's positive volume in the 48 slots, over all dates."""
     curves = slot_curves(history.where("amount > 0"), ["post_id"])
-    return curves.select("post_id", F.transform("curve", lambda amount: F.coalesce(amount, F.lit(0.0))).alias("profile"))
+    return curves.select("post_id", zero_filled("curve").cast("array<double>").alias("profile"))
 
 
 def nearest_posts(

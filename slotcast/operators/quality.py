@@ -66,7 +66,11 @@ def grain_check(history: DataFrame) -> DataFrame:
         months.groupBy("post_id", "month_start", "periods")
         .agg(F.sum("rows").alias("rows"), F.sum(F.bit_count("days")).alias("keys"), F.bit_or("days").alias("days"))
         .groupBy("post_id")
-        .agg(F.sum("rows").alias("raw_rows"), F.sum(F.bit_count("days")).alias("slot_rows"), F.sum("keys").alias("keys"))
+        .agg(
+            F.sum("rows").alias("raw_rows"),
+            F.sum(F.bit_count("days")).alias("slot_rows"),
+            F.sum("keys").alias("keys"),
+        )
     )
     types = months.select("post_id", "biz_type").distinct().groupBy("post_id").agg(F.count("*").alias("biz_types"))
     missing = F.col("slot_rows") * F.col("biz_types") - F.col("keys")
@@ -107,7 +111,8 @@ def slot_outliers(slots: DataFrame) -> DataFrame:
     A group has at most one total per date, so it is judged as one array.
     """
     groups = (
-        slots.groupBy("post_id", "periods", "day_type")
+        slots.repartition("post_id", "periods")
+        .groupBy("post_id", "periods", "day_type")
         .agg(F.collect_list(F.struct("work_date", "amount")).alias("totals"))
         .where(F.size("totals") >= OUTLIER_MIN_TOTALS)
     )
@@ -134,10 +139,11 @@ def stage_sizes(history: DataFrame, calendar: DataFrame, horizon: DataFrame, mon
     """Rows and posts left at each stage between the raw history and the train, validation and horizon sets."""
     is_slot = "post_id IS NOT NULL AND periods IS NOT NULL"
     conditions = {"slots": is_slot, "in_calendar": f"{is_slot} AND listed", "coded": f"{is_slot} AND wkd IS NOT NULL"}
+    slot_counts = [F.bit_count(days_seen(condition)).alias(name) for name, condition in conditions.items()]
     cells = stage(
         with_day_type(history.where(before_month(month)), calendar.withColumn("listed", F.lit(True)), "left")
         .groupBy("post_id", month_start(), "periods")
-        .agg(F.count("*").alias("raw"), *[F.bit_count(days_seen(when)).alias(name) for name, when in conditions.items()])
+        .agg(F.count("*").alias("raw"), *slot_counts)
     )
     months = cells.where("in_calendar > 0").select("month_start").distinct()
     warm_up = months.withColumn("has_lags", F.row_number().over(Window.orderBy("month_start")) > len(LAGS))

@@ -84,9 +84,10 @@ def _transition_means(spans: DataFrame, rows: int) -> DataFrame:
         overlap = F.least(span["last"], position) - F.greatest(span["first"] - 1, position - rows)
         return total + F.greatest(overlap, F.lit(0)) * span["month_amount"].cast("double")
 
+    mean = F.aggregate("recent", F.lit(0.0), add_overlap) / F.least(position, F.lit(rows))
     reach = Window.orderBy("first").rowsBetween(1 - rows, 0)
     return (
         spans.withColumn("recent", F.collect_list(F.struct("first", "last", "month_amount")).over(reach))
         .withColumn("position", F.explode(F.sequence("first", F.least("last", F.col("first") + rows - 1))))
-        .select(position, (F.aggregate("recent", F.lit(0.0), add_overlap) / F.least(position, F.lit(rows))).alias("mean"))
+        .select(position, mean.alias("mean"))
     )

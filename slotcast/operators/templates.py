@@ -26,10 +26,13 @@ def blank_day_template(history: DataFrame, calendar: DataFrame, month: date) ->
 
 def blank_slot_template(day_template: DataFrame) -> DataFrame:
     """All 48 slots of each template day."""
-    return day_template.select(*DAY_KEY, F.explode(F.sequence(F.lit(1), F.lit(SLOTS_PER_DAY))).alias("periods"), "amount")
+    periods = F.explode(F.sequence(F.lit(1), F.lit(SLOTS_PER_DAY)))
+    return day_template.select(*DAY_KEY, periods.alias("periods"), "amount")
 
 
-def cross_check(slot_template: DataFrame, day_template: DataFrame, calendar: DataFrame, history: DataFrame) -> DataFrame:
+def check_coverage(
+    slot_template: DataFrame, day_template: DataFrame, calendar: DataFrame, history: DataFrame
+) -> DataFrame:
     """Per date and post of either template: what the templates hold, and whether calendar and history cover it."""
     days = (
         slot_template.unionByName(day_template, allowMissingColumns=True)

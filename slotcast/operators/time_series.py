@@ -100,7 +100,7 @@ def _smooth(amounts: Sequence[int]) -> tuple[list[float | None], list[float]]:
 def level_segments(days: DataFrame) -> DataFrame:
     """Each post's totals, cut by binary segmentation wherever their level changes."""
     segment = F.udf(_segments, "array<struct<start: int, days: int, mean_amount: double>>", useArrow=True)
-    series = _series(days).select("post_id", F.col("days.work_date").alias("dates"), segment("days.amount").alias("cut"))
+    series = _series(days).withColumns({"dates": F.col("days.work_date"), "cut": segment("days.amount")})
     return series.select("post_id", "dates", F.inline_outer("cut")).select(
         "post_id",
         F.get("dates", F.col("start")).alias("start_date"),

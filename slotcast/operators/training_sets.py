@@ -104,7 +104,8 @@ def input_statistics(slots: DataFrame, month: date) -> DataFrame:
 
 def _correlations(summary: DataFrame, scaler: Scaler) -> dict[str, float]:
     """Pearson's correlation for each input that varies; none at all if the slot totals are constant."""
-    count, amount, varies = summary.selectExpr("sum(slots)", "sum(double(amount))", "min(lowest) < max(highest)").first()
+    overall = summary.selectExpr("sum(slots)", "sum(double(amount))", "min(lowest) < max(highest)")
+    count, amount, varies = overall.first()
     if not varies:
         return {}
     inputs = [name for name, moments in scaler.moments.items() if moments.deviation]

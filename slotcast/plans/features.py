@@ -157,7 +157,8 @@ widened AS (
     SELECT *, (SELECT coalesce(list_sort(list_distinct(list(day_type))), []) FROM coded) AS codes,
               (SELECT count(DISTINCT post_id) FROM coded)::INT AS post_width
     FROM coded)
-SELECT work_date, post_id, periods, amount, [(code IS NOT DISTINCT FROM day_type)::INT FOR code IN codes] AS day_type_flags,
+SELECT work_date, post_id, periods, amount,
+       [(code IS NOT DISTINCT FROM day_type)::INT FOR code IN codes] AS day_type_flags,
        (dense_rank() OVER (ORDER BY post_id) - 1)::INT AS post_index, post_width
 FROM widened
 """

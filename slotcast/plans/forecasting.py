@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from slotcast.domain import DAY_KEY, FORECAST_MONTH, HOLDOUT_MONTH, SLOT_KEY
 from slotcast.functions.amounts import whole_amount
 from slotcast.functions.dates import before_month, in_month
-from slotcast.models import daily_model, forecasts, training
+from slotcast.models import daily_model, forecasts, network, training
 from slotcast.models.slot_model import CALENDAR_ONLY, Settings
 from slotcast.operators import finalize, totals
 from slotcast.operators.calendar import join_by_date
+from slotcast.operators.training_sets import TrendInputs
 from slotcast.plans.months import cells_before, horizon_of, slots_before
 from slotcast.plans.shared_sql import CALENDAR, SLOTS
 from slotcast.sources.csv_files import read_csv, store_csv, write_csv
@@ -24,7 +25,11 @@ log = logging.getLogger(__name__)
 
 
 def forecast_next_month(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, month: date = FORECAST_MONTH, retrain: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    month: date = FORECAST_MONTH,
+    retrain: bool = False,
 ) -> DataFrame:
     """Go from volume history to the month's finished slot and daily forecast files.
 
@@ -79,6 +84,20 @@ def _fit_and_predict(tables: Tables, month: date, settings: Settings, report_pat
     return fit.model.predict(horizon).select(*SLOT_KEY, F.col("prediction").alias("amount"))
 
 
+def network_slot_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, month: date = FORECAST_MONTH
+) -> DataFrame:
+    """Train the dense network and write its raw predictions for the month's slots.
+
+    The network tells only posts A and B from the rest. For a history with more posts, use `slot_forecast`.
+    """
+    tables = Tables(spark, data_dir)
+    inputs = TrendInputs(cells_before(tables, month), month)
+    predicted = network.forecast_slots(network.train_network(inputs), inputs, horizon_of(tables, month))
+    path = f"{output_folder(spark, output_dir)}/network_raw_predictions"
+    return store_csv(predicted.withColumnRenamed("prediction", "amount"), path)
+
+
 def recursive_month_forecast(
     spark: SparkSession, data_dir: str, month: date = HOLDOUT_MONTH, months: int = 2
 ) -> DataFrame:
@@ -105,7 +124,8 @@ def post_daily_forecast(
 ) -> DataFrame:
     """Fit and store a separate model for every post, and forecast its daily volume for the month directly."""
     tables = Tables(spark, data_dir)
-    fitted = daily_model.fit_daily_models(totals.daily_totals(tables.history.where(before_month(month))), tables.calendar)
+    days = totals.daily_totals(tables.history.where(before_month(month)))
+    fitted = daily_model.fit_daily_models(days, tables.calendar)
     parameters = store(fitted, f"{output_folder(spark, output_dir)}/daily_models")
     return daily_model.forecast_days(parameters, tables.day_template.where(in_month(month)), tables.calendar)
 

@@ -36,7 +36,8 @@ def intraday_shape_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
 INTRADAY_SHAPE_BY_DAY_TYPE_SQL = f"""
 WITH {TYPED_SLOTS}
 SELECT post_id, day_type, periods, count(*) AS days, avg(amount) AS mean_amount, median(amount) AS median_amount,
-       max(amount) AS max_amount, sum(amount) / nullif(sum(sum(amount)) OVER (PARTITION BY post_id, day_type), 0) AS share
+       max(amount) AS max_amount,
+       sum(amount) / nullif(sum(sum(amount)) OVER (PARTITION BY post_id, day_type), 0) AS share
 FROM typed_slots GROUP BY post_id, day_type, periods
 """
 
@@ -68,8 +69,10 @@ def fill_daily_slot_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 FILL_DAILY_SLOT_GRID_SQL = """
 WITH reported AS (
     SELECT work_date, post_id, periods, periods AS x, sum(amount)::DOUBLE AS y FROM volume_history
-    WHERE work_date IS NOT NULL AND post_id IS NOT NULL AND amount IS NOT NULL AND periods BETWEEN 1 AND 48 GROUP BY ALL),
-grid AS (SELECT work_date, post_id, unnest(generate_series(1, 48)) AS periods FROM reported GROUP BY work_date, post_id),
+    WHERE work_date IS NOT NULL AND post_id IS NOT NULL AND amount IS NOT NULL AND periods BETWEEN 1 AND 48
+    GROUP BY ALL),
+grid AS (
+    SELECT work_date, post_id, unnest(generate_series(1, 48)) AS periods FROM reported GROUP BY work_date, post_id),
 sides AS (
     SELECT *, max(x) OVER earlier AS x0, arg_max(y, x) OVER earlier AS y0,
               min(x) OVER later AS x1, arg_min(y, x) OVER later AS y1
@@ -85,7 +88,7 @@ FROM sides GROUP BY ALL
 
 def intraday_shape_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each post's spread of volume over the day moves from one month to the next."""
-    return intraday.shape_drift(totals.slot_totals(Tables(spark, data_dir).history))
+    return intraday.shape_drift(Tables(spark, data_dir).history)
 
 
 INTRADAY_SHAPE_DRIFT_SQL = f"""
@@ -105,7 +108,7 @@ def cluster_day_shapes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = day_shapes.CLUSTERS
 ) -> DataFrame:
     """Group the days of all posts into typical intraday shapes, and write the shapes."""
-    clustering = day_shapes.cluster_shapes(day_shapes.day_shapes(Tables(spark, data_dir).history), clusters)
+    clustering = day_shapes.cluster_shapes(intraday.day_shapes(Tables(spark, data_dir).history), clusters)
     store(clustering.centres, f"{output_folder(spark, output_dir)}/day_shape_centres")
     return clustering.days
 

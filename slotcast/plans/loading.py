@@ -54,7 +54,8 @@ def load_calendar(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 LOAD_CALENDAR_SQL = f"""
 WITH {CALENDAR},
-span AS (SELECT unnest(generate_series(min(work_date), max(work_date), INTERVAL 1 DAY))::DATE AS work_date FROM calendar)
+span AS (
+    SELECT unnest(generate_series(min(work_date), max(work_date), INTERVAL 1 DAY))::DATE AS work_date FROM calendar)
 SELECT work_date, nullif(day_type, '') AS day_type, wkd,
        CASE WHEN calendar.work_date IS NULL THEN 'missing' WHEN wkd IS NULL THEN 'unknown_code' ELSE 'ok' END AS status
 FROM span LEFT JOIN calendar USING (work_date)
@@ -66,11 +67,12 @@ def check_templates(spark: SparkSession, data_dir: str, output_dir: str | None =
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
     slot_template = store_csv(tables.slot_template, f"{folder}/slot_template.csv", CRLF)
     day_template = store_csv(tables.day_template, f"{folder}/day_template.csv", CRLF)
-    return templates.cross_check(slot_template, day_template, tables.calendar, tables.history)
+    return templates.check_coverage(slot_template, day_template, tables.calendar, tables.history)
 
 
 CHECK_TEMPLATES_SQL = """
-WITH slot_days AS (SELECT work_date, post_id, count(*) AS slots, count(amount) AS filled FROM slot_template GROUP BY ALL),
+WITH slot_days AS (
+    SELECT work_date, post_id, count(*) AS slots, count(amount) AS filled FROM slot_template GROUP BY ALL),
 days AS (
     SELECT work_date, post_id, coalesce(slots, 0) AS slots, day_template.post_id IS NOT NULL AS in_day_template,
            coalesce(filled, 0) + (amount IS NOT NULL)::BIGINT AS prefilled

@@ -71,11 +71,12 @@ MONTHLY_GROWTH_SQL = f"""
 WITH {DAYS},
 months AS (SELECT post_id, month_start, sum(amount)::BIGINT AS amount FROM days GROUP BY ALL)
 SELECT m.*,
-       (sum(m.amount) OVER (PARTITION BY m.post_id, year(m.month_start) ORDER BY m.month_start))::BIGINT AS year_to_date,
+       (sum(m.amount) OVER same_year)::BIGINT AS year_to_date,
        m.amount / a.amount AS month_ratio, m.amount / b.amount AS year_ratio
 FROM months m
 LEFT JOIN months a ON a.post_id = m.post_id AND a.month_start = m.month_start - INTERVAL 1 MONTH AND a.amount > 0
 LEFT JOIN months b ON b.post_id = m.post_id AND b.month_start = m.month_start - INTERVAL 1 YEAR AND b.amount > 0
+WINDOW same_year AS (PARTITION BY m.post_id, year(m.month_start) ORDER BY m.month_start)
 """
 
 
@@ -130,7 +131,7 @@ WITH sums AS (
     FROM volume_history WHERE work_date IS NOT NULL AND post_id IS NOT NULL AND biz_type IS NOT NULL GROUP BY ALL)
 SELECT *, (row_number() OVER ranked)::INT AS position,
        CASE WHEN sum(amount) OVER whole > 0 THEN amount / sum(amount) OVER whole END AS share,
-       CASE WHEN sum(amount) OVER whole > 0 THEN sum(amount) OVER ranked / sum(amount) OVER whole END AS cumulative_share
+       CASE WHEN share IS NOT NULL THEN sum(amount) OVER ranked / sum(amount) OVER whole END AS cumulative_share
 FROM sums WINDOW whole AS (PARTITION BY post_id, month_start),
                  ranked AS (PARTITION BY post_id, month_start ORDER BY amount DESC, biz_type)
 """

@@ -62,7 +62,8 @@ WITH {DAYS},
 dates AS (
     SELECT post_id, unnest(generate_series(min(work_date), max(work_date), INTERVAL 1 DAY))::DATE AS work_date
     FROM days GROUP BY post_id),
-filled AS (SELECT post_id, work_date, coalesce(amount, 0) AS amount FROM dates LEFT JOIN days USING (post_id, work_date)),
+filled AS (
+    SELECT post_id, work_date, coalesce(amount, 0) AS amount FROM dates LEFT JOIN days USING (post_id, work_date)),
 smoothed AS (
     SELECT *, CASE WHEN count(*) OVER around = 7 THEN avg(amount) OVER around END AS trend FROM filled
     WINDOW around AS (PARTITION BY post_id ORDER BY work_date ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING)),
@@ -113,7 +114,8 @@ WITH RECURSIVE {TYPED_DAYS},
 numbered AS MATERIALIZED (
     SELECT *, row_number() OVER (PARTITION BY post_id, day_type ORDER BY work_date) AS n FROM typed_days),
 steps AS (
-    SELECT post_id, work_date, day_type, amount, NULL::DOUBLE AS expected, amount::DOUBLE AS level, 0::DOUBLE AS slope, n
+    SELECT post_id, work_date, day_type, amount, NULL::DOUBLE AS expected,
+           amount::DOUBLE AS level, 0::DOUBLE AS slope, n
     FROM numbered WHERE n = 1
     UNION ALL
     SELECT d.post_id, d.work_date, d.day_type, d.amount, level + slope,

@@ -84,7 +84,11 @@ FROM stored_keys FULL JOIN winners USING (work_date, post_id, biz_type, periods)
 
 
 def refresh_daily_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rewrite the stored daily totals of the days that updates touch, and report how they differ from the history."""
+    """Rewrite the stored daily totals of the days that updates touch, and report how they differ from the history.
+
+    New totals are worked out from the history and not from the stored table, so refreshing again changes nothing.
+    The feed must therefore hold all updates that the history has not absorbed.
+    """
     tables = Tables(spark, data_dir)
     reported = updates.updatable_daily_totals(tables.history)
     table = UpsertTable(spark, f"{output_folder(spark, output_dir)}/daily_totals", reported.schema, DAY_KEY)

@@ -131,6 +131,12 @@ def complete_folders(spark: SparkSession, parent: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or []]
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under `path`."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def _new_folder(spark: SparkSession, kind: str) -> str:
     return f"{shared_folder(spark)}/slotcast/{kind}/{uuid.uuid4().hex}"
 

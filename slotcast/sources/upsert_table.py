@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slotcast.sources.storage import complete_folders, replacing, small_table
+from slotcast.sources.storage import complete_folders, replacing, size_in_bytes, small_table
+
+_FEWEST_TO_COMPACT = 4
 
 
 class UpsertTable:
@@ -14,7 +16,8 @@ class UpsertTable:
 
     An upsert writes only the changed rows, so a few late reports do not rewrite months of data. Every write
     goes to a new numbered folder that counts once it is complete. A write that stops midway therefore leaves
-    the table as it was, and repeating a write changes no row. There must be one writer at a time.
+    the table as it was, and repeating a write changes no row. There must be one writer at a time. Nothing is
+    deleted; folders numbered below the newest snapshot are no longer read and can be left to a retention policy.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
@@ -33,6 +36,10 @@ class UpsertTable:
     def upsert(self, rows: DataFrame) -> None:
         """Insert or overwrite `rows`, whose keys must be unique. Null is a key value like any other."""
         self._write(rows, "changes" if self.exists() else "snapshots")
+        snapshot, changes = self._live_folders()
+        # Waiting until the changes outweigh the snapshot keeps the cost of compacting in proportion to them.
+        if len(changes) >= _FEWEST_TO_COMPACT and self._size(changes) > self._size([snapshot]):
+            self.compact()
 
     def compact(self) -> None:
         """Fold the changes into a new snapshot, so that reading is a plain scan again."""
@@ -40,16 +47,17 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect the returned DataFrame."""
-        base = max(self._versions("snapshots"), default=None)
-        if base is None:
+        if not self.exists():
             return small_table(self.spark, [], self.schema)
-        snapshot = self._read("snapshots", [base]).drop("version")
-        later = [version for version in self._versions("changes") if version > base]
-        if not later:
+        snapshot_folder, change_folders = self._live_folders()
+        snapshot = self.spark.read.schema(self.schema).parquet(snapshot_folder)
+        if not change_folders:
             return snapshot
-        changes = self._read("changes", later)
-        unchanged = snapshot.join(changes, [snapshot[name].eqNullSafe(changes[name]) for name in self.key], "left_anti")
-        if len(later) > 1:
+        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/changes")
+        changes = reader.parquet(*change_folders)
+        same_key = [snapshot[name].eqNullSafe(changes[name]) for name in self.key]
+        unchanged = snapshot.join(changes, same_key, "left_anti")
+        if len(change_folders) > 1:
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
             changes = changes.withColumn("age", age).where("age = 1")
         return changes.select(*self.schema.names).unionByName(unchanged)
@@ -57,11 +65,17 @@ class UpsertTable:
     def _versions(self, kind: str) -> list[int]:
         return [int(name.removeprefix("version=")) for name in complete_folders(self.spark, f"{self.path}/{kind}")]
 
-    def _read(self, kind: str, versions: Sequence[int]) -> DataFrame:
-        folder = f"{self.path}/{kind}"
-        reader = self.spark.read.schema(self.schema).option("basePath", folder)
-        return reader.parquet(*[f"{folder}/version={version}" for version in versions])
+    def _folder(self, kind: str, version: int) -> str:
+        return f"{self.path}/{kind}/version={version}"
+
+    def _live_folders(self) -> tuple[str, list[str]]:
+        base = max(self._versions("snapshots"))
+        later = [self._folder("changes", version) for version in self._versions("changes") if version > base]
+        return self._folder("snapshots", base), later
+
+    def _size(self, folders: Sequence[str]) -> int:
+        return sum(size_in_bytes(self.spark, folder) for folder in folders)
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         version = max(self._versions("snapshots") + self._versions("changes"), default=0) + 1
-        replacing(rows.select(*self.schema.names)).parquet(f"{self.path}/{kind}/version={version}")
+        replacing(rows.select(*self.schema.names)).parquet(self._folder(kind, version))

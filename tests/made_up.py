@@ -2,7 +2,7 @@
 
 import math
 import random
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 
 # The last two sort differently by code point than by UTF-16 unit.
 ODD_POSTS = ["a", "A ", "", 'quote"and,comma', "two\nlines", "\N{FULLWIDTH LATIN CAPITAL LETTER A}", "\N{ROCKET}"]
@@ -12,6 +12,7 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # Some time zones skip an hour of this night. Slots have no time zone and must not notice.
 _CLOCK_CHANGE = date(2020, 3, 8)
+_CONSTANT_POSTS = {"flat": 7, "idle": 0, "minus": -1, "nil": None}
 _OPENING_SLOTS = {"A": [1, 2, 20, 21, 24, 48], "B": [18, 19, 20], "K-shift": [10, 11], "L-workdays": [30, 32]}
 
 
@@ -30,11 +31,12 @@ def odd_tables() -> dict[str, list[tuple]]:
     history = _history(draw, dict(calendar))
     slot_template = _slot_template(draw)
     days = sorted({row[:2] for row in slot_template})
+    day_without_slots = (date(2020, 11, 5), "only", None)
     return {
         "work_calendar": calendar,
         "volume_history": history,
         "slot_template": slot_template,
-        "day_template": [(*day, draw.choice([None] * 9 + [4])) for day in days[3:]] + [(date(2020, 11, 5), "only", None)],
+        "day_template": [(*day, draw.choice([None] * 9 + [4])) for day in days[3:]] + [day_without_slots],
         "raw_predictions": _predictions(draw, slot_template),
         "volume_updates": _updates(draw, history),
         "volume_lines": _lines(),
@@ -63,7 +65,7 @@ def _history(draw: random.Random, calendar: dict) -> list[tuple]:
                 continue
             level = growth * (0.2 if at_rest else 1) * (2 if post == "K-shift" and day >= date(2020, 5, 1) else 1)
             rows += [
-                (day, post, f"{post[0]}{number}", slot, round(level * (60 - 2 * abs(slot - 22)) * draw.uniform(0.8, 1.2)))
+                (day, post, f"{post[0]}{number}", slot, round(level * _slot_volume(slot) * draw.uniform(0.8, 1.2)))
                 for slot in slots
                 for number in range(1, 3 if post == "A" else 2)
                 if draw.random() < 0.97
@@ -75,14 +77,19 @@ def _history(draw: random.Random, calendar: dict) -> list[tuple]:
     rows += [(date(2020, 10, 6), "A", biz_type, 20, 1) for biz_type in ODD_TYPES]
     rows += [(date(2020, month, 5), post, "X1", 20, 3) for post in ODD_POSTS for month in (7, 10, 11)]
     for day in dates(date(2020, 8, 1), date(2020, 11, 3)):
-        rows += [(day, post, "C1", 5, amount) for post, amount in [("flat", 7), ("idle", 0), ("minus", -1), ("nil", None)]]
-    rows += [(date(2019, 8, 3), "B", None, 19, 5), (date(2019, 8, 5), "early", "E1", 7, 9), (None, "dateless", "D1", 1, 1)]
+        rows += [(day, post, "C1", 5, amount) for post, amount in _CONSTANT_POSTS.items()]
+    rows += [(date(2019, 8, 3), "B", None, 19, 5), (date(2019, 8, 5), "early", "E1", 7, 9)]
+    rows += [(None, "dateless", "D1", 1, 1)]
     rows += [(date(2021, 2, 1), "B", "B1", 18, 4), (None, None, None, None, None)]
     rows += [(_CLOCK_CHANGE, "A", "A1", slot, 1) for slot in range(3, 8)]
     draw.shuffle(rows)
     return rows
 
 
+def _slot_volume(slot: int) -> int:
+    return 60 - 2 * abs(slot - 22)
+
+
 def _is_silent(post: str, day: date, at_rest: bool) -> bool:
     """February 2020 is missing altogether, June for one post, and rest days for another."""
     return day.month == 2 or (post == "B" and day.month == 6) or (post == "L-workdays" and at_rest)
@@ -100,38 +107,45 @@ def _slot_template(draw: random.Random) -> list[tuple]:
 
 
 def _predictions(draw: random.Random, slot_template: list[tuple]) -> list[tuple]:
-    unusable = [None, math.nan, math.inf, -math.inf]
+    def amount(day_is_lost: bool) -> float | None:
+        unusable = [None, math.nan, math.inf, -math.inf]
+        return draw.choice(unusable) if day_is_lost or draw.random() < 0.05 else draw.uniform(-5, 90)
+
     last_days = {2: date(2020, 10, 31), 5: date(2020, 11, 10), 11: date(2020, 10, 20)}
     rows = [
-        (run, day, post, slot, draw.choice(unusable) if day.day == run or draw.random() < 0.05 else draw.uniform(-5, 90))
+        (run, day, post, slot, amount(day_is_lost=day.day == run))
         for run, last_day in last_days.items()
         for day, post, slot, _ in slot_template
         if day <= last_day and draw.random() < 0.9
     ]
     extremes = enumerate([1e19, 2.0**63, 4e18, -1e30, -0.9, 0.9, 1e-300], 1)
-    return rows + [(run, date(2020, 9, 30), "extreme", slot, amount) for slot, amount in extremes for run in (1, 2, 5, 11)]
+    return rows + [(run, date(2020, 9, 30), "extreme", slot, x) for slot, x in extremes for run in (1, 2, 5, 11)]
 
 
 def _updates(draw: random.Random, history: list[tuple]) -> list[tuple]:
-    keys = [row[:4] for row in draw.sample(history, 120)] + [(date(2020, 11, 7), "late", "L1", slot) for slot in (0, 1, 48)]
+    keys = [row[:4] for row in draw.sample(history, 120)]
+    keys += [(date(2020, 11, 7), "late", "L1", slot) for slot in (0, 1, 48)]
     keys += [(None, "A", "A1", 1), (date(2020, 3, 8), None, "A1", 5), (date(2020, 3, 8), "A", None, 5)]
     keys += [(_CLOCK_CHANGE, f"night {slot}", "N1", slot) for slot in range(3, 8)]
     rows = []
     for update_id, key in enumerate(keys * 3, -100):
-        slot_end = datetime.combine(key[0] or date(2020, 1, 1), datetime.min.time()) + timedelta(minutes=30 * (key[3] or 0))
+        slot_end = datetime.combine(key[0] or date(2020, 1, 1), time()) + timedelta(minutes=30 * (key[3] or 0))
         delay = timedelta(seconds=draw.choice([-900.5, -0.25, 60, 86_400, 86_400.75, 86_401, 9e6]))
-        rows.append((update_id, slot_end + delay, *key, draw.choice([None, -2, 0, 8, 31]), draw.choice([True, False, None])))
+        amount, withdrawn = draw.choice([None, -2, 0, 8, 31]), draw.choice([True, False, None])
+        rows.append((update_id, slot_end + delay, *key, amount, withdrawn))
     rows += draw.sample(rows, 40)
     draw.shuffle(rows)
     return rows
 
 
 def _lines() -> list[tuple]:
-    odd_dates = ["2020/02/09", "2020/2/30", "2019/2/29", "2020-3-9", "0999/1/1", "1000/1/1", "9999/12/31", "2020/1/001", ""]
+    odd_dates = ["2020/02/09", "2020/2/30", "2019/2/29", "2020-3-9", "2020/1/001", ""]
+    odd_dates += ["0999/1/1", "1000/1/1", "9999/12/31"]
     odd_slots = ["0", "00", "01", "48", "49", "048", "", "9:30", "+1", " 1"]
     odd_amounts = ["", "-", "-0", "3.5", "+3", "9" * 18, "9" * 19, "\N{FULLWIDTH DIGIT ONE}", "7\n", "7\r\r", '"1,204"']
     texts = [BYTE_ORDER_MARK + HEADER + "\r", "", "\r", HEADER, " ", BYTE_ORDER_MARK * 2 + HEADER, HEADER.upper()]
-    texts += ["2020/3/9,A,A1,17,5\r"] * 2 + [BYTE_ORDER_MARK + "2020/3/9,A ,,17,5", "2020/3/9,,A1,99,x", ",,,,", ",,,,,,,"]
+    texts += ["2020/3/9,A,A1,17,5\r"] * 2 + [BYTE_ORDER_MARK + "2020/3/9,A ,,17,5"]
+    texts += ["2020/3/9,,A1,99,x", ",,,,", ",,,,,,,"]
     texts += ["2020/3/9;A;A1;17;5", "2020/3/9,A,A1", "2020/3/9,A,A1,17,5," + "pasted note " * 400]
     texts += [f"{day},B,B1,17,5" for day in odd_dates]
     texts += [f"2020/3/9,B,B1,{slot},5" for slot in odd_slots]

@@ -111,14 +111,16 @@ def test_neighbours_are_found_among_many_blocks_and_a_crowd_of_copies(spark):
 
 @pytest.mark.parametrize("posts", [1, 3])
 def test_few_posts_get_all_the_others(spark, posts):
-    rows = small_table(spark, [(f"P{n}", [1.0, float(n)]) for n in range(posts)], "post_id string, profile array<double>")
+    profiles = [(f"P{n}", [1.0, float(n)]) for n in range(posts)]
+    rows = small_table(spark, profiles, "post_id string, profile array<double>")
     assert nearest_posts(rows).count() == posts * (posts - 1)
 
 
 @pytest.mark.job("cluster_day_shapes")
 def test_days_lie_near_the_centres_of_their_clusters(db):
     curves = {}
-    busy = f"WITH {SLOTS} SELECT work_date, post_id, periods, amount FROM slots WHERE amount > 0 AND periods BETWEEN 1 AND 48"
+    busy = f"""WITH {SLOTS} SELECT work_date, post_id, periods, amount FROM slots
+               WHERE amount > 0 AND periods BETWEEN 1 AND 48"""
     for day, post, slot, amount in db.sql(busy).fetchall():
         curves.setdefault((day, post), np.zeros(48))[slot - 1] = amount
     found = db.table("result").fetchall()

@@ -41,13 +41,13 @@ def held_out_error_ratio(db, predictions: str = "result", value: str = "amount")
     )[0]
 
 
-def profile_distance_ratio(db, value: str = "amount") -> float:
+def profile_distance_ratio(db, value: str = "amount", predictions: str = "result") -> float:
     """December has no actuals. This is the distance from past means by post, slot and day code instead."""
     return one_row(
         db,
         f"""WITH past AS (SELECT * FROM slots LEFT JOIN calendar USING (work_date) WHERE work_date < {DECEMBER})
             SELECT sum((usual - {value}) ** 2) / sum((usual - mean) ** 2)
-            FROM result JOIN calendar USING (work_date)
+            FROM {predictions} JOIN calendar USING (work_date)
             JOIN (SELECT post_id, periods, day_type, avg(amount) AS usual FROM past GROUP BY ALL)
                 USING (post_id, periods, day_type)
             JOIN (SELECT post_id, avg(amount) AS mean FROM past GROUP BY ALL) USING (post_id)""",
@@ -81,6 +81,13 @@ def test_december_forecast_follows_each_posts_profile(db, value):
     assert profile_distance_ratio(db, value) <= 0.8
 
 
+@pytest.mark.job("network_slot_forecast")
+def test_network_forecast_follows_the_profiles_of_the_named_posts(db):
+    assert_same_answer(db, f"SELECT {SLOT} FROM result", template_rows(DECEMBER, JANUARY))
+    assert_one_value_per(db, "amount")
+    assert profile_distance_ratio(db, predictions="(FROM result WHERE post_id IN ('A', 'B'))") <= 0.8
+
+
 @pytest.mark.job("forecast_next_month")
 def test_finished_amounts_follow_from_the_raw_ones(db):
     assert_same_answer(
@@ -149,7 +156,8 @@ def test_business_types_add_up_and_beat_their_means(db):
     assert_one_value_per(db, "amount", "biz_type")
     (ratio,) = one_row(
         db,
-        f"""SELECT sum((actual - amount) ** 2) / sum((actual - mean) ** 2) FROM result JOIN sums USING ({SLOT}, biz_type)
+        f"""SELECT sum((actual - amount) ** 2) / sum((actual - mean) ** 2)
+            FROM result JOIN sums USING ({SLOT}, biz_type)
             JOIN (SELECT post_id, biz_type, avg(actual) AS mean FROM sums WHERE work_date < {NOVEMBER} GROUP BY ALL)
                 USING (post_id, biz_type)""",
     )
@@ -166,7 +174,8 @@ def test_quantiles_cover_held_out_totals(db):
     (pooled,) = one_row(db, f"SELECT quantile_cont(amount, [0.1, 0.5, 0.9]) FROM slots WHERE work_date < {NOVEMBER}")
 
     def pinball(forecasts) -> str:
-        losses = (f"greatest({q} * (amount - {p}), {q - 1} * (amount - {p}))" for p, q in zip(forecasts, levels.values()))
+        pairs = zip(forecasts, levels.values())
+        losses = (f"greatest({q} * (amount - {p}), {q - 1} * (amount - {p}))" for p, q in pairs)
         return f"sum({' + '.join(losses)})"
 
     below, above, ratio = one_row(
@@ -183,7 +192,7 @@ def test_quantiles_cover_held_out_totals(db):
 
 @pytest.mark.job("post_daily_forecast")
 def test_daily_models_beat_post_means_in_a_held_out_month(db):
-    db.sql(f"CREATE TABLE means AS SELECT post_id, avg(amount) AS mean FROM days WHERE work_date < {NOVEMBER} GROUP BY 1")
+    db.sql(f"SELECT post_id, avg(amount) AS mean FROM days WHERE work_date < {NOVEMBER} GROUP BY 1").create("means")
     assert_same_answer(
         db,
         "SELECT work_date, post_id, amount >= 0 FROM result",

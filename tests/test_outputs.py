@@ -70,7 +70,8 @@ def test_hand_in_parts_join_up_to_the_file(spark, runs_dir, second_run_only_dir,
 
 
 def test_calendar_and_templates_are_published_with_crlf(spark, tmp_path, out):
-    data_dir = write_tables(tmp_path / "in", work_calendar=[(DEC_1, "WN ")], volume_history=[(NOV_3, "A", None, None, 1)])
+    tables = {"work_calendar": [(DEC_1, "WN ")], "volume_history": [(NOV_3, "A", None, None, 1)]}
+    data_dir = write_tables(tmp_path / "in", **tables)
     loading.load_calendar(spark, data_dir, str(out))
     loading.build_horizon_template(spark, data_dir, str(out))
     assert file_text(out / "work_calendar.csv") == "ORIG_DT,WKD_TYP_CD\r\n2020/12/1,WN \r\n"
@@ -115,10 +116,8 @@ def test_trend_built_in_any_order_equals_trend_built_at_once(spark, folders, out
 
 def test_updates_merged_in_parts_and_twice_equal_one_merge(spark, folders, tmp_path, out):
     tables = made_up.odd_tables()
-    parts = [
-        write_tables(tmp_path / str(n), volume_history=tables["volume_history"], volume_updates=tables["volume_updates"][n::2])
-        for n in (0, 1)
-    ]
+    history, feed = tables["volume_history"], tables["volume_updates"]
+    parts = [write_tables(tmp_path / str(n), volume_history=history, volume_updates=feed[n::2]) for n in (0, 1)]
     for data_dir in [*parts, parts[0]]:
         merged = upkeep.merge_volume_updates(spark, data_dir, str(out))
     assert_result_is(duck(folders["odd"], result=merged.toArrow()), upkeep.MERGE_VOLUME_UPDATES_SQL)
@@ -128,7 +127,7 @@ def test_refresh_changes_only_touched_days_and_only_once(spark, tmp_path, out):
     data_dir = write_tables(
         tmp_path / "in",
         volume_history=[(day, "A", "A1", slot, 5) for day in (OCT_2, OCT_10) for slot in (1, 2)],
-        volume_updates=[(n, datetime(2020, 12, 1), day, "A", "A1", 1, 8, False) for n, day in enumerate([OCT_2, NOV_3])],
+        volume_updates=[(day.day, datetime(2020, 12, 1), day, "A", "A1", 1, 8, False) for day in (OCT_2, NOV_3)],
     )
     for _ in range(2):
         upkeep.refresh_daily_totals(spark, data_dir, str(out))

@@ -114,6 +114,12 @@ class TestUpsertTable:
         assert_same_rows(table.read().collect(), [("a", 5), ("b", 2)])
         assert_same_rows(earlier_reader.collect(), [("a", 1), ("b", 2)])
 
+    def test_changes_do_not_pile_up(self, table):
+        for value in range(6):
+            self.upsert(table, {"a": value})
+        assert len(table.read().inputFiles()) == 2
+        assert_same_rows(table.read().collect(), [("a", 5)])
+
     def test_unfinished_write_is_invisible_and_can_be_repeated(self, table, tmp_path):
         self.upsert(table, {"a": 1})
         with pytest.raises(Exception, match="stopped"):

@@ -44,7 +44,8 @@ def test_segment_ties_and_limits(spark):
         "constant": [10**15] * 60,
         "huge": [10**17] * 25 + [10**17 + 1] * 30,
     }
-    days = [(date(2020, 1, 1) + timedelta(n), post, x) for post, amounts in series.items() for n, x in enumerate(amounts)]
+    first = date(2020, 1, 1)
+    days = [(first + timedelta(n), post, x) for post, amounts in series.items() for n, x in enumerate(amounts)]
     found = level_segments(small_table(spark, days, DAY_TEMPLATE)).orderBy("post_id", "start_date").collect()
     expected = [("constant", 60), ("huge", 25), ("huge", 30), ("tie", 20), ("tie", 21), ("too short", 39)]
     assert [(row.post_id, row.days) for row in found] == expected
@@ -63,5 +64,6 @@ def test_seasonal_factors_match_literal_rescaling(db):
         for group, (*_, days, amount), value in zip(groups, cells, fitted):
             actual[group] += amount
             modelled[group] += days * value
-        fitted = [value * actual[group] / modelled[group] if modelled[group] else 0.0 for group, value in zip(groups, fitted)]
+        factors = {group: actual[group] / divisor if divisor else 0.0 for group, divisor in modelled.items()}
+        fitted = [value * factors[group] for group, value in zip(groups, fitted)]
     assert_same_rows(db.table("result").fetchall(), [(*cell, value) for cell, value in zip(cells, fitted)])

@@ -79,7 +79,8 @@ def test_only_numbers_are_scaled(spark):
 
 def test_one_hot_drops_no_value_and_gives_nulls_all_zeros(spark):
     rows = small_table(spark, [("B",), ("A",), (None,)], "post_id string").withColumns(one_hot("post_id", ["A", "B"]))
-    assert_same_rows(rows.select("post_id", "post_id_A", "post_id_B").collect(), [("B", 0, 1), ("A", 1, 0), (None, 0, 0)])
+    flags = rows.select("post_id", "post_id_A", "post_id_B").collect()
+    assert_same_rows(flags, [("B", 0, 1), ("A", 1, 0), (None, 0, 0)])
 
 
 def test_only_months_with_six_predecessors_are_complete(spark):
@@ -91,4 +92,5 @@ def test_only_months_with_six_predecessors_are_complete(spark):
     )
     trend = trend_table(levels_of_slots(slots), date(2020, 9, 1))
     assert {row.month_start for row in complete_rows(slots, trend).collect()} == {date(2020, 8, 1)}
-    assert tuple(trend.where("month_start = '2020-09-01'").select("month_0", *LAGS).first()) == (0, 70, 60, 50, 40, 30, 20)
+    horizon = trend.where("month_start = '2020-09-01'").select("month_0", *LAGS).first()
+    assert tuple(horizon) == (0, 70, 60, 50, 40, 30, 20)
