@@ -41,9 +41,12 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
         if parameter.annotation is bool:
             command.add_argument(flag, action="store_true")
-            continue
-        parse = year_month if parameter.name == "month" else _PARSERS.get(parameter.annotation, str)
-        command.add_argument(flag, type=parse, default=default, help=None if default is None else f"default: {default}")
+        elif parameter.name == "month":
+            hint = f"default: {default:%Y-%m}" if default else None
+            command.add_argument(flag, type=year_month, default=default, metavar="YYYY-MM", help=hint)
+        else:
+            hint = f"default: {default}" if default else None
+            command.add_argument(flag, type=_PARSERS.get(parameter.annotation, str), default=default, help=hint)
     command.add_argument("--result-dir", help="new folder to save the result in as Parquet; otherwise it is previewed")
     command.add_argument("--master", help="Spark master, such as local[*]")
 

@@ -25,6 +25,9 @@ from slotcast.models.usual_volume import UsualVolume, stable, with_recency
 from slotcast.operators.trend import CALENDAR_INPUTS, FORECAST_INPUTS, TREND_INPUTS, with_trend
 from slotcast.sources.storage import checkpoint, is_complete, read_record, stage, store, write_record
 
+# Steps of a fit before the first tree: the level and the usual volume.
+ENCODING_STEPS = 2
+
 # What the trees know of a row. The month stands for its trend columns.
 _TREE_CELL = ["size_class", "month_start", "periods", "wkd"]
 # Tree cells are few whatever the volume. Lags often tie as splits, and rounding then decides between them.
@@ -81,20 +84,22 @@ class SlotModel:
         scaled = _scale(_encode(rows, self.encoding), self.scaler)
         return scaled.selectExpr(*rows.columns, f"usual + {_UNIT} * ({correction}) AS prediction")
 
-    def predict_by_stage(self, rows: DataFrame) -> DataFrame:
-        """Each row once per tree, with the `prediction` of the model as it stood at that `checkpoint`.
+    def predict_step_by_step(self, rows: DataFrame) -> DataFrame:
+        """Each row once per step of the fit, with the `prediction` of the model as it stood at that `checkpoint`.
 
+        The first step knows only the post's level, the second its usual volume, and each later one adds a tree.
         The running corrections are worked out once per tree cell and not once per row.
         """
         encoded = _encode(rows, self.encoding).withColumn("cell", F.struct(*_TREE_CELL))
         cells = _scale(with_trend(encoded.select("cell", "cell.*").distinct(), self.trend), self.scaler)
-        steps = f"cast(array({', '.join(self._tree_expressions())}) AS array<double>)"
-        running_sums = f"aggregate({steps}, array(0D), (sums, step) -> sums || array(element_at(sums, -1) + step))"
-        staged = stage(cells.selectExpr("cell", f"slice({running_sums}, 2, {len(self.trees)}) AS stages"))
+        trees = f"cast(array({', '.join(self._tree_expressions())}) AS array<double>)"
+        add_tree = "(sums, tree) -> sums || array(element_at(sums, -1) + tree)"
+        running = f"aggregate({trees}, array_repeat(0D, {ENCODING_STEPS}), {add_tree})"
+        prediction = f"if(step = 0, level, usual + {_UNIT} * correction)"
         return (
-            encoded.join(staged, "cell", "left")
-            .select("*", F.posexplode("stages").alias("stage", "correction"))
-            .selectExpr(*rows.columns, "stage + 1 AS checkpoint", f"usual + {_UNIT} * correction AS prediction")
+            encoded.join(stage(cells.selectExpr("cell", f"{running} AS corrections")), "cell", "left")
+            .select("*", F.posexplode("corrections").alias("step", "correction"))
+            .selectExpr(*rows.columns, "step + 1 AS checkpoint", f"{prediction} AS prediction")
         )
 
     def save(self, path: str) -> None:

@@ -21,14 +21,14 @@ def post_vocabulary(rows: DataFrame) -> DataFrame:
     return stage(ranked.select("post_id", (F.col("position") - 1).cast("int").alias("post_index")))
 
 
-def with_post_index(rows: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
-    """Add `post_index` from the vocabulary, by default that of the rows themselves; null for other posts."""
-    return rows.join(post_vocabulary(rows) if vocabulary is None else vocabulary, "post_id", "left")
+def with_post_index(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add `post_index` from the vocabulary; null for posts that are not in it."""
+    return rows.join(vocabulary, "post_id", "left")
 
 
-def with_post_code(rows: DataFrame) -> DataFrame:
-    """Add `post`: the fixed code of a named post, then consecutive numbers for the others."""
-    others = post_vocabulary(rows.where(~F.col("post_id").isin(NAMED_POSTS)))
+def with_post_code(rows: DataFrame, fit_on: DataFrame) -> DataFrame:
+    """Add `post`: the fixed code of a named post, then consecutive numbers for the other posts of `fit_on`."""
+    others = post_vocabulary(fit_on.where(~F.col("post_id").isin(NAMED_POSTS)))
     code = F.coalesce(named_post_code(), F.col("post_index") + len(NAMED_POSTS))
     return with_post_index(rows, others).select(*rows.columns, code.alias("post"))
 
@@ -38,10 +38,10 @@ def one_hot(column: str, vocabulary: Sequence[str]) -> dict[str, Column]:
     return {f"{column}_{value}": F.col(column).eqNullSafe(value).cast("int") for value in vocabulary}
 
 
-def with_one_hot_codes(rows: DataFrame) -> DataFrame:
-    """Add `day_type_flags`, and the post's sparse encoding as `post_index` out of `post_width`."""
-    day_types = sorted(rows.agg(F.collect_set("day_type")).first()[0])
-    posts = post_vocabulary(rows)
+def with_one_hot_codes(rows: DataFrame, fit_on: DataFrame) -> DataFrame:
+    """Add `day_type_flags`, and `post_index` out of `post_width`, by the vocabularies of `fit_on`."""
+    day_types = sorted(fit_on.select("day_type").distinct().agg(F.collect_list("day_type")).first()[0])
+    posts = post_vocabulary(fit_on)
     return with_post_index(rows, posts).withColumns(
         {
             "day_type_flags": F.array(*one_hot("day_type", day_types).values()).cast("array<int>"),

@@ -63,14 +63,14 @@ def error_breakdown(pairs: DataFrame) -> DataFrame:
 def rank_runs(pairs: DataFrame) -> DataFrame:
     """Rank each post's runs by smoothed MAPE on the slots they all predicted, so skipping hard ones gains nothing."""
     post = Window.partitionBy("post_id")
-    shared = (
+    scores = (
         pairs.where("actual != -1")
+        .withColumn("predicted_by", F.count("*").over(Window.partitionBy(*SLOT_KEY)))
+        .groupBy("post_id", "run_id", "predicted_by")
+        .agg(F.count("*").alias("slots"), smoothed_mape(F.col("actual"), F.col("prediction")).alias("smoothed_mape"))
         .withColumn("candidates", F.size(F.collect_set("run_id").over(post)))
-        .withColumn("predicted_by", F.count("*").over(Window.partitionBy("post_id", "work_date", "periods")))
         .where("predicted_by = candidates")
-    )
-    scores = shared.groupBy("post_id", "run_id").agg(
-        F.count("*").alias("slots"), smoothed_mape(F.col("actual"), F.col("prediction")).alias("smoothed_mape")
+        .drop("predicted_by", "candidates")
     )
     best_first = post.orderBy(round_score(F.col("smoothed_mape")), "run_id")
     return scores.withColumn("position", F.row_number().over(best_first))

@@ -20,7 +20,7 @@ from slotcast.operators.totals import slot_curves
 from slotcast.sources.storage import stage
 
 NEIGHBOURS = 5
-SORTINGS = 8
+SORTINGS = 4
 BLOCK_SIZE = 512
 _HYPERPLANES = 256
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from slotcast.domain import SEED, SLOT_KEY
 
 VALIDATION_SHARE = 0.2
+_BUCKET_BITS = 5
 
 
 def validation_size(rows: Column, share: float = VALIDATION_SHARE) -> Column:
@@ -16,13 +17,19 @@ def validation_size(rows: Column, share: float = VALIDATION_SHARE) -> Column:
 def with_split(slots: DataFrame, share: float = VALIDATION_SHARE, seed: int = SEED) -> DataFrame:
     """Add `split`: 'validation' for exactly that share of each post's slot rows, else 'train'.
 
-    Rows are drawn in the order of a seeded hash of their key, so reruns, retried tasks and other
-    partitionings all choose the same ones. A post has at most one row per date and slot here.
+    A post's rows are drawn in the order of a seeded hash of their key, so reruns, retried tasks and other
+    partitionings all choose the same ones. The hash's leading bits cut that order into buckets, and each bucket
+    learns from the buckets' sizes how many rows are still wanted. So even a single post spreads over many tasks.
     """
-    draw = Window.partitionBy("post_id").orderBy(F.xxhash64(F.lit(seed), *SLOT_KEY), "work_date", "periods")
-    post_rows = F.count("*").over(draw.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    held_out = F.row_number().over(draw) <= validation_size(post_rows, share)
-    return slots.withColumn("split", F.when(held_out, "validation").otherwise("train"))
+    draw = F.xxhash64(F.lit(seed), *SLOT_KEY)
+    bucketed = slots.withColumn("bucket", F.shiftright(draw, 64 - _BUCKET_BITS))
+    post = Window.partitionBy("post_id")
+    drawn_before = F.sum("count").over(post.orderBy("bucket")) - F.col("count")
+    wanted = validation_size(F.sum("count").over(post), share) - drawn_before
+    quotas = bucketed.groupBy("bucket", "post_id").count().select("bucket", "post_id", wanted.alias("wanted"))
+    place = F.row_number().over(Window.partitionBy("bucket", "post_id").orderBy(draw, "work_date", "periods"))
+    ranked = bucketed.withColumn("place", place).join(quotas, ["bucket", "post_id"])
+    return ranked.selectExpr(*slots.columns, "if(place <= wanted, 'validation', 'train') AS split")
 
 
 def train_rows(rows: DataFrame) -> DataFrame:

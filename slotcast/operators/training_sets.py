@@ -36,7 +36,7 @@ def calendar_train_set(slots: DataFrame) -> DataFrame:
 def calendar_horizon_set(horizon: DataFrame) -> DataFrame:
     """The same inputs for the rows to forecast, scaled and indexed among themselves."""
     scaled = Scaler.fit(horizon, CALENDAR_INPUTS).z_scores()
-    return with_post_index(horizon).select(*SLOT_KEY, *scaled, "post_index")
+    return with_post_index(horizon, post_vocabulary(horizon)).select(*SLOT_KEY, *scaled, "post_index")
 
 
 class TrendInputs:

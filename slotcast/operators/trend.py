@@ -24,7 +24,7 @@ FORECAST_INPUTS = [*CALENDAR_INPUTS, *LAGS]
 
 def dated(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     """The rows on calendar dates, with `wkd` and `month_start`."""
-    return with_day_type(rows, calendar).select(*rows.columns, "wkd", month_start())
+    return with_day_type(rows, calendar.select("*", month_start())).select(*rows.columns, "wkd", "month_start")
 
 
 def cells_of_history(history: DataFrame, calendar: DataFrame, *by: str) -> DataFrame:
@@ -111,11 +111,14 @@ def with_trend(rows: DataFrame, trend: DataFrame) -> DataFrame:
 
 def complete_rows(rows: DataFrame, trend: DataFrame) -> DataFrame:
     """Like `with_trend`, less the rows that miss an input: the first six months and unknown day types."""
-    return keyed(with_trend(rows, trend), TREND_INPUTS)
+    return keyed(with_trend(rows, trend), ["wkd", *LAGS])
 
 
 def trend_features(slots: DataFrame, horizon: DataFrame, month: date) -> DataFrame:
-    """The nine trend inputs of every complete history row and every horizon row."""
+    """The nine trend inputs of every complete history row and every horizon row.
+
+    Levels and rows read the same shuffle of slot totals, so the history is scanned once and nothing is stored.
+    """
     trend = trend_table(levels_of_slots(slots), month)
     rows = stack(complete_rows(slots, trend), with_trend(horizon.fillna({"amount": 0}), trend))
     return rows.select(*SLOT_KEY, "is_horizon", "wkd", "month_0", *LAGS, "amount")

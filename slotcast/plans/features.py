@@ -18,7 +18,7 @@ from slotcast.sources.tables import Tables
 def trend_features(spark: SparkSession, data_dir: str, month: date = FORECAST_MONTH) -> DataFrame:
     """Give every history and horizon slot its day type, its month's mean slot volume and that of the six before."""
     tables = Tables(spark, data_dir)
-    return trend.trend_features(stage(slots_before(tables, month)), horizon_of(tables, month), month)
+    return trend.trend_features(slots_before(tables, month), horizon_of(tables, month), month)
 
 
 TREND_FEATURES_SQL = f"""
@@ -115,9 +115,8 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn slot volume into integers for post, slot, day type and amount."""
-    tables = Tables(spark, data_dir)
-    slots = stage(with_day_type(totals.slot_totals(tables.history), tables.calendar).drop("day_type"))
-    return encoding.with_post_code(slots).select(*SLOT_KEY, "post", "wkd", "amount")
+    slots, raw_rows = _slots_and_their_rows(Tables(spark, data_dir), "inner")
+    return encoding.with_post_code(slots, fit_on=raw_rows).select(*SLOT_KEY, "post", "wkd", "amount")
 
 
 ENCODED_SLOTS_SQL = f"""
@@ -145,9 +144,9 @@ FROM volume_history JOIN calendar USING (work_date)
 
 def one_hot_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hot encode post and day code of every slot total, with sorted vocabularies and no category dropped."""
-    tables = Tables(spark, data_dir)
-    slots = stage(with_day_type(totals.slot_totals(tables.history), tables.calendar, "left").drop("wkd"))
-    return encoding.with_one_hot_codes(slots).select(*SLOT_KEY, "amount", "day_type_flags", "post_index", "post_width")
+    slots, raw_rows = _slots_and_their_rows(Tables(spark, data_dir), "left")
+    encoded = encoding.with_one_hot_codes(slots, fit_on=raw_rows)
+    return encoded.select(*SLOT_KEY, "amount", "day_type_flags", "post_index", "post_width")
 
 
 ONE_HOT_SLOTS_SQL = f"""
@@ -218,3 +217,9 @@ SELECT work_date, post_id, amount,
        (SELECT count(*) FROM workdays WHERE orig_dt BETWEEN work_date + 1 AND last_day(work_date))::INT AS workdays_left
 FROM days
 """
+
+
+def _slots_and_their_rows(tables: Tables, how: str) -> tuple[DataFrame, DataFrame]:
+    """Both joined to the calendar. They hold the same values, but listing those of raw rows needs no large shuffle."""
+    rows = totals.keyed(tables.history, SLOT_KEY)
+    return with_day_type(totals.slot_totals(rows), tables.calendar, how), with_day_type(rows, tables.calendar, how)

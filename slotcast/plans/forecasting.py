@@ -143,15 +143,16 @@ recent AS (
     WHERE work_date BETWEEN DATE '2020-06-01' AND DATE '2020-11-30'),
 means AS (
     SELECT work_date, post_id, periods,
-           (SELECT avg(r.amount) FROM recent r
+           (SELECT sum(r.amount) // count(*) FROM recent r
             WHERE r.post_id = t.post_id AND r.periods = t.periods AND r.day_type = c.day_type) AS by_type,
-           (SELECT avg(r.amount) FROM recent r WHERE r.post_id = t.post_id AND r.periods = t.periods) AS by_post,
-           (SELECT avg(r.amount) FROM recent r WHERE r.periods = t.periods) AS by_slot
+           (SELECT sum(r.amount) // count(*) FROM recent r
+            WHERE r.post_id = t.post_id AND r.periods = t.periods) AS by_post,
+           (SELECT sum(r.amount) // count(*) FROM recent r WHERE r.periods = t.periods) AS by_slot
     FROM slot_template t LEFT JOIN calendar c USING (work_date)
     WHERE work_date BETWEEN DATE '2020-12-01' AND DATE '2020-12-31')
 SELECT work_date, post_id, periods,
        CASE WHEN by_type IS NOT NULL THEN 'day_type' WHEN by_post IS NOT NULL THEN 'post_slot'
             WHEN by_slot IS NOT NULL THEN 'slot' ELSE 'none' END AS basis,
-       greatest(trunc(coalesce(by_type, by_post, by_slot, 0)), 0)::BIGINT AS amount
+       greatest(coalesce(by_type, by_post, by_slot), 0)::BIGINT AS amount
 FROM means
 """

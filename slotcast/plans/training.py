@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from slotcast.domain import FORECAST_MONTH, HOLDOUT_MONTH, SLOT_KEY
 from slotcast.functions.dates import in_month, shift_month
 from slotcast.models import network, training
-from slotcast.models.slot_model import HINDSIGHT, Settings, SlotModel
+from slotcast.models.slot_model import ENCODING_STEPS, HINDSIGHT, Settings, SlotModel
 from slotcast.operators.evaluation import split_scores
 from slotcast.operators.splitting import validation_rows
 from slotcast.operators.training_sets import TrendInputs
@@ -36,12 +36,12 @@ def fit_slot_regressor(
 
 
 def learning_curve(
-    spark: SparkSession, data_dir: str, month: date = FORECAST_MONTH, checkpoints: int = CHECKPOINTS
+    spark: SparkSession, data_dir: str, month: date = FORECAST_MONTH, checkpoints: int = CHECKPOINTS, depth: int = 1
 ) -> DataFrame:
-    """Report train and validation error after each boosting step of the trend model, to show when to stop."""
-    settings = replace(HINDSIGHT, trees=checkpoints, depth=2, step_size=0.1)
+    """Report train and validation error after each step of fitting the trend model, to show what more steps gain."""
+    settings = replace(HINDSIGHT, trees=checkpoints - ENCODING_STEPS, depth=depth)
     model, rows = training.fit_on_complete_rows(slots_before(Tables(spark, data_dir), month), month, settings)
-    return split_scores(model.predict_by_stage(rows), "checkpoint")
+    return split_scores(model.predict_step_by_step(rows), "checkpoint")
 
 
 def tune_slot_regressor(

@@ -12,6 +12,11 @@ from tests import made_up
 from tests.support import duck, write_tables
 
 
+def pytest_collection_modifyitems(items):
+    """Tests that do their own Spark work go first, while the jobs of the others run in the background."""
+    items.sort(key=lambda item: item.get_closest_marker("job") is not None)
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
@@ -39,7 +44,7 @@ def tables(request) -> str:
     return request.param
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def results(request, spark, folders):
     """Start the jobs of all selected tests, a few at a time. On small tables one job cannot keep the cores busy."""
     catalog = jobs()

@@ -6,7 +6,6 @@ from datetime import date, datetime
 import pytest
 
 from slotcast import cli
-from slotcast.models import training
 from slotcast.models.slot_model import SlotModel
 from slotcast.plans import finalizing, forecasting, loading, upkeep
 from slotcast.plans.training import tune_slot_regressor
@@ -26,6 +25,11 @@ PREDICTIONS = [
 DAYS = [(OCT_2, "A", None), (OCT_2, "B ", None), (OCT_10, "A", None), (NOV_3, "A", None)]
 SLOT_FILE = ["2020/10/2,A,1,7", "2020/10/2,B ,1,", "2020/10/10,A,1,2", *[f"2020/10/10,A,{n},0" for n in (2, 9, 10)]]
 DAY_FILE = ["2020/10/2,A,7", "2020/10/2,B ,0", "2020/10/10,A,2"]
+STEADY_POST = {
+    "work_calendar": made_up.plain_calendar(),
+    "volume_history": [(day, "A", "A1", 1, 6) for day in made_up.dates(OCT_2, date(2020, 11, 30))],
+    "slot_template": [(DEC_1, "A", 1, None)],
+}
 
 
 @pytest.fixture
@@ -43,6 +47,11 @@ def second_run_only_dir(tmp_path) -> str:
     return write_tables(tmp_path / "second_run", raw_predictions=PREDICTIONS[-1:], day_template=DAYS)
 
 
+@pytest.fixture
+def steady_dir(tmp_path) -> str:
+    return write_tables(tmp_path / "steady", **STEADY_POST)
+
+
 def test_slot_forecast_files_and_their_report(spark, runs_dir, second_run_only_dir, out):
     finalizing.finalize_slot_forecast(spark, runs_dir, str(out))
     assert csv_lines(out / "slot_forecasts" / "run_id=1", "date,post_id,periods,amount") == SLOT_FILE
@@ -135,37 +144,28 @@ def test_refresh_changes_only_touched_days_and_only_once(spark, tmp_path, out):
         assert_same_rows(stored.collect(), [(OCT_2, "A", 13), (OCT_10, "A", 10), (NOV_3, "A", 8)])
 
 
-@pytest.fixture
-def tiny_dir(tmp_path) -> str:
-    """One post that handles 6 items in slot 1 of every day."""
-    return write_tables(
-        tmp_path / "tiny",
-        work_calendar=made_up.plain_calendar(),
-        volume_history=[(day, "A", "A1", 1, 6) for day in made_up.dates(OCT_2, date(2020, 11, 30))],
-        slot_template=[(DEC_1, "A", 1, None)],
-        day_template=[(DEC_1, "A", None)],
-    )
+def test_restart_finalizes_saved_predictions_without_training(spark, tmp_path, out):
+    for name, rows in STEADY_POST.items():
+        deliver(tmp_path, name, rows)
+    command = ["forecast_next_month", str(tmp_path), "--output-dir", str(out), "--month", "2020-12"]
+    day_template, month = tmp_path / "day_template.csv", out / "2020-12"
 
-
-def test_restart_finalizes_saved_predictions_without_training(spark, tiny_dir, out, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(forecasting.finalize, "whole_slots", stop)
-        forecasting.forecast_next_month(spark, tiny_dir, str(out))
-    monkeypatch.setattr(training, "fit_with_holdout", stop)
-    for _ in range(2):
-        cli.main(["forecast_next_month", tiny_dir, "--output-dir", str(out), "--month", "2020-12"])
-    assert csv_lines(out / "2020-12" / "slot_forecast", "date,post_id,periods,amount") == ["2020/12/1,A,1,6"]
-    assert csv_lines(out / "2020-12" / "daily_forecast", "date,post_id,amount") == ["2020/12/1,A,6"]
-    assert json.loads(file_text(out / "2020-12" / "training_report")) == {
+    # This deliberately broken template is not read until finalizing, so the job stops there.
+    day_template.write_text("date,post_id,amount\nnot a date,A,\n")
+    with pytest.raises(Exception, match="day_template.csv"):
+        cli.main(command)
+    assert json.loads(file_text(month / "training_report")) == {
         "train": {"row_count": 48, "mse": 0, "smoothed_mape": 0},
         "validation": {"row_count": 12, "mse": 0, "smoothed_mape": 0},
         "horizon": {"row_count": 1},
     }
-    with pytest.raises(InterruptedError):
-        cli.main(["forecast_next_month", tiny_dir, "--output-dir", str(out), "--retrain"])
+
+    day_template.write_text("date,post_id,amount\n2020/12/1,A,\n")
+    deliver(tmp_path, "volume_history", STEADY_POST["volume_history"])
+    for options, amount in [([], 6), ([], 6), (["--retrain"], 12)]:
+        cli.main(command + options)
+        assert csv_lines(month / "slot_forecast", "date,post_id,periods,amount") == [f"2020/12/1,A,1,{amount}"]
+        assert csv_lines(month / "daily_forecast", "date,post_id,amount") == [f"2020/12/1,A,{amount}"]
 
 
 def test_forecast_checks_its_inputs_before_anything_else(spark, tmp_path, out):
@@ -175,14 +175,14 @@ def test_forecast_checks_its_inputs_before_anything_else(spark, tmp_path, out):
     assert not out.exists()
 
 
-def test_tuning_records_its_candidates_and_saves_the_first_of_equals(spark, tiny_dir, out):
-    tune_slot_regressor(spark, tiny_dir, str(out))
+def test_tuning_records_its_candidates_and_saves_the_first_of_equals(spark, steady_dir, out):
+    tune_slot_regressor(spark, steady_dir, str(out))
     report = json.loads(file_text(out / "tuning_report"))
     assert report["chosen"] == 1
     assert [(trial["candidate"], trial["mse"]) for trial in report["candidates"]] == [(1, 0), (2, 0), (3, 0)]
     assert vars(SlotModel.load(spark, str(out / "tuned_model")).settings) == report["candidates"][0]["settings"]
 
 
-def test_command_line_passes_typed_options_and_saves_the_result(spark, tiny_dir, out):
-    cli.main(["intraday_profile", tiny_dir, "--day", "2020-10-02", "--post-id", "A", "--result-dir", str(out)])
+def test_command_line_passes_typed_options_and_saves_the_result(spark, steady_dir, out):
+    cli.main(["intraday_profile", steady_dir, "--day", "2020-10-02", "--post-id", "A", "--result-dir", str(out)])
     assert_same_rows(spark.read.parquet(str(out)).collect(), [(1, 6)])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from slotcast.domain import HOLDOUT_MONTH
 from slotcast.operators.ordering import with_position, with_running_total
 from slotcast.operators.rolling import smoothed_monthly_level
+from slotcast.operators.splitting import with_split
 from slotcast.plans import evaluation, features, finalizing, intraday, quality, reports, time_series
 from slotcast.plans.months import cells_before, slots_before
 from slotcast.plans.steps import modelling
@@ -35,9 +36,9 @@ def cluster(spark):
 
 @pytest.fixture
 def plan(capsys):
-    def explain(rows: DataFrame) -> str:
+    def explain(rows: DataFrame, mode: str = "formatted") -> str:
         capsys.readouterr()
-        rows.explain("formatted")
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -74,7 +75,6 @@ def test_training_data_takes_one_pruned_scan_and_one_combined_shuffle(cluster, f
     [
         features.post_trend_features,
         features.slot_lag_features,
-        features.stratified_split,
         quality.slot_outliers,
         reports.daily_trend,
         reports.volume_cube,
@@ -115,6 +115,22 @@ def test_one_hot_group_is_summed_by_many_tasks(cluster):
     assert largest_task_share(summed) < 0.5
 
 
+def test_one_hot_post_is_split_by_many_tasks(cluster):
+    slots = cluster.range(40_003).selectExpr(
+        "DATE '2018-01-01' + int(id div 48) AS work_date", "'hot' AS post_id", "int(id % 48) + 1 AS periods"
+    )
+    assert dict(with_split(slots).groupBy("split").count().collect()) == {"train": 32_002, "validation": 8_001}
+    assert largest_task_share(with_split(slots)) < 0.5
+
+
+@pytest.mark.parametrize("job", [features.stratified_split, features.trend_features])
+def test_two_uses_of_the_slot_totals_share_one_scan(cluster, folders, plan, job):
+    result = job(cluster, folders["odd"])
+    result.collect()
+    executed = plan(result, "simple").partition("Initial Plan")[0]
+    assert len(re.findall(r"partial_sum\(coalesce.*", executed)) == 1
+
+
 @FEW_EXAMPLES
 @given(st.lists(st.tuples(st.sampled_from("aab"), st.integers(-50, 50)), min_size=10, max_size=60, unique=True))
 def test_running_totals_equal_those_of_one_pass(cluster, rows):

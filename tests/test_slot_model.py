@@ -57,6 +57,14 @@ def test_monthly_lags_reach_the_forecast(spark):
     assert predicted == pytest.approx(150, abs=1)
 
 
+def test_last_step_of_a_fit_is_the_finished_model(spark, folders):
+    tables = Tables(spark, folders["odd"])
+    model = training.fit_on_all(cells_before(tables, FORECAST_MONTH), FORECAST_MONTH, Settings(trees=2))
+    horizon = horizon_of(tables, FORECAST_MONTH)
+    last_step = model.predict_step_by_step(horizon).where("checkpoint >= 4").drop("checkpoint")
+    assert_same_rows(last_step.collect(), model.predict(horizon).collect())
+
+
 def test_reloaded_model_predicts_the_same(spark, folders, tmp_path):
     tables, path = Tables(spark, folders["odd"]), str(tmp_path / "model")
     model = training.fit_on_all(cells_before(tables, FORECAST_MONTH), FORECAST_MONTH, Settings())
