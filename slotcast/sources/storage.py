@@ -83,9 +83,14 @@ def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
 
 
 def append_missing(rows: DataFrame, path: str, key: Sequence[str], partition_by: str) -> DataFrame:
-    """Append the rows whose key the table at `path` lacks, and return the whole table. Repeating this is harmless."""
-    spark = rows.sparkSession
-    missing = rows.join(read_stored(spark, path, rows.schema), list(key), "left_anti").select(*rows.columns)
+    """Append the rows whose key the table at `path` lacks, and return the whole table. Repeating this is harmless.
+
+    The table is first narrowed by the key's leading column, so a small load does not shuffle all stored keys.
+    """
+    spark, missing = rows.sparkSession, rows
+    if exists(spark, path):
+        related = read_stored(spark, path, rows.schema).join(stage(rows.select(key[0]).distinct()), key[0], "left_semi")
+        missing = rows.join(related, list(key), "left_anti").select(*rows.columns)
     missing.hint("rebalance", partition_by).write.mode("append").partitionBy(partition_by).parquet(path)
     return read_stored(spark, path, rows.schema)
 

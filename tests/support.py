@@ -2,17 +2,22 @@
 
 import math
 import uuid
-from collections import Counter
 from collections.abc import Iterable, Sequence
+from itertools import zip_longest
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from slotcast.sources.schemas import TABLES
 
+# Floats may differ by what another order of summation causes.
+_TOLERANCE = 1e-9
+
 
 def deliver(folder: Path | str, name: str, rows: Iterable[Sequence]) -> None:
     """Add one Parquet file of rows to a table."""
@@ -50,7 +55,7 @@ def assert_result_is(connection: duckdb.DuckDBPyConnection, sql: str) -> None:
     """`result` has the statement's columns, of the same types, and its rows in any order."""
     actual, expected = connection.table("result"), connection.sql(sql)
     assert list(zip(actual.columns, actual.types)) == list(zip(expected.columns, expected.types))
-    assert_same_rows(actual.fetchall(), expected.fetchall())
+    _assert_same_relation(actual, expected)
 
 
 def assert_no_rows(connection: duckdb.DuckDBPyConnection, sql: str) -> None:
@@ -59,16 +64,15 @@ def assert_no_rows(connection: duckdb.DuckDBPyConnection, sql: str) -> None:
 
 
 def assert_same_answer(connection: duckdb.DuckDBPyConnection, actual_sql: str, expected_sql: str) -> None:
-    assert_same_rows(connection.sql(actual_sql).fetchall(), connection.sql(expected_sql).fetchall())
+    _assert_same_relation(connection.sql(actual_sql), connection.sql(expected_sql))
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
-    """Equal as multisets. Floats may differ by the error that another order of summation causes."""
-    actual, expected = (Counter(map(_hashable, rows)) for rows in (actual, expected))
-    actual, expected = (sorted(rows.elements(), key=_sort_key) for rows in (actual - expected, expected - actual))
-    for actual_row, expected_row in zip(actual, expected):
-        assert _close(actual_row, expected_row), f"{actual_row} != {expected_row}"
-    assert len(actual) == len(expected), f"unmatched: {actual[len(expected) :][:3]}, {expected[len(actual) :][:3]}"
+    """The same rows in any order."""
+    actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
+    for actual_row, expected_row in zip_longest(actual, expected, fillvalue=()):
+        same = len(actual_row) == len(expected_row) and all(map(_close, actual_row, expected_row))
+        assert same, f"{actual_row} != {expected_row}"
 
 
 def file_text(folder: Path) -> str:
@@ -86,18 +90,32 @@ def csv_lines(folder: Path, header: str) -> list[str]:
     return lines
 
 
-def _hashable(row: Sequence) -> tuple:
-    return tuple(tuple(value) if isinstance(value, list) else value for value in row)
+def _assert_same_relation(actual: duckdb.DuckDBPyRelation, expected: duckdb.DuckDBPyRelation) -> None:
+    """Like `assert_same_rows`, but column by column, which is fast enough for large results."""
+    for name, found, wanted in zip(actual.columns, _sorted_columns(actual), _sorted_columns(expected), strict=True):
+        np.testing.assert_array_equal(found.is_null(), wanted.is_null(), err_msg=f"rows and nulls of {name}")
+        if pa.types.is_list(found.type):
+            np.testing.assert_array_equal(pc.list_value_length(found), pc.list_value_length(wanted), err_msg=name)
+            found, wanted = pc.list_flatten(found), pc.list_flatten(wanted)
+        found, wanted = found.drop_null(), wanted.drop_null().cast(found.type)
+        if pa.types.is_floating(found.type):
+            np.testing.assert_allclose(found, wanted, rtol=_TOLERANCE, atol=_TOLERANCE, err_msg=name)
+        else:
+            np.testing.assert_array_equal(found, wanted, err_msg=name)
+
+
+def _sorted_columns(relation: duckdb.DuckDBPyRelation) -> list[pa.ChunkedArray]:
+    floats_last = sorted(enumerate(relation.types, 1), key=lambda column: "DOUBLE" in str(column[1]))
+    return relation.order(", ".join(f"#{number}" for number, _ in floats_last)).to_arrow_table().columns
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float | tuple)]
+    exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value:.6e}" for value in row if isinstance(value, float)]
 
 
 def _close(actual, expected) -> bool:
-    if isinstance(actual, tuple) and isinstance(expected, tuple):
-        return len(actual) == len(expected) and all(map(_close, actual, expected))
     if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9) or math.isnan(actual) and math.isnan(expected)
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=_TOLERANCE, abs_tol=_TOLERANCE)
     return actual == expected
