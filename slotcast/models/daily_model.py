@@ -4,12 +4,13 @@ Normal workdays and weekends are told apart by weekday; holidays and swapped day
 fitted at once, after one shuffle of their daily totals, and none of them affects another.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from slotcast.domain import DAY_KEY, NORMAL_WEEKEND, NORMAL_WORKDAY, WORKING_DAY_TYPES
 from slotcast.functions.amounts import ratio_if_positive, whole_amount
 from slotcast.operators.calendar import with_day_type
+from slotcast.operators.totals import spread_by_post
 
 LEVEL_HALF_LIFE_DAYS = 14
 _SATURDAY = 5
@@ -18,7 +19,7 @@ _SATURDAY = 5
 def fit_daily_models(days: DataFrame, calendar: DataFrame, half_life_days: float = LEVEL_HALF_LIFE_DAYS) -> DataFrame:
     """One row of parameters per post: `level`, `factors` by kind of day, and `rest_factor` for other rest days."""
 
-    def within(*columns: Column | str):
+    def within(*columns: Column | str) -> WindowSpec:
         return Window.partitionBy("post_id", *columns)
 
     def against_base(*by: str) -> Column:
@@ -29,8 +30,7 @@ def fit_daily_models(days: DataFrame, calendar: DataFrame, half_life_days: float
     base = F.coalesce(F.avg(F.when(F.col("is_workday"), F.col("amount"))).over(month), F.avg("amount").over(month))
     age = F.datediff(F.max("work_date").over(within()), "work_date")
     rated = (
-        _with_kind_of_day(days, calendar)
-        .repartition("post_id")
+        spread_by_post(_with_kind_of_day(days, calendar))
         .withColumn("base", base)
         .withColumns(
             {

@@ -49,6 +49,7 @@ def forecast_biz_types(history: DataFrame, calendar: DataFrame, horizon: DataFra
     model = fit_on_all(cells, month, Settings(series=("post_id", "biz_type")))
     last_month = keyed(history.where(in_month(shift_month(month, -1))), VOLUME_KEY)
     current = last_month.select("post_id", "periods", "biz_type").distinct()
+    # A key has at most 31 horizon rows, so adaptive execution can split the types of a hot post over many tasks.
     forecast = whole_forecast(model, horizon.join(stage(current), ["post_id", "periods"]))
     types = stage(forecast.select(*SLOT_KEY, "biz_type", "amount"))
     # Nothing limits the types of a slot, so they are summed on the map side and joined back, not windowed.

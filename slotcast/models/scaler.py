@@ -59,6 +59,12 @@ class Scaler:
         """Restore a scaler from its `moments` as they come back from JSON."""
         return cls({name: Moments(*values) for name, values in record.items()})
 
+    @classmethod
+    def from_table(cls, statistics: DataFrame, inputs: Sequence[str]) -> Self:
+        """Restore the scaler of `inputs` from saved statistics, which have one row per `feature`."""
+        saved = {name: values for name, *values in statistics.select("feature", *Moments._fields).collect()}
+        return cls.from_record({name: saved[name] for name in inputs})
+
     def z_score(self, name: str) -> Column:
         """The scaled input. A null value, or a zero or undefined deviation, gives 0."""
         _, mean, deviation = self.moments[name]

@@ -31,6 +31,7 @@ def with_trailing_means(slots: DataFrame) -> DataFrame:
     """Add the post's mean over its last 200 totals, and the same slot's mean over the last 28 days.
 
     The long mean is a difference of two running totals; a sliding frame would add up 200 rows for each row.
+    Its window spans one post, which has about 17,500 slot totals a year however much of the volume it holds.
     """
     post = Window.partitionBy("post_id").orderBy("day_no", "periods")
     same_slot = Window.partitionBy("post_id", "periods").orderBy("day_no")

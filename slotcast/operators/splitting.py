@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast.domain import SEED, SLOT_KEY
+from slotcast.functions.dates import month_number
 
 VALIDATION_SHARE = 0.2
-_BUCKET_BITS = 5
 
 
 def validation_size(rows: Column, share: float = VALIDATION_SHARE) -> Column:
@@ -17,19 +17,20 @@ def validation_size(rows: Column, share: float = VALIDATION_SHARE) -> Column:
 def with_split(slots: DataFrame, share: float = VALIDATION_SHARE, seed: int = SEED) -> DataFrame:
     """Add `split`: 'validation' for exactly that share of each post's slot rows, else 'train'.
 
-    A post's rows are drawn in the order of a seeded hash of their key, so reruns, retried tasks and other
-    partitionings all choose the same ones. The hash's leading bits cut that order into buckets, and each bucket
-    learns from the buckets' sizes how many rows are still wanted. So even a single post spreads over many tasks.
+    Each of a post's months gets a quota, rounded cumulatively so that the quotas add up exactly, and draws its rows
+    by itself. No window therefore sees more than one month of one post. Months and rows are taken in the order of
+    a seeded hash, so reruns, retried tasks and other partitionings all choose the same rows.
     """
-    draw = F.xxhash64(F.lit(seed), *SLOT_KEY)
-    bucketed = slots.withColumn("bucket", F.shiftright(draw, 64 - _BUCKET_BITS))
-    post = Window.partitionBy("post_id")
-    drawn_before = F.sum("count").over(post.orderBy("bucket")) - F.col("count")
-    wanted = validation_size(F.sum("count").over(post), share) - drawn_before
-    quotas = bucketed.groupBy("bucket", "post_id").count().select("bucket", "post_id", wanted.alias("wanted"))
-    place = F.row_number().over(Window.partitionBy("bucket", "post_id").orderBy(draw, "work_date", "periods"))
-    ranked = bucketed.withColumn("place", place).join(quotas, ["bucket", "post_id"])
-    return ranked.selectExpr(*slots.columns, "if(place <= wanted, 'validation', 'train') AS split")
+    # A nullable join key would add a filter to one side only, and the two sides could no longer share their shuffle.
+    rows = slots.withColumn("block", F.coalesce(month_number("work_date"), F.lit(0)))
+    block = ["post_id", "block"]
+    blocks_so_far = Window.partitionBy("post_id").orderBy(F.xxhash64(F.lit(seed), *block), "block")
+    through = F.sum("count").over(blocks_so_far)
+    quota = validation_size(through, share) - validation_size(through - F.col("count"), share)
+    quotas = rows.groupBy(*block).count().select(*block, quota.alias("quota"))
+    draw = Window.partitionBy(*block).orderBy(F.xxhash64(F.lit(seed), *SLOT_KEY), "work_date", "periods")
+    drawn = rows.withColumn("place", F.row_number().over(draw)).join(quotas, block)
+    return drawn.selectExpr(*slots.columns, "if(place <= quota, 'validation', 'train') AS split")
 
 
 def train_rows(rows: DataFrame) -> DataFrame:

@@ -8,16 +8,14 @@ from pyspark.sql import functions as F
 from slotcast.domain import DAY_KEY, SLOTS_PER_DAY
 from slotcast.functions.dates import in_month, month_start, shift_month
 from slotcast.operators.calendar import join_by_date
-from slotcast.operators.totals import keyed
-from slotcast.session import shuffle_partitions
+from slotcast.operators.totals import keyed, spread_by_post
 
 
 def blank_day_template(history: DataFrame, calendar: DataFrame, month: date) -> DataFrame:
     """Every calendar date of the month for every post that reported in the month before."""
     dates = calendar.where(in_month(month)).agg(F.sort_array(F.collect_set("work_date"))).first()[0]
     posts = keyed(history.where(in_month(shift_month(month, -1))), ["post_id"]).select("post_id").distinct()
-    # Each post is about to become up to 1,488 slots, so even a short list of posts is spread over all tasks.
-    return posts.repartition(shuffle_partitions(history.sparkSession), "post_id").select(
+    return spread_by_post(posts).select(
         F.explode(F.lit(dates).cast("array<date>")).alias("work_date"),
         "post_id",
         F.lit(None).cast("long").alias("amount"),

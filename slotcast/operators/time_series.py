@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from slotcast.functions.amounts import ratio_if_positive
 from slotcast.functions.dates import month_start
-from slotcast.session import shuffle_partitions
+from slotcast.operators.totals import spread_by_post
 
 MAX_LAG_DAYS = 31
 LEVEL_GAIN = 0.3
@@ -25,7 +25,8 @@ FACTOR_SWEEPS = 10
 def weekly_decomposition(days: DataFrame) -> DataFrame:
     """Daily volume as a centred seven-day trend, times a weekday factor, times a remainder. Silent days are 0."""
     in_order = Window.partitionBy("post_id").orderBy("work_date")
-    spans = days.withColumn("through", F.coalesce(F.date_sub(F.lead("work_date").over(in_order), 1), "work_date"))
+    through = F.coalesce(F.date_sub(F.lead("work_date").over(in_order), 1), "work_date")
+    spans = spread_by_post(days).withColumn("through", through)
     filled = spans.withColumn("day", F.explode(F.sequence("work_date", "through"))).select(
         "post_id",
         F.col("day").alias("work_date"),
@@ -47,7 +48,7 @@ def autocorrelation(days: DataFrame, max_lag: int = MAX_LAG_DAYS) -> DataFrame:
     """
     recent = Window.partitionBy("post_id").orderBy(F.unix_date("work_date")).rangeBetween(-max_lag, -1)
     pairs = (
-        _spread(days)
+        spread_by_post(days)
         .withColumn("recent", F.collect_list(F.struct("work_date", "amount")).over(recent))
         .withColumn("earlier", F.explode("recent"))
         .select(
@@ -144,7 +145,8 @@ def seasonal_factors(slots: DataFrame) -> DataFrame:
     cells = slots.groupBy("post_id", month_start(), "day_type", "periods").agg(
         F.count("*").alias("days"), F.sum(F.greatest("amount", F.lit(0))).alias("amount")
     )
-    return _spread(cells).groupBy("post_id").applyInPandas(_fit_factors, f"{cells.schema.toDDL()}, fitted double")
+    schema = f"{cells.schema.toDDL()}, fitted double"
+    return spread_by_post(cells).groupBy("post_id").applyInPandas(_fit_factors, schema)
 
 
 def _fit_factors(cells: pd.DataFrame) -> pd.DataFrame:
@@ -161,12 +163,7 @@ def _fit_factors(cells: pd.DataFrame) -> pd.DataFrame:
 def _series(days: DataFrame, *by: str) -> DataFrame:
     """One row per series, with its `days` in date order."""
     in_order = F.sort_array(F.collect_list(F.struct("work_date", "amount")))
-    return _spread(days).groupBy("post_id", *by).agg(in_order.alias("days"))
-
-
-def _spread(rows: DataFrame) -> DataFrame:
-    """Shuffle by post at full width. Left alone, Spark would merge these small partitions despite their work."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), "post_id")
+    return spread_by_post(days).groupBy("post_id", *by).agg(in_order.alias("days"))
 
 
 def _varies(column: str) -> Column:

@@ -14,6 +14,7 @@ from slotcast.domain import DAY_KEY, SLOT_KEY, SLOTS, VOLUME_KEY
 from slotcast.functions.amounts import total
 from slotcast.functions.codes import bit_set_member, is_real_slot
 from slotcast.functions.dates import month_start
+from slotcast.session import shuffle_partitions
 
 # Slots per packed row; a power of two.
 _PACK = 8
@@ -24,6 +25,11 @@ def keyed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in key))
 
 
+def spread_by_post(totals: DataFrame) -> DataFrame:
+    """Shuffle totals by post at full width. Left alone, Spark merges small partitions however much work follows."""
+    return totals.repartition(shuffle_partitions(totals.sparkSession), "post_id")
+
+
 def key_totals(history: DataFrame) -> DataFrame:
     """`amount` per date, post, business type and slot, so that repeated keys become one row."""
     return keyed(history, VOLUME_KEY).groupBy(*VOLUME_KEY).agg(total().alias("amount"))

@@ -62,10 +62,11 @@ class TrendInputs:
         """The same from dated slot totals."""
         return cls(slots.withColumn("slots", F.lit(1)), month, *more)
 
-    def scale_horizon(self, horizon: DataFrame) -> DataFrame:
-        """Horizon rows on the history's scale. Scaled among themselves, their constant lags would all be 0."""
-        scaler = Scaler({name: self.scaler.moments[name] for name in FORECAST_INPUTS})
-        return with_trend(horizon, self.trend).select(*SLOT_KEY, scaler.features())
+
+def scale_horizon(horizon: DataFrame, trend: DataFrame, scaler: Scaler) -> DataFrame:
+    """Horizon rows on the history's scale. Scaled among themselves, their constant lags would all be 0."""
+    known_in_advance = Scaler({name: scaler.moments[name] for name in FORECAST_INPUTS})
+    return with_trend(horizon, trend).select(*SLOT_KEY, known_in_advance.features())
 
 
 def with_named_post(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.domain import FORECAST_MONTH, HOLDOUT_MONTH, SLOT_KEY
 from slotcast.functions.codes import biz_type_number
+from slotcast.models.scaler import Scaler
 from slotcast.operators import encoding, rolling, totals, training_sets, trend
 from slotcast.operators.calendar import with_day_type, with_holiday_distances
 from slotcast.operators.splitting import with_split
@@ -66,10 +67,17 @@ FROM history_rows
 )
 
 
-def scale_horizon_with_history(spark: SparkSession, data_dir: str, month: date = FORECAST_MONTH) -> DataFrame:
-    """Scale the month's inputs with statistics fitted on history, so that the monthly trend reaches the forecast."""
+def scale_horizon_with_history(
+    spark: SparkSession, data_dir: str, month: date = FORECAST_MONTH, scaler_dir: str | None = None
+) -> DataFrame:
+    """Scale the month's inputs with statistics fitted on history, so that the monthly trend reaches the forecast.
+
+    With `scaler_dir`, the statistics that `fit_feature_scaler` saved there are used in place of fresh ones.
+    """
     tables = Tables(spark, data_dir)
-    return training_sets.TrendInputs(cells_before(tables, month), month).scale_horizon(horizon_of(tables, month))
+    inputs = training_sets.TrendInputs(cells_before(tables, month), month)
+    scaler = Scaler.from_table(spark.read.parquet(scaler_dir), trend.TREND_INPUTS) if scaler_dir else inputs.scaler
+    return training_sets.scale_horizon(horizon_of(tables, month), inputs.trend, scaler)
 
 
 SCALE_HORIZON_WITH_HISTORY_SQL = f"""

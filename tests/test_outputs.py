@@ -7,7 +7,7 @@ import pytest
 
 from slotcast import cli
 from slotcast.models.slot_model import SlotModel
-from slotcast.plans import finalizing, forecasting, loading, upkeep
+from slotcast.plans import features, finalizing, forecasting, intraday, loading, upkeep
 from slotcast.plans.training import tune_slot_regressor
 from slotcast.sources.schemas import DAY_TEMPLATE
 from slotcast.sources.tables import SchemaError
@@ -183,6 +183,17 @@ def test_tuning_records_its_candidates_and_saves_the_first_of_equals(spark, stea
     assert vars(SlotModel.load(spark, str(out / "tuned_model")).settings) == report["candidates"][0]["settings"]
 
 
+def test_saved_scaler_scales_like_a_fresh_one(spark, folders, out):
+    features.fit_feature_scaler(spark, folders["odd"], str(out))
+    scaled = features.scale_horizon_with_history(spark, folders["odd"], scaler_dir=str(out / "feature_scaler"))
+    assert_result_is(duck(folders["odd"], result=scaled.toArrow()), features.SCALE_HORIZON_WITH_HISTORY_SQL)
+
+
+def test_days_of_one_shape_give_one_stored_centre(spark, steady_dir, out):
+    assert {row.cluster_no for row in intraday.cluster_day_shapes(spark, steady_dir, str(out)).collect()} == {0}
+    assert_same_rows(spark.read.parquet(str(out / "day_shape_centres")).collect(), [(0, [1.0] + [0.0] * 47)])
+
+
 def test_command_line_passes_typed_options_and_saves_the_result(spark, steady_dir, out):
     cli.main(["intraday_profile", steady_dir, "--day", "2020-10-02", "--post-id", "A", "--result-dir", str(out)])
     assert_same_rows(spark.read.parquet(str(out)).collect(), [(1, 6)])

@@ -6,7 +6,7 @@ import pytest
 
 from slotcast.models.scaler import Moments, Scaler, numeric_columns
 from slotcast.operators.encoding import one_hot
-from slotcast.operators.splitting import with_split
+from slotcast.operators.splitting import validation_rows, with_split
 from slotcast.operators.totals import slot_totals
 from slotcast.operators.trend import LAGS, complete_rows, levels_of_slots, trend_table
 from slotcast.plans.features import UNSPLIT_BASELINE_TRAIN_SET_SQL, UNSPLIT_TREND_TRAIN_SET_SQL
@@ -50,6 +50,14 @@ def test_split_keeps_every_total_and_favours_no_month_or_slot(db):
         )
 
 
+def test_posts_with_one_row_a_month_do_not_all_hold_out_the_same_months(spark):
+    slots = spark.range(10_000).selectExpr(
+        "add_months(DATE '2020-01-01', int(id % 5)) AS work_date", "string(id div 5) AS post_id", "1 AS periods"
+    )
+    held_out = validation_rows(with_split(slots)).groupBy("work_date").count().collect()
+    assert [row["count"] for row in held_out] == pytest.approx([400] * 5, abs=100)
+
+
 def test_split_depends_on_the_seed_and_not_on_partitioning(spark, folders):
     slots = slot_totals(Tables(spark, folders["odd"]).history)
     first = set(with_split(slots).collect())
