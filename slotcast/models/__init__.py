@@ -1 +1 @@
-"""Fitted things: scalers, encodings and forecasting models."""
+"""Forecasting and clustering models, and the ways to fit and apply them."""

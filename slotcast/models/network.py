@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotcast.domain import NAMED_POSTS, SEED, SLOT_KEY
-from slotcast.models.scaler import Scaler
+from slotcast.operators.scaling import Scaler
 from slotcast.operators.training_sets import SUMMARY_KEY, TrendInputs, with_named_post
 from slotcast.operators.trend import LAGS, TREND_INPUTS, with_trend
 from slotcast.sources.schemas import NETWORK_WEIGHTS

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.domain import SEED
-from slotcast.models.scaler import Scaler
 from slotcast.models.trees import Tree, extract_trees, tree_sql
 from slotcast.models.usual_volume import UsualVolume, stable, with_recency
+from slotcast.operators.scaling import Scaler
 from slotcast.operators.trend import CALENDAR_INPUTS, FORECAST_INPUTS, TREND_INPUTS, with_trend
 from slotcast.sources.storage import checkpoint, is_complete, read_record, stage, store, write_record
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from slotcast.domain import SLOT_KEY
 from slotcast.functions.codes import named_post_code
-from slotcast.models.scaler import Scaler
 from slotcast.operators.encoding import post_vocabulary, with_post_index
+from slotcast.operators.scaling import Scaler
 from slotcast.operators.splitting import with_split
 from slotcast.operators.trend import (
     CALENDAR_INPUTS,

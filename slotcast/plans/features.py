@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.domain import FORECAST_MONTH, HOLDOUT_MONTH, SLOT_KEY
 from slotcast.functions.codes import biz_type_number
-from slotcast.models.scaler import Scaler
 from slotcast.operators import encoding, rolling, totals, training_sets, trend
 from slotcast.operators.calendar import with_day_type, with_holiday_distances
+from slotcast.operators.scaling import Scaler
 from slotcast.operators.splitting import with_split
 from slotcast.plans.months import cells_before, horizon_of, slots_before
 from slotcast.plans.shared_sql import CALENDAR, DAYS, LAG_COLUMNS, SLOTS, TREND, z_score, z_scores

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from slotcast.domain import DAY_KEY, FORECAST_MONTH, NAMED_POSTS, SLOT_KEY
 from slotcast.functions.codes import named_post_code
 from slotcast.models import training
-from slotcast.models.scaler import Scaler, numeric_columns
 from slotcast.models.slot_model import Settings
 from slotcast.operators import encoding, totals
 from slotcast.operators.evaluation import split_scores
+from slotcast.operators.scaling import Scaler, numeric_columns
 from slotcast.operators.trend import CALENDAR_INPUTS, TREND_INPUTS
 from slotcast.plans.months import cells_before, horizon_of, slots_before
 from slotcast.plans.shared_sql import SLOTS, TREND, z_score, z_scores

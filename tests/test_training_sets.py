@@ -4,8 +4,8 @@ from datetime import date
 
 import pytest
 
-from slotcast.models.scaler import Moments, Scaler, numeric_columns
 from slotcast.operators.encoding import one_hot
+from slotcast.operators.scaling import Moments, Scaler, numeric_columns
 from slotcast.operators.splitting import validation_rows, with_split
 from slotcast.operators.totals import slot_totals
 from slotcast.operators.trend import LAGS, complete_rows, levels_of_slots, trend_table
