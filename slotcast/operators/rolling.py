@@ -8,11 +8,13 @@ from slotcast.functions.amounts import quotient
 from slotcast.functions.dates import format_slash_date, month_start
 from slotcast.operators.calendar import join_by_date, with_day_type
 from slotcast.operators.ordering import with_position
-from slotcast.sources.storage import checkpoint
+from slotcast.operators.totals import POST_MONTH, with_month_no
+from slotcast.sources.storage import checkpoint, stage
 
 TRAILING_ROWS = 200
 TRAILING_DAYS = 28
 LAG_DAYS = [1, 7, 28]
+BLOCK_ROWS = 100_000
 
 
 def with_slot_lags(slots: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -27,25 +29,43 @@ def with_slot_lags(slots: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def with_trailing_means(slots: DataFrame) -> DataFrame:
+def with_trailing_means(slots: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Add the post's mean over its last 200 totals, and the same slot's mean over the last 28 days.
 
     The long mean is a difference of two running totals; a sliding frame would add up 200 rows for each row.
-    Its window spans one post, which has about 17,500 slot totals a year however much of the volume it holds.
     """
-    post = Window.partitionBy("post_id").orderBy("day_no", "periods")
-    same_slot = Window.partitionBy("post_id", "periods").orderBy("day_no")
-    running = slots.withColumn("day_no", F.unix_date("work_date")).withColumns(
-        {
-            "running_total": F.sum("amount").over(post.rowsBetween(Window.unboundedPreceding, 0)),
-            "rows_in_frame": F.least(F.row_number().over(post), F.lit(TRAILING_ROWS)),
-        }
+    block = Window.partitionBy("post_id", "block").orderBy("day_no", "periods")
+    same_slot = Window.partitionBy("post_id", "block", "periods").orderBy("day_no")
+    frame_total = F.col("running_total") - F.lag("running_total", TRAILING_ROWS, 0).over(block)
+    return (
+        _overlapping_blocks(slots, block_rows)
+        .withColumn("day_no", F.unix_date("work_date"))
+        .withColumn("running_total", F.sum("amount").over(block.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("mean_200", frame_total / F.least(F.row_number().over(block), F.lit(TRAILING_ROWS)))
+        .withColumn("mean_28d", F.avg("amount").over(same_slot.rangeBetween(1 - TRAILING_DAYS, 0)))
+        .where("NOT is_copy")
+        .select(*slots.columns, "mean_200", "mean_28d")
     )
-    frame_total = F.col("running_total") - F.lag("running_total", TRAILING_ROWS, 0).over(post)
-    return running.withColumn("mean_200", frame_total / F.col("rows_in_frame")).select(
-        *slots.columns,
-        "mean_200",
-        F.avg("amount").over(same_slot.rangeBetween(1 - TRAILING_DAYS, 0)).alias("mean_28d"),
+
+
+def _overlapping_blocks(slots: DataFrame, block_rows: int) -> DataFrame:
+    """Cut each post's totals into blocks of whole months and about `block_rows` rows, so that no task gets them all.
+
+    A month is also copied into each block that starts fewer than 200 rows after it. That includes the month just
+    before a block, so both kinds of frame find all their rows.
+    """
+    rows, post = with_month_no(slots), Window.partitionBy("post_id")
+    months = rows.groupBy(*POST_MONTH).count().withColumn("through", F.sum("count").over(post.orderBy("month_no")))
+    own = F.expr(f"(through - count) div {block_rows}")
+    soon_after = post.orderBy("through").rangeBetween(0, TRAILING_ROWS - 1)
+    reaching_back = F.collect_set(F.expr(f"through div {block_rows}")).over(soon_after)
+    # Most posts fit into block 0. Listing only the other months keeps this table small, and usually empty.
+    only_first = F.array(F.lit(0).cast("long"))
+    others = months.select(*POST_MONTH, F.array_union(F.array(own), reaching_back).alias("blocks"))
+    return (
+        rows.join(stage(others.where(F.col("blocks") != only_first)), POST_MONTH, "left")
+        .select(*slots.columns, F.posexplode(F.coalesce("blocks", only_first)).alias("copy_no", "block"))
+        .withColumn("is_copy", F.col("copy_no") > 0)
     )
 
 

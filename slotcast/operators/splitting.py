@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast.domain import SEED, SLOT_KEY
-from slotcast.functions.dates import month_number
+from slotcast.operators.totals import POST_MONTH, with_month_no
 
 VALIDATION_SHARE = 0.2
 
@@ -21,15 +21,13 @@ def with_split(slots: DataFrame, share: float = VALIDATION_SHARE, seed: int = SE
     by itself. No window therefore sees more than one month of one post. Months and rows are taken in the order of
     a seeded hash, so reruns, retried tasks and other partitionings all choose the same rows.
     """
-    # A nullable join key would add a filter to one side only, and the two sides could no longer share their shuffle.
-    rows = slots.withColumn("block", F.coalesce(month_number("work_date"), F.lit(0)))
-    block = ["post_id", "block"]
-    blocks_so_far = Window.partitionBy("post_id").orderBy(F.xxhash64(F.lit(seed), *block), "block")
-    through = F.sum("count").over(blocks_so_far)
+    rows = with_month_no(slots)
+    months_so_far = Window.partitionBy("post_id").orderBy(F.xxhash64(F.lit(seed), *POST_MONTH), "month_no")
+    through = F.sum("count").over(months_so_far)
     quota = validation_size(through, share) - validation_size(through - F.col("count"), share)
-    quotas = rows.groupBy(*block).count().select(*block, quota.alias("quota"))
-    draw = Window.partitionBy(*block).orderBy(F.xxhash64(F.lit(seed), *SLOT_KEY), "work_date", "periods")
-    drawn = rows.withColumn("place", F.row_number().over(draw)).join(quotas, block)
+    quotas = rows.groupBy(*POST_MONTH).count().select(*POST_MONTH, quota.alias("quota"))
+    draw = Window.partitionBy(*POST_MONTH).orderBy(F.xxhash64(F.lit(seed), *SLOT_KEY), "work_date", "periods")
+    drawn = rows.withColumn("place", F.row_number().over(draw)).join(quotas, POST_MONTH)
     return drawn.selectExpr(*slots.columns, "if(place <= quota, 'validation', 'train') AS split")
 
 

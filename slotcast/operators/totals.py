@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from slotcast.domain import DAY_KEY, SLOT_KEY, SLOTS, VOLUME_KEY
 from slotcast.functions.amounts import total
 from slotcast.functions.codes import bit_set_member, is_real_slot
-from slotcast.functions.dates import month_start
+from slotcast.functions.dates import month_number, month_start
 from slotcast.session import shuffle_partitions
 
+POST_MONTH = ["post_id", "month_no"]
+
 # Slots per packed row; a power of two.
 _PACK = 8
 
@@ -30,6 +32,15 @@ def spread_by_post(totals: DataFrame) -> DataFrame:
     return totals.repartition(shuffle_partitions(totals.sparkSession), "post_id")
 
 
+def with_month_no(rows: DataFrame, day: str = "work_date") -> DataFrame:
+    """Add `month_no`, the key for joining rows to a summary of their own months.
+
+    It is declared non-null. A nullable key would add a filter to one side only, and the two sides could then no
+    longer share the scan and shuffle that they both start with.
+    """
+    return rows.withColumn("month_no", F.coalesce(month_number(day), F.lit(0)))
+
+
 def key_totals(history: DataFrame) -> DataFrame:
     """`amount` per date, post, business type and slot, so that repeated keys become one row."""
     return keyed(history, VOLUME_KEY).groupBy(*VOLUME_KEY).agg(total().alias("amount"))

@@ -13,7 +13,7 @@ from slotcast.domain import SLOT_KEY
 from slotcast.functions.amounts import quotient
 from slotcast.functions.dates import before_month, format_month_key, month_number, month_start, shift_month
 from slotcast.operators.calendar import join_by_date, with_day_type
-from slotcast.operators.totals import keyed, monthly_slot_sums
+from slotcast.operators.totals import POST_MONTH, keyed, monthly_slot_sums, with_month_no
 
 LAGS = [f"month_{lag}" for lag in range(1, 7)]
 CALENDAR_INPUTS = ["periods", "wkd"]
@@ -127,22 +127,19 @@ def trend_features(slots: DataFrame, horizon: DataFrame, month: date) -> DataFra
 def with_own_monthly_lags(slots: DataFrame) -> DataFrame:
     """Add the post's own mean slot total in each of the six calendar months before the row's."""
     lags = {name: months_earlier("month_amount", lag, ["post_id"]) for lag, name in enumerate(LAGS, 1)}
-    months = _fold_into_months(slots).withColumns(lags)
-    return months.select("post_id", F.inline("rows"), *LAGS).select(*slots.columns, *LAGS)
+    return _join_own_months(slots, monthly_post_means(slots).withColumns(lags)).select(*slots.columns, *LAGS)
 
 
 def daily_trend(days: DataFrame) -> DataFrame:
     """Add the post's mean daily amount in the row's month and in its six preceding months with data."""
-    months = with_row_lags(_fold_into_months(days), "month_amount", ["post_id"])
-    return months.select("post_id", F.inline("rows"), "month_amount", *LAGS)
+    months = with_row_lags(monthly_post_means(days), "month_amount", ["post_id"])
+    return _join_own_months(days, months).select("post_id", "work_date", "amount", "month_amount", *LAGS)
 
 
-def monthly_post_means(rows: DataFrame, *more: Column) -> DataFrame:
-    """`month_amount`, the mean amount of each post and month, with `more` aggregates if wanted."""
-    return rows.groupBy("post_id", month_start()).agg(F.avg("amount").alias("month_amount"), *more)
+def monthly_post_means(rows: DataFrame) -> DataFrame:
+    """`month_amount`, the mean amount of each post and month."""
+    return rows.groupBy("post_id", month_start()).agg(F.avg("amount").alias("month_amount"))
 
 
-def _fold_into_months(totals: DataFrame) -> DataFrame:
-    """Monthly means that carry their `rows`, at most one per day and slot, so that no join back is needed."""
-    rows = F.collect_list(F.struct(*totals.drop("post_id").columns)).alias("rows")
-    return monthly_post_means(totals.repartition("post_id"), rows)
+def _join_own_months(rows: DataFrame, months: DataFrame) -> DataFrame:
+    return with_month_no(rows).join(with_month_no(months, "month_start"), POST_MONTH)

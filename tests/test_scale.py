@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 
 from slotcast.domain import HOLDOUT_MONTH
 from slotcast.operators.ordering import with_position, with_running_total
-from slotcast.operators.rolling import smoothed_monthly_level
+from slotcast.operators.rolling import smoothed_monthly_level, with_trailing_means
 from slotcast.operators.splitting import with_split
+from slotcast.operators.totals import slot_totals
 from slotcast.plans import evaluation, features, finalizing, intraday, quality, reports, time_series
 from slotcast.plans.months import cells_before, slots_before
 from slotcast.plans.steps import modelling
 from slotcast.sources.schemas import SLOT_TEMPLATE
 from slotcast.sources.storage import broadcast_if_few, small_table
 from slotcast.sources.tables import Tables
-from tests.support import assert_same_rows
+from tests.support import assert_result_is, assert_same_rows, duck
 
 FEW_EXAMPLES = settings(max_examples=6, deadline=None, derandomize=True, database=None)
 
@@ -31,6 +32,7 @@ def cluster(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
     return session
 
 
@@ -73,13 +75,10 @@ def test_training_data_takes_one_pruned_scan_and_one_combined_shuffle(cluster, f
 @pytest.mark.parametrize(
     "job",
     [
-        features.post_trend_features,
         features.slot_lag_features,
         quality.slot_outliers,
-        reports.daily_trend,
         reports.volume_cube,
         time_series.daily_autocorrelation,
-        time_series.rolling_slot_mean,
         evaluation.rolling_origin_backtest,
         finalizing.allocate_daily_forecast,
     ],
@@ -123,12 +122,21 @@ def test_one_hot_post_is_split_by_many_tasks(cluster):
     assert largest_task_share(with_split(slots)) < 0.5
 
 
-@pytest.mark.parametrize("job", [features.stratified_split, features.trend_features])
-def test_two_uses_of_the_slot_totals_share_one_scan(cluster, folders, plan, job):
+@pytest.mark.parametrize(
+    "job", [features.stratified_split, features.trend_features, features.post_trend_features, reports.daily_trend]
+)
+def test_rows_and_their_monthly_summary_share_one_scan(cluster, folders, plan, job):
     result = job(cluster, folders["odd"])
     result.collect()
     executed = plan(result, "simple").partition("Initial Plan")[0]
-    assert len(re.findall(r"partial_sum\(coalesce.*", executed)) == 1
+    assert executed.count("volume_history.parquet") == 1
+
+
+@pytest.mark.parametrize("block_rows", [70, 500])
+def test_trailing_means_do_not_depend_on_where_a_post_is_cut(cluster, folders, block_rows):
+    means = with_trailing_means(slot_totals(Tables(cluster, folders["odd"]).history), block_rows)
+    assert_result_is(duck(folders["odd"], result=means.toArrow()), time_series.ROLLING_SLOT_MEAN_SQL)
+    assert largest_task_share(means.where("post_id = 'A'")) < 0.6
 
 
 @FEW_EXAMPLES
