@@ -14,6 +14,7 @@ from slotcast.sources.storage import checkpoint, stage
 TRAILING_ROWS = 200
 TRAILING_DAYS = 28
 LAG_DAYS = [1, 7, 28]
+# About six years of a post that is open around the clock.
 BLOCK_ROWS = 100_000
 
 

@@ -14,6 +14,7 @@ from slotcast.functions.dates import month_start
 from slotcast.operators.totals import spread_by_post
 
 MAX_LAG_DAYS = 31
+# The shares of each error by which smoothing moves its level and its slope.
 LEVEL_GAIN = 0.3
 SLOPE_GAIN = 0.03
 MIN_SEGMENT_DAYS = 20

@@ -50,7 +50,7 @@ def slot_totals(history: DataFrame, **more: str) -> DataFrame:
     """`amount` per date, post and slot, with `more` named SQL aggregates if wanted.
 
     Eight neighbouring slots are summed side by side in one row and unpacked afterwards. Compared with grouping
-    by the slot itself, that halves the time, and a stream keeps a fraction of the state rows.
+    by the slot itself, that halves the time on large inputs, and a stream keeps a fraction of the state rows.
     """
 
     def side_by_side(aggregate: str) -> Column:

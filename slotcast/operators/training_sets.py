@@ -23,6 +23,7 @@ from slotcast.operators.trend import (
 )
 from slotcast.sources.storage import checkpoint, small_table
 
+# Slot rows that agree in these have the same trend inputs and the same post flags.
 SUMMARY_KEY = ["month_start", "wkd", "periods", "named_post"]
 
 

@@ -15,6 +15,7 @@ from slotcast.functions.dates import before_month, format_month_key, month_numbe
 from slotcast.operators.calendar import join_by_date, with_day_type
 from slotcast.operators.totals import POST_MONTH, keyed, monthly_slot_sums, with_month_no
 
+# month_0 is the level of a row's own month, and month_1 to month_6 are those of the months before it.
 LAGS = [f"month_{lag}" for lag in range(1, 7)]
 CALENDAR_INPUTS = ["periods", "wkd"]
 TREND_INPUTS = [*CALENDAR_INPUTS, "month_0", *LAGS]

@@ -11,6 +11,7 @@ from slotcast.plans.shared_sql import SLOTS, TYPED_SLOTS
 from slotcast.sources.storage import output_folder, store
 from slotcast.sources.tables import Tables
 
+# The date and post that are looked up unless others are given.
 PROFILE_DAY = date(2019, 8, 3)
 PROFILE_POST = "B"
 

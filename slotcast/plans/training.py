@@ -18,6 +18,7 @@ from slotcast.sources.storage import output_folder, stage, store, write_record
 from slotcast.sources.tables import Tables
 
 CHECKPOINTS = 50
+# From a model that weighs all months alike to one that mostly follows the last.
 CANDIDATES = (
     Settings(half_life_months=None, trees=4, depth=4),
     Settings(half_life_months=3.0, trees=4, depth=3),

@@ -15,7 +15,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression triples the time it takes to build a plan.
+    # Recording the Python call site of every expression costs many calls to the JVM while a plan is built.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A model fit generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",

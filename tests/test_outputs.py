@@ -7,7 +7,7 @@ import pytest
 
 from slotcast import cli
 from slotcast.models.slot_model import SlotModel
-from slotcast.plans import features, finalizing, forecasting, intraday, loading, upkeep
+from slotcast.plans import features, finalizing, forecasting, intraday, loading, reports, upkeep
 from slotcast.plans.training import tune_slot_regressor
 from slotcast.sources.schemas import DAY_TEMPLATE
 from slotcast.sources.tables import SchemaError
@@ -194,6 +194,14 @@ def test_days_of_one_shape_give_one_stored_centre(spark, steady_dir, out):
     assert_same_rows(spark.read.parquet(str(out / "day_shape_centres")).collect(), [(0, [1.0] + [0.0] * 47)])
 
 
+def test_sketches_and_daily_models_are_stored_per_post(spark, steady_dir, out):
+    reports.approx_distinct_amounts(spark, steady_dir, str(out))
+    forecasting.post_daily_forecast(spark, steady_dir, str(out))
+    sketches = spark.read.parquet(str(out / "amount_sketches")).selectExpr("post_id", "hll_sketch_estimate(sketch)")
+    assert_same_rows(sketches.collect(), [("A", 1), ("A", 1)])
+    assert_same_rows(spark.read.parquet(str(out / "daily_models")).select("post_id", "level").collect(), [("A", 6.0)])
+
+
 def test_command_line_passes_typed_options_and_saves_the_result(spark, steady_dir, out):
     cli.main(["intraday_profile", steady_dir, "--day", "2020-10-02", "--post-id", "A", "--result-dir", str(out)])
     assert_same_rows(spark.read.parquet(str(out)).collect(), [(1, 6)])
