@@ -7,7 +7,9 @@ import json
 import logging
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -17,6 +19,8 @@ from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
 
+_staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a single-machine session may leave it unset."""
@@ -54,9 +58,24 @@ def stage(rows: DataFrame) -> DataFrame:
     staged = store(rows, folder)
     file_system, location = _locate(rows.sparkSession, folder)
     file_system.deleteOnExit(location)
+    _staged_in_scope.get([]).append(folder)
     return staged
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that `stage` makes within the block at its end, so that a long stream does not pile them up."""
+    staged = []
+    scope = _staged_in_scope.set(staged)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(scope)
+        for file_system, location in (_locate(spark, folder) for folder in staged):
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
 def broadcast_if_few(lookup: DataFrame, limit: int = 200_000) -> DataFrame:
     """Compute a lookup with narrow rows once, and have it broadcast if it turns out to have at most `limit` of them.
 
@@ -130,10 +149,30 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a glob pattern matches."""
+    file_system, location = _locate(spark, pattern)
+    return [found.getPath().toString() for found in file_system.globStatus(location) or []]
+
+
 def complete_folders(spark: SparkSession, parent: str) -> list[str]:
     """Names of the folders directly in `parent` whose write ran to its end."""
-    file_system, pattern = _locate(spark, f"{parent}/*/_SUCCESS")
-    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or []]
+    return [marker.split("/")[-2] for marker in matching_paths(spark, f"{parent}/*/_SUCCESS")]
+
+
+def holds_text(spark: SparkSession, path: str) -> bool:
+    """Whether the file at `path`, or the first data file in that folder, is anything but Parquet."""
+    file_system, location = _locate(spark, path)
+    files = file_system.listFiles(location, True)
+    while files.hasNext():
+        file = files.next().getPath()
+        if not file.getName().startswith(("_", ".")):
+            stream = file_system.open(file)
+            try:
+                return [stream.read() for _ in range(4)] != list(b"PAR1")
+            finally:
+                stream.close()
+    return False
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

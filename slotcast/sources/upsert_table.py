@@ -1,23 +1,37 @@
 """A keyed Parquet table that takes upserts without being rewritten."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
-from slotcast.sources.storage import complete_folders, replacing, size_in_bytes, small_table
+from slotcast.sources.storage import complete_folders, matching_paths, replacing, size_in_bytes, small_table
 
+# A month is compacted once it has so many sets of changes, and these have this share of the size of its base.
 _FEWEST_TO_COMPACT = 4
+_SHARE_TO_COMPACT = 0.1
+
+
+@dataclass
+class _Month:
+    """The folders that hold one month: its base, if it has one, and the changes since."""
+
+    base: list[str] = field(default_factory=list)
+    changes: list[str] = field(default_factory=list)
 
 
 class UpsertTable:
     """A snapshot plus the sets of changed rows that came after it; for each key, the newest row counts.
 
-    An upsert writes only the changed rows, so a few late reports do not rewrite months of data. Every write
-    goes to a new numbered folder that counts once it is complete. A write that stops midway therefore leaves
-    the table as it was, and repeating a write changes no row. There must be one writer at a time. Nothing is
-    deleted; folders numbered below the newest snapshot are no longer read and can be left to a retention policy.
+    Rows are filed by the month of the key's first date. An upsert writes only the changed rows. A read merges only
+    the months that have changes and plainly scans the others, and compacting rewrites only months with changes.
+
+    Every write goes to a new numbered folder that counts once it is complete. A write that stops midway therefore
+    leaves the table as it was, and repeating a write changes no row. There must be one writer at a time. Nothing is
+    deleted; superseded folders are no longer read and can be left to a retention policy.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
@@ -36,46 +50,71 @@ class UpsertTable:
     def upsert(self, rows: DataFrame) -> None:
         """Insert or overwrite `rows`, whose keys must be unique. Null is a key value like any other."""
         self._write(rows, "changes" if self.exists() else "snapshots")
-        snapshot, changes = self._live_folders()
-        # Waiting until the changes outweigh the snapshot keeps the cost of compacting in proportion to them.
-        if len(changes) >= _FEWEST_TO_COMPACT and self._size(changes) > self._size([snapshot]):
-            self.compact()
+        self._compact([month for month in self._months() if self._is_due(month)])
 
     def compact(self) -> None:
-        """Fold the changes into a new snapshot, so that reading is a plain scan again."""
-        self.replace(self.read())
+        """Fold all changes into their months, so that reading is a plain scan again."""
+        self._compact([month for month in self._months() if month.changes])
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect the returned DataFrame."""
-        if not self.exists():
-            return small_table(self.spark, [], self.schema)
-        snapshot_folder, change_folders = self._live_folders()
-        snapshot = self.spark.read.schema(self.schema).parquet(snapshot_folder)
-        if not change_folders:
-            return snapshot
+        months = self._months()
+        plain = self._scan([folder for month in months if not month.changes for folder in month.base])
+        changed = [month for month in months if month.changes]
+        return plain.unionByName(self._merged(changed)) if changed else plain
+
+    def _merged(self, months: Collection[_Month]) -> DataFrame:
+        base = self._scan([folder for month in months for folder in month.base])
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/changes")
-        changes = reader.parquet(*change_folders)
-        same_key = [snapshot[name].eqNullSafe(changes[name]) for name in self.key]
-        unchanged = snapshot.join(changes, same_key, "left_anti")
-        if len(change_folders) > 1:
+        changes = reader.parquet(*(folder for month in months for folder in month.changes))
+        unchanged = base.join(changes, [base[name].eqNullSafe(changes[name]) for name in self.key], "left_anti")
+        if any(len(month.changes) > 1 for month in months):
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
             changes = changes.withColumn("age", age).where("age = 1")
         return changes.select(*self.schema.names).unionByName(unchanged)
 
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _months(self) -> list[_Month]:
+        snapshot = max(self._versions("snapshots"), default=0)
+        writes = []
+        for kind in ["snapshots", "compacted", "changes"]:
+            live = {f"version={version}": version for version in self._versions(kind) if version >= snapshot}
+            for folder in matching_paths(self.spark, f"{self.path}/{kind}/*/filed_month=*") if live else []:
+                _, version, month = folder.rsplit("/", 2)
+                if version in live:
+                    writes.append((live[version], kind, month, folder))
+        months = defaultdict(_Month)
+        for _, kind, month, folder in sorted(writes):
+            if kind == "changes":
+                months[month].changes.append(folder)
+            else:
+                months[month] = _Month([folder])
+        return list(months.values())
+
+    def _is_due(self, month: _Month) -> bool:
+        """Waiting for enough changes keeps the cost of compacting in proportion to them."""
+        if len(month.changes) < _FEWEST_TO_COMPACT:
+            return False
+        return self._size(month.changes) > _SHARE_TO_COMPACT * self._size(month.base)
+
+    def _compact(self, months: Collection[_Month]) -> None:
+        if months:
+            self._write(self._merged(months), "compacted")
+
     def _versions(self, kind: str) -> list[int]:
         return [int(name.removeprefix("version=")) for name in complete_folders(self.spark, f"{self.path}/{kind}")]
 
-    def _folder(self, kind: str, version: int) -> str:
-        return f"{self.path}/{kind}/version={version}"
-
-    def _live_folders(self) -> tuple[str, list[str]]:
-        base = max(self._versions("snapshots"))
-        later = [self._folder("changes", version) for version in self._versions("changes") if version > base]
-        return self._folder("snapshots", base), later
-
     def _size(self, folders: Sequence[str]) -> int:
         return sum(size_in_bytes(self.spark, folder) for folder in folders)
 
     def _write(self, rows: DataFrame, kind: str) -> None:
-        version = max(self._versions("snapshots") + self._versions("changes"), default=0) + 1
-        replacing(rows.select(*self.schema.names)).parquet(self._folder(kind, version))
+        version = max(self._versions("{snapshots,compacted,changes}"), default=0) + 1
+        days = [name for name in self.key if isinstance(self.schema[name].dataType, DateType)][:1]
+        month = F.coalesce(*(F.year(day) * 100 + F.month(day) for day in days), F.lit(0))
+        # Rebalancing gives a small month one file and a large one many tasks.
+        filed = rows.select(*self.schema.names, month.alias("filed_month")).hint("rebalance", "filed_month")
+        replacing(filed).partitionBy("filed_month").parquet(f"{self.path}/{kind}/version={version}")

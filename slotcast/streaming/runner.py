@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from slotcast.session import default_settings
+from slotcast.sources.storage import scratch_scope
 from slotcast.sources.upsert_table import UpsertTable
 
 # Without a watermark, state grows with the number of keys. RocksDB keeps it on disk and not on the heap,
@@ -43,7 +44,8 @@ def keep_current(
     def upsert(changed: DataFrame, _batch_id: int) -> None:
         table.upsert(changed)
         if after_batch:
-            after_batch(table.read())
+            with scratch_scope(spark):
+                after_batch(table.read())
 
     catch_up(spark, aggregates.writeStream.outputMode("update").foreachBatch(upsert), folder)
     return table.read()

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from slotcast.plans import features
 from slotcast.sources import schemas
 from slotcast.sources.csv_files import CRLF, LF, read_csv, store_csv, write_csv
-from slotcast.sources.storage import output_folder, shared_folder, small_table
+from slotcast.sources.storage import exists, output_folder, scratch_scope, shared_folder, small_table, stage
 from slotcast.sources.tables import SchemaError, Tables
 from slotcast.sources.text_files import read_lines
 from slotcast.sources.upsert_table import UpsertTable
@@ -82,6 +82,13 @@ def test_scratch_folders_are_new_and_lie_in_shared_storage(spark):
     assert first.startswith(shared_folder(spark))
 
 
+def test_scratch_scope_removes_only_its_own_tables(spark):
+    outer = stage(spark.range(1))
+    with scratch_scope(spark):
+        inner = stage(spark.range(1))
+    assert [exists(spark, rows.inputFiles()[0]) for rows in (outer, inner)] == [True, False]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -124,9 +131,27 @@ class TestUpsertTable:
         self.upsert(table, {"a": 1})
         with pytest.raises(Exception, match="stopped"):
             table.replace(table.read().withColumn("value", F.raise_error("stopped").cast("int")))
-        unfinished = tmp_path / "table" / "changes" / "version=2"
+        unfinished = tmp_path / "table" / "changes" / "version=2" / "filed_month=0"
         unfinished.mkdir(parents=True)
         pq.write_table(pa.table({"key": ["a"], "value": pa.array([9], pa.int32())}), unfinished / "part-0.parquet")
         assert_same_rows(table.read().collect(), [("a", 1)])
         self.upsert(table, {"b": 2})
         assert_same_rows(table.read().collect(), [("a", 1), ("b", 2)])
+
+    def test_updating_one_month_neither_shuffles_nor_rewrites_the_others(self, spark, tmp_path, capsys):
+        session = spark.newSession()
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+        table = UpsertTable(session, str(tmp_path), schemas.DAY_TEMPLATE, ["work_date", "post_id"])
+        october, november = (date(2020, 10, 5), "A"), (date(2020, 11, 5), "A")
+        table.replace(small_table(session, [(*october, 1), (*november, 1)], table.schema))
+        for amount in range(2, 7):
+            table.upsert(small_table(session, [(*november, amount)], table.schema))
+        assert_same_rows(table.read().collect(), [(*october, 1), (*november, 6)])
+        assert [folder.name for folder in tmp_path.glob("compacted/*/filed_month=*")] == ["filed_month=202011"]
+        assert len(list(tmp_path.rglob("filed_month=202010"))) == 1
+        table.read().explain()
+        untouched, _, merged = capsys.readouterr().out.partition("Join")
+        assert "filed_month=202010" in untouched
+        assert "Exchange" not in untouched
+        assert "filed_month=202010" not in merged
