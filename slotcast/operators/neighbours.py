@@ -1,15 +1,13 @@
 """Nearest neighbours by cosine, without comparing all pairs.
 
 Profiles are sorted by which side of many random hyperplanes they lie on (Charikar 2002), which brings similar
-ones together. The sorted sequence is cut into blocks of equal size, and each profile keeps its best matches
-within its block. Several independent sortings make up for neighbours that a cut separates. The work is linear
-in the number of posts, and no crowd of equal profiles can make a block grow.
+ones together. The sorted sequence is cut into strips, every two adjacent strips form a block, and each profile
+keeps its best matches within its blocks. Several independent sortings make up for neighbours that one separates.
+The work is linear in the number of posts, and no crowd of equal profiles can make a block grow.
 """
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,8 +18,8 @@ from slotcast.operators.totals import slot_curves
 from slotcast.sources.storage import stage
 
 NEIGHBOURS = 5
-SORTINGS = 4
-BLOCK_SIZE = 512
+SORTINGS = 8
+STRIP_SIZE = 64
 _HYPERPLANES = 256
 
 
@@ -32,14 +30,14 @@ def post_profiles(history: DataFrame) -> DataFrame:
 
 
 def nearest_posts(
-    profiles: DataFrame, neighbours: int = NEIGHBOURS, sortings: int = SORTINGS, block_size: int = BLOCK_SIZE
+    profiles: DataFrame, neighbours: int = NEIGHBOURS, sortings: int = SORTINGS, strip_size: int = STRIP_SIZE
 ) -> DataFrame:
     """Each post's most similar other posts. The search is approximate, and the reported cosines are exact."""
-    if block_size <= neighbours:
-        raise ValueError("A block must hold a post and all of its neighbours.")
+    if strip_size < neighbours:
+        raise ValueError("A strip must hold all neighbours of a post.")
     matches = (
-        _blocks(stage(profiles), sortings, block_size)
-        .groupBy("block")
+        _blocks(stage(profiles), sortings, strip_size)
+        .groupBy("sorting", "block")
         .applyInPandas(
             lambda block: _best_matches(block, neighbours), "post_id string, neighbour_id string, similarity double"
         )
@@ -54,13 +52,11 @@ def nearest_posts(
     )
 
 
-def _blocks(profiles: DataFrame, sortings: int, block_size: int) -> DataFrame:
-    """Put each profile into one `block` per sorting. A block has fewer than twice `block_size` rows."""
-    posts = profiles.count()
-    blocks = posts // block_size
-    if blocks < 2:
-        return profiles.withColumn("block", F.lit(0))
-    centre = profiles.select(Summarizer.mean(array_to_vector(F.col("profile")))).first()[0].toArray()
+def _blocks(profiles: DataFrame, sortings: int, strip_size: int) -> DataFrame:
+    """Put each profile, for each `sorting`, into the two blocks that share its strip."""
+    summary = profiles.select(F.posexplode("profile")).groupBy("pos").agg(F.avg("col"), F.count("*"))
+    slots = sorted(summary.collect())
+    centre, posts = np.array([mean for _, mean, _ in slots]), max((count for *_, count in slots), default=0)
 
     @F.pandas_udf("array<binary>")
     def signatures(profile: pd.Series) -> pd.Series:
@@ -68,8 +64,9 @@ def _blocks(profiles: DataFrame, sortings: int, block_size: int) -> DataFrame:
 
     signed = profiles.select("*", F.posexplode_outer(signatures("profile")).alias("sorting", "signature"))
     ordered = with_position(signed, ["sorting", "signature", "post_id"])
-    # Every sorting has exactly `posts` rows, so no block straddles two of them.
-    return ordered.select(*profiles.columns, quotient((F.col("position") - 1) * blocks, F.lit(posts)).alias("block"))
+    # Every sorting has exactly `posts` rows.
+    strip = quotient(F.col("position") - 1 - F.col("sorting").cast("long") * posts, F.lit(strip_size))
+    return ordered.select(*profiles.columns, "sorting", F.explode(F.array(strip, strip + 1)).alias("block"))
 
 
 def _signatures(profiles: np.ndarray, centre: np.ndarray, sortings: int) -> list[list[bytes]]:
