@@ -1,8 +1,8 @@
 """Each post's daily volume as a time series. A series has at most one total per date."""
 
-from collections.abc import Sequence
 from datetime import date
-from itertools import accumulate, pairwise
+from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -22,13 +22,18 @@ MIN_SEGMENT_DAYS = 20
 CUT_PERCENT = 70
 FACTOR_SWEEPS = 10
 
+# Floating-point savings within this share of each other may be in either order.
+_NEAR_TIE = 1e-9
+
 
 def weekly_decomposition(days: DataFrame) -> DataFrame:
     """Daily volume as a centred seven-day trend, times a weekday factor, times a remainder. Silent days are 0."""
     in_order = Window.partitionBy("post_id").orderBy("work_date")
     through = F.coalesce(F.date_sub(F.lead("work_date").over(in_order), 1), "work_date")
     spans = spread_by_post(days).withColumn("through", through)
-    filled = spans.withColumn("day", F.explode(F.sequence("work_date", "through"))).select(
+    # A gap is filled a year at a time, so that a stray date far in the future builds no huge array.
+    years = spans.withColumn("start", F.expr("explode(sequence(work_date, through, INTERVAL 365 DAYS))"))
+    filled = years.withColumn("day", F.expr("explode(sequence(start, least(through, start + 364)))")).select(
         "post_id",
         F.col("day").alias("work_date"),
         F.when(F.col("day") == F.col("work_date"), F.col("amount")).otherwise(0).alias("amount"),
@@ -83,25 +88,28 @@ def linear_trend(days: DataFrame, origin: date) -> DataFrame:
 
 def exponential_smoothing(days: DataFrame) -> DataFrame:
     """Holt's linear smoothing per post and day type: what was `expected` of each total, and the `level` after it."""
-    smooth = F.udf(_smooth, "struct<expected: array<double>, level: array<double>>", useArrow=True)
-    series = _series(days, "day_type").withColumn("smoothed", smooth("days.amount"))
-    steps = series.select("post_id", "day_type", F.inline(F.arrays_zip("days", "smoothed.expected", "smoothed.level")))
-    return steps.select("post_id", "days.work_date", "day_type", "days.amount", "expected", "level")
-
-
-def _smooth(amounts: Sequence[int]) -> tuple[list[float | None], list[float]]:
-    expected, levels, slope = [None], [float(amounts[0])], 0.0
-    for amount in amounts[1:]:
-        expected.append(levels[-1] + slope)
-        error = amount - expected[-1]
-        levels.append(expected[-1] + LEVEL_GAIN * error)
-        slope += SLOPE_GAIN * error
-    return expected, levels
+    smoothed = f"""aggregate(
+        days,
+        named_struct('next', double(NULL), 'slope', 0D, 'steps', cast(array() AS array<double>)),
+        (state, day) -> named_struct(
+            'next', nvl(state.next + {LEVEL_GAIN}D * (day.amount - state.next), day.amount)
+                    + (state.slope + {SLOPE_GAIN}D * nvl(day.amount - state.next, 0)),
+            'slope', state.slope + {SLOPE_GAIN}D * nvl(day.amount - state.next, 0),
+            'steps', state.steps || array(state.next)),
+        state -> state.steps)"""
+    series = _series(days, "day_type").withColumn("expected", F.expr(smoothed))
+    steps = series.select("post_id", "day_type", F.inline(F.arrays_zip("days", "expected")))
+    level = f"nvl(expected + {LEVEL_GAIN}D * (days.amount - expected), days.amount) AS level"
+    return steps.selectExpr("post_id", "days.work_date", "day_type", "days.amount", "expected", level)
 
 
 def level_segments(days: DataFrame) -> DataFrame:
     """Each post's totals, cut by binary segmentation wherever their level changes."""
-    segment = F.udf(_segments, "array<struct<start: int, days: int, mean_amount: double>>", useArrow=True)
+
+    @F.pandas_udf("array<struct<start: int, days: int, mean_amount: double>>")
+    def segment(amounts: pd.Series) -> pd.Series:
+        return amounts.map(_segments)
+
     series = _series(days).withColumns({"dates": F.col("days.work_date"), "cut": segment("days.amount")})
     return series.select("post_id", "dates", F.inline_outer("cut")).select(
         "post_id",
@@ -112,29 +120,37 @@ def level_segments(days: DataFrame) -> DataFrame:
     )
 
 
-def _segments(amounts: Sequence[int]) -> list[tuple[int, int, float]]:
-    sums = [0, *accumulate(amounts)]
-    squares = [0, *accumulate(amount * amount for amount in amounts)]
+def _segments(amounts: np.ndarray) -> list[dict]:
     edges, pending = [0, len(amounts)], [(0, len(amounts))]
     while pending:
         start, end = pending.pop()
-        if cut := _best_cut(sums, squares[end] - squares[start], start, end):
-            edges.append(cut)
-            pending += [(start, cut), (cut, end)]
-    return [(start, end - start, (sums[end] - sums[start]) / (end - start)) for start, end in pairwise(sorted(edges))]
-
-
-def _best_cut(sums: Sequence[int], squares: int, start: int, end: int) -> int | None:
-    """The earliest cheapest cut, if it saves enough. Costs are fractions of whole numbers, so ties are exact."""
-    days = end - start
-    best, best_cost, best_scale = None, CUT_PERCENT * (squares * days - (sums[end] - sums[start]) ** 2), 100 * days
-    for cut in range(start + MIN_SEGMENT_DAYS, end - MIN_SEGMENT_DAYS + 1):
-        left, right = cut - start, end - cut
-        scale = left * right
-        cost = squares * scale - (sums[cut] - sums[start]) ** 2 * right - (sums[end] - sums[cut]) ** 2 * left
-        if cost * best_scale < best_cost * scale:
-            best, best_cost, best_scale = cut, cost, scale
-    return best
+        if cut := _best_cut(amounts[start:end]):
+            edges.append(start + cut)
+            pending += [(start, start + cut), (start + cut, end)]
+    spans = pairwise(sorted(edges))
+    return [{"start": start, "days": end - start, "mean_amount": amounts[start:end].mean()} for start, end in spans]
+
+
+def _best_cut(amounts: np.ndarray) -> int | None:
+    """The earliest cut that saves the most squared error, if that is enough.
+
+    Prefix sums give the savings of all cuts at once. Exact fractions settle the case only if it is a near tie.
+    """
+    days = len(amounts)
+    cuts = np.arange(MIN_SEGMENT_DAYS, days - MIN_SEGMENT_DAYS + 1)
+    # Differences from the minimum always fit 64 unsigned bits, and keep small changes in huge amounts visible.
+    heights = (amounts - amounts.min()).astype(np.uint64)
+    if not len(cuts) or not heights.any():
+        return None
+    deviations = heights - heights.mean()
+    savings = np.cumsum(deviations)[cuts - 1] ** 2 * days / (cuts * (days - cuts))
+    enough = (100 - CUT_PERCENT) * (deviations @ deviations) / 100
+    contenders = savings > max(savings.max(), enough) * (1 - _NEAR_TIE)
+    if contenders.sum() + (savings.max() < enough * (1 + _NEAR_TIE)) > 1:
+        cuts, exact = cuts[contenders], heights.astype(object) * days - sum(heights.tolist())
+        savings = np.array([Fraction(exact[:cut].sum() ** 2 * days, cut * (days - cut)) for cut in cuts.tolist()])
+        enough = Fraction((100 - CUT_PERCENT) * (exact @ exact), 100)
+    return int(cuts[savings.argmax()]) if savings.max() > enough else None
 
 
 def seasonal_factors(slots: DataFrame) -> DataFrame:

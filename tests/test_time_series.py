@@ -42,12 +42,14 @@ def test_segment_ties_and_limits(spark):
         "tie": [0] * 20 + [5] + [10] * 20,
         "too short": [0] * 20 + [100] * 19,
         "constant": [10**15] * 60,
+        "on the limit": [-10, 10, -10, 10, -3, 3, -1, 1, *[0] * 12, -4, 16, -4, 16, 3, 9, 5, 7, *[6] * 12],
         "huge": [10**17] * 25 + [10**17 + 1] * 30,
     }
     first = date(2020, 1, 1)
     days = [(first + timedelta(n), post, x) for post, amounts in series.items() for n, x in enumerate(amounts)]
     found = level_segments(small_table(spark, days, DAY_TEMPLATE)).orderBy("post_id", "start_date").collect()
-    expected = [("constant", 60), ("huge", 25), ("huge", 30), ("tie", 20), ("tie", 21), ("too short", 39)]
+    expected = [("constant", 60), ("huge", 25), ("huge", 30), ("on the limit", 40)]
+    expected += [("tie", 20), ("tie", 21), ("too short", 39)]
     assert [(row.post_id, row.days) for row in found] == expected
 
 
