@@ -4,26 +4,21 @@ MLlib scores row by row through vectors, outside generated code. As nested IF ex
 several times faster, work on streams, and can be saved as plain JSON.
 """
 
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.ml.regression import GBTRegressionModel
 
 # A leaf's value, or a split as [feature number, threshold, tree at or below it, tree above it].
 Tree = float | list
 
-_LEAF = re.compile(r"Predict: (\S+)")
-_SPLIT = re.compile(r"If \(feature (\d+) <= (\S+)\)")
-
 
 def extract_trees(model: GBTRegressionModel) -> list[Tree]:
     """The model's trees, with their weights multiplied in so that they simply add up.
 
-    The text form of a model is the only view of its nodes that PySpark offers.
+    PySpark has no wrapper for MLlib's public node classes, so they are read on the JVM side.
     """
-    lines = (line.strip() for line in model.toDebugString.splitlines())
-    nodes = (line for line in lines if line.startswith(("If ", "Predict: ")))
-    return [_read_tree(nodes, weight) for weight in model.treeWeights]
+    return [_read_node(tree._java_obj.rootNode(), weight) for tree, weight in zip(model.trees, model.treeWeights)]
 
 
 def tree_sql(tree: Tree, features: Sequence[str]) -> str:
@@ -34,10 +29,8 @@ def tree_sql(tree: Tree, features: Sequence[str]) -> str:
     return f"if({features[feature]} <= {float(threshold)!r}D, {tree_sql(below, features)}, {tree_sql(above, features)})"
 
 
-def _read_tree(nodes: Iterator[str], weight: float) -> Tree:
-    node = next(nodes)
-    if leaf := _LEAF.fullmatch(node):
-        return weight * float(leaf[1])
-    if split := _SPLIT.fullmatch(node):
-        return [int(split[1]), float(split[2]), _read_tree(nodes, weight), _read_tree(nodes, weight)]
-    raise ValueError(f"Neither a leaf nor a numeric split: {node}")
+def _read_node(node: JavaObject, weight: float) -> Tree:
+    if node.getClass().getSimpleName() == "LeafNode":
+        return weight * node.prediction()
+    split, children = node.split(), [node.leftChild(), node.rightChild()]
+    return [split.featureIndex(), split.threshold(), *(_read_node(child, weight) for child in children)]

@@ -28,12 +28,15 @@ def _key(slot: str | int = _ALL_SLOTS, day: str | int = _ALL_DAYS) -> str:
 
 
 def with_recency(rows: DataFrame, month: date, half_life_months: float | None) -> DataFrame:
-    """Add `weight`, which halves with every half-life from `month_start` to `month`; without a half-life it is 1."""
+    """Add `weight`, which halves with every half-life from `month_start` to `month`; without a half-life it is 1.
+
+    Only ratios of weights matter to a series' means, so its months count by their distance from its own latest one,
+    however long ago that was. Rows over a thousand half-lives old weigh nothing in floating point and drop out.
+    """
     if half_life_months is None:
         return rows.withColumn("weight", F.lit(1.0))
     half_lives = F.months_between(F.lit(month), "month_start") / half_life_months
-    # Very old months keep a tiny weight, so that a post that has nothing newer is still known.
-    return rows.withColumn("weight", F.pow(0.5, F.least(half_lives, F.lit(40.0))))
+    return rows.withColumn("weight", F.pow(0.5, half_lives)).where("weight > 0")
 
 
 def stable(value: str) -> Column:
