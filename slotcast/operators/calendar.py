@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from slotcast.domain import DAY_TYPES, HOLIDAY, WORKING_DAY_TYPES
 from slotcast.functions.codes import day_type_code
+from slotcast.sources.storage import broadcast_if_few
 
 
 def join_by_date(rows: DataFrame, lookup: DataFrame, on: str = "work_date", how: str = "inner") -> DataFrame:
@@ -54,7 +55,7 @@ def with_holiday_distances(rows: DataFrame, calendar: DataFrame) -> DataFrame:
         done.cast("int").alias("workdays_done"),
         (working_days.over(month) - done).cast("int").alias("workdays_left"),
     )
-    return join_by_date(rows, distances)
+    return rows.join(broadcast_if_few(distances), "work_date")
 
 
 def with_workday_sequence(rows: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def with_workday_sequence(rows: DataFrame, calendar: DataFrame) -> DataFrame:
         F.max(workday).over(forward.rowsBetween(Window.unboundedPreceding, -1)).alias("previous_workday"),
         F.min(workday).over(backward.rowsBetween(Window.unboundedPreceding, -1)).alias("next_workday"),
     )
-    return join_by_date(rows, sequence)
+    return rows.join(broadcast_if_few(sequence), "work_date")
 
 
 def _covering(calendar: DataFrame, rows: DataFrame) -> DataFrame:
