@@ -5,8 +5,14 @@ from pyspark.sql import functions as F
 
 from slotcast.domain import DAY_KEY, VOLUME_KEY
 from slotcast.functions.amounts import total
-from slotcast.operators.calendar import join_by_date
+from slotcast.operators.evaluation import within_dates_of
 from slotcast.operators.totals import daily_totals, key_totals, keyed
+from slotcast.sources.storage import broadcast_if_few
+
+
+def restated_amount() -> Column:
+    """The amount that an update gives its key: none in a withdrawal, and otherwise 0 for null."""
+    return F.when(~F.col("withdrawn").eqNullSafe(True), F.coalesce("amount", F.lit(0)))
 
 
 def winners(updates: DataFrame) -> DataFrame:
@@ -15,8 +21,7 @@ def winners(updates: DataFrame) -> DataFrame:
     Taking a maximum is blind to repeats and order, combines on the map side, and also works on a stream.
     """
     withdrawn = F.coalesce("withdrawn", F.lit(False))
-    amount = F.when(~withdrawn, F.coalesce("amount", F.lit(0)))
-    message = F.struct("received_at", "update_id", withdrawn.alias("withdrawn"), amount.alias("amount"))
+    message = F.struct("received_at", "update_id", withdrawn.alias("withdrawn"), restated_amount().alias("amount"))
     latest = keyed(updates, VOLUME_KEY).groupBy(*VOLUME_KEY).agg(F.max(message).alias("latest"))
     return latest.select(*VOLUME_KEY, "latest.*")
 
@@ -53,27 +58,23 @@ def updatable_daily_totals(history: DataFrame) -> DataFrame:
 
 
 def daily_changes(history: DataFrame, latest: DataFrame) -> DataFrame:
-    """For each day that the `latest` updates touch: its total before and after, and what happened to its keys."""
-    history = join_by_date(history, latest.select("work_date").distinct(), how="left_semi")
-    restated = key_totals(history).join(latest, VOLUME_KEY, "left_semi").withColumnRenamed("amount", "stored")
+    """For each day that the `latest` updates touch: its total before and after, and what happened to its keys.
+
+    The history is scanned once, within the updates' dates. While the touched days are few enough to broadcast, Spark
+    drops the other rows before summing.
+    """
+    touched_days = broadcast_if_few(latest.select(*DAY_KEY).distinct())
+    stored = key_totals(within_dates_of(history, latest)).join(touched_days, DAY_KEY, "left_semi")
     was_stored, withdrawn = F.col("stored").isNotNull(), F.col("withdrawn")
-    changes = (
-        latest.join(restated, VOLUME_KEY, "left")
+    return (
+        stored.withColumnRenamed("amount", "stored")
+        .join(latest, VOLUME_KEY, "full")
         .groupBy(*DAY_KEY)
         .agg(
-            (total("amount") - total("stored")).alias("change"),
+            total("stored").alias("old_amount"),
+            total(F.when(withdrawn.isNull(), F.col("stored")).otherwise(F.col("amount"))).alias("new_amount"),
             F.count_if(~was_stored & ~withdrawn).alias("inserted"),
             F.count_if(was_stored & ~withdrawn).alias("replaced"),
             F.count_if(was_stored & withdrawn).alias("removed"),
         )
     )
-    touched = updatable_daily_totals(history).join(latest, DAY_KEY, "left_semi")
-    old_amount = F.coalesce("amount", F.lit(0))
-    return changes.join(touched, DAY_KEY, "left").select(
-        *DAY_KEY,
-        old_amount.alias("old_amount"),
-        (old_amount + F.col("change")).alias("new_amount"),
-        "inserted",
-        "replaced",
-        "removed",
-    )
