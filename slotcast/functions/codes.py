@@ -1,4 +1,4 @@
-"""Numeric codes for day types, posts and business types. Text is always matched exactly."""
+"""Numeric codes for day types, posts and business types. Codes are given by exact text."""
 
 from collections.abc import Sequence
 
@@ -18,6 +18,13 @@ def named_post_code() -> Column:
     return _place_in("post_id", NAMED_POSTS)
 
 
+def plain_post_code() -> Column:
+    """`post_id` with full-width characters as ASCII, without any white space, and in upper case."""
+    ascii_codes = range(0x21, 0x7F)
+    narrow = F.translate("post_id", "".join(chr(code + 0xFEE0) for code in ascii_codes), "".join(map(chr, ascii_codes)))
+    return F.upper(F.regexp_replace(narrow, r"\p{IsWhite_Space}", ""))
+
+
 def _place_in(column: str, values: Sequence[str]) -> Column:
     cases = " ".join(f"WHEN '{value}' THEN {place}" for place, value in enumerate(values))
     return F.expr(f"CASE {column} {cases} END")
