@@ -1,20 +1,28 @@
 """The command line. Every job is a command, and its arguments are that command's options."""
 
 import argparse
+import dataclasses
 import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime
+from typing import get_args
 
 from slotcast.catalog import Job, jobs
 from slotcast.session import build_session
+from slotcast.sources.tables import INPUT_NAMES, with_paths
 
-_PARSERS = {date: date.fromisoformat, int: int}
+_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, float: float, int: int}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     job, master, result_dir = (options.pop(name) for name in ["job", "master", "result_dir"])
+    options["data_dir"] = with_paths(options["data_dir"], **dict(options.pop("input")))
+    for parameter in _parameters(job):
+        if dataclasses.is_dataclass(parameter.default):
+            chosen = {field.name: options.pop(field.name) for field in _numeric_fields(parameter.default)}
+            options[parameter.name] = dataclasses.replace(parameter.default, **chosen)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("slotcast").setLevel(logging.INFO)
     result = job(build_session(master), **options)
@@ -37,20 +45,52 @@ def _parser() -> argparse.ArgumentParser:
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.set_defaults(job=job)
     command.add_argument("data_dir", help="folder of the input tables")
-    for parameter in list(inspect.signature(job).parameters.values())[2:]:
-        flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
-        if parameter.annotation is bool:
-            command.add_argument(flag, action="store_true")
-        elif parameter.name == "month":
-            hint = f"default: {default:%Y-%m}" if default else None
-            command.add_argument(flag, type=year_month, default=default, metavar="YYYY-MM", help=hint)
+    hint = f"read one input from a Parquet or CSV file or folder of any name; one of {', '.join(INPUT_NAMES)}"
+    command.add_argument("--input", action="append", default=[], type=named_path, metavar="NAME=PATH", help=hint)
+    for parameter in _parameters(job):
+        if dataclasses.is_dataclass(settings := parameter.default):
+            for field in _numeric_fields(settings):
+                _add_option(command, field.name, field.type, getattr(settings, field.name))
         else:
-            hint = f"default: {default}" if default else None
-            command.add_argument(flag, type=_PARSERS.get(parameter.annotation, str), default=default, help=hint)
+            _add_option(command, parameter.name, parameter.annotation, parameter.default)
     command.add_argument("--result-dir", help="new folder to save the result in as Parquet; otherwise it is previewed")
     command.add_argument("--master", help="Spark master, such as local[*]")
 
 
+def _add_option(command: argparse.ArgumentParser, name: str, annotation: type, default: object) -> None:
+    flag = "--" + name.replace("_", "-")
+    if annotation is bool:
+        command.add_argument(flag, action="store_true")
+    elif name == "month":
+        hint = f"default: {default:%Y-%m}" if default else None
+        command.add_argument(flag, type=year_month, default=default, metavar="YYYY-MM", help=hint)
+    else:
+        hint = f"default: {default}" if default else None
+        command.add_argument(flag, type=_PARSERS.get(_plain_type(annotation), str), default=default, help=hint)
+
+
+def _parameters(job: Job) -> list[inspect.Parameter]:
+    return list(inspect.signature(job).parameters.values())[2:]
+
+
+def _numeric_fields(settings: object) -> list[dataclasses.Field]:
+    """The fields of a settings argument that become options."""
+    return [field for field in dataclasses.fields(settings) if _plain_type(field.type) in (int, float)]
+
+
+def _plain_type(annotation: type) -> type:
+    """`float` for `float | None`."""
+    return next(iter(get_args(annotation)), annotation)
+
+
+def named_path(text: str) -> tuple[str, str]:
+    """An input and its path, given as volume_history=/data/train.csv."""
+    name, path = text.split("=", 1)
+    if name not in INPUT_NAMES:
+        raise ValueError(name)
+    return name, path
+
+
 def year_month(text: str) -> date:
     """The first day of a month given as 2020-12."""
     return datetime.strptime(text, "%Y-%m").date()

@@ -37,7 +37,7 @@ def recursive_forecast(model: SlotModel, horizon: DataFrame, first_month: date,
         if forecasts:
             known = model.trend.where(F.col("month_start") < shift_month(month, -1)).select("month_start", "month_0")
             levels = known.unionByName(levels_of_slots(forecasts[-1]))
-            model = replace(model, trend=checkpoint(trend_table(levels, month)))
+            model = replace(model, trend=checkpoint(trend_table(levels, month, model.settings.lags)))
         forecast = with_trend(whole_forecast(model, horizon.where(in_month(month))), model.trend)
         forecasts.append(stage(forecast.select(*SLOT_KEY, "month_start", "month_1", "amount")))
     return reduce(DataFrame.unionByName, forecasts).drop("month_start")

@@ -1,4 +1,4 @@
-"""A dense ReLU network on the nine scaled trend inputs and a flag for each named post.
+"""Dense ReLU networks. The standard one has eleven inputs: the nine scaled trend inputs and a flag per named post.
 
 MLlib has no network for regression, so tasks do the matrix products in NumPy. Slots with the same inputs get
 the same output, so the network only ever sees distinct inputs, weighted by the slots they stand for.
@@ -15,15 +15,16 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.domain import NAMED_POSTS, SEED, SLOT_KEY
+from slotcast.models.slot_model import Settings, SlotModel
 from slotcast.operators.scaling import Scaler
 from slotcast.operators.training_sets import SUMMARY_KEY, TrendInputs, with_named_post
-from slotcast.operators.trend import LAGS, TREND_INPUTS, with_trend
+from slotcast.operators.trend import LAGS, TREND_INPUTS, levels_of_cells, trend_table, with_trend
 from slotcast.sources.schemas import NETWORK_WEIGHTS
-from slotcast.sources.storage import broadcast_if_few, checkpoint, small_table
+from slotcast.sources.storage import broadcast_if_few, checkpoint, small_table, stage
 
 INPUTS = len(TREND_INPUTS) + len(NAMED_POSTS)
 WIDTHS = (INPUTS, 128, 128, 1)
@@ -33,11 +34,11 @@ MAX_WEIGHTS = 2_000_000
 
 @dataclass(frozen=True)
 class Schedule:
-    """In each epoch, every shard takes `steps` Adam steps from the shared weights, and the results are averaged."""
+    """An epoch is one seeded pass over every example. Shards take some by themselves, and are then averaged."""
 
-    epochs: int = 8
+    epochs: int = 160
+    epochs_per_average: int = 20
     shards: int = 8
-    steps: int = 150
     batch_size: int = 64
     learning_rate: float = 0.005
 
@@ -135,16 +136,18 @@ def score_slots(network: DenseNetwork, slots: DataFrame, horizon: DataFrame, mon
     return _with_output(slots.unionByName(horizon.select(*slots.columns)), past.unionByName(future), network)
 
 
-def forecast_slots(network: DenseNetwork, inputs: TrendInputs, horizon: DataFrame) -> DataFrame:
-    """The network's `prediction` for horizon rows, on the history's scale.
+def forecast_slots(cells: DataFrame, horizon: DataFrame, month: date, schedule: Schedule = Schedule()) -> DataFrame:
+    """Train a network on the monthly cells before `month`, and add its `prediction` to the horizon rows.
 
-    A month's own level is not known in advance, and a network is unreliable at trend inputs it has never seen.
-    The rows therefore get the trend inputs of the last month with data.
+    Flags cannot tell many posts apart. As in the slot model, a post therefore enters as its usual volume, and the
+    network learns the correction to that from slot, day type, the preceding months' levels and the post's size.
     """
-    in_order = Window.orderBy("month_start")
-    carried_over = inputs.trend.withColumns({name: F.lag(name).over(in_order) for name in ["month_0", *LAGS]})
-    horizon = with_trend(horizon, carried_over)
-    return _with_output(horizon, _distinct_inputs(horizon, inputs.scaler), network)
+    cells, settings = stage(cells), Settings()
+    trend = checkpoint(trend_table(levels_of_cells(cells), month))
+    model, examples = SlotModel.fit_encoding(cells, trend, month, settings)
+    untrained = DenseNetwork.untrained((len(settings.inputs) + 1, *WIDTHS[1:]))
+    untrained.layers()[-1][:] = 0
+    return model.predict_corrected(horizon, fit_network(untrained, examples, schedule).output)
 
 
 def _cell() -> Column:
@@ -162,46 +165,54 @@ def _with_output(rows: DataFrame, cells: DataFrame, network: DenseNetwork) -> Da
 
 
 def train_network(inputs: TrendInputs, schedule: Schedule = Schedule()) -> DenseNetwork:
-    """Minimize the squared error over all complete history rows, by local steps and averaging (McMahan et al. 2017).
+    """The network of the eleven inputs that minimizes the squared error over all complete history rows."""
+    label, weight = (F.col("amount") / F.col("slots")).alias("label"), F.col("slots").cast("double").alias("weight")
+    examples = inputs.summary.select(network_inputs(inputs.scaler).alias("features"), label, weight)
+    return fit_network(DenseNetwork.untrained(), examples, schedule)
 
-    A Spark job per gradient step would spend all its time on scheduling; this needs one per epoch. Shards are
-    checkpointed and their draws seeded, so a retried task repeats its work exactly.
+
+def fit_network(network: DenseNetwork, examples: DataFrame, schedule: Schedule) -> DenseNetwork:
+    """Fit to examples (`features, label, weight`) by local epochs and averaging (McMahan et al. 2017).
+
+    A Spark job per gradient step would spend all its time on scheduling; this needs one per average. Shards are
+    checkpointed and their order seeded, so a retried task repeats its work exactly.
     """
-    network = DenseNetwork.untrained()
-    shards = checkpoint(
-        inputs.summary.repartition(schedule.shards, *SUMMARY_KEY)
-        .sortWithinPartitions(*SUMMARY_KEY)
-        .select(network_inputs(inputs.scaler), "slots", (F.col("amount") / F.col("slots")).alias("target"))
-    )
-    target_scale = shards.selectExpr("sqrt(sum(slots * target * target) / sum(slots))").first()[0] or 0.0
-    for epoch in range(schedule.epochs if target_scale else 0):
-        network = _train_epoch(network, shards.withColumn("target", F.col("target") / target_scale), schedule, epoch)
-    network.layers()[-1] *= target_scale
+    # In single precision, features no longer show the order in which their statistics were summed.
+    place = F.col("features").cast("array<float>")
+    shards = checkpoint(examples.repartition(schedule.shards, place).sortWithinPartitions(place, "label"))
+    label_scale = shards.selectExpr("sqrt(sum(weight * label * label) / sum(weight))").first()[0] or 0.0
+    for first in range(0, schedule.epochs if label_scale else 0, schedule.epochs_per_average):
+        epochs = range(first, min(first + schedule.epochs_per_average, schedule.epochs))
+        network = _train_shards(network, shards.withColumn("label", F.col("label") / label_scale), schedule, epochs)
+    network.layers()[-1] *= label_scale
     return network
 
 
-def _train_epoch(network: DenseNetwork, shards: DataFrame, schedule: Schedule, epoch: int) -> DenseNetwork:
+def _train_shards(network: DenseNetwork, shards: DataFrame, schedule: Schedule, epochs: range) -> DenseNetwork:
     def train_shard(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for examples in batches:
-            weights = _adam_steps(network, examples, schedule, epoch)
-            yield pd.DataFrame({"weights": [weights], "slots": [float(examples["slots"].sum())]})
-
-    trained = shards.mapInPandas(train_shard, "weights array<double>, slots double")
-    average = trained.select(Summarizer.mean(array_to_vector(F.col("weights")), F.col("slots"))).first()[0]
+        # Distinct inputs do not grow with the number of posts, so a task can hold its whole shard.
+        if parts := list(batches):
+            examples = pd.concat(parts)
+            weights = _adam_epochs(network, examples, schedule, epochs)
+            yield pd.DataFrame({"weights": [weights], "share": [examples["weight"].sum()]})
+
+    trained = shards.mapInPandas(train_shard, "weights array<double>, share double")
+    average = trained.select(Summarizer.mean(array_to_vector(F.col("weights")), F.col("share"))).first()[0]
     return DenseNetwork(network.widths, np.array(average.toArray()))
 
 
-def _adam_steps(start: DenseNetwork, examples: pd.DataFrame, schedule: Schedule, epoch: int) -> np.ndarray:
+def _adam_epochs(start: DenseNetwork, examples: pd.DataFrame, schedule: Schedule, epochs: range) -> np.ndarray:
     """Adam with its usual constants (Kingma and Ba 2015), at a rate that falls to 0 over the whole training."""
-    network, random = DenseNetwork(start.widths, start.weights.copy()), np.random.default_rng([SEED, epoch])
-    inputs, targets = np.stack(examples["inputs"]), examples["target"].to_numpy()
-    importance = examples["slots"].to_numpy() / examples["slots"].mean() / schedule.batch_size
-    mean, square = np.zeros_like(start.weights), np.zeros_like(start.weights)
-    for step in range(1, schedule.steps + 1):
-        batch = random.integers(len(examples), size=schedule.batch_size)
-        gradient = network.gradient(inputs[batch], targets[batch], importance[batch])
-        mean += 0.1 * (gradient - mean)
-        square += 0.001 * (gradient * gradient - square)
-        rate = schedule.learning_rate * (1 - (epoch + (step - 1) / schedule.steps) / schedule.epochs)
-        network.weights[:] -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+    network = DenseNetwork(start.widths, start.weights.copy())
+    inputs, targets = np.stack(examples["features"]), examples["label"].to_numpy()
+    importance = examples["weight"].to_numpy() / examples["weight"].mean() / schedule.batch_size
+    mean, square, step = np.zeros_like(start.weights), np.zeros_like(start.weights), 0
+    for epoch in epochs:
+        order = np.random.default_rng([SEED, epoch]).permutation(len(examples))
+        rate = schedule.learning_rate * (1 - epoch / schedule.epochs)
+        for batch in np.array_split(order, math.ceil(len(order) / schedule.batch_size)):
+            gradient, step = network.gradient(inputs[batch], targets[batch], importance[batch]), step + 1
+            mean += 0.1 * (gradient - mean)
+            square += 0.001 * (gradient * gradient - square)
+            network.weights[:] -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
     return network.weights

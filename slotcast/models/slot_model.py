@@ -8,25 +8,23 @@ collapse into weighted cells with the same least-squares solution. The data is t
 times however many trees are grown, and boosting costs no more for a million posts than for a thousand.
 """
 
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 from typing import Self
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.domain import SEED
 from slotcast.models.trees import Tree, extract_trees, tree_sql
 from slotcast.models.usual_volume import UsualVolume, stable, with_recency
 from slotcast.operators.scaling import Scaler
-from slotcast.operators.trend import CALENDAR_INPUTS, FORECAST_INPUTS, TREND_INPUTS, with_trend
-from slotcast.sources.storage import checkpoint, is_complete, read_record, stage, store, write_record
-
-# Steps of a fit before the first tree: the level and the usual volume.
-ENCODING_STEPS = 2
+from slotcast.operators.splitting import VALIDATION_SHARE
+from slotcast.operators.trend import CALENDAR_INPUTS, LAG_COUNT, lag_names, with_trend
+from slotcast.sources.storage import checkpoint, matching_paths, read_record, stage, store, write_record
 
 # What the trees know of a row. The month stands for its trend columns.
 _TREE_CELL = ["size_class", "month_start", "periods", "wkd"]
@@ -41,17 +39,28 @@ _UNIT = "(abs(usual) + 1)"
 class Settings:
     """What a slot model learns from, and how. With a half-life, recent months count more than old ones."""
 
-    inputs: Sequence[str] = tuple(FORECAST_INPUTS)
+    lags: int = LAG_COUNT
+    knows_own_month: bool = False
     series: Sequence[str] = ("post_id",)
     half_life_months: float | None = 2.0
     trees: int = 3
     depth: int = 3
     step_size: float = 0.25
+    validation_share: float = VALIDATION_SHARE
+    seed: int = SEED
+
+    def __post_init__(self):
+        if min(self.lags, self.trees) < 0 or not 0 <= self.validation_share < 1:
+            raise ValueError("Lags and trees cannot be negative, and the validation share must be from 0 to below 1.")
+
+    @property
+    def inputs(self) -> list[str]:
+        return [*CALENDAR_INPUTS, *["month_0"] * self.knows_own_month, *lag_names(self.lags)]
 
 
-CALENDAR_ONLY = Settings(inputs=tuple(CALENDAR_INPUTS))
-# For explaining the past: all months count alike, and each month's own level is known.
-HINDSIGHT = Settings(inputs=tuple(TREND_INPUTS), half_life_months=None)
+CALENDAR_ONLY = Settings(lags=0)
+# For explaining the past: all months count alike, each month's own level is known, and boosting takes small steps.
+HINDSIGHT = Settings(knows_own_month=True, half_life_months=None, trees=50, depth=1, step_size=0.1)
 
 
 @dataclass(frozen=True)
@@ -67,12 +76,21 @@ class SlotModel:
     @classmethod
     def fit(cls, cells: DataFrame, trend: DataFrame, month: date, settings: Settings) -> Self:
         """Fit on stored monthly cells from before `month`, whose lags `trend` holds."""
+        model, examples = cls.fit_encoding(cells, trend, month, settings)
+        can_boost = settings.trees and any(moments.row_count for moments in model.scaler.moments.values())
+        return replace(model, trees=_boost(examples, settings)) if can_boost else model
+
+    @classmethod
+    def fit_encoding(
+        cls, cells: DataFrame, trend: DataFrame, month: date, settings: Settings
+    ) -> tuple[Self, DataFrame]:
+        """A model without trees, and the examples (`features, label, weight`) of the correction that it still needs."""
         cells = with_recency(cells, month, settings.half_life_months)
         encoding = UsualVolume.fit(cells, settings.series)
         examples = _tree_examples(_encode(cells, encoding), trend)
         scaler = Scaler.fit(examples, settings.inputs)
-        has_examples = any(moments.row_count for moments in scaler.moments.values())
-        return cls(settings, trend, encoding, scaler, _boost(examples, scaler, settings) if has_examples else [])
+        examples = _scale(examples, scaler).select(_feature_array(settings), "label", "weight")
+        return cls(settings, trend, encoding, scaler, []), examples
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add a finite `prediction` to dated rows, batch or stream, also for new posts and unknown day types."""
@@ -84,47 +102,58 @@ class SlotModel:
         scaled = _scale(_encode(rows, self.encoding), self.scaler)
         return scaled.selectExpr(*rows.columns, f"usual + {_UNIT} * ({correction}) AS prediction")
 
-    def predict_step_by_step(self, rows: DataFrame) -> DataFrame:
-        """Each row once per step of the fit, with the `prediction` of the model as it stood at that `checkpoint`.
+    def predict_corrected(self, rows: DataFrame, correction: Callable[[Column], Column]) -> DataFrame:
+        """Like `predict`, but with another function of the features in place of the trees."""
+        corrected = self._per_tree_cell(rows, correction(_feature_array(self.settings)))
+        return corrected.selectExpr(*rows.columns, f"usual + {_UNIT} * correction AS prediction")
 
-        The first step knows only the post's level, the second its usual volume, and each later one adds a tree.
-        The running corrections are worked out once per tree cell and not once per row.
-        """
-        encoded = _encode(rows, self.encoding).withColumn("cell", F.struct(*_TREE_CELL))
-        cells = _scale(with_trend(encoded.select("cell", "cell.*").distinct(), self.trend), self.scaler)
+    def predict_step_by_step(self, rows: DataFrame) -> DataFrame:
+        """Each row once per tree, with the `prediction` of the model as it stood at that `checkpoint`."""
         trees = f"cast(array({', '.join(self._tree_expressions())}) AS array<double>)"
         add_tree = "(sums, tree) -> sums || array(element_at(sums, -1) + tree)"
-        running = f"aggregate({trees}, array_repeat(0D, {ENCODING_STEPS}), {add_tree})"
-        prediction = f"if(step = 0, level, usual + {_UNIT} * correction)"
+        running = F.slice(F.expr(f"aggregate({trees}, array(0D), {add_tree})"), 2, len(self.trees))
         return (
-            encoded.join(stage(cells.selectExpr("cell", f"{running} AS corrections")), "cell", "left")
-            .select("*", F.posexplode("corrections").alias("step", "correction"))
-            .selectExpr(*rows.columns, "step + 1 AS checkpoint", f"{prediction} AS prediction")
+            self._per_tree_cell(rows, running)
+            .select("*", F.posexplode("correction").alias("step", "so_far"))
+            .selectExpr(*rows.columns, "step + 1 AS checkpoint", f"usual + {_UNIT} * so_far AS prediction")
         )
 
     def save(self, path: str) -> None:
-        """Save the trees together with the fitted scaling, encoding and trend."""
-        store(self.trend, f"{path}/trend")
-        self.encoding.save(f"{path}/encoding")
+        """Save the trees together with the fitted scaling, encoding and trend, as a new numbered version.
+
+        The parameters are written last, so a save that stops midway leaves the version before it in force.
+        """
+        spark = self.trend.sparkSession
+        folder = f"{path}/version={_last_version(spark, path) + 1}"
+        store(self.trend, f"{folder}/trend")
+        self.encoding.save(f"{folder}/encoding")
         record = {"settings": asdict(self.settings), "scaler": self.scaler.moments, "trees": self.trees}
-        write_record(self.trend.sparkSession, record, f"{path}/parameters")
+        write_record(spark, record, f"{folder}/parameters")
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
         """Whether a save to `path` ran to its end."""
-        return is_complete(spark, f"{path}/parameters")
+        return _last_version(spark, path) > 0
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        record = read_record(spark, f"{path}/parameters")
+        """The last complete version. Later saves do not affect it."""
+        folder = f"{path}/version={_last_version(spark, path)}"
+        record = read_record(spark, f"{folder}/parameters")
         return cls(
             Settings(**record["settings"]),
-            spark.read.parquet(f"{path}/trend"),
-            UsualVolume.load(spark, f"{path}/encoding"),
+            spark.read.parquet(f"{folder}/trend"),
+            UsualVolume.load(spark, f"{folder}/encoding"),
             Scaler.from_record(record["scaler"]),
             record["trees"],
         )
 
+    def _per_tree_cell(self, rows: DataFrame, correction: Column) -> DataFrame:
+        """Add `usual`, and a `correction` that is worked out once per tree cell and not once per row."""
+        encoded = _encode(rows, self.encoding).withColumn("cell", F.struct(*_TREE_CELL))
+        cells = _scale(with_trend(encoded.select("cell", "cell.*").distinct(), self.trend), self.scaler)
+        return encoded.join(stage(cells.select("cell", correction.alias("correction"))), "cell", "left")
+
     def _tree_expressions(self) -> list[str]:
         return [tree_sql(tree, _features(self.settings)) for tree in self.trees]
 
@@ -133,6 +162,15 @@ def _features(settings: Settings) -> list[str]:
     return [*(f"{name}_z" for name in settings.inputs), "size_class"]
 
 
+def _feature_array(settings: Settings) -> Column:
+    return F.array(*_features(settings)).cast("array<double>").alias("features")
+
+
+def _last_version(spark: SparkSession, path: str) -> int:
+    complete = matching_paths(spark, f"{path}/version=*/parameters/_SUCCESS")
+    return max((int(marker.split("/")[-3].removeprefix("version=")) for marker in complete), default=0)
+
+
 def _encode(rows: DataFrame, encoding: UsualVolume) -> DataFrame:
     """Add `usual`, and `size_class`, which goes up by one each time the series' level doubles."""
     return encoding.encode(rows).selectExpr("*", "floor(log2(abs(level) + 1)) AS size_class")
@@ -155,7 +193,7 @@ def _tree_examples(encoded_cells: DataFrame, trend: DataFrame) -> DataFrame:
     return checkpoint(laid_out.sortWithinPartitions(*_TREE_CELL))
 
 
-def _boost(examples: DataFrame, scaler: Scaler, settings: Settings) -> list[Tree]:
+def _boost(examples: DataFrame, settings: Settings) -> list[Tree]:
     regressor = GBTRegressor(
         lossType="squared",
         maxIter=settings.trees,
@@ -163,7 +201,6 @@ def _boost(examples: DataFrame, scaler: Scaler, settings: Settings) -> list[Tree
         stepSize=settings.step_size,
         maxBins=64,
         weightCol="weight",
-        seed=SEED,
+        seed=settings.seed,
     )
-    features = array_to_vector(F.array(*_features(settings)).cast("array<double>"))
-    return extract_trees(regressor.fit(_scale(examples, scaler).withColumn("features", features)))
+    return extract_trees(regressor.fit(examples.withColumn("features", array_to_vector(F.col("features")))))

@@ -1,6 +1,6 @@
 """Validation of delivered volume files, line by line. The format has no quoting, and nothing is trimmed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.codes import is_real_slot
@@ -17,6 +17,11 @@ _SLOT = r"\A[0-9]{1,2}\z"
 _AMOUNT = r"\A-?[0-9]{1,18}\z"
 
 
+def line_content() -> Column:
+    """`line_text` without a leading byte order mark and a closing carriage return."""
+    return F.regexp_replace("line_text", _BYTE_ORDER_MARK_OR_CARRIAGE_RETURN, "")
+
+
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Give each line a `verdict`, the `reason` of its first fault if it is rejected, and its typed fields.
 
@@ -25,7 +30,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     width = len(VOLUME_HISTORY)
     raw = {name: F.get("fields", index) for index, name in enumerate(VOLUME_HISTORY.names)}
     typed = (
-        lines.withColumn("text", F.regexp_replace("line_text", _BYTE_ORDER_MARK_OR_CARRIAGE_RETURN, ""))
+        lines.withColumn("text", line_content())
         .withColumn("fields", F.split("text", ",", width + 1))
         .withColumns(
             {

@@ -40,6 +40,7 @@ def one_hot(column: str, vocabulary: Sequence[str]) -> dict[str, Column]:
 
 def with_one_hot_codes(rows: DataFrame, fit_on: DataFrame) -> DataFrame:
     """Add `day_type_flags`, and `post_index` out of `post_width`, by the vocabularies of `fit_on`."""
+    fit_on = stage(fit_on.select("post_id", "day_type").distinct())
     day_types = sorted(fit_on.select("day_type").distinct().agg(F.collect_list("day_type")).first()[0])
     posts = post_vocabulary(fit_on)
     return with_post_index(rows, posts).withColumns(

@@ -14,21 +14,27 @@ def validation_size(rows: Column, share: float = VALIDATION_SHARE) -> Column:
     return F.floor(rows * share + 0.5)
 
 
-def with_split(slots: DataFrame, share: float = VALIDATION_SHARE, seed: int = SEED) -> DataFrame:
+def with_split(
+    slots: DataFrame, share: float = VALIDATION_SHARE, seed: int = SEED, per_post: DataFrame | None = None
+) -> DataFrame:
     """Add `split`: 'validation' for exactly that share of each post's slot rows, else 'train'.
 
     Each of a post's months gets a quota, rounded cumulatively so that the quotas add up exactly, and draws its rows
     by itself. No window therefore sees more than one month of one post. Months and rows are taken in the order of
     a seeded hash, so reruns, retried tasks and other partitionings all choose the same rows.
+
+    The columns of `per_post` are added too. They ride on the quotas, which spares the rows a join of their own.
     """
     rows = with_month_no(slots)
     months_so_far = Window.partitionBy("post_id").orderBy(F.xxhash64(F.lit(seed), *POST_MONTH), "month_no")
     through = F.sum("count").over(months_so_far)
     quota = validation_size(through, share) - validation_size(through - F.col("count"), share)
     quotas = rows.groupBy(*POST_MONTH).count().select(*POST_MONTH, quota.alias("quota"))
+    quotas = quotas.join(per_post, "post_id", "left") if per_post else quotas
     draw = Window.partitionBy(*POST_MONTH).orderBy(F.xxhash64(F.lit(seed), *SLOT_KEY), "work_date", "periods")
     drawn = rows.withColumn("place", F.row_number().over(draw)).join(quotas, POST_MONTH)
-    return drawn.selectExpr(*slots.columns, "if(place <= quota, 'validation', 'train') AS split")
+    added = quotas.drop(*POST_MONTH, "quota").columns
+    return drawn.selectExpr(*slots.columns, *added, "if(place <= quota, 'validation', 'train') AS split")
 
 
 def train_rows(rows: DataFrame) -> DataFrame:

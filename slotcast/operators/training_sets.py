@@ -30,7 +30,7 @@ SUMMARY_KEY = ["month_start", "wkd", "periods", "named_post"]
 def calendar_train_set(slots: DataFrame) -> DataFrame:
     """Dated slot totals as split rows of scaled slot, scaled day type, post index and label."""
     scaled = Scaler.fit(slots, CALENDAR_INPUTS).z_scores()
-    rows = with_post_index(with_split(slots), post_vocabulary(slots))
+    rows = with_split(slots, per_post=post_vocabulary(slots))
     return rows.select(*SLOT_KEY, "split", *scaled, "post_index", F.col("amount").alias("label"))
 
 
@@ -75,16 +75,13 @@ def with_named_post(rows: DataFrame) -> DataFrame:
     return rows.withColumn("named_post", named_post_code())
 
 
-def split_complete_rows(slots: DataFrame, trend: DataFrame) -> DataFrame:
-    """The slot rows that have all nine inputs, with their `split`. The trend columns stay out of the shuffle."""
-    return with_split(complete_rows(slots, trend).select(*slots.columns))
-
-
 def trend_train_set(slots: DataFrame, horizon: DataFrame, month: date) -> DataFrame:
     """Train, validation and horizon rows of the trend model. History and horizon are each scaled among themselves."""
     inputs = TrendInputs.of_slots(slots, month)
-    posts = post_vocabulary(complete_rows(slots, inputs.trend))
-    past = with_trend(with_post_index(split_complete_rows(slots, inputs.trend), posts), inputs.trend)
+    # The trend columns stay out of the split's shuffle.
+    complete = complete_rows(slots, inputs.trend).select(*slots.columns)
+    posts = post_vocabulary(complete)
+    past = with_trend(with_split(complete, per_post=posts), inputs.trend)
     horizon = with_trend(horizon, inputs.trend)
     future = with_post_index(horizon, posts).withColumn("split", F.lit("horizon"))
     past = past.select(*SLOT_KEY, "split", inputs.scaler.features(), "post_index", F.col("amount").alias("label"))

@@ -15,8 +15,14 @@ from slotcast.functions.dates import before_month, format_month_key, month_numbe
 from slotcast.operators.calendar import join_by_date, with_day_type
 from slotcast.operators.totals import POST_MONTH, keyed, monthly_slot_sums, with_month_no
 
-# month_0 is the level of a row's own month, and month_1 to month_6 are those of the months before it.
-LAGS = [f"month_{lag}" for lag in range(1, 7)]
+
+def lag_names(count: int) -> list[str]:
+    """`month_0` is the level of a row's own month, and these are the levels of the months before it."""
+    return [f"month_{lag}" for lag in range(1, count + 1)]
+
+
+LAG_COUNT = 6
+LAGS = lag_names(LAG_COUNT)
 CALENDAR_INPUTS = ["periods", "wkd"]
 TREND_INPUTS = [*CALENDAR_INPUTS, "month_0", *LAGS]
 # A month's own level is not known in advance, so models that look ahead do without it.
@@ -64,10 +70,10 @@ def with_placeholder(levels: DataFrame, month: date) -> DataFrame:
     return levels.unionByName(one_row.select(month_start(F.lit(month)), F.lit(0).cast("long").alias("month_0")))
 
 
-def with_row_lags(months: DataFrame, value: str, series: Sequence[str] = ()) -> DataFrame:
-    """Add `value` of the six preceding rows of the series, skipping empty months. Needs one row per month."""
+def with_row_lags(months: DataFrame, value: str, series: Sequence[str] = (), lags: int = LAG_COUNT) -> DataFrame:
+    """Add `value` of the `lags` preceding rows of the series, skipping empty months. Needs one row per month."""
     in_order = Window.partitionBy(*series).orderBy("month_start")
-    return months.withColumns({name: F.lag(value, lag).over(in_order) for lag, name in enumerate(LAGS, 1)})
+    return months.withColumns({name: F.lag(value, k).over(in_order) for k, name in enumerate(lag_names(lags), 1)})
 
 
 def months_earlier(value: str, months: int, series: Sequence[str]) -> Column:
@@ -76,9 +82,9 @@ def months_earlier(value: str, months: int, series: Sequence[str]) -> Column:
     return F.max(value).over(that_month)
 
 
-def trend_table(levels: DataFrame, month: date) -> DataFrame:
-    """`month_0` to `month_6` for every month with a level and for the month to forecast."""
-    return with_row_lags(with_placeholder(levels, month), "month_0")
+def trend_table(levels: DataFrame, month: date, lags: int = LAG_COUNT) -> DataFrame:
+    """`month_0` and its lags for every month with a level and for the month to forecast."""
+    return with_row_lags(with_placeholder(levels, month), "month_0", lags=lags)
 
 
 def describe_trend(trend: DataFrame) -> DataFrame:

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.domain import FORECAST_MONTH, HOLDOUT_MONTH, SLOT_KEY
 from slotcast.functions.codes import biz_type_number
+from slotcast.functions.dates import before_month
 from slotcast.operators import encoding, rolling, totals, training_sets, trend
 from slotcast.operators.calendar import with_day_type, with_holiday_distances
+from slotcast.operators.preprocessing import Preprocessor
 from slotcast.operators.scaling import Scaler
 from slotcast.operators.splitting import with_split
-from slotcast.plans.months import cells_before, horizon_of, slots_before
+from slotcast.plans.months import cells_before, horizon_of, slots_before, slots_of
 from slotcast.plans.shared_sql import CALENDAR, DAYS, LAG_COLUMNS, SLOTS, TREND, z_score, z_scores
 from slotcast.sources.storage import output_folder, stage, store
 from slotcast.sources.tables import Tables
@@ -118,7 +120,7 @@ SELECT {_CALENDAR_INPUTS} FROM chosen
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split slot totals 80/20 into train and validation, keeping each post's share."""
-    return with_split(totals.slot_totals(Tables(spark, data_dir).history))
+    return with_split(slots_of(Tables(spark, data_dir)))
 
 
 def encoded_slots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,9 +173,33 @@ FROM widened
 """
 
 
+def preprocess_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, month: date = HOLDOUT_MONTH
+) -> DataFrame:
+    """Fit and save scaling and one-hot vocabularies on the history before `month`, and apply them to all its rows."""
+    history, path = Tables(spark, data_dir).history, f"{output_folder(spark, output_dir)}/preprocessor"
+    Preprocessor.fit(history.where(before_month(month))).save(path)
+    return Preprocessor.load(spark, path).transform(history)
+
+
+PREPROCESS_TABLE_SQL = f"""
+WITH fitted AS (SELECT * FROM volume_history WHERE work_date < DATE '2020-11-01'),
+positions AS (
+    SELECT *, (1 + row_number() OVER (ORDER BY column_no, value))::INT AS position
+    FROM (SELECT 1 AS column_no, post_id AS value FROM fitted UNION SELECT 2, biz_type FROM fitted)
+    WHERE value IS NOT NULL)
+SELECT volume_history.*, {z_scores(["periods", "amount"], "fitted")} AS scaled,
+       [p FOR p IN [posts.position, types.position] IF p IS NOT NULL] AS hot_positions,
+       (SELECT 2 + count(*) FROM positions)::INT AS width
+FROM volume_history
+LEFT JOIN positions posts ON posts.column_no = 1 AND posts.value = post_id
+LEFT JOIN positions types ON types.column_no = 2 AND types.value = biz_type
+"""
+
+
 def post_trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every slot its own post's mean slot volume in each of the six previous calendar months."""
-    return trend.with_own_monthly_lags(totals.slot_totals(Tables(spark, data_dir).history))
+    return trend.with_own_monthly_lags(slots_of(Tables(spark, data_dir)))
 
 
 POST_TREND_FEATURES_SQL = f"""
@@ -192,7 +218,7 @@ SELECT work_date, post_id, periods, amount, {LAG_COLUMNS} FROM slots JOIN wide U
 def slot_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every slot its volume one day, one week and four weeks earlier, and on the last day of the same type."""
     tables = Tables(spark, data_dir)
-    return rolling.with_slot_lags(totals.slot_totals(tables.history), tables.calendar)
+    return rolling.with_slot_lags(slots_of(tables), tables.calendar)
 
 
 SLOT_LAG_FEATURES_SQL = f"""
@@ -211,7 +237,7 @@ LEFT JOIN slots c ON c.post_id = s.post_id AND c.periods = s.periods AND c.work_
 def holiday_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each post's daily total relative to holidays and to the working days of its month."""
     tables = Tables(spark, data_dir)
-    return with_holiday_distances(totals.daily_totals(tables.history), tables.calendar)
+    return with_holiday_distances(totals.daily_totals(tables.volume), tables.calendar)
 
 
 HOLIDAY_FEATURES_SQL = f"""

@@ -10,16 +10,17 @@ from slotcast.domain import DAY_KEY, FORECAST_MONTH, HOLDOUT_MONTH, SLOT_KEY
 from slotcast.functions.amounts import whole_amount
 from slotcast.functions.dates import before_month, in_month
 from slotcast.models import daily_model, forecasts, network, training
-from slotcast.models.slot_model import CALENDAR_ONLY, Settings
+from slotcast.models.slot_model import CALENDAR_ONLY, Settings, SlotModel
 from slotcast.operators import finalize, totals
 from slotcast.operators.calendar import join_by_date
-from slotcast.operators.training_sets import TrendInputs
+from slotcast.plans import evaluation, finalizing
 from slotcast.plans.months import cells_before, horizon_of, slots_before
 from slotcast.plans.shared_sql import CALENDAR, SLOTS
 from slotcast.sources.csv_files import read_csv, store_csv, write_csv
+from slotcast.sources.run_store import RunStore
 from slotcast.sources.schemas import SLOT_PREDICTIONS
 from slotcast.sources.storage import is_complete, output_folder, store, write_record
-from slotcast.sources.tables import Tables
+from slotcast.sources.tables import Tables, with_paths
 
 log = logging.getLogger(__name__)
 
@@ -30,9 +31,11 @@ def forecast_next_month(
     output_dir: str | None = None,
     month: date = FORECAST_MONTH,
     retrain: bool = False,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Go from volume history to the month's finished slot and daily forecast files.
 
+    A first model is scored on held-out rows for the report, and the one that forecasts then learns from all rows.
     Raw predictions are saved between forecasting and finalizing. A run that finds them complete goes straight to
     finalizing, unless told to `retrain`. Every output replaces its earlier version as a whole.
     """
@@ -40,27 +43,63 @@ def forecast_next_month(
     tables.check("volume_history", "work_calendar", "slot_template", "day_template")
     raw_path = f"{folder}/raw_predictions"
     if retrain or not is_complete(spark, raw_path):
-        write_csv(_fit_and_predict(tables, month, Settings(), f"{folder}/training_report"), raw_path)
+        write_csv(_validate_and_forecast(tables, month, settings, f"{folder}/training_report"), raw_path)
     else:
         log.info("Finalizing the raw predictions saved in %s", raw_path)
     raw = read_csv(spark, raw_path, SLOT_PREDICTIONS, quoted_line_ends=True)
     write_csv(finalize.whole_slots(raw).orderBy(*SLOT_KEY), f"{folder}/slot_forecast")
     days = finalize.fill_day_template(finalize.daily_forecasts(raw), tables.day_template)
-    days = store_csv(days.orderBy(*DAY_KEY), f"{folder}/daily_forecast").withColumnRenamed("amount", "day_amount")
-    return raw.join(days, DAY_KEY, "left").select(
-        *SLOT_KEY, F.col("amount").alias("raw_amount"), whole_amount(F.col("amount")).alias("amount"), "day_amount"
-    )
+    return _raw_and_finished(raw, store_csv(days.orderBy(*DAY_KEY), f"{folder}/daily_forecast"))
+
+
+def publish_forecast_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    month: date = FORECAST_MONTH,
+    settings: Settings = Settings(),
+) -> DataFrame:
+    """Forecast the month, add the result to the stored runs, and finish and score every run.
+
+    The output folder's `runs` holds the input's earlier runs, if it has any, and all that were published there.
+    Predictions that it has already are not added again. The result is every run's predictions, raw and finished.
+    """
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
+    tables.check("volume_history", "work_calendar", "slot_template", "day_template")
+    predicted = _validate_and_forecast(tables, month, settings, f"{folder}/training_report")
+    runs = RunStore(spark, f"{folder}/runs")
+    if tables.has("raw_predictions"):
+        runs.adopt(tables.predictions)
+    log.info("The forecast is run %d", runs.publish(store_csv(predicted, f"{folder}/raw_predictions")))
+
+    published = with_paths(data_dir, raw_predictions=runs.path)
+    finalizing.finalize_slot_forecast(spark, published, folder)
+    days = finalizing.finalize_daily_forecast(spark, published, folder)
+    finalizing.export_forecast_files(spark, published, folder)
+    store(evaluation.forecast_accuracy(spark, published), f"{folder}/run_scores")
+    return _raw_and_finished(runs.read(), days, "run_id")
+
+
+def _raw_and_finished(raw: DataFrame, days: DataFrame, *run: str) -> DataFrame:
+    amounts = [F.col("amount").alias("raw_amount"), whole_amount(F.col("amount")).alias("amount"), "day_amount"]
+    with_days = raw.join(days.withColumnRenamed("amount", "day_amount"), [*run, *DAY_KEY], "left")
+    return with_days.select(*run, *SLOT_KEY, *amounts)
 
 
 def slot_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, month: date = FORECAST_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    month: date = FORECAST_MONTH,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Train on history, calendar and monthly trend, and write raw predictions for every slot of the month.
 
-    Template dates that the calendar lacks keep their rows, with blank amounts.
+    Template dates that the calendar lacks keep their rows, with blank amounts. The finalizing, export and scoring
+    jobs read the written predictions when these are given as their input `raw_predictions`.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
-    predicted = _fit_and_predict(tables, month, Settings(), f"{folder}/training_report")
+    predicted = _raw_amounts(_validate(tables, month, settings, f"{folder}/training_report").model, tables, month)
     unknown = join_by_date(tables.slot_template.where(in_month(month)), tables.calendar, how="left_anti")
     rows = predicted.unionByName(unknown.select(*SLOT_KEY), allowMissingColumns=True)
     return store_csv(rows, f"{folder}/raw_predictions")
@@ -70,40 +109,50 @@ def baseline_slot_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, month: date = HOLDOUT_MONTH
 ) -> DataFrame:
     """Forecast from post, slot and day type alone: the calendar-only model that trend models must beat."""
-    folder = output_folder(spark, output_dir)
-    predicted = _fit_and_predict(Tables(spark, data_dir), month, CALENDAR_ONLY, f"{folder}/baseline_training_report")
-    return store_csv(predicted, f"{folder}/baseline_raw_predictions")
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
+    fit = _validate(tables, month, CALENDAR_ONLY, f"{folder}/baseline_training_report")
+    return store_csv(_raw_amounts(fit.model, tables, month), f"{folder}/baseline_raw_predictions")
 
 
-def _fit_and_predict(tables: Tables, month: date, settings: Settings, report_path: str) -> DataFrame:
-    """Fit with a fifth held out, report sizes and errors, and return the horizon with raw amounts."""
-    fit, horizon = training.fit_with_holdout(slots_before(tables, month), month, settings), horizon_of(tables, month)
-    report = {**fit.scores(), "horizon": {"row_count": horizon.count()}}
+def _validate(tables: Tables, month: date, settings: Settings, report_path: str) -> training.Fit:
+    """Fit with a share held out, and report sizes and errors."""
+    fit = training.fit_with_holdout(slots_before(tables, month), month, settings)
+    report = {scores.pop("split"): scores for scores in (row.asDict() for row in fit.scores().collect())}
+    report["horizon"] = {"row_count": horizon_of(tables, month).count()}
     log.info("Model for %s: %s", f"{month:%Y-%m}", report)
     write_record(tables.spark, report, report_path)
-    return fit.model.predict(horizon).select(*SLOT_KEY, F.col("prediction").alias("amount"))
+    return fit
+
+
+def _validate_and_forecast(tables: Tables, month: date, settings: Settings, report_path: str) -> DataFrame:
+    """Report as `_validate` does, then refit on all rows without reading the history again, and forecast."""
+    fit = _validate(tables, month, settings, report_path)
+    return _raw_amounts(SlotModel.fit(fit.cells, fit.model.trend, month, settings), tables, month)
+
+
+def _raw_amounts(model: SlotModel, tables: Tables, month: date) -> DataFrame:
+    return model.predict(horizon_of(tables, month)).select(*SLOT_KEY, F.col("prediction").alias("amount"))
 
 
 def network_slot_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, month: date = FORECAST_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    month: date = FORECAST_MONTH,
+    schedule: network.Schedule = network.Schedule(epochs=20, epochs_per_average=5),
 ) -> DataFrame:
-    """Train the dense network and write its raw predictions for the month's slots.
-
-    The network tells only posts A and B from the rest. For a history with more posts, use `slot_forecast`.
-    """
-    tables = Tables(spark, data_dir)
-    inputs = TrendInputs(cells_before(tables, month), month)
-    predicted = network.forecast_slots(network.train_network(inputs), inputs, horizon_of(tables, month))
-    path = f"{output_folder(spark, output_dir)}/network_raw_predictions"
-    return store_csv(predicted.withColumnRenamed("prediction", "amount"), path)
+    """Train a dense network on every post's volume and write its raw predictions for the month's slots."""
+    tables, path = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/network_raw_predictions"
+    predicted = network.forecast_slots(cells_before(tables, month), horizon_of(tables, month), month, schedule)
+    return store_csv(predicted.select(*SLOT_KEY, F.col("prediction").alias("amount")), path)
 
 
 def recursive_month_forecast(
-    spark: SparkSession, data_dir: str, month: date = HOLDOUT_MONTH, months: int = 2
+    spark: SparkSession, data_dir: str, month: date = HOLDOUT_MONTH, months: int = 2, settings: Settings = Settings()
 ) -> DataFrame:
     """Forecast several months ahead by feeding each month's predicted mean into the next month's lags."""
     tables = Tables(spark, data_dir)
-    model = training.fit_on_all(cells_before(tables, month), month, Settings())
+    model = training.fit_on_all(cells_before(tables, month), month, settings)
     return forecasts.recursive_forecast(model, horizon_of(tables, month, months), month, months)
 
 
@@ -124,7 +173,7 @@ def post_daily_forecast(
 ) -> DataFrame:
     """Fit and store a separate model for every post, and forecast its daily volume for the month directly."""
     tables = Tables(spark, data_dir)
-    days = totals.daily_totals(tables.history.where(before_month(month)))
+    days = totals.daily_totals(tables.volume.where(before_month(month)))
     fitted = daily_model.fit_daily_models(days, tables.calendar)
     parameters = store(fitted, f"{output_folder(spark, output_dir)}/daily_models")
     return daily_model.forecast_days(parameters, tables.day_template.where(in_month(month)), tables.calendar)
@@ -133,7 +182,7 @@ def post_daily_forecast(
 def profile_mean_forecast(spark: SparkSession, data_dir: str, month: date = FORECAST_MONTH) -> DataFrame:
     """Forecast without a model, from six-month means per post, slot and day type, with fallbacks for new posts."""
     tables = Tables(spark, data_dir)
-    return forecasts.forecast_profile_means(tables.history, tables.calendar, tables.slot_template, month)
+    return forecasts.forecast_profile_means(tables.volume, tables.calendar, tables.slot_template, month)
 
 
 PROFILE_MEAN_FORECAST_SQL = f"""

@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.models import day_shapes
-from slotcast.operators import intraday, neighbours, totals
+from slotcast.operators import intraday, neighbours
 from slotcast.operators.calendar import on_day_types
+from slotcast.plans.months import slots_of
 from slotcast.plans.shared_sql import SLOTS, TYPED_SLOTS
 from slotcast.sources.storage import output_folder, store
 from slotcast.sources.tables import Tables
@@ -31,7 +32,7 @@ WITH {SLOTS} SELECT periods, amount FROM slots WHERE work_date = DATE '2019-08-0
 def intraday_shape_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each post's typical day, slot by slot, for every day type."""
     tables = Tables(spark, data_dir)
-    return intraday.typical_days(on_day_types(totals.slot_totals(tables.history), tables.calendar))
+    return intraday.typical_days(on_day_types(slots_of(tables), tables.calendar))
 
 
 INTRADAY_SHAPE_BY_DAY_TYPE_SQL = f"""

@@ -10,14 +10,19 @@ from slotcast.operators.trend import cells_of_history, dated
 from slotcast.sources.tables import Tables
 
 
+def slots_of(tables: Tables) -> DataFrame:
+    """All slot totals: the stored ones if the caller gave their path, else the sums of the history."""
+    return tables.stored_slots or slot_totals(tables.history)
+
+
 def slots_before(tables: Tables, month: date) -> DataFrame:
     """The dated slot totals that a forecast of `month` may learn from. Later volume is not even read."""
-    return dated(slot_totals(tables.history.where(before_month(month))), tables.calendar)
+    return dated(slots_of(tables).where(before_month(month)), tables.calendar)
 
 
 def cells_before(tables: Tables, month: date) -> DataFrame:
     """The same volume as monthly cells, for jobs that have no use for single slot totals."""
-    return cells_of_history(tables.history.where(before_month(month)), tables.calendar)
+    return cells_of_history(tables.volume.where(before_month(month)), tables.calendar)
 
 
 def horizon_of(tables: Tables, month: date, months: int = 1) -> DataFrame:

@@ -1,16 +1,20 @@
 """Jobs that show what is wrong with the history before it is used for training."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.domain import FORECAST_MONTH
-from slotcast.operators import quality, totals
+from slotcast.operators import cleaning, quality
 from slotcast.operators.calendar import on_day_types
-from slotcast.plans.months import horizon_of
+from slotcast.plans.months import horizon_of, slots_of
 from slotcast.plans.shared_sql import HAS_VOLUME_KEY, TREND, TYPED_SLOTS
+from slotcast.sources.storage import output_folder, stage, store, write_record
 from slotcast.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 
 def volume_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each post's defective rows by kind. Rows without a post form one line of the report."""
@@ -81,7 +85,7 @@ FROM missed GROUP BY post_id, gap
 def slot_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List slots whose volume is far from what is usual for their post, slot and day type."""
     tables = Tables(spark, data_dir)
-    return quality.slot_outliers(on_day_types(totals.slot_totals(tables.history), tables.calendar))
+    return quality.slot_outliers(on_day_types(slots_of(tables), tables.calendar))
 
 
 SLOT_OUTLIERS_SQL = f"""
@@ -112,3 +116,57 @@ UNION ALL SELECT 'validation', coalesce(sum(held_out), 0)::BIGINT, count(*) FROM
 UNION ALL SELECT 'train', coalesce(sum(n - held_out), 0)::BIGINT, count(*) FROM usable WHERE n > held_out
 UNION ALL SELECT 'horizon', count(*), count(DISTINCT post_id) FROM future
 """
+
+
+_POST_CODES = r"""
+post_codes AS (
+    SELECT post_id, count(*) AS row_count, coalesce(sum(amount), 0)::BIGINT AS amount,
+           array_to_string([if(unicode(c) BETWEEN 65281 AND 65374, chr(unicode(c) - 65248), c)
+                            FOR c IN string_split(post_id, '')], '') AS narrow
+    FROM volume_history WHERE post_id IS NOT NULL GROUP BY post_id),
+main_codes AS (
+    SELECT post_id, first(post_id) OVER alike AS main_post_id, row_count,
+           first(row_count) OVER alike AS main_row_count, amount
+    FROM post_codes
+    WINDOW alike AS (PARTITION BY upper(regexp_replace(narrow, '[\pZ\t-\r\x85]', '', 'g'))
+                     ORDER BY row_count DESC, post_id))"""
+
+
+def suspect_post_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find post codes that differ from a busier post's only in case, spacing or letter width."""
+    return cleaning.misspelled_posts(Tables(spark, data_dir).history)
+
+
+SUSPECT_POST_CODES_SQL = f"WITH {_POST_CODES} SELECT * FROM main_codes WHERE post_id <> main_post_id"
+
+
+def clean_volume_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a history to forecast from, with misspelled posts reunited and without copies, conflicts or defects.
+
+    Other jobs read it when `clean_history` is given as their input `volume_history`. All other rows go to a
+    quarantine by status, and a report accounts for every row. The result is each input row with its fate.
+    """
+    history, folder = Tables(spark, data_dir).history, output_folder(spark, output_dir)
+    judged = stage(cleaning.judge_rows(history))
+    kept = judged.where("status = 'kept'").drop("post_id").withColumnRenamed("main_post_id", "post_id")
+    store(kept.select(*history.columns), f"{folder}/clean_history")
+    store(judged.where("status != 'kept'").drop("main_post_id"), f"{folder}/history_quarantine", ["status"])
+    report = dict.fromkeys(cleaning.STATUSES, 0) | dict(judged.groupBy("status").count().collect())
+    log.info("Rows by status: %s", report)
+    write_record(spark, report, f"{folder}/cleaning_report")
+    return judged
+
+
+CLEAN_VOLUME_HISTORY_SQL = f"""
+WITH {_POST_CODES},
+checked AS (
+    SELECT volume_history.*, main_post_id,
+           CASE WHEN NOT ({HAS_VOLUME_KEY}) THEN 'null_key' WHEN periods NOT BETWEEN 1 AND 48 THEN 'bad_slot'
+                WHEN (volume_history.amount >= 0) IS NOT TRUE THEN 'bad_amount' END AS fault
+    FROM volume_history LEFT JOIN main_codes USING (post_id))
+SELECT * EXCLUDE (fault),
+       coalesce(fault, CASE WHEN min(amount) OVER same_key < max(amount) OVER same_key THEN 'conflict'
+                            WHEN row_number() OVER (same_key ORDER BY post_id) = 1 THEN 'kept'
+                            ELSE 'copy' END) AS status
+FROM checked WINDOW same_key AS (PARTITION BY work_date, main_post_id, biz_type, periods, fault)
+"""

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slotcast.domain import DAY_KEY
 from slotcast.operators import reports, sketches, totals, trend
 from slotcast.operators.calendar import on_day_types, with_day_type
+from slotcast.plans.months import slots_of
 from slotcast.plans.shared_sql import CALENDAR, DAYS, TYPED_DAYS, TYPED_SLOTS
 from slotcast.sources.storage import output_folder, store
 from slotcast.sources.tables import Tables
@@ -13,7 +14,7 @@ from slotcast.sources.tables import Tables
 def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll volume up to one total per post and day, with the day type and the number of reported slots."""
     tables = Tables(spark, data_dir)
-    days = totals.counted_daily_totals(tables.history)
+    days = totals.counted_daily_totals(tables.volume)
     return with_day_type(days, tables.calendar, "left").select(*DAY_KEY, "day_type", "slots", "amount")
 
 
@@ -49,7 +50,7 @@ SELECT * EXCLUDE (month_start) FROM distinct_sums JOIN months USING (post_id, mo
 
 def resample_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resample each post's daily totals to monthly means labelled by month end, keeping empty months."""
-    return reports.resample_monthly(totals.daily_totals(Tables(spark, data_dir).history))
+    return reports.resample_monthly(totals.daily_totals(Tables(spark, data_dir).volume))
 
 
 RESAMPLE_MONTHLY_SQL = f"""
@@ -64,7 +65,7 @@ FROM months LEFT JOIN days USING (post_id, month_start) GROUP BY ALL
 
 def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each post's monthly volume with the month before and with the same month a year earlier."""
-    return reports.monthly_growth(totals.monthly_totals(Tables(spark, data_dir).history))
+    return reports.monthly_growth(totals.monthly_totals(Tables(spark, data_dir).volume))
 
 
 MONTHLY_GROWTH_SQL = f"""
@@ -83,7 +84,7 @@ WINDOW same_year AS (PARTITION BY m.post_id, year(m.month_start) ORDER BY m.mont
 def day_type_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how weekends, holidays and swapped days change each post's volume against normal workdays."""
     tables = Tables(spark, data_dir)
-    return reports.day_type_effects(on_day_types(totals.daily_totals(tables.history), tables.calendar))
+    return reports.day_type_effects(on_day_types(totals.daily_totals(tables.volume), tables.calendar))
 
 
 DAY_TYPE_EFFECTS_SQL = f"""
@@ -97,7 +98,7 @@ FROM typed_days JOIN bases USING (post_id, month_start) WHERE base > 0 GROUP BY
 def volume_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the volume by every combination of month, post and day type, with subtotals and a grand total."""
     tables = Tables(spark, data_dir)
-    return reports.volume_cube(totals.slot_totals(tables.history), tables.calendar)
+    return reports.volume_cube(slots_of(tables), tables.calendar)
 
 
 VOLUME_CUBE_SQL = f"""
@@ -157,7 +158,7 @@ def approx_distinct_amounts(spark: SparkSession, data_dir: str, output_dir: str
 def approx_slot_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate median and peak slot load across all posts for each day type and slot."""
     tables = Tables(spark, data_dir)
-    return sketches.slot_quantiles(on_day_types(totals.slot_totals(tables.history), tables.calendar))
+    return sketches.slot_quantiles(on_day_types(slots_of(tables), tables.calendar))
 
 
 def approx_frequent_biz_types(spark: SparkSession, data_dir: str) -> DataFrame:

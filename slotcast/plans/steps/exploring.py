@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from slotcast.domain import NAMED_POSTS, SLOT_KEY
 from slotcast.functions import codes, dates
 from slotcast.functions.amounts import total
-from slotcast.operators import reports, totals, trend
+from slotcast.operators import deliveries, reports, totals, trend
 from slotcast.operators.ordering import with_position
 from slotcast.plans.intraday import PROFILE_DAY, PROFILE_POST
+from slotcast.plans.months import slots_of
 from slotcast.plans.reports import DISTINCT_SUMS
-from slotcast.plans.shared_sql import SLOTS
+from slotcast.plans.shared_sql import JUDGED_LINES, SLOTS
 from slotcast.sources.csv_files import HEADER_NAMES
 from slotcast.sources.tables import Tables
 
@@ -86,7 +87,8 @@ def conditional_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         is_post = F.col("post_id") == post
         counts.append(total(F.when(is_post, F.col("source_rows"))).alias(f"raw_rows_{post.lower()}"))
         counts.append(F.count_if(is_post).alias(f"slot_rows_{post.lower()}"))
-    return totals.counted_slot_totals(Tables(spark, data_dir).history).agg(*counts)
+    named = Tables(spark, data_dir).history.where(F.col("post_id").isin(NAMED_POSTS))
+    return totals.counted_slot_totals(named).agg(*counts)
 
 
 CONDITIONAL_COUNTS_SQL = f"""
@@ -133,21 +135,21 @@ FROM volume_history
 
 def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which date, if any, the first field of each delivered line is read as."""
-    work_date = dates.parse_slash_date(F.substring_index("line_text", ",", 1))
+    work_date = dates.parse_slash_date(F.substring_index(deliveries.line_content(), ",", 1))
     return Tables(spark, data_dir).lines.select("file_name", "line_no", work_date.alias("work_date"))
 
 
-PARSE_DATE_SQL = """
+PARSE_DATE_SQL = f"""
+WITH {JUDGED_LINES}
 SELECT file_name, line_no,
-       CASE WHEN split_part(line_text, ',', 1) SIMILAR TO '[1-9][0-9]{3}/[0-9]{1,2}/[0-9]{1,2}'
-            THEN try_strptime(split_part(line_text, ',', 1), '%Y/%m/%d')::DATE END AS work_date
-FROM volume_lines
+       CASE WHEN f[1] SIMILAR TO '[1-9][0-9]{{3}}/[0-9]{{1,2}}/[0-9]{{1,2}}' THEN work_date END AS work_date
+FROM judged_lines
 """
 
 
 def sort_slot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all slot totals in the order of date, post and slot."""
-    return with_position(totals.slot_totals(Tables(spark, data_dir).history), SLOT_KEY)
+    return with_position(slots_of(Tables(spark, data_dir)), SLOT_KEY)
 
 
 SORT_SLOT_KEYS_SQL = f"""

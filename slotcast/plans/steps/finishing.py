@@ -37,7 +37,7 @@ FROM raw_predictions JOIN whole_slots USING (run_id, work_date, post_id, periods
 def fill_day_template(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the day template with actual daily totals: what a perfect daily forecast would have been."""
     tables = Tables(spark, data_dir)
-    days = totals.daily_totals(evaluation.within_dates_of(tables.history, tables.day_template))
+    days = totals.daily_totals(evaluation.within_dates_of(tables.volume, tables.day_template))
     return finalize.fill_day_template(days, tables.day_template)
 
 
@@ -105,5 +105,5 @@ FROM pairs GROUP BY run_id, work_date
 
 
 def _scores_by(tables: Tables, column: str, rounded: bool = False) -> DataFrame:
-    pairs = evaluation.slot_pairs(tables.predictions, tables.history)
+    pairs = evaluation.slot_pairs(tables.predictions, tables.volume)
     return pairs.groupBy("run_id", column).agg(*metrics.error_scores("actual", "prediction", rounded))

@@ -9,18 +9,23 @@ from slotcast.domain import DAY_KEY, FORECAST_MONTH, NAMED_POSTS, SLOT_KEY
 from slotcast.functions.codes import named_post_code
 from slotcast.models import training
 from slotcast.models.slot_model import Settings
-from slotcast.operators import encoding, totals
-from slotcast.operators.evaluation import split_scores
+from slotcast.operators import encoding
+from slotcast.operators.preprocessing import Preprocessor
 from slotcast.operators.scaling import Scaler, numeric_columns
 from slotcast.operators.trend import CALENDAR_INPUTS, TREND_INPUTS
-from slotcast.plans.months import cells_before, horizon_of, slots_before
+from slotcast.plans.months import cells_before, horizon_of, slots_before, slots_of
 from slotcast.plans.shared_sql import SLOTS, TREND, z_score, z_scores
 from slotcast.plans.steps.trend import drop_incomplete_rows
+from slotcast.sources.storage import stage
 from slotcast.sources.tables import Tables
 
 _INPUTS = ", ".join(TREND_INPUTS)
 _Z_SCORES = ", ".join(f"{z_score(name, 'history_rows')} AS {name}_z" for name in TREND_INPUTS)
-_POST_FLAGS = "(post_id = 'A')::INT AS post_id_A, (post_id = 'B')::INT AS post_id_B"
+
+
+def _post_code(first_position: int) -> str:
+    return f"""[(dense_rank() OVER (ORDER BY post_id) - 1 + {first_position})::INT] AS hot_positions,
+               (count(DISTINCT post_id) OVER () + {first_position})::INT AS width"""
 
 
 def select_columns(spark: SparkSession, data_dir: str, month: date = FORECAST_MONTH) -> DataFrame:
@@ -59,7 +64,7 @@ STANDARDIZE_SQL = f"WITH {TREND} SELECT work_date, post_id, periods, {_Z_SCORES}
 
 def encode_post(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give slot totals the fixed code of their post, which only the named posts have."""
-    return totals.slot_totals(Tables(spark, data_dir).history).withColumn("post", named_post_code())
+    return slots_of(Tables(spark, data_dir)).withColumn("post", named_post_code())
 
 
 ENCODE_POST_SQL = f"""
@@ -69,26 +74,32 @@ FROM slots
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give slot totals a 0/1 column for each named post."""
-    return totals.slot_totals(Tables(spark, data_dir).history).withColumns(encoding.one_hot("post_id", NAMED_POSTS))
+    """Give slot totals the one-hot code of their post, as its hot position among all posts and the code's width."""
+    slots = stage(slots_of(Tables(spark, data_dir)))
+    return Preprocessor.fit(slots.select("post_id")).transform(slots).drop("scaled")
 
 
-ONE_HOT_SQL = f"WITH {SLOTS} SELECT work_date, post_id, periods, amount, {_POST_FLAGS} FROM slots"
+ONE_HOT_SQL = f"WITH {SLOTS} SELECT work_date, post_id, periods, amount, {_post_code(0)} FROM slots"
 
 
 def preprocess_features(spark: SparkSession, data_dir: str, month: date = FORECAST_MONTH) -> DataFrame:
-    """Give the history rows the dense network's eleven inputs as named columns."""
-    return standardize(spark, data_dir, month).withColumns(encoding.one_hot("post_id", NAMED_POSTS))
+    """Scale the numeric inputs of the history rows and one-hot encode their posts, none dropped."""
+    rows = split_features_label(spark, data_dir, month)
+    encoded = Preprocessor.fit(rows.drop("label")).transform(rows)
+    return encoded.select(*SLOT_KEY, "scaled", "hot_positions", "width", "label")
 
 
 PREPROCESS_FEATURES_SQL = f"""
-WITH {TREND} SELECT work_date, post_id, periods, {_Z_SCORES}, amount AS label, {_POST_FLAGS} FROM history_rows
+WITH {TREND}
+SELECT work_date, post_id, periods, {z_scores(TREND_INPUTS, "history_rows")} AS scaled,
+       {_post_code(len(TREND_INPUTS))}, amount AS label
+FROM history_rows
 """
 
 
 def assemble_features(spark: SparkSession, data_dir: str, month: date = FORECAST_MONTH) -> DataFrame:
-    """Pack the eleven inputs into one array per row, beside a floating-point label."""
-    rows = preprocess_features(spark, data_dir, month)
+    """Pack the dense network's eleven inputs into one array per row, beside a floating-point label."""
+    rows = standardize(spark, data_dir, month).withColumns(encoding.one_hot("post_id", NAMED_POSTS))
     features = F.array(*rows.drop(*SLOT_KEY, "label").columns).cast("array<double>")
     return rows.select(*SLOT_KEY, features.alias("features"), F.col("label").cast("double"))
 
@@ -104,8 +115,7 @@ FROM history_rows
 
 def fit_regressor(spark: SparkSession, data_dir: str, month: date = FORECAST_MONTH) -> DataFrame:
     """Fit the forecasting model with a fifth held out, and report its train and validation errors."""
-    model, rows = training.fit_with_holdout(slots_before(Tables(spark, data_dir), month), month, Settings())
-    return split_scores(model.predict(rows))
+    return training.fit_with_holdout(slots_before(Tables(spark, data_dir), month), month, Settings()).scores()
 
 
 def predict_horizon(spark: SparkSession, data_dir: str, month: date = FORECAST_MONTH) -> DataFrame:

@@ -9,7 +9,7 @@ from slotcast.domain import FORECAST_MONTH, SLOT_KEY
 from slotcast.functions import dates
 from slotcast.operators import totals, trend
 from slotcast.operators.calendar import with_day_type
-from slotcast.plans.months import cells_before, horizon_of, slots_before
+from slotcast.plans.months import cells_before, horizon_of, slots_before, slots_of
 from slotcast.plans.shared_sql import CALENDAR, DAYS, LAG_COLUMNS, SLOTS, TREND
 from slotcast.sources.storage import checkpoint, output_folder, stage, store
 from slotcast.sources.tables import Tables
@@ -30,7 +30,7 @@ WITH {SLOTS}, {CALENDAR} SELECT work_date, post_id, periods, amount, day_type FR
 def encode_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each slot total's calendar code beside its number, which is null for unknown codes."""
     tables = Tables(spark, data_dir)
-    return with_day_type(totals.slot_totals(tables.history), tables.calendar)
+    return with_day_type(slots_of(tables), tables.calendar)
 
 
 ENCODE_DAY_TYPE_SQL = f"""
@@ -82,7 +82,7 @@ SPLIT_HISTORY_HORIZON_SQL = UNION_HISTORY_HORIZON_SQL
 
 def month_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each daily total with its month as text, such as 2019-8-1."""
-    days = totals.daily_totals(Tables(spark, data_dir).history)
+    days = totals.daily_totals(Tables(spark, data_dir).volume)
     return days.withColumn("year_month", dates.format_month_key("work_date"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slotcast.domain import FORECAST_MONTH, NORMAL_WORKDAY
 from slotcast.operators import rolling, time_series, totals
 from slotcast.operators.calendar import on_day_types
+from slotcast.plans.months import slots_of
 from slotcast.plans.shared_sql import CALENDAR, DAYS, SLOTS, TYPED_DAYS
 from slotcast.sources.tables import Tables
 
@@ -14,13 +15,13 @@ from slotcast.sources.tables import Tables
 def trend_rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth the monthly level with a trailing 200-row mean over the slot table, its dates ordered as text."""
     tables = Tables(spark, data_dir)
-    return rolling.smoothed_monthly_level(totals.slot_totals(tables.history), tables.calendar, dates_as_text=True)
+    return rolling.smoothed_monthly_level(slots_of(tables), tables.calendar, dates_as_text=True)
 
 
 def rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth the monthly level with a trailing 200-row mean over the slot table in chronological order."""
     tables = Tables(spark, data_dir)
-    return rolling.smoothed_monthly_level(totals.slot_totals(tables.history), tables.calendar, dates_as_text=False)
+    return rolling.smoothed_monthly_level(slots_of(tables), tables.calendar, dates_as_text=False)
 
 
 def _smoothed_level_sql(date_order: str) -> str:
@@ -40,7 +41,7 @@ ROLLING_MEAN_SQL = _smoothed_level_sql("work_date")
 
 def rolling_slot_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth each post's own slot volume with trailing means over 200 slots and over 28 days."""
-    return rolling.with_trailing_means(totals.slot_totals(Tables(spark, data_dir).history))
+    return rolling.with_trailing_means(slots_of(Tables(spark, data_dir)))
 
 
 ROLLING_SLOT_MEAN_SQL = f"""
@@ -54,7 +55,7 @@ FROM slots
 
 def weekly_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each post's daily volume into trend, weekday factor and remainder."""
-    return time_series.weekly_decomposition(totals.daily_totals(Tables(spark, data_dir).history))
+    return time_series.weekly_decomposition(totals.daily_totals(Tables(spark, data_dir).volume))
 
 
 WEEKLY_DECOMPOSITION_SQL = f"""
@@ -77,7 +78,7 @@ FROM factored
 
 def daily_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how each post's daily volume correlates with itself 1 to 31 days earlier, to choose lags."""
-    return time_series.autocorrelation(totals.daily_totals(Tables(spark, data_dir).history))
+    return time_series.autocorrelation(totals.daily_totals(Tables(spark, data_dir).volume))
 
 
 DAILY_AUTOCORRELATION_SQL = f"""
@@ -106,7 +107,7 @@ FROM points GROUP BY post_id HAVING count(*) >= 3
 def exponential_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the level and slope of each post's daily volume per day type, giving one-step-ahead forecasts."""
     tables = Tables(spark, data_dir)
-    return time_series.exponential_smoothing(on_day_types(totals.daily_totals(tables.history), tables.calendar))
+    return time_series.exponential_smoothing(on_day_types(totals.daily_totals(tables.volume), tables.calendar))
 
 
 EXPONENTIAL_SMOOTHING_SQL = f"""
@@ -128,7 +129,7 @@ SELECT * EXCLUDE (slope, n) FROM steps
 def seasonal_factor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each post's slot volume as a product of month, day type and slot factors."""
     tables = Tables(spark, data_dir)
-    return time_series.seasonal_factors(on_day_types(totals.slot_totals(tables.history), tables.calendar))
+    return time_series.seasonal_factors(on_day_types(slots_of(tables), tables.calendar))
 
 
 def level_shift_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,4 +138,4 @@ def level_shift_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _normal_workdays(tables: Tables) -> DataFrame:
-    return on_day_types(totals.daily_totals(tables.history), tables.calendar, [NORMAL_WORKDAY])
+    return on_day_types(totals.daily_totals(tables.volume), tables.calendar, [NORMAL_WORKDAY])

@@ -1,6 +1,6 @@
 """Jobs that fit, tune, explain and apply models."""
 
-from dataclasses import asdict, replace
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from slotcast.domain import FORECAST_MONTH, HOLDOUT_MONTH, SLOT_KEY
 from slotcast.functions.dates import in_month, shift_month
 from slotcast.models import network, training
-from slotcast.models.slot_model import ENCODING_STEPS, HINDSIGHT, Settings, SlotModel
+from slotcast.models.slot_model import HINDSIGHT, Settings, SlotModel
 from slotcast.operators.evaluation import split_scores
 from slotcast.operators.splitting import validation_rows
 from slotcast.operators.training_sets import TrendInputs
@@ -17,7 +17,6 @@ from slotcast.plans.months import cells_before, horizon_of, slots_before
 from slotcast.sources.storage import output_folder, stage, store, write_record
 from slotcast.sources.tables import Tables
 
-CHECKPOINTS = 50
 # From a model that weighs all months alike to one that mostly follows the last.
 CANDIDATES = (
     Settings(half_life_months=None, trees=4, depth=4),
@@ -27,21 +26,24 @@ CANDIDATES = (
 
 
 def fit_slot_regressor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, month: date = FORECAST_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    month: date = FORECAST_MONTH,
+    settings: Settings = HINDSIGHT,
 ) -> DataFrame:
     """Fit and save the trend model, and return what the saved model predicts for the train and validation rows."""
-    model, rows = training.fit_on_complete_rows(slots_before(Tables(spark, data_dir), month), month, HINDSIGHT)
+    model, rows, _ = training.fit_on_complete_rows(slots_before(Tables(spark, data_dir), month), month, settings)
     path = f"{output_folder(spark, output_dir)}/trend_model"
     model.save(path)
     return SlotModel.load(spark, path).predict(rows).select(*SLOT_KEY, "split", "amount", "prediction")
 
 
 def learning_curve(
-    spark: SparkSession, data_dir: str, month: date = FORECAST_MONTH, checkpoints: int = CHECKPOINTS, depth: int = 1
+    spark: SparkSession, data_dir: str, month: date = FORECAST_MONTH, settings: Settings = HINDSIGHT
 ) -> DataFrame:
-    """Report train and validation error after each step of fitting the trend model, to show what more steps gain."""
-    settings = replace(HINDSIGHT, trees=checkpoints - ENCODING_STEPS, depth=depth)
-    model, rows = training.fit_on_complete_rows(slots_before(Tables(spark, data_dir), month), month, settings)
+    """Report train and validation error after each tree of the model that `fit_slot_regressor` saves."""
+    model, rows, _ = training.fit_on_complete_rows(slots_before(Tables(spark, data_dir), month), month, settings)
     return split_scores(model.predict_step_by_step(rows), "checkpoint")
 
 
@@ -67,17 +69,21 @@ def _on_known_days(rows: DataFrame) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str, month: date = FORECAST_MONTH) -> DataFrame:
     """Tell how much post, slot, day type and each monthly lag contribute to the fitted model."""
-    slots = slots_before(Tables(spark, data_dir), month)
-    model, rows = training.fit_with_holdout(slots, month, Settings(half_life_months=None))
+    slots = stage(slots_before(Tables(spark, data_dir), month))
+    model, rows, _ = training.fit_with_holdout(slots, month, Settings(half_life_months=None))
     return training.permutation_importance(model, validation_rows(rows))
 
 
 def train_dense_network(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, month: date = FORECAST_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    month: date = FORECAST_MONTH,
+    schedule: network.Schedule = network.Schedule(),
 ) -> DataFrame:
     """Train the 11-128-128-1 network on the whole history across the cluster, and write its weights."""
     inputs = TrendInputs(cells_before(Tables(spark, data_dir), month), month)
-    weights = network.train_network(inputs).to_table(spark)
+    weights = network.train_network(inputs, schedule).to_table(spark)
     return store(weights, f"{output_folder(spark, output_dir)}/network_weights.parquet")
 
 

@@ -1,12 +1,12 @@
 """Jobs that keep stored tables current. Each can be repeated, or run again after a stop, with the same outcome."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.domain import DAY_KEY, FORECAST_MONTH, VOLUME_KEY
 from slotcast.functions.dates import in_month, month_start, shift_month
-from slotcast.operators import totals, trend, updates
+from slotcast.operators import revisions, totals, trend, updates
 from slotcast.plans.months import cells_before
 from slotcast.plans.shared_sql import HAS_VOLUME_KEY, LAG_COLUMNS, SLOTS, TREND, WINNERS
 from slotcast.sources.storage import output_folder, read_stored, stage, store
@@ -20,13 +20,16 @@ def slot_totals(
     """Sum volume over business types into the slot table, partitioned by month.
 
     With `month`, only that month is read and replaced, even if it has become empty; the others stay as they are.
+    Other jobs start from this table when its path is given as their input `slot_totals`.
     """
     history, path = Tables(spark, data_dir).history, f"{output_folder(spark, output_dir)}/slot_totals"
     slots = totals.counted_slot_totals(history)
     if month is None:
-        store(slots.select("*", month_start()), path, partition_by=["month_start"])
+        # Each task gets a range of dates and posts, so it writes to few months, and a month's files are in order.
+        ranges = slots.repartitionByRange(*DAY_KEY).select("*", month_start())
+        store(ranges.sortWithinPartitions("month_start", *DAY_KEY), path, partition_by=["month_start"])
     else:
-        store(slots.where(in_month(month)), f"{path}/month_start={shift_month(month, 0)}")
+        store(slots.where(in_month(month)).orderBy(*DAY_KEY), f"{path}/month_start={shift_month(month, 0)}")
     return read_stored(spark, path, slots.schema)
 
 
@@ -45,7 +48,7 @@ def monthly_trend(
     table = UpsertTable(spark, f"{output_folder(spark, output_dir)}/monthly_trend", earlier.schema, ["month_start"])
     if not table.exists():
         table.replace(earlier)
-    table.replace(trend.merge_month(table.read(), tables.history, tables.calendar, delivered))
+    table.replace(trend.merge_month(table.read(), tables.volume, tables.calendar, delivered))
     return table.read()
 
 
@@ -109,3 +112,37 @@ SELECT work_date, post_id, coalesce(sum(old), 0)::BIGINT AS old_amount,
 FROM stored_keys FULL JOIN winners USING (work_date, post_id, biz_type, periods)
 GROUP BY work_date, post_id HAVING count(update_id) > 0
 """
+
+
+def volume_revision_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, known_at: datetime | None = None
+) -> DataFrame:
+    """Merge updates into a stored table of every version of each volume figure, which the first run creates.
+
+    With `known_at`, the result is not that table but the history as it was known then, so that a past forecast's
+    input can be read again.
+    """
+    tables, path = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/volume_versions"
+    reported = revisions.first_versions(tables.history)
+    table = UpsertTable(spark, path, reported.schema, revisions.VERSION_KEY)
+    if not table.exists():
+        table.replace(reported)
+    table.upsert(revisions.revised_versions(table.read(), tables.updates))
+    return revisions.history_known_at(table.read(), known_at) if known_at else table.read()
+
+
+VOLUME_REVISION_HISTORY_SQL = f"""
+WITH {_STORED_KEYS},
+versions AS (
+    SELECT work_date, post_id, biz_type, periods, 0 AS version_no, NULL::BIGINT AS update_id, old AS amount,
+           NULL::TIMESTAMP AS valid_from
+    FROM stored_keys
+    UNION ALL
+    SELECT work_date, post_id, biz_type, periods,
+           (row_number() OVER (PARTITION BY work_date, post_id, biz_type, periods
+                               ORDER BY received_at, update_id))::INT,
+           update_id, CASE WHEN withdrawn IS NOT TRUE THEN coalesce(amount, 0) END, received_at
+    FROM (SELECT DISTINCT * FROM volume_updates WHERE {HAS_VOLUME_KEY}))
+SELECT *, lead(valid_from) OVER (PARTITION BY work_date, post_id, biz_type, periods ORDER BY version_no) AS valid_to
+FROM versions
+"""

@@ -1,13 +1,20 @@
-"""The input folder of a job."""
+"""The input tables of a job."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotcast.session import SCAN_SETTINGS, set_if_unset
 from slotcast.sources.csv_files import header_names, read_csv
-from slotcast.sources.schemas import TABLES
-from slotcast.sources.storage import exists
+from slotcast.sources.schemas import SLOT_PREDICTIONS, SLOT_TEMPLATE, TABLES
+from slotcast.sources.storage import exists, holds_text, is_complete
 from slotcast.sources.text_files import read_lines
 
+# What a path can be given for: the tables, a folder of delivered files, and a stored table of slot totals.
+INPUT_NAMES = [*TABLES, "volume_files", "slot_totals"]
+
 # A backlog is worked off in batches of this size, so that a stop costs one batch and not all of it.
 _STREAM_BATCH_BYTES = 64 * 1024**3
 
@@ -16,25 +23,46 @@ class SchemaError(ValueError):
     """An input table is absent, lacks a column or has one of the wrong type."""
 
 
+@dataclass(frozen=True)
+class Inputs:
+    """An input folder, and the paths of inputs that lie elsewhere. Every job takes this in place of a plain folder."""
+
+    folder: str
+    paths: Mapping[str, str]
+
+
+def with_paths(data_dir: str | Inputs, **paths: str) -> Inputs:
+    """The inputs of `data_dir`, but with those that are named here read from these Parquet or CSV files or folders."""
+    if unknown := sorted(set(paths) - set(INPUT_NAMES)):
+        raise ValueError(f"No input is called {', '.join(unknown)}. There are {', '.join(INPUT_NAMES)}.")
+    given = data_dir if isinstance(data_dir, Inputs) else Inputs(str(data_dir).rstrip("/"), {})
+    return Inputs(given.folder, {**given.paths, **{name: str(path).rstrip("/") for name, path in paths.items()}})
+
+
 class Tables:
-    """Reads each table from `<name>.parquet` or, failing that, `<name>.csv`. Either may be a file or a folder."""
+    """Reads each table from its given path, else from `<name>.parquet`, else from `<name>.csv`; file or folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str | Inputs):
         self.spark = spark
-        self.data_dir = str(data_dir).rstrip("/")
+        self.inputs = with_paths(data_dir)
         set_if_unset(spark, SCAN_SETTINGS)
 
     def read(self, name: str) -> DataFrame:
         """The table with its declared schema."""
-        if self._is_csv(name):
-            return read_csv(self.spark, self._path(name, "csv"), TABLES[name])
-        return self.spark.read.schema(TABLES[name]).parquet(self._path(name)).select(*TABLES[name].names)
+        path, is_csv = self._source(name)
+        if is_csv:
+            return read_csv(self.spark, path, TABLES[name], quoted_line_ends=is_complete(self.spark, path))
+        return self.spark.read.schema(TABLES[name]).parquet(path).select(*TABLES[name].names)
 
     def stream(self, name: str) -> DataFrame:
         """The Parquet table as a stream of the files that land in it."""
         reader = self.spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", _STREAM_BATCH_BYTES)
+        parent, slash, base = self._source(name)[0].rpartition("/")
         # A file stream refuses the plain path of a single file, but accepts a pattern that matches it.
-        return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")
+        return reader.parquet(f"{parent}{slash}{{{base}}}")
+
+    def has(self, name: str) -> bool:
+        return exists(self.spark, self._source(name)[0])
 
     def check(self, *names: str) -> None:
         """Raise `SchemaError` unless the tables have their declared columns. Only file footers or headers are read."""
@@ -46,6 +74,17 @@ class Tables:
     def history(self) -> DataFrame:
         return self.read("volume_history")
 
+    @property
+    def stored_slots(self) -> DataFrame | None:
+        """The table that the `slot_totals` job wrote, if its path was given. It may be stale, so it is never sought."""
+        path = self.inputs.paths.get("slot_totals")
+        return self.spark.read.schema(SLOT_TEMPLATE).parquet(path).select(*SLOT_TEMPLATE.names) if path else None
+
+    @property
+    def volume(self) -> DataFrame:
+        """What sums over business types start from: the stored slot totals if they were given, else the history."""
+        return self.stored_slots or self.history
+
     @property
     def calendar(self) -> DataFrame:
         """The calendar as `work_date, day_type`, with one row per date."""
@@ -61,6 +100,11 @@ class Tables:
 
     @property
     def predictions(self) -> DataFrame:
+        """The raw predictions of all runs. CSV without a `run_id`, as the forecasting jobs write it, is run 1."""
+        path, is_csv = self._source("raw_predictions")
+        if is_csv and "run_id" not in self._header(path):
+            rows = read_csv(self.spark, path, SLOT_PREDICTIONS, quoted_line_ends=is_complete(self.spark, path))
+            return rows.select(F.lit(1).cast("long").alias("run_id"), "*")
         return self.read("raw_predictions")
 
     @property
@@ -70,27 +114,32 @@ class Tables:
     @property
     def lines(self) -> DataFrame:
         """Delivered lines: those of the files in the folder `volume_files` if there is one, else the table."""
-        landing = f"{self.data_dir}/volume_files"
+        landing = self.inputs.paths.get("volume_files", f"{self.inputs.folder}/volume_files")
         return read_lines(self.spark, landing) if exists(self.spark, landing) else self.read("volume_lines")
 
     @property
     def network_weights(self) -> DataFrame:
         return self.read("network_weights")
 
-    def _path(self, name: str, suffix: str = "parquet") -> str:
-        return f"{self.data_dir}/{name}.{suffix}"
+    def _source(self, name: str) -> tuple[str, bool]:
+        """Where the table is, and whether it is CSV."""
+        if path := self.inputs.paths.get(name):
+            return path, exists(self.spark, path) and holds_text(self.spark, path)
+        parquet, csv = (f"{self.inputs.folder}/{name}.{suffix}" for suffix in ["parquet", "csv"])
+        is_csv = not exists(self.spark, parquet) and exists(self.spark, csv)
+        return csv if is_csv else parquet, is_csv
 
-    def _is_csv(self, name: str) -> bool:
-        return not exists(self.spark, self._path(name)) and exists(self.spark, self._path(name, "csv"))
+    def _header(self, path: str) -> list[str]:
+        return self.spark.read.csv(path, header=True).columns
 
     def _problems(self, name: str) -> list[str]:
-        if self._is_csv(name):
-            found = self.spark.read.csv(self._path(name, "csv"), header=True).columns
-            expected = header_names(TABLES[name].names)
+        path, is_csv = self._source(name)
+        if is_csv:
+            found, expected = self._header(path), header_names(TABLES[name].names)
             return [] if found == expected else [f"the header is {','.join(found)}, not {','.join(expected)}"]
-        if not exists(self.spark, self._path(name)):
-            return [f"not found in {self.data_dir}"]
-        found = dict(self.spark.read.parquet(self._path(name)).dtypes)
+        if not exists(self.spark, path):
+            return [f"not found at {path}"]
+        found = dict(self.spark.read.parquet(path).dtypes)
         expected = {field.name: field.dataType.simpleString() for field in TABLES[name]}
         return [
             f"{column} should be {data_type} but is {found.get(column, 'missing')}"

@@ -2,7 +2,10 @@
 
 import pytest
 
+from slotcast.domain import HOLDOUT_MONTH
+from slotcast.plans import forecasting
 from slotcast.plans.shared_sql import DAYS, HAS_VOLUME_KEY, TREND
+from slotcast.plans.steps import modelling
 from tests.support import assert_no_rows, assert_same_answer, one_row
 
 NOVEMBER, DECEMBER, JANUARY = "DATE '2020-11-01'", "DATE '2020-12-01'", "DATE '2021-01-01'"
@@ -82,10 +85,10 @@ def test_december_forecast_follows_each_posts_profile(db, value):
 
 
 @pytest.mark.job("network_slot_forecast")
-def test_network_forecast_follows_the_profiles_of_the_named_posts(db):
+def test_network_forecast_follows_the_profiles_of_all_posts(db):
     assert_same_answer(db, f"SELECT {SLOT} FROM result", template_rows(DECEMBER, JANUARY))
     assert_one_value_per(db, "amount")
-    assert profile_distance_ratio(db, predictions="(FROM result WHERE post_id IN ('A', 'B'))") <= 0.8
+    assert profile_distance_ratio(db) <= 0.8
 
 
 @pytest.mark.job("forecast_next_month")
@@ -99,6 +102,12 @@ def test_finished_amounts_follow_from_the_raw_ones(db):
     )
 
 
+@pytest.mark.job("forecast_next_month")
+def test_finished_forecast_has_learned_from_all_rows(spark, folders, db, tables):
+    db.register("unsplit", modelling.predict_horizon(spark, folders[tables]).toArrow())
+    assert_same_answer(db, f"SELECT {SLOT}, raw_amount FROM result", "FROM unsplit")
+
+
 @pytest.mark.job("baseline_slot_forecast")
 def test_calendar_only_model_beats_post_means_in_a_held_out_month(db):
     assert_same_answer(db, f"SELECT {SLOT} FROM result", template_rows(NOVEMBER, DECEMBER))
@@ -106,6 +115,13 @@ def test_calendar_only_model_beats_post_means_in_a_held_out_month(db):
     assert held_out_error_ratio(db) <= 0.8
 
 
+@pytest.mark.parametrize("tables", ["sample"])
+@pytest.mark.job("baseline_slot_forecast")
+def test_trend_model_beats_the_calendar_only_model_in_a_held_out_month(spark, folders, db, tables):
+    db.register("with_trend", forecasting.slot_forecast(spark, folders[tables], month=HOLDOUT_MONTH).toArrow())
+    assert held_out_error_ratio(db, "(FROM with_trend WHERE amount IS NOT NULL)") < held_out_error_ratio(db)
+
+
 @pytest.mark.job("recursive_month_forecast")
 def test_second_month_gets_the_first_months_forecast_as_its_lag(db):
     assert_same_answer(db, f"SELECT {SLOT} FROM result", template_rows(NOVEMBER, JANUARY))
@@ -230,6 +246,7 @@ def test_both_splits_are_scored(db):
 
 @pytest.mark.job("learning_curve")
 def test_learning_curve_falls_in_both_splits(db):
+    """All checkpoints have the finished post encoding, so only boosting can make the error fall."""
     assert_same_answer(
         db,
         "SELECT checkpoint, split, row_count FROM result",

@@ -3,9 +3,10 @@
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from slotcast.models.network import DenseNetwork
+from slotcast.models.network import DenseNetwork, Schedule, _adam_epochs, fit_network
 from slotcast.operators.trend import TREND_INPUTS
 from slotcast.plans.shared_sql import TREND, z_scores
 from slotcast.sources.schemas import NETWORK_WEIGHTS
@@ -64,6 +65,26 @@ def test_gradient_matches_finite_differences():
     assert DenseNetwork(widths, weights).gradient(inputs, targets, importance) == pytest.approx(expected, abs=1e-5)
 
 
+def test_an_epoch_visits_every_example_once(monkeypatch):
+    examples, visited = pd.DataFrame({"features": [[0.0]] * 150, "label": range(150), "weight": 1.0}), []
+    monkeypatch.setattr(DenseNetwork, "gradient", lambda self, _, targets, __: visited.extend(targets) or self.weights)
+    _adam_epochs(DenseNetwork.zeros((1, 2, 2, 1)), examples, Schedule(), range(2))
+    assert sorted(visited[:150]) == sorted(visited[150:]) == list(range(150))
+    assert visited[:150] != visited[150:]
+
+
+def test_arrow_batch_size_does_not_change_the_weights(spark):
+    def weights(batch_rows: int) -> np.ndarray:
+        session = spark.newSession()
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+        examples = session.range(300).selectExpr(
+            "array(sin(id), cos(id)) AS features", "id / 9 AS label", "1D AS weight"
+        )
+        return fit_network(DenseNetwork.untrained((2, 8, 8, 1)), examples, Schedule(4, 2, shards=2)).weights
+
+    assert weights(7) == pytest.approx(weights(10_000), abs=1e-9)
+
+
 def test_weights_survive_their_table_form(spark):
     network = DenseNetwork.untrained()
     assert np.array_equal(DenseNetwork.from_table(network.to_table(spark)).weights, network.weights)

@@ -8,6 +8,7 @@ import pytest
 from slotcast import cli
 from slotcast.models.slot_model import SlotModel
 from slotcast.plans import features, finalizing, forecasting, intraday, loading, reports, upkeep
+from slotcast.plans.steps import exploring, finishing, trend
 from slotcast.plans.training import tune_slot_regressor
 from slotcast.sources.schemas import DAY_TEMPLATE
 from slotcast.sources.tables import SchemaError
@@ -78,6 +79,52 @@ def test_hand_in_parts_join_up_to_the_file(spark, runs_dir, second_run_only_dir,
     assert not first_run.exists()
 
 
+def test_forecast_sink_keeps_its_order_across_parts(spark, runs_dir, out):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    finishing.sink_forecast_csv(session, runs_dir, str(out))
+    assert len(list(out.glob("slot_forecasts/run_id=1/part-*"))) > 1
+    assert csv_lines(out / "slot_forecasts" / "run_id=1", "date,post_id,periods,amount") == SLOT_FILE
+    assert csv_lines(out / "daily_forecasts" / "run_id=1", "date,post_id,amount") == DAY_FILE
+
+
+def test_history_and_horizon_get_a_folder_each(spark, steady_dir, out):
+    trend.split_history_horizon(spark, steady_dir, str(out))
+    for flag, table in [("false", "volume_history"), ("true", "slot_template")]:
+        stored = spark.read.parquet(str(out / "history_and_horizon" / f"is_horizon={flag}")).select("work_date")
+        assert_same_rows(stored.collect(), [row[:1] for row in STEADY_POST[table]])
+
+
+def test_rejected_lines_are_filed_by_reason(spark, tmp_path, out):
+    # These lines are made up, and faulty on purpose.
+    faulty = {"date": "2020/2/30,A,A1,1,5", "periods": "2020/2/3,A,A1,49,5", "field_count": "junk"}
+    lines = [("week.csv", number, text) for number, text in enumerate([*faulty.values(), "2020/2/3,A,A1,1,5"], 1)]
+    loading.rejected_volume_lines(spark, write_tables(tmp_path / "in", volume_lines=lines), str(out))
+    filed = {folder.name: spark.read.parquet(str(folder)).first().line_text for folder in out.glob("*/reason=*")}
+    assert filed == {f"reason={reason}": text for reason, text in faulty.items()}
+
+
+def test_date_after_a_byte_order_mark_is_shown_as_it_is_loaded(spark, tmp_path):
+    data_dir = write_tables(tmp_path, volume_lines=[("week.csv", 1, f"{made_up.BYTE_ORDER_MARK}2020/11/3,A,A1,17,5")])
+    assert exploring.parse_date(spark, data_dir).first().work_date == NOV_3
+
+
+def test_checked_templates_are_published_with_crlf(spark, tmp_path, out):
+    data_dir = write_tables(tmp_path / "in", **STEADY_POST, day_template=[(DEC_1, "A", None)])
+    loading.check_templates(spark, data_dir, str(out))
+    assert file_text(out / "slot_template.csv") == "date,post_id,periods,amount\r\n2020/12/1,A,1,\r\n"
+    assert file_text(out / "day_template.csv") == "date,post_id,amount\r\n2020/12/1,A,\r\n"
+
+
+def test_calendar_only_forecast_reports_both_splits(spark, steady_dir, out):
+    forecasting.baseline_slot_forecast(spark, steady_dir, str(out))
+    assert json.loads(file_text(out / "baseline_training_report")) == {
+        "train": {"row_count": 24, "mse": 0, "smoothed_mape": 0},
+        "validation": {"row_count": 6, "mse": 0, "smoothed_mape": 0},
+        "horizon": {"row_count": 0},
+    }
+
+
 def test_calendar_and_templates_are_published_with_crlf(spark, tmp_path, out):
     tables = {"work_calendar": [(DEC_1, "WN ")], "volume_history": [(NOV_3, "A", None, None, 1)]}
     data_dir = write_tables(tmp_path / "in", **tables)

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.domain import HOLDOUT_MONTH
+from slotcast.operators import updates
 from slotcast.operators.ordering import with_position, with_running_total
 from slotcast.operators.rolling import smoothed_monthly_level, with_trailing_means
 from slotcast.operators.splitting import with_split
 from slotcast.operators.totals import slot_totals
 from slotcast.plans import evaluation, features, finalizing, intraday, quality, reports, time_series
 from slotcast.plans.months import cells_before, slots_before
-from slotcast.plans.steps import modelling
+from slotcast.plans.steps import exploring, modelling
 from slotcast.sources.schemas import SLOT_TEMPLATE
 from slotcast.sources.storage import broadcast_if_few, small_table
 from slotcast.sources.tables import Tables
@@ -58,6 +59,19 @@ def test_lookup_reaches_the_scan_and_reads_no_business_types(cluster, folders, p
     assert "biz_type" not in text
 
 
+def test_counting_named_posts_reads_no_others(cluster, folders, plan):
+    assert "In(post_id, [A,B])" in plan(exploring.conditional_counts(cluster, folders["odd"]))
+
+
+def test_refresh_scans_the_history_once_and_only_within_the_updated_dates(cluster, folders, plan):
+    tables = Tables(cluster, folders["odd"])
+    text = plan(updates.daily_changes(tables.history, updates.winners(tables.updates.where("post_id = 'late'"))))
+    assert text.count("volume_history.parquet") == 1
+    scan = text.partition("volume_history.parquet")[2].partition("ReadSchema")[0]
+    assert "GreaterThanOrEqual(work_date,2020-11-07)" in scan
+    assert "LessThanOrEqual(work_date,2020-11-07)" in scan
+
+
 def test_scoring_reads_only_the_predicted_dates(cluster, folders, plan):
     text = plan(evaluation.forecast_accuracy(cluster, folders["odd"]))
     assert "GreaterThanOrEqual(work_date,2020-09-30)" in text
@@ -79,6 +93,7 @@ def test_training_data_takes_one_pruned_scan_and_one_combined_shuffle(cluster, f
         quality.slot_outliers,
         reports.volume_cube,
         time_series.daily_autocorrelation,
+        time_series.exponential_smoothing,
         evaluation.rolling_origin_backtest,
         finalizing.allocate_daily_forecast,
     ],

@@ -1,5 +1,6 @@
 """The slot model's parts, its storage and its independence of what it must not see."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -47,6 +48,11 @@ def test_each_half_life_halves_a_months_weight(spark):
     assert UsualVolume.fit(with_recency(cells, FORECAST_MONTH, 2), ["post_id"]).typical.level == 30
 
 
+def test_months_of_a_long_silent_post_still_differ_in_weight(spark):
+    cells = small_table(spark, [("A", date(2005, 1, 1), 1, 0, 1, 10), ("A", date(2005, 3, 1), 1, 0, 1, 40)], CELLS)
+    assert UsualVolume.fit(with_recency(cells, FORECAST_MONTH, 2), ["post_id"]).typical.level == 30
+
+
 def test_monthly_lags_reach_the_forecast(spark):
     """Volume alternates between 50 and 150, which only the lags can tell."""
     months = [date(year, month, 1) for year in (2018, 2019) for month in range(1, 13)]
@@ -61,7 +67,7 @@ def test_last_step_of_a_fit_is_the_finished_model(spark, folders):
     tables = Tables(spark, folders["odd"])
     model = training.fit_on_all(cells_before(tables, FORECAST_MONTH), FORECAST_MONTH, Settings(trees=2))
     horizon = horizon_of(tables, FORECAST_MONTH)
-    last_step = model.predict_step_by_step(horizon).where("checkpoint >= 4").drop("checkpoint")
+    last_step = model.predict_step_by_step(horizon).where("checkpoint >= 2").drop("checkpoint")
     assert_same_rows(last_step.collect(), model.predict(horizon).collect())
 
 
@@ -75,6 +81,20 @@ def test_reloaded_model_predicts_the_same(spark, folders, tmp_path):
     assert set(SlotModel.load(spark, path).predict(horizon).collect()) == set(model.predict(horizon).collect())
 
 
+def test_save_that_stops_midway_leaves_the_earlier_model_whole(spark, tmp_path):
+    path, horizon = str(tmp_path), small_table(spark, [("A", FORECAST_MONTH, 1, 0, 1, None)], CELLS)
+    first, second = (
+        training.fit_on_all(small_table(spark, [cell], CELLS), FORECAST_MONTH, Settings(trees=0))
+        for cell in [("A", HOLDOUT_MONTH, 1, 0, 1, 10), ("A", HOLDOUT_MONTH, 1, 0, 1, 20)]
+    )
+    first.save(path)
+    with pytest.raises(TypeError):
+        replace(second, trees=[object()]).save(path)
+    in_use = SlotModel.load(spark, path)
+    second.save(path)
+    assert [model.predict(horizon).first().prediction for model in (in_use, SlotModel.load(spark, path))] == [10, 20]
+
+
 @pytest.fixture(scope="module")
 def other_future_dir(tmp_path_factory) -> str:
     """The odd tables with other volume from November on, and their history in another order and other files."""

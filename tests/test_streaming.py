@@ -60,7 +60,7 @@ def test_resumed_scoring_reuses_the_saved_model_and_matches_the_batch_forecast(s
     saved = []
 
     def note_model_files() -> None:
-        saved.append(sorted(tmp_path.rglob("model/*/part-*")))
+        saved.append(sorted(tmp_path.rglob("model/version=*/*/part-*")))
 
     scored = run_in_two_deliveries(spark, forecasts.stream_score_slots, "slot_template", tmp_path, note_model_files)
     note_model_files()
