@@ -2,7 +2,8 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import groupby
 from typing import NamedTuple
 
 from slotcast.llm.dom import HEADINGS, LAYOUT, Block, Element, Page
@@ -24,7 +25,13 @@ _NOISE_NAMES = frozenset(
 _HEADER_NAMES = frozenset(["head", "header"])
 # A header within a branch with one of these names heads the article, not the site.
 _ARTICLE_NAMES = frozenset("article entry main post story".split())
-_COMMENTS_HEADING = re.compile(r"[\d\s]*(reader )?(comments?|responses|replies|kommentare|commentaires|comentarios)[\d\s():]*", re.I)
+# Such a subheading declares itself and its later siblings to be reader comments.
+_SUBHEADINGS = HEADINGS - {"h1"}
+_COMMENTS_HEADING = re.compile(
+    r"[\d\s]*(reader )?(comments?|responses|replies|kommentare|commentaires|comentarios)[\d\s():]*", re.IGNORECASE
+)
+# Layout elements that set a part of the page apart, as opposed to a table that may stand in running text.
+_BOXES = LAYOUT - {"table", "tr", "td"}
 
 
 class NodeImportance(NamedTuple):
@@ -35,31 +42,49 @@ class NodeImportance(NamedTuple):
     layouts: int = 0
 
 
+# How a node counts that the site's tree lacks.
+_UNIQUE = NodeImportance()
+
+
 def main_text(page: Page, site: Mapping[int, NodeImportance], threshold: float) -> str:
-    """The blocks of the page's main branch, without the branches in it whose importance is below `threshold`."""
-    unknown, noise = NodeImportance(), _declared_noise(page)
-    rated = [(block, site.get(block.element.node, unknown).content * _trust(block, noise)) for block in page.blocks]
+    """The blocks of the page's main branch, without the branches in it whose importance is below `threshold`.
+
+    The plain headings, lists and tables among an article's paragraphs are judged with these and not by themselves,
+    since short ones recur from article to article.
+    """
+    noise = _declared_noise(page)
+    rated = [(block, site.get(block.element.node, _UNIQUE).content * _trust(block, noise)) for block in page.blocks]
     important = [block for block, importance in rated if importance >= threshold]
     if not important:
         return ""
-    chars, weighted = defaultdict(int), defaultdict(float)
-    for block, importance in rated:
-        if block.element not in noise:
-            chars[block.element] += len(block.text)
-            weighted[block.element] += len(block.text) * importance
-    for element in reversed(page.elements):
-        _, presentation, layouts = site.get(element.node, unknown)
-        own = (1 - ATTENUATION**layouts) * max(presentation * chars[element] - weighted[element], 0)
-        weighted[element] += own
-        chars[element.parent] += chars[element]
-        weighted[element.parent] += weighted[element]
-
-    trunk = _main_trunk(page, important)
-    kept = set(trunk)
+    trunk, richest = _main_branch(page, important)
+    branches = _branch_importance(page, site, [pair for pair in rated if pair[0].element not in noise])
+    kept, running_text = set(trunk), {richest} - {page.elements[0]}
     for element in page.elements:
-        if element.parent in kept and weighted[element] >= threshold * chars[element]:
+        if element.parent in running_text and not element.names and element.tag not in _BOXES:
+            running_text.add(element)
+        if element.parent in kept and (element in running_text or branches.get(element, 0) >= threshold):
             kept.add(element)
-    return "\n\n".join(block.text for block in important if block.element in kept)
+    rated = [(block, _trust(block, noise) if block.element in running_text else own) for block, own in rated]
+    return "\n\n".join(block.text for block, importance in rated if block.element in kept and importance >= threshold)
+
+
+def _branch_importance(
+    page: Page, site: Mapping[int, NodeImportance], rated: Iterable[tuple[Block, float]]
+) -> dict[Element, float]:
+    """The mean importance of each branch's characters, raised toward that of its layouts if these vary more."""
+    chars, weighted, branches = defaultdict(int), defaultdict(float), {}
+    for block, importance in rated:
+        chars[block.element] += len(block.text)
+        weighted[block.element] += len(block.text) * importance
+    for element in reversed(page.elements):
+        if element in chars:
+            _, presentation, layouts = site.get(element.node, _UNIQUE)
+            content = weighted[element] / chars[element]
+            branches[element] = content + (1 - ATTENUATION**layouts) * max(presentation - content, 0)
+            chars[element.parent] += chars[element]
+            weighted[element.parent] += chars[element] * branches[element]
+    return branches
 
 
 def _trust(block: Block, noise: set[Element]) -> float:
@@ -70,12 +95,12 @@ def _trust(block: Block, noise: set[Element]) -> float:
 
 
 def _declared_noise(page: Page) -> set[Element]:
-    """The elements in branches that call themselves noise, except for wrappers around the title and most text."""
+    """The elements in branches that call themselves noise, except for wrappers around the title and much text."""
     chars = _subtree_sums(page, [(block.element, len(block.text)) for block in page.blocks])
     titles = _subtree_sums(page, [(element, 1) for element in page.elements if element.tag in ("h1", "main")])
     noise, in_article = set(), set()
     for element, text, _ in page.blocks:
-        if element.tag in HEADINGS and element.tag != "h1" and element not in noise and _COMMENTS_HEADING.fullmatch(text):
+        if element.tag in _SUBHEADINGS and element not in noise and _COMMENTS_HEADING.fullmatch(text):
             noise.update(element.parent.children[element.parent.children.index(element) :])
     for element in page.elements:
         words = [element.tag, *element.names.split()]
@@ -83,55 +108,55 @@ def _declared_noise(page: Page) -> set[Element]:
             in_article.add(element)
         heads_site = element not in in_article and not _HEADER_NAMES.isdisjoint(words)
         is_declared = heads_site or element.tag in _NOISE_TAGS or not _NOISE_NAMES.isdisjoint(words)
-        if element.parent in noise or (is_declared and not (titles[element] and 2 * chars[element] > chars[None])):
+        if element.parent in noise or (is_declared and not (titles[element] and 4 * chars[element] > chars[None])):
             noise.add(element)
     return noise
 
 
-def _main_trunk(page: Page, important: list[Block]) -> list[Element]:
-    """The elements from the main branch's richest container up to its top.
+def _main_branch(page: Page, important: list[Block]) -> tuple[list[Element], Element]:
+    """The elements of the main branch that hold most of its text, and the page's richest container.
 
-    The branch is the smallest that holds the title and text comparable to that of the page's richest container. It
-    widens to take in further sections of its kind, and to the article element if it is in one.
+    The branch is the smallest that holds the title and text comparable to that of the richest container. It widens
+    to take in further parts of its kind, and to the article element if it is in one.
     """
     body = [block for block in important if block.element.tag != "h1"] or important
     direct = defaultdict(int)
-    for block in body:
-        direct[_container(block.element)] += len(block.text)
-    mass, top = _subtree_sums(page, direct.items()), max(direct, key=direct.get)
-    title = next((block.element for block in important if block.element.tag == "h1"), None)
-    if title:
-        richest, top = direct[top], title
-        while 3 * mass[top] < richest:
-            top = top.parent
-    while top.parent and top.tag != "article" and (_has_sequel(top, mass) or (not title and top.parent in direct)):
+    for element, blocks in groupby(body, key=lambda block: block.element):
+        sizes = [len(block.text) for block in blocks]
+        direct[element if len(sizes) > 1 and element.tag in LAYOUT else _container(element)] += sum(sizes)
+    mass = _subtree_sums(page, direct.items())
+    top = richest = max(direct, key=direct.get)
+    if title := next((block.element for block in important if block.element.tag == "h1"), None):
+        top = next(element for element in _ancestry(title) if 3 * mass[element] >= direct[richest])
+    while top.parent and top.tag != "article":
+        is_part = "section" in top.label.split() or (top.names and not title)
+        if not (is_part and _has_sequel(top, mass)) and (title or top.parent not in direct):
+            break
         top = top.parent
-    top = next((element for element in _ancestry(top) if element.tag == "article"), top)
-    trunk = [top]
-    while trunk[-1].children and 2 * mass[heaviest := max(trunk[-1].children, key=mass.__getitem__)] > mass[top]:
+    trunk = [next((element for element in _ancestry(top) if element.tag == "article"), top)]
+    while trunk[-1].children and 2 * mass[heaviest := max(trunk[-1].children, key=mass.get)] > mass[trunk[0]]:
         trunk.append(heaviest)
-    return trunk[::-1]
+    return trunk, richest
 
 
 def _container(element: Element) -> Element:
     """The layout element in which this one is a paragraph, list item or the like."""
-    while element.parent and not (element.children and element.tag in LAYOUT and element.tag not in ("table", "tr")):
+    while element.parent and not (element.children and (element.tag in _BOXES or element.tag == "td")):
         element = element.parent
     return element
 
 
 def _has_sequel(element: Element, mass: Mapping[Element, int]) -> bool:
-    alike = sum(sibling.label == element.label and mass[sibling] > 0 for sibling in element.parent.children)
-    return alike > 1 and "section" in element.label.split()
+    return sum(sibling.label == element.label and mass[sibling] > 0 for sibling in element.parent.children) > 1
 
 
-def _ancestry(element: Element | None):
+def _ancestry(element: Element | None) -> Iterator[Element]:
     while element:
         yield element
         element = element.parent
 
 
-def _subtree_sums(page: Page, amounts) -> defaultdict:
+def _subtree_sums(page: Page, amounts: Iterable[tuple[Element, int]]) -> dict[Element | None, int]:
     """For each element the sum of the amounts in its branch, and under None that of the page."""
     sums = defaultdict(int)
     for element, amount in amounts:
