@@ -30,8 +30,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         if totals == before or not totals[0]:
             return labels
         before = totals
-        jumped = links.join(labels.toDF("label", "next"), "label", "left").selectExpr("node", "nvl(next, label) AS label")
-        links = jumped.repartition("node").sortWithinPartitions("node").mapInArrow(_contract_batches, LINKS)
+        jumped = links.join(labels.toDF("label", "next"), "label", "left")
+        by_node = jumped.selectExpr("node", "nvl(next, label) AS label").repartition("node")
+        links = by_node.sortWithinPartitions("node").mapInArrow(_contract_batches, LINKS)
 
 
 def contract(pairs: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:

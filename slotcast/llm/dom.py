@@ -18,9 +18,10 @@ _BLOCKS = LAYOUT | HEADINGS | frozenset(
 _IGNORED = frozenset("area base body col embed head html img input link meta param source track wbr".split())
 # Elements whose content a reader does not see as text.
 _UNSEEN = frozenset("audio button canvas datalist iframe noscript object select svg template video".split())
-# The open elements that a start tag ends, beside a paragraph or heading.
-_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
-_ENDED_BY_ANY_BLOCK = HEADINGS | {"p"}
+# The open elements that a block's start tag ends: any paragraph or heading, and the item, cell or row before it.
+_ITEMS = [{"li"}, {"dd", "dt"}, {"td", "th"}]
+_ENDED_ITEMS = {tag: kind for kind in _ITEMS for tag in kind} | {"tr": {"td", "th", "tr"}}
+_ENDS = {tag: HEADINGS | {"p"} | _ENDED_ITEMS.get(tag, set()) for tag in _BLOCKS}
 # More siblings of one kind than this are a list, whose items share one node.
 _MAX_DISTINCT_SIBLINGS = 6
 
@@ -68,7 +69,7 @@ class Page:
         # For each open tag: its name, the block that it is or is in, and whether its content is seen.
         self._open, self._open_count = [("body", self.elements[0], True)], Counter()
         self._pieces, self._link_chars, self._after_break = [], 0, False
-        parts = _MARKUP.split(html.removeprefix("﻿"))
+        parts = _MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))
         for text, closing, tag, attributes in zip(parts[0::5], parts[2::5], parts[3::5], parts[4::5]):
             if text:
                 self._add_text(text)
@@ -82,7 +83,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if self._open[-1][2]:
-            text = unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+            text = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
             self._pieces.append(text)
             self._link_chars += len(text.strip()) if self._open_count.get("a") else 0
             self._after_break = self._after_break and text.isspace()
@@ -96,7 +97,7 @@ class Page:
         elif tag not in _IGNORED and (tag in _BLOCKS or tag == "a" or not attributes.endswith("/")):
             if tag in _BLOCKS and self._open[-1][2]:
                 self._end_block()
-            while tag in _BLOCKS and ((inner := self._open[-1][1].tag) in _ENDED_BY_ANY_BLOCK or inner in _ENDS.get(tag, ())):
+            while (inner := self._open[-1][1].tag) in _ENDS.get(tag, ()):
                 self._close(inner)
             _, element, is_seen = self._open[-1]
             names, is_hidden = _read_attributes(attributes) if attributes and tag != "a" else ("", False)

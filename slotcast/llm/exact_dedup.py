@@ -148,7 +148,8 @@ def _with_shard(rows: DataFrame, shards: int) -> DataFrame:
 
 def _build_filter(shard: pa.Table) -> pa.Table:
     built = FuseFilter.build(shard["key"].to_numpy())
-    return pa.Table.from_pylist([{"shard": shard["shard"][0].as_py(), **built._asdict(), "table": built.table.tobytes()}])
+    stored = built._asdict() | {"table": built.table.tobytes()}
+    return pa.Table.from_pylist([{"shard": shard["shard"][0].as_py(), **stored}])
 
 
 def _passing(incoming: pa.Table, filters: pa.Table) -> pa.Table:
@@ -180,7 +181,7 @@ def _merge_groups(members: DataFrame, links: DataFrame) -> DataFrame:
     earlier = links.selectExpr("known_keeper AS keeper", "known_size AS size", "known_keeper AS origin")
     linked = later.unionByName(earlier).groupBy("keeper", "size").agg(F.min("origin").alias("origin"))
     text = Window.partitionBy("origin")
-    merged = linked.select("keeper", "size", F.max("keeper").over(text).alias("last"), F.sum("size").over(text).alias("total"))
+    merged = linked.withColumns({"last": F.max("keeper").over(text), "total": F.sum("size").over(text)}).drop("origin")
     return salted_join(members, settle(merged), ["keeper", "size"], "size", "row", "left").withColumns(
         {"keeper": F.coalesce("last", "keeper"), "size": F.coalesce("total", "size")}
     )

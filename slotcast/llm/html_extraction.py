@@ -63,9 +63,10 @@ def site_style_trees(pages: DataFrame) -> DataFrame:
     hosted = _by_host(pages).where("host != ''").select("host", "html")
     outlines = hosted.mapInArrow(_outline_pages, f"host string, {_OUTLINE}")
     one_copy = F.min(F.struct("nodes", "layouts", "features")).alias("outline")
-    stories = settle(outlines.groupBy("host", "story").agg(one_copy, F.count("*").alias("copies")).select("*", "outline.*").drop("outline"))
+    stories = outlines.groupBy("host", "story").agg(one_copy, F.count("*").alias("copies"))
+    stories = settle(stories.select("host", "copies", "outline.*"))
     features = stories.select("*", F.posexplode("nodes").alias("k", "node"))
-    uses = features.groupBy("host", "node", F.expr("k < layouts AS is_layout"), F.expr("features[k] AS feature")).count()
+    uses = features.groupBy("host", "node", F.expr("k < layouts AS is_layout"), F.expr("features[k]")).count()
     nodes = uses.groupBy("host", "node").agg(
         F.expr("sum(count) FILTER (WHERE is_layout) AS seen"),
         F.expr("sum(count * ln(count)) FILTER (WHERE is_layout) AS layout_logs"),
@@ -86,7 +87,8 @@ def site_style_trees(pages: DataFrame) -> DataFrame:
 
 def _by_host(pages: DataFrame) -> DataFrame:
     use_small_batches(pages.sparkSession)
-    return pages.select("page_id", "url", host_of(F.col("url")).alias("host"), or_empty("html").cast("binary").alias("html"))
+    html = or_empty("html").cast("binary").alias("html")
+    return pages.select("page_id", "url", host_of(F.col("url")).alias("host"), html)
 
 
 def _parsed(html: pa.Array) -> Iterator[Page]:

@@ -53,7 +53,8 @@ class Salting:
         return dealt.join(repeated, [*self.keys, "_salt"], how).drop("_salt")
 
     def _salted(self, side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(self.hot, F.xxhash64(*self.keys) == F.col("_hot"), "left").select(*side.columns, salt.alias("_salt"))
+        with_salts = side.join(self.hot, F.xxhash64(*self.keys) == F.col("_hot"), "left")
+        return with_salts.select(*side.columns, salt.alias("_salt"))
 
 
 def salted_join(

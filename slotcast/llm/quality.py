@@ -1,4 +1,4 @@
-"""A quality classifier: a byte-level convolutional network, fitted on labelled texts and applied where texts are read."""
+"""A quality classifier: a byte-level convolutional network, fitted on labelled texts and run where texts are read."""
 
 from dataclasses import dataclass
 from typing import Self
@@ -83,7 +83,8 @@ class QualityClassifier:
 def _training_sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
     """The labelled texts with the lowest hashes that fit the bounds, however the tables are partitioned."""
     usable = labels.select("doc_id", F.col("quality").cast("double")).where("quality IN (0, 1)")
-    labelled = usable.groupBy("doc_id").agg(F.avg("quality").alias("quality")).join(docs.select("doc_id"), "doc_id", "semi")
+    labelled = usable.groupBy("doc_id").agg(F.avg("quality").alias("quality"))
+    labelled = labelled.join(docs.select("doc_id"), "doc_id", "semi")
     labelled = settle(labelled.withColumn("draw", F.pmod(F.xxhash64("doc_id", F.lit(training.seed)), 2**52) / 2**52))
     # Twice the expected cut-off spares the top-k step nearly all rows.
     likely = labelled.where(F.col("draw") < (2 * training.max_rows + 100) / max(labelled.count(), 1))

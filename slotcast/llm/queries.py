@@ -51,8 +51,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of every document under a recurrent model, and by word counts, with a fifth held out."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(1, 5)
     model = LanguageModel.fit(docs.where(~held_out))
-    train_tokens = F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens")
-    return model.score(docs).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    counts = ["n_tokens", "n_known", F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens")]
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score")
 
 
 def licence_matches(spark: SparkSession, data_dir: str) -> DataFrame:

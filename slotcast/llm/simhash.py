@@ -42,8 +42,9 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int
     labels = connected_components(link_fingerprints(classes.select("fingerprint"), max_distance))
     labelled = classes.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     labelled = settle(labelled.withColumn("label", F.coalesce("label", "fingerprint")))
-    leaders = settle(labelled.groupBy("label").agg(F.min("first")["row"].alias("leader"), F.count("*").alias("classes")))
-    led = settle(salted_join(labelled, leaders, ["label"], "classes", "fingerprint").select("fingerprint", "rows", "leader"))
+    leaders = labelled.groupBy("label").agg(F.min("first")["row"].alias("leader"), F.count("*").alias("classes"))
+    led = salted_join(labelled, settle(leaders), ["label"], "classes", "fingerprint")
+    led = settle(led.select("fingerprint", "rows", "leader"))
     return salted_join(rows, led, ["fingerprint"], "rows", "row").selectExpr(
         "row.doc_id", "fingerprint", "leader.doc_id AS component_id", "row = leader AS kept", "row"
     )

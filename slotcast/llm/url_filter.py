@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotcast.functions.amounts import total
 from slotcast.llm.corpus import lower_ascii, or_empty
 from slotcast.llm.joins import Salting, salted_join, settle
 from slotcast.llm.urls import host_of, linked_hosts, path_of
@@ -47,7 +48,8 @@ def filter_urls(
     ruled = settle(apply_rules(pages, rules))
     counts = [F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in ["allow", "block"]]
     hosts = settle(ruled.groupBy("host").agg(F.count("*").alias("pages"), *counts))
-    known = hosts.selectExpr("host", "CASE WHEN 2 * allow > pages THEN 'allow' WHEN 2 * block > pages THEN 'block' END AS verdict")
+    majority = "CASE WHEN 2 * allow > pages THEN 'allow' WHEN 2 * block > pages THEN 'block' END"
+    known = hosts.selectExpr("host", f"{majority} AS verdict")
     if seeds is not None:
         known = known.union(seeds.select(lower_ascii(F.col("host")), "verdict"))
     scores = propagate(host_links(pages), known, propagation)
@@ -69,8 +71,9 @@ def apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     urls = settle(pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path")))
     suffixes = F.explode(F.array_distinct(F.array(*(F.substring_index("host", ".", -k) for k in range(1, depth + 1)))))
     hosts = urls.groupBy("host").agg(F.count("*").alias("pages")).withColumn("suffix", suffixes)
-    ranked = rules.selectExpr("suffix", "struct(length(suffix || path), verdict, suffix || path AS rule, path) AS ranked")
-    by_host = settle(hosts.join(ranked, "suffix", "left").groupBy("host", "pages").agg(F.collect_set("ranked").alias("rules")))
+    ranked = F.expr("struct(length(suffix || path), verdict, suffix || path AS rule, path) AS ranked")
+    candidates = hosts.join(rules.select("suffix", ranked), "suffix", "left")
+    by_host = settle(candidates.groupBy("host", "pages").agg(F.collect_set("ranked").alias("rules")))
     best = F.array_max(F.filter("rules", lambda rule: F.startswith(F.col("path"), rule["path"]))).alias("best")
     with_rules = salted_join(urls, by_host, ["host"], "pages", F.struct("page_id", "path"))
     return with_rules.select(*urls.columns, best).select(*urls.columns, "best.rule", "best.verdict")
@@ -97,9 +100,10 @@ def propagate(links: DataFrame, seeds: DataFrame, propagation: Propagation = Pro
     start = seeds.where("verdict IN ('allow', 'block') AND host != ''").select(*key).distinct()
     waves = [settle(start.withColumn("mass", F.lit(1 - propagation.damping)))]
     passed_on = F.sum(propagation.damping * F.col("mass") / F.col("degree")).alias("mass")
-    while len(waves) <= propagation.max_steps and (waves[-1].agg(F.sum("mass")).first()[0] or 0) > propagation.tolerance:
+    for _ in range(propagation.max_steps):
+        if waves[-1].agg(total("mass")).first()[0] <= propagation.tolerance:
+            break
         arrived = salting.join(edges, waves[-1], "next").groupBy("verdict", F.col("next").alias("host"))
         waves.append(settle(arrived.agg(passed_on)))
-    return reduce(DataFrame.unionByName, waves).groupBy("host").agg(
-        F.expr("sum(if(verdict = 'allow', mass, 0)) AS trust"), F.expr("sum(if(verdict = 'block', mass, 0)) AS distrust")
-    )
+    trust, distrust = (total(F.when(F.col("verdict") == verdict, F.col("mass"))) for verdict in ["allow", "block"])
+    return reduce(DataFrame.unionByName, waves).groupBy("host").agg(trust.alias("trust"), distrust.alias("distrust"))
