@@ -7,7 +7,6 @@ row with a null id is judged by its text like any other, and an empty table give
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from slotcast.llm import bpe, decontamination, exact_dedup, queries, simhash
 from slotcast.llm.corpus import read_table
@@ -35,10 +34,9 @@ def drop_benchmark_overlaps(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """`doc_id, n_tokens, ids, decoded_sha256` for each row, the last being the digest of what its ids decode to."""
+    """Give each row's `doc_id` its token `ids`, their number, and digests of them and of the text they decode to."""
     codec = bpe.load_codec(spark, queries.default_tokenizer())
-    decoded = F.sha2(bpe.decoded(F.col("ids"), codec), 256).alias("decoded_sha256")
-    return bpe.encode(docs, codec).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", decoded)
+    return bpe.digest_round_trip(bpe.encode(docs, codec), codec, keep_ids=True)
 
 
 STAGES = [

@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pathlib import Path
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,14 +22,14 @@ from slotcast.llm.joins import attach, divide, salted_join, settle
 _DIGEST_BYTES = 16
 
 
-def load_codec(spark: SparkSession, tokenizer_path: str) -> Codec:
+def load_codec(spark: SparkSession, tokenizer_path: str) -> Broadcast[Codec]:
     """Read a `tokenizers` JSON file, from this machine or from shared storage, and make it available to all tasks."""
     local = Path(tokenizer_path)
     definition = local.read_text("utf-8") if local.is_file() else spark.read.text(tokenizer_path, True).first().value
-    return Codec(spark.sparkContext.broadcast(definition))
+    return spark.sparkContext.broadcast(Codec(definition))
 
 
-def encode(docs: DataFrame, codec: Codec) -> DataFrame:
+def encode(docs: DataFrame, codec: Broadcast[Codec]) -> DataFrame:
     """`doc_id, ids`: the tokens of each whole text, without added special tokens, truncation or padding.
 
     There is one row per input row, null and repeated ids included, and none for an empty table. Null and empty
@@ -42,8 +43,9 @@ def encode(docs: DataFrame, codec: Codec) -> DataFrame:
         chunked = cut_texts(batch)
         ids = {chunk: known.get(_digest(chunk)) if known else None for chunks in chunked for chunk in chunks}
         private = [chunk for chunk, found in ids.items() if found is None]
-        ids.update(zip(private, codec.encode(private)))
-        return codec.unpack(codec.join(chunked, [[ids[chunk] for chunk in chunks] for chunks in chunked]))
+        ids.update(zip(private, codec.value.encode(private)))
+        encoded = [[ids[chunk] for chunk in chunks] for chunks in chunked]
+        return codec.value.unpack(codec.value.join(chunked, encoded))
 
     documents = texts(docs)
     uses = settle(documents.select("row", F.explode(_distinct_chunks(_digest)).alias("digest")))
@@ -52,12 +54,12 @@ def encode(docs: DataFrame, codec: Codec) -> DataFrame:
     return attach(documents, by_row, "row").select("doc_id", encode_texts("text", "shared").alias("ids"))
 
 
-def encode_shared_chunks(documents: DataFrame, uses: DataFrame, codec: Codec) -> DataFrame:
+def encode_shared_chunks(documents: DataFrame, uses: DataFrame, codec: Broadcast[Codec]) -> DataFrame:
     """`digest, uses, ids` for each chunk that more than one row uses."""
 
     @F.arrow_udf("binary")
     def encode_chunks(batch: pa.Array) -> pa.Array:
-        return pa.array(codec.encode(batch.to_pylist()), pa.binary())
+        return pa.array(codec.value.encode(batch.to_pylist()), pa.binary())
 
     shared = settle(uses.groupBy("digest").agg(F.count("*").alias("uses"), F.min("row").alias("row")).where("uses > 1"))
     owners, _ = divide(documents, shared, "row")
@@ -67,34 +69,36 @@ def encode_shared_chunks(documents: DataFrame, uses: DataFrame, codec: Codec) ->
     return settle(once.select("digest", "uses", encode_chunks("chunk").alias("ids")))
 
 
-def decode(encoded: DataFrame, codec: Codec) -> DataFrame:
-    """`doc_id, text` for each row of `doc_id, ids`."""
-    use_small_batches(encoded.sparkSession)
-    return encoded.select("doc_id", decoded(F.col("ids"), codec).alias("text"))
-
+def decode(encoded: DataFrame, codec: Broadcast[Codec]) -> DataFrame:
+    """`doc_id, text` for each row of `doc_id, ids`, with special tokens.
 
-def decoded(ids: Column, codec: Codec) -> Column:
-    """The text of a list of ids, special tokens included. Null gives the empty text, and unknown ids are skipped."""
+    A null or empty list gives the empty text, and null and unknown ids are skipped. Other columns are ignored.
+    """
 
     @F.arrow_udf("string")
     def decode_ids(batch: pa.Array) -> pa.Array:
-        return codec.decode(batch)
+        return codec.value.decode(batch)
 
-    return decode_ids(ids)
+    use_small_batches(encoded.sparkSession)
+    return encoded.select("doc_id", decode_ids("ids").alias("text"))
 
 
-def digest_round_trip(encoded: DataFrame, codec: Codec) -> DataFrame:
-    """`doc_id, n_tokens, ids_sha256, decoded_sha256`, by which two tokenized corpora can be compared.
+def digest_round_trip(encoded: DataFrame, codec: Broadcast[Codec], keep_ids: bool = False) -> DataFrame:
+    """`doc_id, n_tokens, ids_sha256, decoded_sha256` for the result of `encode`, and its `ids` if wanted.
 
-    Ids are hashed as little-endian unsigned 32-bit integers, and their decoded text as UTF-8.
+    Two tokenized corpora can be compared by these. Ids are hashed as little-endian unsigned 32-bit integers, and
+    their decoded text as UTF-8. Spark runs this in the Python worker that encodes.
     """
+    fields = "n_tokens: long, ids_sha256: string, decoded_sha256: string" + ", ids: array<int>" * keep_ids
 
-    @F.arrow_udf("struct<n_tokens: long, ids_sha256: string, decoded_sha256: string>")
+    @F.arrow_udf(f"struct<{fields}>")
     def digests(batch: pa.Array) -> pa.Array:
-        of_ids = [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in batch]
-        of_texts = [hashlib.sha256(text.as_buffer()).hexdigest() for text in codec.decode(batch)]
-        columns = [batch.value_lengths().cast(pa.int64()), pa.array(of_ids), pa.array(of_texts)]
-        return pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256"])
+        columns = {
+            "n_tokens": batch.value_lengths().cast(pa.int64()),
+            "ids_sha256": [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in batch],
+            "decoded_sha256": [hashlib.sha256(text.as_buffer()).hexdigest() for text in codec.value.decode(batch)],
+        }
+        return pa.record_batch(columns | {"ids": batch} if keep_ids else columns).to_struct_array()
 
     return encoded.select("doc_id", digests("ids").alias("digests")).select("doc_id", "digests.*")
 

@@ -1,30 +1,34 @@
-"""A task's tokenizer: it encodes batches of chunks, repairs the joins between them, and decodes."""
+"""A worker's tokenizer: it encodes batches of chunks, repairs the joins between them, and decodes."""
 
+import math
 import os
 import re
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import pairwise
+from itertools import batched, filterfalse, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from slotcast.llm.arrays import cut_bytes, flat_bytes, offsets_of
 
-# A task forgets the ids of the words that it has seen once they take about so much memory.
-MEMO_BYTES = 64 * 1024**2
+# A worker remembers the ids of at most so many words, none longer than this.
+MEMO_WORDS, MEMO_WORD_BYTES = 600_000, 32
 # The first attempt to repair a join re-encodes at least so many bytes on either side.
 FIRST_REACH = 12
 
-_BYTES_PER_MEMO_ENTRY = 120
-# A word starts with a space that follows a character which is not white space in any script.
-_WORD_START = re.compile(rb" (?:(?<=[!-~] )|(?<=[\xc3-\xdf][\x80-\xbf] ))")
-# Text on which a tokenizer shows whether it treats words one by one.
-_PROBE = "It's a  test, 12 34 . \n (Ünï é ́x) ΟΣ Σ\t y  ".encode()
+# Independent words are encoded so many at a time as one text, with this rare word between them.
+_WORDS_PER_CALL, _SEPARATOR = 250, b" ^"
+# A word starts with a space or line feed after a character that is not white space in any script, or with a full
+# stop or comma after an ASCII letter.
+_WORD_START = re.compile(rb"[ \n](?:(?<=[!-~].)|(?<=[\xc3-\xdf]..))|[.,](?<=[A-Za-z].)", re.DOTALL)
+# A word that stays the same word between two separators.
+_SEPARABLE = re.compile(rb"[ \n][^^]*+(?:(?<=[!-~])|(?<=[\xc3-\xdf].))", re.DOTALL)
+# Text on which a tokenizer shows whether it treats such words one by one.
+_PROBE = "It's a  test, e.g.'s 12 34 . \n (Ünï é \N{COMBINING ACUTE ACCENT}x).\n\nΟΣ Σ\nx,y...\t z  ".encode()
 
 
 class _Patch(NamedTuple):
@@ -38,15 +42,14 @@ class _Patch(NamedTuple):
 class Codec:
     """Texts are UTF-8, and ids are packed into bytes of `id_type`, so that both can be sliced and compared cheaply."""
 
-    def __init__(self, definition: Broadcast):
+    def __init__(self, definition: str):
         self._definition = definition
         self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition.value)
+        tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
@@ -108,7 +111,7 @@ class Codec:
         """Whether the tokenizer splits where words start, so that a word has the same ids wherever it stands."""
         tokenizer = self.tokenizer
         added = tokenizer.get_added_tokens_decoder().values()
-        if tokenizer.pre_tokenizer is None or any(token.rstrip or " " in token.content for token in added):
+        if tokenizer.pre_tokenizer is None or any(map(_spans_words, added)):
             return False
 
         def pieces(text: bytes) -> list[str]:
@@ -132,17 +135,32 @@ class Codec:
         is_start[offsets] = True
         starts = np.flatnonzero(is_start)
         words = cut_bytes(data, starts).dictionary_encode()
-        ids, id_offsets = flat_bytes(self._remembered(words.dictionary.to_numpy(zero_copy_only=False)).take(words.indices))
+        by_word = self._remembered(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids, id_offsets = flat_bytes(by_word.take(words.indices))
         return cut_bytes(ids, id_offsets[np.searchsorted(starts, offsets)]).to_pylist()
 
     def _remembered(self, words: Sequence[bytes]) -> pa.Array:
-        if self._memo_bytes > MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        new = [word for word in words if word not in self._memo]
-        encoded = self._encode_whole(new)
-        self._memo.update(zip(new, encoded))
-        self._memo_bytes += _BYTES_PER_MEMO_ENTRY * len(new) + sum(map(len, new)) + sum(map(len, encoded))
-        return pa.array([self._memo[word] for word in words], pa.large_binary())
+        if len(self._memo) > MEMO_WORDS:
+            # The words that were met first are the commonest.
+            self._memo = dict(islice(self._memo.items(), 2 * MEMO_WORDS // 3))
+        new = list(filterfalse(self._memo.__contains__, words))
+        separable = list(filter(_SEPARABLE.fullmatch, new))
+        self._memo.update(zip(separable, self._encode_separable(separable)))
+        others = list(filterfalse(self._memo.__contains__, new))
+        self._memo.update(zip(others, self._encode_whole(others)))
+        encoded = pa.array(list(map(self._memo.get, words)), pa.large_binary())
+        for word in [word for word in new if len(word) > MEMO_WORD_BYTES]:
+            del self._memo[word]
+        return encoded
+
+    def _encode_separable(self, words: Sequence[bytes]) -> list[bytes]:
+        """Like `_encode_whole`, with far fewer calls. Should a separator's bytes turn up elsewhere, it falls back."""
+        (separator,), encoded = self._encode_whole([_SEPARATOR]), []
+        for block in batched(words, _WORDS_PER_CALL):
+            parts = self._encode_whole([_SEPARATOR.join(block)])[0].split(separator) if separator else []
+            is_aligned = len(parts) == len(block) and math.gcd(*map(len, parts)) % self.id_type.itemsize == 0
+            encoded += parts if is_aligned else self._encode_whole(block)
+        return encoded
 
     def _agree(self, left: bytes, right: bytes, tail: bytes, both: bytes, head: bytes) -> bool:
         """Whether the window's halves have the ids that they have in their chunks, and its outermost ids stay."""
@@ -151,11 +169,18 @@ class Codec:
         return edges_stay and left.endswith(tail) and right.startswith(head)
 
 
+def _spans_words(token: AddedToken) -> bool:
+    return token.rstrip or any(character in token.content for character in " \n.,")
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Where `_WORD_START` matches, for every position up to and including the end."""
     around = np.concatenate([np.zeros(2, np.uint8), data, np.zeros(1, np.uint8)])
     second_last, last, current = around[:-2], around[1:-1], around[2:]
-    return (current == 0x20) & ((last >= 0x21) & (last <= 0x7E) | (second_last >= 0xC3) & (second_last <= 0xDF))
+    after_visible = (last >= ord("!")) & (last <= ord("~")) | (second_last >= 0xC3) & (second_last <= 0xDF)
+    after_letter = (last | 0x20 >= ord("a")) & (last | 0x20 <= ord("z"))
+    is_space, is_stop = ((current == one) | (current == other) for one, other in [b" \n", b".,"])
+    return is_space & after_visible | is_stop & after_letter
 
 
 def _window(left: bytes, right: bytes, reach: int) -> tuple[bytes, bytes] | None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from slotcast.session import set_if_unset
 
 # Python workers hold several times a batch's size while they work on it, and documents vary widely in length.
-_TEXT_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 1024**2)}
+_TEXT_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(1024**2)}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
