@@ -169,7 +169,7 @@ def _id_ranges(docs: DataFrame, count: int) -> list[DataFrame]:
     """All rows in up to `count` parts of similar size, by filters that reach the scan."""
     parts, rest = [], docs
     for bound in sorted(set(docs.approxQuantile("doc_id", [k / count for k in range(1, count)], 0.01))):
-        bound = F.lit(bound).try_cast("long")
+        bound = min(int(bound), 2**63 - 1)
         parts.append(rest.where(F.col("doc_id").isNull() | (F.col("doc_id") <= bound)))
         rest = docs.where(F.col("doc_id") > bound)
     return [*parts, rest]
