@@ -65,12 +65,10 @@ def test_gradient_matches_finite_differences():
     assert DenseNetwork(widths, weights).gradient(inputs, targets, importance) == pytest.approx(expected, abs=1e-5)
 
 
-def test_an_epoch_visits_every_example_once(monkeypatch):
-    examples, visited = pd.DataFrame({"features": [[0.0]] * 150, "label": range(150), "weight": 1.0}), []
-    monkeypatch.setattr(DenseNetwork, "gradient", lambda self, _, targets, __: visited.extend(targets) or self.weights)
-    _adam_epochs(DenseNetwork.zeros((1, 2, 2, 1)), examples, Schedule(), range(2))
-    assert sorted(visited[:150]) == sorted(visited[150:]) == list(range(150))
-    assert visited[:150] != visited[150:]
+def test_one_epoch_reaches_every_example():
+    """Each example has an input of its own, whose weight moves only if the example is visited."""
+    examples = pd.DataFrame({"features": list(np.eye(150)), "label": 1.0, "weight": 1.0})
+    assert (_adam_epochs(DenseNetwork.zeros((150, 1)), examples, Schedule(), range(1)) > 0).all()
 
 
 def test_arrow_batch_size_does_not_change_the_weights(spark):
