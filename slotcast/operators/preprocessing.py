@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from slotcast.functions.names import column_named
 from slotcast.operators.ordering import with_position
 from slotcast.operators.scaling import Scaler, numeric_columns
 from slotcast.sources.storage import read_record, stage, store, write_record
@@ -34,7 +35,7 @@ class Preprocessor:
         strings = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
         inputs = _numeric_inputs(numbers)
         scaler = Scaler.fit(rows.withColumns(inputs), list(inputs)) if inputs else Scaler({})
-        values = F.posexplode(F.array(*map(_column, strings)).cast("array<string>")).alias("column_no", "value")
+        values = F.posexplode(F.array(*map(column_named, strings)).cast("array<string>")).alias("column_no", "value")
         ranked = with_position(rows.select(values).where("value IS NOT NULL").distinct(), ["column_no", "value"])
         column = F.lit(strings).cast("array<string>")[F.col("column_no")].alias("column")
         position = (F.col("position") - 1 + len(numbers)).cast("int").alias("position")
@@ -50,10 +51,10 @@ class Preprocessor:
         for number, name in enumerate(self.strings):
             positions.append(f"_position_{number}")
             known = self.vocabulary.where(F.col("column") == name).select("value", "position")
-            encoded = encoded.join(known.toDF("_value", positions[-1]), _column(name) == F.col("_value"), "left")
+            encoded = encoded.join(known.toDF("_value", positions[-1]), column_named(name) == F.col("_value"), "left")
             encoded = encoded.drop("_value")
         return encoded.select(
-            *map(_column, rows.columns),
+            *map(column_named, rows.columns),
             self.scaler.features().cast("array<double>").alias("scaled"),
             F.array_compact(F.array(*positions).cast("array<int>")).alias("hot_positions"),
             F.lit(self.width).cast("int").alias("width"),
@@ -73,11 +74,6 @@ class Preprocessor:
         return cls(numbers, record["strings"], scaler, spark.read.parquet(f"{path}/vocabulary"), record["width"])
 
 
-def _column(name: str) -> Column:
-    """The column of exactly this name, even if that has dots or spaces."""
-    return F.col(f"`{name.replace('`', '``')}`")
-
-
 def _numeric_inputs(numbers: Sequence[str]) -> dict[str, Column]:
     """The numeric columns under plain names, with NaN as null."""
-    return {f"_number_{k}": F.nanvl(_column(name).cast("double"), F.lit(None)) for k, name in enumerate(numbers)}
+    return {f"_number_{k}": F.nanvl(column_named(name).cast("double"), F.lit(None)) for k, name in enumerate(numbers)}

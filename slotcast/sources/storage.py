@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from slotcast.functions.names import column_named
+
 log = logging.getLogger(__name__)
 
 _staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
@@ -118,7 +120,7 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     """The Parquet table at `path`; empty if it has not been written yet."""
     if not exists(spark, path):
         return small_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return spark.read.schema(schema).parquet(path).select(*map(column_named, schema.names))
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
