@@ -1,5 +1,6 @@
 """Cutting one page down to its main text, given what its site's style tree says about each node."""
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
@@ -14,6 +15,8 @@ ATTENUATION = 0.9
 # comments differ on every page, so entropy alone would rate them like an article.
 DECLARED_NOISE = 0.1
 
+# Less text than this after a title may be just a byline.
+_LEAST_ARTICLE_CHARS = 100
 # The tags, and the words in ids, classes and roles, by which a branch does so.
 _NOISE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _NOISE_NAMES = frozenset(
@@ -54,6 +57,8 @@ def main_text(page: Page, site: Mapping[int, NodeImportance], threshold: float)
     """
     noise = _declared_noise(page)
     rated = [(block, site.get(block.element.node, _UNIQUE).content * _trust(block, noise)) for block in page.blocks]
+    appended = _appended_boxes(page, rated, threshold)
+    rated = [(block, importance) for block, importance in rated if block.element not in appended]
     important = [block for block, importance in rated if importance >= threshold]
     if not important:
         return ""
@@ -69,6 +74,26 @@ def main_text(page: Page, site: Mapping[int, NodeImportance], threshold: float)
     return "\n\n".join(block.text for block, importance in rated if block.element in kept and importance >= threshold)
 
 
+def _appended_boxes(page: Page, rated: Iterable[tuple[Block, float]], threshold: float) -> set[Element]:
+    """The elements in boxes that follow the title and some text, and open with a heading of the site's template.
+
+    Such a box is the site's own section, for comments or teasers, however much the rest of it varies.
+    """
+    appended, since_title = set(), -math.inf
+    for (element, text, _), importance in rated:
+        if importance >= threshold:
+            since_title = 0 if element.tag == "h1" else since_title + len(text)
+        elif since_title >= _LEAST_ARTICLE_CHARS and element.tag in _SUBHEADINGS:
+            box = element.parent
+            is_chapter = box.tag == "section" and sum(other.label == box.label for other in box.parent.children) > 1
+            if box.tag in _BOXES and box.children[0] is element and not is_chapter:
+                appended.add(box)
+    for element in page.elements if appended else []:
+        if element.parent in appended:
+            appended.add(element)
+    return appended
+
+
 def _branch_importance(
     page: Page, site: Mapping[int, NodeImportance], rated: Iterable[tuple[Block, float]]
 ) -> dict[Element, float]:
