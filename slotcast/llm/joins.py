@@ -60,7 +60,12 @@ class Salting:
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], weight: str, spread_by: str | Column, how: str = "inner"
 ) -> DataFrame:
-    """Join `rows` to a stored `table` that has one row per key and tells in `weight` how many rows have that key."""
+    """Join `rows` to a stored `table` that has one row per key and tells in `weight` how many rows have that key.
+
+    A table within the session's broadcast threshold needs no salt, since `rows` are then not shuffled at all.
+    """
+    if _fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
     return Salting.of(table, keys, weight).join(rows, table, spread_by, how)
 
 
@@ -106,3 +111,9 @@ def most_frequent(counts: DataFrame, count: str, limit: int) -> DataFrame:
         if taken > limit:
             return counts.where(step > level)
     return counts
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    """The planner's own test, which it could not apply to the table once that is salted."""
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
