@@ -1,10 +1,11 @@
 """Removing lines that repeat, or nearly repeat, an earlier line anywhere in the corpus, in Spark SQL alone.
 
-Lines travel as outlines of about a hundred bytes. Equal sets of words are merged before the similarity join, and
-full sets are fetched only for lines that pass its filters.
+Lines travel as outlines of about a hundred bytes. Equal lines are merged before the similarity join, and words
+are fetched again only for lines that pass its filters.
 """
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +52,8 @@ def find_repeated_lines(documents: DataFrame, min_jaccard: float) -> DataFrame:
     lines = lines.select(F.struct("row", "line_no").alias("place"), "line").where(F.col("line").rlike(r"\S"))
     rarity = _rarity(lines)
 
-    outlines = settle(_with_tokens(lines, rarity).select("place", *join.outline()))
+    hashed = lines.select("place", F.xxhash64("line").alias("set_hash"), _words().alias("members"))
+    outlines = settle(_with_tokens(hashed, rarity).select("place", "set_hash", *join.outline()))
     first = [F.min("place").alias("first"), F.first("prefix").alias("prefix"), F.count("*").alias("lines")]
     distinct = settle(outlines.groupBy(*IDENTITY).agg(*first))
     repeated = distinct.where("lines > 1").drop("prefix")
@@ -59,25 +61,32 @@ def find_repeated_lines(documents: DataFrame, min_jaccard: float) -> DataFrame:
 
     wanted = settle(distinct.join(join.suspects(distinct), "set_hash").select(F.col("first").alias("place")))
     fetched = divide(lines, wanted, "place")[0].join(wanted, "place", "left_semi")
-    similar = join.with_earlier_match(_with_tokens(fetched, rarity))
+    similar = join.with_earlier_match(_with_tokens(fetched.withColumn("members", _words()), rarity))
     return equal.select("place.*").union(similar.select("place.*"))
 
 
+def _pieces() -> Column:
+    """The line's words and the empty strings between adjacent spaces. Splitting at one character needs no regex."""
+    spaced = reduce(lambda line, space: F.replace(line, F.lit(space), F.lit(" ")), "\t\x0b\x0c\r", F.col("line"))
+    return F.split(F.lower(spaced), " ")
+
+
 def _words() -> Column:
-    return F.array_remove(F.split(F.lower("line"), r"\s"), "")
+    return F.array_except(_pieces(), F.array(F.lit("")))
 
 
 def _rarity(lines: DataFrame) -> Column:
-    """An array that gives each slot a level from 0 to 127, which grows with the logarithm of its count."""
-    slots = lines.select(F.explode(_words()).alias("word")).selectExpr(f"xxhash64(word) & {RARITY_SLOTS - 1} AS slot")
-    every_slot = lines.sparkSession.range(RARITY_SLOTS).toDF("slot")
-    levels = slots.union(every_slot).groupBy("slot").agg(F.expr("least(floor(3 * log2(count(*))), 127) AS level"))
-    table = levels.selectExpr("transform(sort_array(collect_list(slot * 128 + level)), both -> tinyint(both % 128)) AS levels")
-    return settle(table).scalar()
+    """An array that gives each slot a level from 0 to 31, which grows with the logarithm of its count."""
+    slots = lines.select(F.explode(_pieces()).alias("word")).selectExpr(f"hash(word) & {RARITY_SLOTS - 1} AS slot")
+    every_slot = lines.sparkSession.range(RARITY_SLOTS).selectExpr("int(id)")
+    counted = slots.union(every_slot).groupBy("slot").agg(F.floor(2 * F.log2(F.count("*"))).alias("steps"))
+    table = counted.selectExpr("sort_array(collect_list(slot * 128 + steps)) AS slots", "min(steps) AS fewest")
+    levels = "transform(slots, both -> tinyint(least(both % 128 - fewest, 31))) AS levels"
+    return settle(table.selectExpr(levels)).scalar()
 
 
 def _with_tokens(lines: DataFrame, rarity: Column) -> DataFrame:
-    """`place, tokens`: a line's distinct words, rarest first, each as its level followed by 56 bits of its hash."""
-    token = f"shiftleft(bigint(rarity[int(code & {RARITY_SLOTS - 1})]), 56) | shiftrightunsigned(code, 8)"
-    hashed = lines.select("place", rarity.alias("rarity"), F.transform(_words(), lambda word: F.xxhash64(word)).alias("codes"))
-    return hashed.selectExpr("place", f"sort_array(transform(array_distinct(codes), code -> nvl({token}, 0))) AS tokens")
+    """Add `tokens`: the `members`, rarest first, each as its level followed by 26 bits of its hash."""
+    token = f"shiftleft(get(rarity, code & {RARITY_SLOTS - 1}), 26) | shiftrightunsigned(code, 6)"
+    tokens = f"sort_array(transform(transform(members, word -> hash(word)), code -> nvl({token}, 0))) AS tokens"
+    return lines.withColumn("rarity", rarity).selectExpr(*lines.columns, tokens)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from slotcast.llm.joins import divide, salted_join, settle
 
-# What `SetJoin.outline` makes of a set. Together, the first four identify it.
+# The columns of an outline that identify its set: a hash that the caller gives, and what the filters compare.
 IDENTITY = ["set_hash", "size", "low_bits", "high_bits"]
 # Buckets with about so many sets skip the first screening, which would hold each in one task.
 CROWDED_BUCKET = 20_000
@@ -31,40 +31,38 @@ class SetJoin:
     threshold: Fraction
 
     def outline(self) -> list[Column]:
-        """What the filters need of a sorted array of `tokens`: `IDENTITY` and the `prefix`.
+        """What the filters need of `tokens`, a set's members as sorted integers. Two members may share an integer.
 
         Each token flips one of 128 bits, so sets differ in at least as many tokens as bits (Sandes et al. 2020).
         """
-        flips = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({} & 1, int(token & 63)))"
-        prefix = f"slice(tokens, 1, int(size(tokens) - {self._least_overlap('size(tokens)')} + 1))"
+        flips = "aggregate(tokens, 0L, (bits, token) -> if(token & 64 = {}, bits ^ shiftleft(1L, token), bits))"
         return [
-            F.xxhash64("tokens").alias("set_hash"),
             F.size("tokens").alias("size"),
-            F.expr(flips.format("shiftright(token, 6)")).alias("low_bits"),
-            F.expr(flips.format("shiftright(~token, 6)")).alias("high_bits"),
-            F.expr(f"transform({prefix}, token -> hash(token))").alias("prefix"),
+            F.expr(flips.format(0)).alias("low_bits"),
+            F.expr(flips.format(64)).alias("high_bits"),
+            F.expr(f"slice(tokens, 1, int(size(tokens) - {self._least_overlap('size(tokens)')} + 1)) AS prefix"),
         ]
 
     def suspects(self, outlines: DataFrame) -> DataFrame:
-        """The `set_hash` of the distinct sets that pass all filters with some other, so of both sides of every match."""
+        """The `set_hash` of the sets that pass all filters with some other, and so of both sides of every match."""
         sample = self._entries(outlines.where(F.pmod("set_hash", CROWD_SAMPLE) == 0))
         crowded = settle(sample.groupBy("bucket").count().where(F.col("count") * CROWD_SAMPLE >= CROWDED_BUCKET))
-        in_crowds, entries = divide(self._entries(outlines).select("bucket", "rest", *IDENTITY), crowded, "bucket")
+        in_crowds, entries = divide(self._entries(outlines).select("bucket", "position", *IDENTITY), crowded, "bucket")
         plausible = F.expr(f"{self._filters()} AND a.set_hash != b.set_hash")
         screened = entries.alias("a").join(entries.alias("b"), plausible, "left_semi")
         return screened.unionByName(in_crowds).select("set_hash").distinct()
 
     def with_earlier_match(self, sets: DataFrame) -> DataFrame:
-        """The `place` of each distinct set (`place, tokens`) that matches one with a smaller place.
+        """The `place` of each set (`place, members, tokens`) that matches one with a smaller place.
 
         In a large bucket, sets first meet a few random members and verify the most promising. Only those still
         without a match go on to meet many more, and in the end all.
         """
-        sets = settle(sets.select("place", "tokens", *self.outline(), F.monotonically_increasing_id().alias("number")))
-        entries = self._entries(sets).select("bucket", "rest", "place", "number", "size", "low_bits", "high_bits")
-        large = settle(entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > FIRST_PARTNERS))
-        entries = pending = settle(salted_join(entries, large, ["bucket"], "crowd", "number", "left").fillna(1, "crowd"))
-        found, partners = [], FIRST_PARTNERS
+        sets = settle(sets.select("place", "members", *self.outline(), F.monotonically_increasing_id().alias("number")))
+        entries = self._entries(sets).select("bucket", "position", "place", "number", "size", "low_bits", "high_bits")
+        large = settle(entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where(f"crowd > {FIRST_PARTNERS}"))
+        entries = settle(salted_join(entries, large, ["bucket"], "crowd", "number", "left").fillna(1, "crowd"))
+        pending, found, partners = entries, [], FIRST_PARTNERS
         while not found or not pending.isEmpty():
             found.append(settle(self._verified(self._candidates(pending, entries, partners), sets)))
             unfinished = F.col("crowd") > partners
@@ -78,23 +76,28 @@ class SetJoin:
         return f"(({size} * {least}L + {whole - 1}) DIV {whole})"
 
     def _entries(self, outlines: DataFrame) -> DataFrame:
-        """Each set once per `bucket`, with the number of tokens from that bucket's token on as `rest`.
+        """Each set once per `bucket`, with the `position` of that bucket's token.
 
         A bucket is a prefix token and a range of overlaps. The overlap that a match needs is the same for both sets,
-        and lies between a set's least overlap and its rest, so sets of very different size never meet.
+        and lies between a set's least overlap and the number of its tokens from this one on. That spans at most two
+        ranges, so sets of very different size never meet.
         """
-        positioned = outlines.select("*", F.posexplode("prefix").alias("position", "token"))
-        ranges = f"sequence(floor(log(1.5D, {self._least_overlap('size')})), floor(log(1.5D, size - position)))"
-        ranged = positioned.selectExpr("*", "size - position AS rest", f"explode({ranges}) AS overlaps")
-        return ranged.withColumn("bucket", F.hash("token", "overlaps"))
+        growth = f"{1.2 / float(self.threshold)}D"
+        lowest = f"floor(log({growth}, {self._least_overlap('size')}))"
+        buckets = "if(size - position < next_range, array(token - range), array(token - range, token - range - 1))"
+        return (
+            outlines.selectExpr("*", f"int({lowest}) AS range", f"floor(pow({growth}, {lowest} + 1)) AS next_range")
+            .selectExpr("*", "posexplode(prefix) AS (position, token)")
+            .selectExpr("*", f"explode({buckets}) AS bucket")
+        )
 
     def _filters(self) -> str:
-        """The length, positional and bitmap filters for entries `a` and `b` of one bucket."""
+        """The bitmap, length and positional filters for entries `a` and `b` of one bucket."""
         least, whole = self.threshold.as_integer_ratio()
         return f"""a.bucket = b.bucket
+            AND {whole + least}L * {_DIFFERING_BITS} <= {whole - least}L * (a.size + b.size)
             AND {whole}L * least(a.size, b.size) >= {least}L * greatest(a.size, b.size)
-            AND {whole + least}L * least(a.rest, b.rest) >= {least}L * (a.size + b.size)
-            AND {whole + least}L * {_DIFFERING_BITS} <= {whole - least}L * (a.size + b.size)"""
+            AND {whole + least}L * least(a.size - a.position, b.size - b.position) >= {least}L * (a.size + b.size)"""
 
     def _candidates(self, pending: DataFrame, entries: DataFrame, partners: int) -> DataFrame:
         """`number, earlier`: all candidates from buckets of up to `partners` sets, and the best from the others."""
@@ -105,9 +108,10 @@ class SetJoin:
 
     def _verified(self, candidates: DataFrame, sets: DataFrame) -> DataFrame:
         least, whole = self.threshold.as_integer_ratio()
-        paired = candidates.join(sets.selectExpr("number AS earlier", "tokens AS others"), "earlier").join(sets, "number")
-        overlap = "size(array_intersect(tokens, others))"
-        matches = paired.where(f"{whole + least}L * {overlap} >= {least}L * (size(tokens) + size(others))")
+        earlier = sets.selectExpr("number AS earlier", "members AS others")
+        paired = candidates.join(earlier, "earlier").join(sets, "number")
+        overlap = "size(array_intersect(members, others))"
+        matches = paired.where(f"{whole + least}L * {overlap} >= {least}L * (size(members) + size(others))")
         return matches.select("number", "place").distinct()
 
 
