@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from slotcast.llm.corpus import texts
 from slotcast.llm.fuse_filter import FuseFilter
-from slotcast.llm.joins import divide, salted_join, settle, survivors
+from slotcast.llm.joins import divide, matching, salted_join, settle, survivors
 from slotcast.session import shuffle_partitions
 from slotcast.sources.storage import read_record, store, write_record
 
@@ -41,16 +41,27 @@ class Batch:
 
     @classmethod
     def of(cls, docs: DataFrame, digest: Digest = sha256) -> Self:
-        """Group by digest first, so that only texts whose digest repeats are moved and compared."""
-        documents = texts(docs).select("row", "text", digest(F.col("text")).alias("digest"))
-        buckets = settle(documents.groupBy("digest").agg(*_keeper_and_size()))
-        repeated = buckets.where("size > 1").select("digest", "size")
-        suspects, _ = divide(documents, repeated, "digest")
-        suspects = settle(salted_join(suspects, repeated, ["digest"], "size", "row", "left_semi"))
-        groups = settle(suspects.groupBy("digest", "text").agg(*_keeper_and_size()))
-        compared = salted_join(suspects, groups, ["digest", "text"], "size", "row").drop("text")
-        single = buckets.where("size = 1").withColumn("row", F.col("keeper"))
-        return cls(documents, single.unionByName(settle(compared)))
+        return cls.of_ranges(docs, [], digest)[0]
+
+    @classmethod
+    def of_ranges(cls, docs: DataFrame, bounds: Sequence[int], digest: Digest = sha256) -> list[Self]:
+        """A batch for the ids up to each bound, null ids in the first, and one for the rest, all in the same scans.
+
+        Rows are grouped by digest first, so that only texts whose digest repeats are moved and compared.
+        """
+        batch = sum((F.coalesce(F.col("doc_id") > bound, F.lit(False)).cast("int") for bound in bounds), F.lit(0))
+        bucket = F.struct(batch.alias("batch"), digest(F.col("text")).alias("digest")).alias("bucket")
+        documents = texts(docs).select("row", "text", bucket)
+        buckets = settle(documents.groupBy("bucket").agg(*_keeper_and_size()))
+        suspects = settle(matching(documents, buckets.where("size > 1"), "bucket", "size", "row"))
+        groups = settle(suspects.groupBy("bucket", "text").agg(*_keeper_and_size()))
+        compared = salted_join(suspects, groups, ["bucket", "text"], "size", "row").drop("text")
+        members = buckets.where("size = 1").withColumn("row", F.col("keeper")).unionByName(compared)
+        members = settle(members.select("bucket.*", "row", "keeper", "size").repartition("row"))
+        return [
+            cls(texts(docs).where(batch == number), members.where(F.col("batch") == number).drop("batch"))
+            for number in range(len(bounds) + 1)
+        ]
 
     @property
     def groups(self) -> DataFrame:
@@ -99,9 +110,11 @@ class Snapshot:
     def copies_in(self, batch: Batch) -> DataFrame:
         """`keeper, size` of the batch's groups whose text is here too, with `known_keeper, known_size` from here."""
         known = self.buckets.selectExpr("digest", "keeper AS known_keeper", "size AS known_size")
-        candidates = settle(self.screen(batch.groups.distinct()).join(known, "digest").drop("digest").distinct())
-        incoming = _with_text(candidates, batch.documents, "keeper")
-        return settle(incoming.intersect(_with_text(candidates, self.documents, "known_keeper")).drop("text"))
+        candidates = settle(self.screen(batch.groups).join(known, "digest").drop("digest").distinct())
+        incoming = divide(batch.documents.selectExpr("row AS keeper", "text"), candidates, "keeper")[0]
+        stored = divide(self.documents.selectExpr("row AS known_keeper", "text"), candidates, "known_keeper")[0]
+        equal = candidates.join(incoming, "keeper").join(stored, ["known_keeper", "text"], "left_semi")
+        return settle(equal.select(*candidates.columns))
 
 
 def find_exact_copies(docs: DataFrame, batches: int = 2, digest: Digest = sha256) -> DataFrame:
@@ -114,7 +127,8 @@ def find_exact_copies(docs: DataFrame, batches: int = 2, digest: Digest = sha256
     are compared whole and unchanged, and null equals empty. A null id is smaller than any other. Repeated rows all
     count in `group_size` and get the same answer. Other columns are ignored.
     """
-    arrivals = [Batch.of(part, digest) for part in _id_ranges(docs, batches)]
+    quantiles = docs.approxQuantile("doc_id", [k / batches for k in range(1, batches)], 0.01)
+    arrivals = Batch.of_ranges(docs, [min(int(bound), 2**63 - 1) for bound in quantiles], digest)
     members = reduce(DataFrame.unionByName, [batch.members for batch in arrivals])
     snapshots = [Snapshot.seal(batch) for batch in arrivals[:-1]]
     links = [snapshot.copies_in(batch) for number, batch in enumerate(arrivals) for snapshot in snapshots[:number]]
@@ -160,21 +174,6 @@ def _passing(incoming: pa.Table, filters: pa.Table) -> pa.Table:
     return incoming.filter(fuse.may_hold(incoming["key"].to_numpy()))
 
 
-def _with_text(candidates: DataFrame, documents: DataFrame, key: str) -> DataFrame:
-    wanted, _ = divide(documents.select(F.col("row").alias(key), "text"), candidates, key)
-    return candidates.join(wanted, key).select(*candidates.columns, "text")
-
-
-def _id_ranges(docs: DataFrame, count: int) -> list[DataFrame]:
-    """All rows in up to `count` parts of similar size, by filters that reach the scan."""
-    parts, rest = [], docs
-    for bound in sorted(set(docs.approxQuantile("doc_id", [k / count for k in range(1, count)], 0.01))):
-        bound = min(int(bound), 2**63 - 1)
-        parts.append(rest.where(F.col("doc_id").isNull() | (F.col("doc_id") <= bound)))
-        rest = docs.where(F.col("doc_id") > bound)
-    return [*parts, rest]
-
-
 def _merge_groups(members: DataFrame, links: DataFrame) -> DataFrame:
     """Unite the groups that one text has in several batches. Each is linked with all those before it."""
     later = links.groupBy("keeper", "size").agg(F.min("known_keeper").alias("origin"))

@@ -81,6 +81,13 @@ def divide(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, Data
     return rows.join(hashes, listed, "left_semi"), rows.join(hashes, listed, "left_anti")
 
 
+def matching(rows: DataFrame, table: DataFrame, key: str, weight: str, spread_by: str) -> DataFrame:
+    """The wide `rows` whose key the stored `table` has; without a shuffle if its keys, digests at most, are few."""
+    if table.count() <= BROADCAST_KEYS // 4:
+        return rows.join(F.broadcast(table.select(key)), key, "left_semi")
+    return salted_join(rows, table, [key], weight, spread_by, "left_semi")
+
+
 def attach(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Left-join wide `rows` to a stored `table` that concerns only some of them."""
     concerned, rest = divide(rows, table, key)
