@@ -6,6 +6,7 @@ Texts come as one stream of symbols in which `END` closes each text and clears t
 lanes that advance side by side, a window at a time, and each lane's state is carried from window to window.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -27,6 +28,8 @@ MAX_LANES = 512
 _UPDATES_PER_STREAM = 128
 # States lie between -1 and 1, so this bound on output weights keeps every exponential finite.
 _MAX_OUTPUT_WEIGHT = 64 / HIDDEN
+_BLOCK_ROWS = 896
+_LN_2 = math.log(2)
 
 
 class _Trace(NamedTuple):
@@ -40,21 +43,9 @@ class _Trace(NamedTuple):
     states: np.ndarray
 
 
-class _Softmax(NamedTuple):
-    """Both softmaxes of a window, with its positions sorted by the class of their target."""
-
-    positions: np.ndarray
-    runs: list[tuple[int, slice]]
-    features: np.ndarray
-    exponentials: np.ndarray
-    totals: np.ndarray
-    chosen: np.ndarray
-    log_probabilities: np.ndarray
-
-
 @dataclass(frozen=True)
 class GRU:
-    """In `weights["output"]`, each class has a matrix for its members and the last picks the class. Biases come last."""
+    """The `output` weights are a matrix per class and then one that picks the class, each with biases last."""
 
     weights: Weights
 
@@ -92,8 +83,8 @@ class GRU:
         result, state = np.empty(len(stream), np.float32), self._blank_state(len(cuts) - 1)
         for positions, valid in _windows(cuts, WINDOW * MAX_LANES):
             states = self._forward(stream[positions - 1], state[:, : positions.shape[1]]).states
-            softmax, state = self._softmax(states, stream[positions], valid), states[-1]
-            result[positions.ravel()[softmax.positions]] = softmax.log_probabilities
+            places, symbols, features = _by_class(states, stream[positions], valid)
+            result[positions.ravel()[places]], state = self._output_layer(features, symbols), states[-1]
         return result
 
     def train(self, stream: np.ndarray, optimizer: Adam, first_rate: float, last_rate: float) -> None:
@@ -115,7 +106,7 @@ class GRU:
     ) -> tuple[Weights, np.ndarray]:
         """The gradient of a window's summed cross-entropy, and the state after it. Arrays are by step and lane."""
         trace = self._forward(inputs, state)
-        d_output, d_states = self._output_gradients(self._softmax(trace.states, targets, valid), inputs.shape)
+        d_output, d_states = self._output_gradients(trace.states, targets, valid)
         d_input, d_recurrent = np.empty_like(trace.gates), np.empty_like(trace.gates)
         d_state, backwards = np.zeros_like(state), np.ascontiguousarray(self.weights["recurrent"].T)
         for step in reversed(range(len(inputs))):
@@ -161,44 +152,56 @@ class GRU:
             state = np.add(candidate, switches[:HIDDEN] * (state - candidate), out=states[step])
         return _Trace(embedded, carried, previous, recurrent, gates, states)
 
-    def _softmax(self, states: np.ndarray, targets: np.ndarray, valid: np.ndarray) -> _Softmax:
-        positions = np.flatnonzero(valid)
-        positions = positions[np.argsort((targets.ravel()[positions] // CLASS_SIZE).astype(np.uint8), kind="stable")]
-        classes, members = np.divmod(targets.ravel()[positions], CLASS_SIZE)
+    def _output_layer(
+        self, features: np.ndarray, symbols: np.ndarray, gradients: tuple[np.ndarray, np.ndarray] | None = None
+    ) -> np.ndarray:
+        """The log-probabilities of symbols that are sorted by class. Adds to the `gradients` by weights and features.
+
+        Each block of rows goes through a softmax and back while it is in the processor's cache.
+        """
+        classes, members = np.divmod(symbols, CLASS_SIZE)
         bounds = np.searchsorted(classes, np.arange(CLASSES + 1)).tolist()
-        runs = [(number, slice(*run)) for number, run in enumerate(pairwise(bounds)) if run[0] < run[1]]
-        features = np.ones((*targets.shape, HIDDEN + 1), states.dtype)
-        features[:, :, :HIDDEN] = states.mT
-        features = features.reshape(-1, HIDDEN + 1).take(positions, axis=0)
-
-        output, logits = self.weights["output"], np.empty((2, len(positions), CLASS_SIZE), states.dtype)
-        for number, run in runs:
-            np.matmul(features[run], output[-1], out=logits[0, run])
-            np.matmul(features[run], output[number], out=logits[1, run])
-        chosen = np.arange(0, logits.size, CLASS_SIZE) + np.concatenate([classes, members])
-        chosen_logits = logits.ravel()[chosen]
-        totals = np.exp(logits, out=logits).reshape(-1, CLASS_SIZE) @ np.ones(CLASS_SIZE, states.dtype)
-        log_probabilities = (chosen_logits - np.log(totals)).reshape(2, -1).sum(axis=0)
-        return _Softmax(positions, runs, features, logits, totals, chosen, log_probabilities)
-
-    def _output_gradients(self, softmax: _Softmax, shape: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        """Gradients by output weights and by states. The division by the totals is done on the narrow side."""
-        output, errors, scale = self.weights["output"], softmax.exponentials, 1 / softmax.totals.reshape(2, -1, 1)
-        errors.ravel()[softmax.chosen] -= softmax.totals
-        scaled, slopes = softmax.features * scale, np.ascontiguousarray(output[:, :-1].mT)
-        d_output, d_features = np.zeros_like(output), np.empty((2, len(softmax.positions), HIDDEN), output.dtype)
-        for number, run in softmax.runs:
-            for level, matrix in enumerate([-1, number]):
-                d_output[matrix] += scaled[level, run].T @ errors[level, run]
-                np.matmul(errors[level, run], slopes[matrix], out=d_features[level, run])
-        d_features *= scale
-        d_states = np.zeros((shape[0] * shape[1], HIDDEN), output.dtype)
-        d_states[softmax.positions] = d_features[0] + d_features[1]
-        return d_output, d_states.reshape(*shape, HIDDEN).mT
+        result, ones = np.zeros(len(symbols), features.dtype), np.ones(CLASS_SIZE, features.dtype)
+        row_starts = np.arange(_BLOCK_ROWS) * CLASS_SIZE
+        # Powers of two are quicker than powers of e.
+        in_bits = self.weights["output"] / _LN_2
+        slopes = np.ascontiguousarray(self.weights["output"][:, :-1].mT) if gradients else None
+        for matrix, (start, end) in enumerate([*pairwise(bounds), (0, len(symbols))]):
+            for first in range(start, end, _BLOCK_ROWS):
+                rows = slice(first, min(first + _BLOCK_ROWS, end))
+                odds = features[rows] @ in_bits[matrix]
+                chosen = row_starts[: len(odds)] + (members if matrix < CLASSES else classes)[rows]
+                logits = odds.take(chosen)
+                totals = np.exp2(odds, out=odds) @ ones
+                result[rows] += logits - np.log2(totals)
+                if gradients:
+                    odds.ravel()[chosen] -= totals
+                    gradients[0][matrix] += (features[rows].T / totals) @ odds
+                    gradients[1][rows] += odds @ slopes[matrix] / totals[:, None]
+        return result * _LN_2
+
+    def _output_gradients(self, states: np.ndarray, targets: np.ndarray, valid: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The gradients by output weights and by states."""
+        places, symbols, features = _by_class(states, targets, valid)
+        d_output, d_features = np.zeros_like(self.weights["output"]), np.zeros((len(places) + 1, HIDDEN), states.dtype)
+        self._output_layer(features, symbols, (d_output, d_features))
+        # Positions beyond the end of their lane take the spare row of zeros.
+        rows = np.full(targets.shape, len(places))
+        rows.put(places, np.arange(len(places)))
+        return d_output, d_features.take(rows, axis=0).mT
+
+
+def _by_class(states: np.ndarray, targets: np.ndarray, valid: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A window's valid places in the order of their targets' classes, those targets, and their states followed by 1."""
+    places = np.flatnonzero(valid)
+    places = places[np.argsort((targets.take(places) // CLASS_SIZE).astype(np.uint8), kind="stable")]
+    features = np.ones((*targets.shape, HIDDEN + 1), states.dtype)
+    features[:, :, :HIDDEN] = states.mT
+    return places, targets.take(places), features.reshape(-1, HIDDEN + 1).take(places, axis=0)
 
 
 def _windows(cuts: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions by step and lane, about `size` at a time, and which are within their lane. Short lanes drop off the end."""
+    """Positions by step and lane, about `size` at a time, and which are within their lane. Finished lanes go."""
     longest_first = np.argsort(-np.diff(cuts), kind="stable")
     starts, lengths = cuts[longest_first], np.diff(cuts)[longest_first]
     done = 0

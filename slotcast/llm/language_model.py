@@ -8,7 +8,7 @@ its smoothed count. Any text therefore has a probability, on the same footing as
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.llm.adam import Adam
-from slotcast.llm.arrays import flat_bytes
+from slotcast.llm.arrays import flat_bytes, offsets_of
 from slotcast.llm.corpus import texts
 from slotcast.llm.gru import END, GRU, SYMBOLS
 from slotcast.llm.joins import most_frequent, settle
@@ -66,7 +66,8 @@ class Vocabulary:
     @classmethod
     def of_counts(cls, counts: DataFrame, common_words: int = COMMON_WORDS) -> Self:
         short = counts.where(F.octet_length("word").between(1, COMMON_WORD_BYTES))
-        common = most_frequent(short, "count", common_words).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+        common = most_frequent(short, "count", common_words).toArrow()
+        common = common.sort_by([("count", "descending"), ("word", "ascending")])
         symbol = F.when(F.col("word") == "", END).otherwise(F.col("ending") + _FIRST_ENDING)
         tokens, distinct = np.zeros((2, SYMBOLS), np.int64)
         for number, *totals in counts.groupBy(symbol).agg(F.sum("count"), F.count("*")).collect():
@@ -88,7 +89,7 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, docs: DataFrame, schedule: Schedule = Schedule(), common_words: int = COMMON_WORDS) -> Self:
-        """Count and learn every token of every row, repeated rows included. An empty table gives a model of no words."""
+        """Count and learn every token of every row, repeated rows included. An empty table gives no known words."""
         training = texts(docs)
         counted = training.select("text").mapInArrow(_count_tokens, "word string, ending int, count long")
         counts = settle(counted.groupBy("word", "ending").agg(F.sum("count").alias("count")))
@@ -115,7 +116,7 @@ class LanguageModel:
         )
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_tally(batch, network, *held.value) for batch in _tokenized(batches))
+            return (_tally(tokens, network, *held.value) for tokens in _tokenized(batches))
 
         id_type = docs.schema["doc_id"].dataType.simpleString()
         tallies = texts(docs).select("doc_id", "text").mapInArrow(tally, f"doc_id {id_type}, {_TALLIES}")
@@ -144,20 +145,43 @@ class LanguageModel:
         return cls(vocabulary, GRU.untrained(vocabulary.symbol_mass).with_flat(np.array(record["weights"])))
 
 
-def _tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Larger batches in which `text` is the list of its tokens."""
-    gathered, size = [], 0
+class _Tokens(NamedTuple):
+    """Many texts as their distinct `words` and, batch by batch, each token's place in those and each text's offset."""
+
+    words: pa.Array
+    codes: list[np.ndarray]
+    offsets: list[np.ndarray]
+    keys: pa.Table
+
+    @classmethod
+    def of(cls, batches: Sequence[pa.RecordBatch]) -> Self:
+        lists = []
+        for batch in batches:
+            text = pc.ascii_lower(pc.ascii_trim_whitespace(batch["text"].cast(pa.string())))
+            # Splitting leaves an empty word after a closing space, and one for an empty text.
+            closed = pc.if_else(pc.equal(text, ""), text, pc.binary_join_element_wise(text, "", " "))
+            lists.append(pc.ascii_split_whitespace(closed))
+        coded = pa.chunked_array([words.flatten() for words in lists]).dictionary_encode().chunks
+        codes, offsets = [chunk.indices.to_numpy() for chunk in coded], [words.offsets.to_numpy() for words in lists]
+        return cls(coded[-1].dictionary, codes, offsets, pa.Table.from_batches(batches).drop_columns("text"))
+
+    def per_token(self, by_word: np.ndarray) -> np.ndarray:
+        return np.concatenate([by_word[codes] for codes in self.codes])
+
+    def per_text(self, by_word: np.ndarray) -> np.ndarray:
+        sums = [np.add.reduceat(by_word[codes], offsets[:-1]) for codes, offsets in zip(self.codes, self.offsets)]
+        return np.concatenate(sums)
+
+
+def _tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[_Tokens]:
+    gathered = []
     for batch in batches:
-        text = pc.ascii_lower(pc.ascii_trim_whitespace(batch["text"].cast(pa.string())))
-        # Splitting leaves an empty word after a closing space, and one for an empty text.
-        closed = pc.if_else(pc.equal(text, ""), text, pc.binary_join_element_wise(text, "", " "))
-        gathered.append(batch.drop_columns("text").append_column("text", pc.ascii_split_whitespace(closed)))
-        size += batch.nbytes
-        if size >= _BYTES_AT_ONCE:
-            batch, gathered, size = pa.concat_batches(gathered), [], 0
-            yield batch
+        gathered.append(batch)
+        if sum(part.nbytes for part in gathered) >= _BYTES_AT_ONCE:
+            tokens, gathered = _Tokens.of(gathered), []
+            yield tokens
     if gathered:
-        yield pa.concat_batches(gathered)
+        yield _Tokens.of(gathered)
 
 
 def _endings(words: pa.Array) -> np.ndarray:
@@ -168,25 +192,26 @@ def _endings(words: pa.Array) -> np.ndarray:
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _tokenized(batches):
-        words, counts = pc.value_counts(batch["text"].flatten()).flatten()
-        yield pa.record_batch({"word": words, "ending": _endings(words), "count": counts})
+    for tokens in _tokenized(batches):
+        counts = np.zeros(len(tokens.words), np.int64)
+        for codes in tokens.codes:
+            np.add.at(counts, codes, 1)
+        yield pa.record_batch({"word": tokens.words, "ending": _endings(tokens.words), "count": counts})
 
 
 def _ranks_and_symbols(words: pa.Array, common_words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each word's place among the common ones, or -1, and the symbol that stands for it."""
     ranks = pc.index_in(words, common_words).fill_null(-1).to_numpy()
-    symbols, is_rare = ranks.astype(np.int16), (ranks < 0) | (ranks >= _FIRST_ENDING)
-    symbols[is_rare] = _FIRST_ENDING + _endings(words.filter(is_rare))
-    return ranks, symbols
+    is_named = (ranks >= 0) & (ranks < _FIRST_ENDING)
+    return ranks, np.where(is_named, ranks, _FIRST_ENDING + _endings(words)).astype(np.int16)
 
 
 def _train_phase(start: GRU, share: DataFrame, named_words: list[str], rates: Sequence[float]) -> GRU:
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, tokens = start.with_flat(start.flat()), 0
         optimizer = Adam(network.weights)
-        for batch in _tokenized(batches):
-            _, stream = _ranks_and_symbols(batch["text"].flatten(), pa.array(named_words))
+        for part in _tokenized(batches):
+            stream = part.per_token(_ranks_and_symbols(part.words, pa.array(named_words))[1])
             network.train(stream, optimizer, *rates)
             tokens += len(stream)
         if tokens:
@@ -201,26 +226,23 @@ def _train_phase(start: GRU, share: DataFrame, named_words: list[str], rates: Se
 
 
 def _tally(
-    batch: pa.RecordBatch, network: GRU, common_words: pa.Array, common_counts: np.ndarray, symbol_mass: np.ndarray
+    tokens: _Tokens, network: GRU, common_words: pa.Array, common_counts: np.ndarray, symbol_mass: np.ndarray
 ) -> pa.RecordBatch:
-    """Each text's sums as if only the common words had been seen, and its `others`, whose counts are yet to be added."""
-    words, offsets = batch["text"].flatten(), batch["text"].offsets.to_numpy()
-    ranks, symbols = _ranks_and_symbols(words, common_words)
-    counts = np.append(common_counts, 0)
-
-    def per_text(values: np.ndarray, dtype: type = np.float64) -> np.ndarray:
-        return np.add.reduceat(values, offsets[:-1], dtype=dtype)
-
-    count_logs = per_text(np.log10(counts + SMOOTHING)[ranks])
+    """Each text's sums as if only the common words had been seen, and its `others`, whose counts are yet to come."""
+    ranks, symbols = _ranks_and_symbols(tokens.words, common_words)
+    counts, is_other = np.where(ranks >= 0, common_counts[ranks], 0), ranks < 0
+    lengths = np.concatenate([np.diff(offsets) for offsets in tokens.offsets], dtype=np.int64)
+    count_logs = tokens.per_text(np.log10(counts + SMOOTHING))
     # A word's share of its symbol is its smoothed count over the symbol's mass: 1 if it is a symbol by itself.
-    shares = count_logs - per_text(np.log10(np.maximum(symbol_mass, SMOOTHING))[symbols])
-    other_offsets = np.append(0, np.cumsum(per_text(ranks < 0, np.int32))).astype(np.int32)
+    shares = count_logs - tokens.per_text(np.log10(symbol_mass[symbols]))
+    by_text = np.split(network.log_probabilities(tokens.per_token(symbols)), np.cumsum(lengths[:-1]))
+    others = tokens.words.take(np.concatenate([codes[is_other[codes]] for codes in tokens.codes]))
     tallies = {
-        "doc_id": batch["doc_id"],
-        "n_tokens": np.diff(offsets).astype(np.int64),
-        "n_known": per_text((counts > 0)[ranks], np.int64),
+        "doc_id": tokens.keys["doc_id"].combine_chunks(),
+        "n_tokens": lengths,
+        "n_known": tokens.per_text(np.sign(counts)),
         "count_logs": count_logs,
-        "score": per_text(network.log_probabilities(symbols)) / np.log(10) + shares,
-        "others": pa.ListArray.from_arrays(other_offsets, words.filter(ranks < 0)),
+        "score": np.array([logs.sum(dtype=np.float64) for logs in by_text]) / np.log(10) + shares,
+        "others": pa.ListArray.from_arrays(offsets_of(tokens.per_text(is_other * 1)).astype(np.int32), others),
     }
     return pa.record_batch(tallies)
