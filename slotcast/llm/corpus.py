@@ -52,3 +52,8 @@ def lower_ascii(text: Column) -> Column:
 def plain_words(text: Column) -> Column:
     """The runs of letters and digits in lower case, which ignores spacing, punctuation and markup characters."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+def evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column through a generator, so that the optimizer neither copies nor merges its expression."""
+    return rows.withColumn(name, F.explode(F.array(value)))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.llm.corpus import plain_words, texts
+from slotcast.llm.corpus import evaluated_once, plain_words, texts
 from slotcast.llm.licence_templates import standard_templates
 from slotcast.sources.storage import small_table
 
@@ -57,7 +57,7 @@ def match_passages(docs: DataFrame, templates: Sequence[tuple[str, str]], min_di
 
     vocabulary = {bigram for (bigrams,) in known.select("bigrams").collect() for bigram in bigrams}
     familiar = F.expr(f"filter(bigrams, bigram -> bigram IN ({', '.join(f'{b}L' for b in vocabulary) or 'NULL'}))")
-    passages = _evaluated_once(_with_bigrams(_passages(texts(docs)), F.col("passage")), "familiar", familiar)
+    passages = evaluated_once(_with_bigrams(_passages(texts(docs)), F.col("passage")), "familiar", familiar)
     # A passage must have that same share of its bigrams in some template or other.
     plausible = passages.where(F.size("familiar") >= F.col("size") * ratio)
     candidates = plausible.join(F.broadcast(by_size), "size").join(F.broadcast(wordings), "template_no")
@@ -71,7 +71,7 @@ def _normalized(text: Column) -> Column:
 
 
 def _passages(documents: DataFrame) -> DataFrame:
-    whole = _evaluated_once(documents, "whole", _normalized(F.col("text")))
+    whole = evaluated_once(documents, "whole", _normalized(F.col("text")))
     parts = F.concat(F.array("whole"), F.split("whole", r"\n[ \t\r]*\n"), F.split("whole", "\n"))
     return whole.select("row", F.posexplode(F.array_distinct(parts)).alias("passage_no", "passage"))
 
@@ -79,10 +79,5 @@ def _passages(documents: DataFrame) -> DataFrame:
 def _with_bigrams(rows: DataFrame, text: Column) -> DataFrame:
     """Add the hashes of the text's distinct word `bigrams`, and their number as `size`."""
     pairs = F.expr("transform(slice(words, 2, size(words)), (word, k) -> xxhash64(words[k], word))")
-    with_words = _evaluated_once(rows, "words", plain_words(text))
-    return _evaluated_once(with_words, "bigrams", F.array_distinct(pairs)).withColumn("size", F.size("bigrams"))
-
-
-def _evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column through a generator, so that the optimizer does not copy its expression into later filters."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+    with_words = evaluated_once(rows, "words", plain_words(text))
+    return evaluated_once(with_words, "bigrams", F.array_distinct(pairs)).withColumn("size", F.size("bigrams"))

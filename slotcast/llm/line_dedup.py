@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.llm.corpus import texts
+from slotcast.llm.corpus import evaluated_once, texts
 from slotcast.llm.joins import attach, divide, salted_join, settle
 from slotcast.llm.set_join import IDENTITY, SetJoin
 
@@ -61,7 +61,7 @@ def find_repeated_lines(documents: DataFrame, min_jaccard: float) -> DataFrame:
 
     wanted = settle(distinct.join(join.suspects(distinct), "set_hash").select(F.col("first").alias("place")))
     fetched = divide(lines, wanted, "place")[0].join(wanted, "place", "left_semi")
-    similar = join.with_earlier_match(_with_tokens(fetched.withColumn("members", _words()), rarity))
+    similar = join.with_earlier_match(_with_tokens(evaluated_once(fetched, "members", _words()), rarity))
     return equal.select("place.*").union(similar.select("place.*"))
 
 
@@ -86,7 +86,11 @@ def _rarity(lines: DataFrame) -> Column:
 
 
 def _with_tokens(lines: DataFrame, rarity: Column) -> DataFrame:
-    """Add `tokens`: the `members`, rarest first, each as its level followed by 26 bits of its hash."""
+    """Add `tokens`: the `members`, rarest first, each as its level followed by 26 bits of its hash.
+
+    The optimizer moves `rarity` into the one expression that uses it, so it is not copied into each row. It does so
+    only if `members` is a plain column or is not used further.
+    """
     token = f"shiftleft(get(rarity, code & {RARITY_SLOTS - 1}), 26) | shiftrightunsigned(code, 6)"
     tokens = f"sort_array(transform(transform(members, word -> hash(word)), code -> nvl({token}, 0))) AS tokens"
     return lines.withColumn("rarity", rarity).selectExpr(*lines.columns, tokens)

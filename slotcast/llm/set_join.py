@@ -47,7 +47,8 @@ class SetJoin:
         """The `set_hash` of the sets that pass all filters with some other, and so of both sides of every match."""
         sample = self._entries(outlines.where(F.pmod("set_hash", CROWD_SAMPLE) == 0))
         crowded = settle(sample.groupBy("bucket").count().where(F.col("count") * CROWD_SAMPLE >= CROWDED_BUCKET))
-        in_crowds, entries = divide(self._entries(outlines).select("bucket", "position", *IDENTITY), crowded, "bucket")
+        # With the columns left in their order, both sides of the join have one plan and share one shuffle.
+        in_crowds, entries = divide(self._entries(outlines), crowded, "bucket")
         plausible = F.expr(f"{self._filters()} AND a.set_hash != b.set_hash")
         screened = entries.alias("a").join(entries.alias("b"), plausible, "left_semi")
         return screened.unionByName(in_crowds).select("set_hash").distinct()
