@@ -81,6 +81,12 @@ def divide(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, Data
     return rows.join(hashes, listed, "left_semi"), rows.join(hashes, listed, "left_anti")
 
 
+def key_list(table: DataFrame, key: str) -> DataFrame:
+    """The unique 64-bit `key` of a stored table for a semi or anti join, to be broadcast if there are few enough."""
+    keys = table.select(key)
+    return F.broadcast(keys) if table.count() <= BROADCAST_KEYS else keys
+
+
 def matching(rows: DataFrame, table: DataFrame, key: str, weight: str, spread_by: str) -> DataFrame:
     """The wide `rows` whose key the stored `table` has; without a shuffle if its keys, digests at most, are few."""
     if table.count() <= BROADCAST_KEYS // 4:

@@ -1,23 +1,41 @@
-"""Removing lines that repeat, or nearly repeat, an earlier line anywhere in the corpus, in Spark SQL alone.
+"""Removing lines that repeat, or nearly repeat, an earlier line anywhere in the corpus.
 
-Lines travel as outlines of about a hundred bytes. Equal lines are merged before the similarity join, and words
-are fetched again only for lines that pass its filters.
+Lines travel as outlines of about a hundred bytes. Equal lines are merged before the similarity join, and a line's text
+is fetched again only if it passes the join's filters. Words are hashed and ordered in NumPy, because Spark interprets
+functions over arrays element by element, which takes several times as long.
 """
 
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
+from operator import or_
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from slotcast.llm.corpus import evaluated_once, texts
-from slotcast.llm.joins import attach, divide, salted_join, settle
-from slotcast.llm.set_join import IDENTITY, SetJoin
+from slotcast.llm.arrays import cut_bytes
+from slotcast.llm.corpus import texts
+from slotcast.llm.joins import attach, divide, key_list, salted_join, settle
+from slotcast.llm.set_filters import OUTLINE, SetFilters
+from slotcast.llm.set_join import SetJoin
+from slotcast.llm.word_hashes import word_hashes
 
 MIN_JACCARD = 0.8
 # Words are counted in so many slots by their hash, so that every task can hold the counts of the whole corpus.
 RARITY_SLOTS = 2**20
 
+# Counts are shuffled in so many blocks of slots.
+_BLOCKS = 1024
+_BLOCK_COUNTS = "block long, counts binary"
+# A word's sort key holds its line within the batch, its level of rarity and as much of its hash as then fits.
+_LINE_BITS, _LEVEL_BITS, _HASH_BITS = 12, 5, 46
+# Lines are taken to be equal if they agree in a hash of the text, the number of words and the bitmap of these.
+_IDENTITY = ["digest", "size", "low_bits", "high_bits"]
+_OTHER_SPACES = "\t\x0b\x0c\r"
+
 
 def deduplicate_lines(docs: DataFrame, min_jaccard: float = MIN_JACCARD) -> DataFrame:
     """Remove each line whose set of words has a Jaccard similarity of `min_jaccard` or more with any earlier line.
@@ -47,50 +65,94 @@ def find_repeated_lines(documents: DataFrame, min_jaccard: float) -> DataFrame:
     """`row, line_no` of the lines that match an earlier one."""
     if not 0 < min_jaccard <= 1:
         raise ValueError(f"min_jaccard must be above 0 and at most 1, not {min_jaccard}.")
-    join = SetJoin(Fraction(min_jaccard).limit_denominator(10_000))
+    join = SetJoin(SetFilters(Fraction(min_jaccard).limit_denominator(10_000)), members=_words)
     lines = documents.select("row", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.select(F.struct("row", "line_no").alias("place"), "line").where(F.col("line").rlike(r"\S"))
-    rarity = _rarity(lines)
-
-    hashed = lines.select("place", F.xxhash64("line").alias("set_hash"), _words().alias("members"))
-    outlines = settle(_with_tokens(hashed, rarity).select("place", "set_hash", *join.outline()))
-    first = [F.min("place").alias("first"), F.first("prefix").alias("prefix"), F.count("*").alias("lines")]
-    distinct = settle(outlines.groupBy(*IDENTITY).agg(*first))
-    repeated = distinct.where("lines > 1").drop("prefix")
-    equal = salted_join(outlines.drop("prefix"), repeated, IDENTITY, "lines", "place").where("place > first")
-
-    wanted = settle(distinct.join(join.suspects(distinct), "set_hash").select(F.col("first").alias("place")))
-    fetched = divide(lines, wanted, "place")[0].join(wanted, "place", "left_semi")
-    similar = join.with_earlier_match(_with_tokens(evaluated_once(fetched, "members", _words()), rarity))
-    return equal.select("place.*").union(similar.select("place.*"))
-
-
-def _pieces() -> Column:
-    """The line's words and the empty strings between adjacent spaces. Splitting at one character needs no regex."""
-    spaced = reduce(lambda line, space: F.replace(line, F.lit(space), F.lit(" ")), "\t\x0b\x0c\r", F.col("line"))
-    return F.split(F.lower(spaced), " ")
-
-
-def _words() -> Column:
-    return F.array_except(_pieces(), F.array(F.lit("")))
-
-
-def _rarity(lines: DataFrame) -> Column:
-    """An array that gives each slot a level from 0 to 31, which grows with the logarithm of its count."""
-    slots = lines.select(F.explode(_pieces()).alias("word")).selectExpr(f"hash(word) & {RARITY_SLOTS - 1} AS slot")
-    every_slot = lines.sparkSession.range(RARITY_SLOTS).selectExpr("int(id)")
-    counted = slots.union(every_slot).groupBy("slot").agg(F.floor(2 * F.log2(F.count("*"))).alias("steps"))
-    table = counted.selectExpr("sort_array(collect_list(slot * 128 + steps)) AS slots", "min(steps) AS fewest")
-    levels = "transform(slots, both -> tinyint(least(both % 128 - fewest, 31))) AS levels"
-    return settle(table.selectExpr(levels)).scalar()
-
-
-def _with_tokens(lines: DataFrame, rarity: Column) -> DataFrame:
-    """Add `tokens`: the `members`, rarest first, each as its level followed by 26 bits of its hash.
-
-    The optimizer moves `rarity` into the one expression that uses it, so it is not copied into each row. It does so
-    only if `members` is a plain column or is not used further.
-    """
-    token = f"shiftleft(get(rarity, code & {RARITY_SLOTS - 1}), 26) | shiftrightunsigned(code, 6)"
-    tokens = f"sort_array(transform(transform(members, word -> hash(word)), code -> nvl({token}, 0))) AS tokens"
-    return lines.withColumn("rarity", rarity).selectExpr(*lines.columns, tokens)
+    lines = lines.select(F.struct("row", "line_no").alias("place"), "line")
+
+    outlines = settle(_outlined(lines, _rarity_levels(documents), join.filters))
+    copies = settle(_copies(outlines))
+    suspects = settle(join.suspects(outlines.join(key_list(copies, "number"), "number", "left_anti")))
+
+    # Numbering the suspects anew in the order of their places lets the join compare plain integers.
+    wanted = outlines.join(key_list(suspects, "number"), "number", "left_semi").orderBy("place")
+    wanted = settle(wanted.withColumn("number", F.monotonically_increasing_id()))
+    fetched = divide(lines, wanted, "place")[0].dropDuplicates(["place"]).join(wanted, "place")
+    matched = join.with_earlier_match(wanted, settle(fetched.selectExpr("number", "line AS content")))
+    similar = wanted.join(matched, "number", "left_semi")
+    return copies.where("is_later").select("place.*").union(similar.select("place.*"))
+
+
+def _words(line: Column) -> Column:
+    """A line's distinct words. Splitting at one character needs no regex, and few lines have other white space."""
+    has_others = reduce(or_, map(line.contains, _OTHER_SPACES))
+    spaced = F.when(has_others, F.regexp_replace(line, f"[{_OTHER_SPACES}]", " ")).otherwise(line)
+    return F.array_except(F.split(F.lower(spaced), " "), F.array(F.lit("")))
+
+
+def _rarity_levels(documents: DataFrame) -> np.ndarray:
+    """Each slot's level from 0 to 31, which grows with the logarithm of its count over all documents."""
+    by_task = documents.select(F.lower("text").alias("text")).mapInArrow(_count_words, _BLOCK_COUNTS)
+    totals = by_task.repartition("block").mapInArrow(lambda batches: _in_blocks(_added_up(batches)), _BLOCK_COUNTS)
+    steps = np.floor(2 * np.log2(1 + _added_up(totals.toArrow().to_batches())))
+    return (steps - steps.min()).clip(max=2**_LEVEL_BITS - 1).astype(np.uint8)
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(RARITY_SLOTS, np.int64)
+    for batch in batches:
+        np.add.at(counts, _slots(word_hashes(batch["text"])[0]), 1)
+    return _in_blocks(counts)
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return hashes.view(np.int64) & (RARITY_SLOTS - 1)
+
+
+def _in_blocks(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    blocks = counts.reshape(_BLOCKS, -1)
+    used = np.flatnonzero(blocks.any(axis=1))
+    packed = cut_bytes(blocks[used].ravel().view(np.uint8), blocks[0].nbytes * np.arange(len(used) + 1))
+    yield pa.record_batch({"block": used, "counts": packed.cast(pa.binary())})
+
+
+def _added_up(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+    blocks = np.zeros((_BLOCKS, RARITY_SLOTS // _BLOCKS), np.int64)
+    for batch in batches:
+        for block, counts in zip(batch["block"].to_pylist(), batch["counts"].to_pylist()):
+            blocks[block] += np.frombuffer(counts, np.int64)
+    return blocks.ravel()
+
+
+def _outlined(lines: DataFrame, levels: np.ndarray, filters: SetFilters) -> DataFrame:
+    """The `place`, `digest` and outline of each line that has words, under a unique `number`."""
+    lowered = lines.select("place", F.xxhash64("line").alias("digest"), F.lower("line").alias("line"))
+    schema = StructType(lowered.drop("line").schema.fields + StructType.fromDDL(OUTLINE).fields)
+    outlines = lowered.mapInArrow(partial(_outline_batches, levels=levels, filters=filters), schema)
+    return outlines.withColumn("number", F.monotonically_increasing_id())
+
+
+def _outline_batches(
+    batches: Iterator[pa.RecordBatch], levels: np.ndarray, filters: SetFilters
+) -> Iterator[pa.RecordBatch]:
+    """One sort of a batch's words puts those of each line in order, rarest first, and brings repeats together."""
+    for whole in batches:
+        for batch in pa.table(whole).to_batches(2**_LINE_BITS):
+            hashes, words = word_hashes(batch["line"])
+            line_keys = np.arange(len(batch)) << (_LEVEL_BITS + _HASH_BITS)
+            keys = line_keys.repeat(words) | (levels[_slots(hashes)].astype(np.int64) << _HASH_BITS)
+            keys |= (hashes >> (64 - _HASH_BITS)).view(np.int64)
+            keys.sort()
+            tokens = keys[np.diff(keys, prepend=-1) != 0]
+            sizes = np.diff(np.searchsorted(tokens, line_keys), append=len(tokens))
+            kept = {name: batch[name].filter(sizes > 0) for name in ["place", "digest"]}
+            yield pa.record_batch(kept | filters.outlines(tokens, sizes[sizes > 0]))
+
+
+def _copies(outlines: DataFrame) -> DataFrame:
+    """All but the first of equal lines. A copy `is_later` unless it comes from a repeat of the first one's row."""
+    repeated = settle(outlines.groupBy("digest").count().where("count > 1"))
+    shared = divide(outlines.drop("prefix"), repeated, "digest")[0]
+    first = F.min(F.struct("place", "number")).alias("first")
+    groups = settle(shared.groupBy(*_IDENTITY).agg(first, F.count("*").alias("lines")))
+    copies = salted_join(shared, groups, _IDENTITY, "lines", "number").where("number != first.number")
+    return copies.selectExpr("number", "place", "place > first.place AS is_later")

@@ -1,119 +1,122 @@
-"""An exact Jaccard self-join of token sets with prefix, length and positional filters (Xiao et al. 2008).
+"""An exact Jaccard self-join of token sets, in two steps.
 
-With tokens in one order, rarest first, two similar sets share a token within short prefixes of both. Sets are filed
-under their prefix tokens and compared only within those buckets. The join asks whether a set has an earlier match,
-not for all its matches, so a large group of similar sets never turns into all its pairs.
+Screening sends the outlines of all sets to their buckets and finds the few that pass the filters with any other. Only
+those are then paired and verified. The join asks whether a set has an earlier match, not for all its matches, so a
+large group of similar sets never turns into all its pairs.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.llm.joins import divide, salted_join, settle
+from slotcast.llm.arrays import cut_bytes, flat_bytes, offsets_of
+from slotcast.llm.joins import divide, most_frequent, salted_join, settle
+from slotcast.llm.set_filters import ENTRY, SetFilters
+from slotcast.session import shuffle_partitions
 
-# The columns of an outline that identify its set: a hash that the caller gives, and what the filters compare.
-IDENTITY = ["set_hash", "size", "low_bits", "high_bits"]
-# Buckets with about so many sets skip the first screening, which would hold each in one task.
+# Buckets with about so many sets skip the screening, which would hold each in one task.
 CROWDED_BUCKET = 20_000
+# Tasks are told of at most so many crowded buckets, the largest. Others are screened like any bucket.
+MAX_CROWDED_BUCKETS = 500_000
 # Crowded buckets are spotted in one of so many sets. That decides only where sets are compared.
 CROWD_SAMPLE = 64
+# Buckets are screened in shards of about so many entries.
+SHARD_ENTRIES = 250_000
 # At first, a set is compared with about so many others in each of its buckets.
 FIRST_PARTNERS = 8
 
+_NUMBERED_OUTLINE = ["number", "size", "low_bits", "high_bits", "prefix"]
+
 
 @dataclass(frozen=True)
 class SetJoin:
-    """Sets match if their Jaccard similarity is at least `threshold`. All bounds are worked out in integers."""
-
-    threshold: Fraction
+    """A join of outlines that have a unique `number`. Matches are verified on the `members` of a set's content."""
 
-    def outline(self) -> list[Column]:
-        """What the filters need of `tokens`, a set's members as sorted integers. Two members may share an integer.
-
-        Each token flips one of 128 bits, so sets differ in at least as many tokens as bits (Sandes et al. 2020).
-        """
-        flips = "aggregate(tokens, 0L, (bits, token) -> if(token & 64 = {}, bits ^ shiftleft(1L, token), bits))"
-        return [
-            F.size("tokens").alias("size"),
-            F.expr(flips.format(0)).alias("low_bits"),
-            F.expr(flips.format(64)).alias("high_bits"),
-            F.expr(f"slice(tokens, 1, int(size(tokens) - {self._least_overlap('size(tokens)')} + 1)) AS prefix"),
-        ]
+    filters: SetFilters
+    members: Callable[[Column], Column]
 
     def suspects(self, outlines: DataFrame) -> DataFrame:
-        """The `set_hash` of the sets that pass all filters with some other, and so of both sides of every match."""
-        sample = self._entries(outlines.where(F.pmod("set_hash", CROWD_SAMPLE) == 0))
-        crowded = settle(sample.groupBy("bucket").count().where(F.col("count") * CROWD_SAMPLE >= CROWDED_BUCKET))
-        # With the columns left in their order, both sides of the join have one plan and share one shuffle.
-        in_crowds, entries = divide(self._entries(outlines), crowded, "bucket")
-        plausible = F.expr(f"{self._filters()} AND a.set_hash != b.set_hash")
-        screened = entries.alias("a").join(entries.alias("b"), plausible, "left_semi")
-        return screened.unionByName(in_crowds).select("set_hash").distinct()
-
-    def with_earlier_match(self, sets: DataFrame) -> DataFrame:
-        """The `place` of each set (`place, members, tokens`) that matches one with a smaller place.
+        """The `number` of the sets that pass all filters with some other, and so of both sides of every match."""
+        sample = self._entries(outlines.where(F.pmod(F.xxhash64("number"), CROWD_SAMPLE) == 0))
+        buckets = settle(sample.groupBy("bucket").agg((F.count("*") * CROWD_SAMPLE).alias("sets")))
+        crowded = most_frequent(buckets.where(F.col("sets") >= CROWDED_BUCKET), "sets", MAX_CROWDED_BUCKETS)
+        crowded = crowded.select("bucket").toArrow()["bucket"].to_numpy()
+        entries = buckets.agg(F.sum("sets")).first()[0] or 0
+        shards = max(entries // SHARD_ENTRIES, 2 * shuffle_partitions(outlines.sparkSession))
+        filters = self.filters
+
+        def screen(shard: pa.Table) -> pa.Table:
+            filed = flat_bytes(shard["entries"].combine_chunks())[0].view(ENTRY)
+            in_crowd = np.isin(filed["bucket"], crowded)
+            screened = filters.suspects(filed.compress(~in_crowd))
+            return pa.table({"number": np.union1d(screened, filed["number"][in_crowd])})
+
+        pack = partial(_packed_by_shard, filters=filters, shards=shards, crowded=crowded)
+        packed = outlines.select(*_NUMBERED_OUTLINE).mapInArrow(pack, "shard long, entries binary")
+        return packed.groupBy("shard").applyInArrow(screen, "number long").distinct()
+
+    def with_earlier_match(self, outlines: DataFrame, contents: DataFrame) -> DataFrame:
+        """The `number` of each set that matches one with a smaller number, given a stored `number, content` table.
 
         In a large bucket, sets first meet a few random members and verify the most promising. Only those still
         without a match go on to meet many more, and in the end all.
         """
-        sets = settle(sets.select("place", "members", *self.outline(), F.monotonically_increasing_id().alias("number")))
-        entries = self._entries(sets).select("bucket", "position", "place", "number", "size", "low_bits", "high_bits")
+        entries = self._entries(outlines)
         large = settle(entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where(f"crowd > {FIRST_PARTNERS}"))
         entries = settle(salted_join(entries, large, ["bucket"], "crowd", "number", "left").fillna(1, "crowd"))
         pending, found, partners = entries, [], FIRST_PARTNERS
         while not found or not pending.isEmpty():
-            found.append(settle(self._verified(self._candidates(pending, entries, partners), sets)))
-            unfinished = F.col("crowd") > partners
-            entries = entries.where(unfinished)
-            pending = settle(pending.where(unfinished).join(found[-1], "number", "left_anti"))
+            candidates = settle(self._candidates(pending, entries, partners))
+            found.append(settle(self._verified(candidates, contents)))
+            pending = settle(pending.where(F.col("crowd") > partners).join(found[-1], "number", "left_anti"))
+            entries = entries.where(F.col("crowd") > partners)
             partners = 4 * partners**2
-        return reduce(DataFrame.union, found).select("place")
-
-    def _least_overlap(self, size: str) -> str:
-        least, whole = self.threshold.as_integer_ratio()
-        return f"(({size} * {least}L + {whole - 1}) DIV {whole})"
+        return reduce(DataFrame.union, found)
 
     def _entries(self, outlines: DataFrame) -> DataFrame:
-        """Each set once per `bucket`, with the `position` of that bucket's token.
+        """Each set once per bucket, with the fields of an `ENTRY` as columns."""
+        filters = self.filters
 
-        A bucket is a prefix token and a range of overlaps. The overlap that a match needs is the same for both sets,
-        and lies between a set's least overlap and the number of its tokens from this one on. That spans at most two
-        ranges, so sets of very different size never meet.
-        """
-        growth = f"{1.2 / float(self.threshold)}D"
-        lowest = f"floor(log({growth}, {self._least_overlap('size')}))"
-        buckets = "if(size - position < next_range, array(token - range), array(token - range, token - range - 1))"
-        return (
-            outlines.selectExpr("*", f"int({lowest}) AS range", f"floor(pow({growth}, {lowest} + 1)) AS next_range")
-            .selectExpr("*", "posexplode(prefix) AS (position, token)")
-            .selectExpr("*", f"explode({buckets}) AS bucket")
-        )
-
-    def _filters(self) -> str:
-        """The bitmap, length and positional filters for entries `a` and `b` of one bucket."""
-        least, whole = self.threshold.as_integer_ratio()
-        return f"""a.bucket = b.bucket
-            AND {whole + least}L * {_DIFFERING_BITS} <= {whole - least}L * (a.size + b.size)
-            AND {whole}L * least(a.size, b.size) >= {least}L * greatest(a.size, b.size)
-            AND {whole + least}L * least(a.size - a.position, b.size - b.position) >= {least}L * (a.size + b.size)"""
+        def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for entries in map(filters.entries, batches):
+                yield pa.record_batch({name: entries[name].astype(np.int64) for name in ENTRY.names})
+
+        columns = ", ".join(f"{name} long" for name in ENTRY.names)
+        return outlines.select(*_NUMBERED_OUTLINE).mapInArrow(expand, columns)
 
     def _candidates(self, pending: DataFrame, entries: DataFrame, partners: int) -> DataFrame:
         """`number, earlier`: all candidates from buckets of up to `partners` sets, and the best from the others."""
         drawn = entries.where(F.pmod(F.xxhash64("bucket", "number"), F.col("crowd")) < partners)
-        pairs = pending.alias("a").join(drawn.alias("b"), F.expr(f"{self._filters()} AND b.place < a.place"))
-        each_or_best = pairs.groupBy("a.number", F.expr(f"if(a.crowd <= {partners}, b.number, NULL)"))
-        return each_or_best.agg(F.expr(f"min_by(b.number, {_DIFFERING_BITS}) AS earlier")).select("number", "earlier")
-
-    def _verified(self, candidates: DataFrame, sets: DataFrame) -> DataFrame:
-        least, whole = self.threshold.as_integer_ratio()
-        earlier = sets.selectExpr("number AS earlier", "members AS others")
-        paired = candidates.join(earlier, "earlier").join(sets, "number")
-        overlap = "size(array_intersect(members, others))"
-        matches = paired.where(f"{whole + least}L * {overlap} >= {least}L * (size(members) + size(others))")
-        return matches.select("number", "place").distinct()
-
-
-_DIFFERING_BITS = "(bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits))"
+        a, b = ({name: F.col(f"{side}.{name}") for name in entries.columns} for side in "ab")
+        differing = sum(F.bit_count(a[half].bitwiseXOR(b[half])) for half in ["low_bits", "high_bits"])
+        plausible = (a["bucket"] == b["bucket"]) & (b["number"] < a["number"]) & self.filters.may_match(a, b, differing)
+        pairs = pending.alias("a").join(drawn.alias("b"), plausible)
+        each_or_best = pairs.groupBy(a["number"], F.when(a["crowd"] <= partners, b["number"]))
+        return each_or_best.agg(F.min_by(b["number"], differing).alias("earlier")).select("number", "earlier")
+
+    def _verified(self, candidates: DataFrame, contents: DataFrame) -> DataFrame:
+        """The `number` of the stored `candidates` that truly match. Only the contents that they name are moved."""
+        least, whole = self.filters.threshold.as_integer_ratio()
+        own = divide(contents, candidates, "number")[0]
+        earlier = divide(contents.selectExpr("number AS earlier", "content AS other"), candidates, "earlier")[0]
+        both = F.struct(self.members(F.col("content")).alias("ours"), self.members(F.col("other")).alias("theirs"))
+        paired = candidates.join(earlier, "earlier").join(own, "number").select("number", F.inline(F.array(both)))
+        overlap = "size(array_intersect(ours, theirs))"
+        matches = paired.where(f"{whole + least}L * {overlap} >= {least}L * (size(ours) + size(theirs))")
+        return matches.select("number").distinct()
+
+
+def _packed_by_shard(
+    batches: Iterator[pa.RecordBatch], filters: SetFilters, shards: int, crowded: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """A batch's entries as one row per shard. A bucket lies in one shard, but a crowded one is dealt over all."""
+    for entries in map(filters.entries, batches):
+        shard = np.where(np.isin(entries["bucket"], crowded), entries["number"], entries["bucket"]) % shards
+        present, counts = np.unique(shard, return_counts=True)
+        packed = cut_bytes(entries.take(np.argsort(shard)).view(np.uint8), ENTRY.itemsize * offsets_of(counts))
+        yield pa.record_batch({"shard": present, "entries": packed.cast(pa.binary())})
