@@ -26,6 +26,8 @@ from slotcast.llm.word_hashes import word_hashes
 MIN_JACCARD = 0.8
 # Words are counted in so many slots by their hash, so that every task can hold the counts of the whole corpus.
 RARITY_SLOTS = 2**20
+# Up to so many removals, about 100 MB at most, are sent to the texts. Beyond that, texts are shuffled to them.
+BROADCAST_REMOVALS = 750_000
 
 # Counts are shuffled in so many blocks of slots.
 _BLOCKS = 1024
@@ -51,7 +53,9 @@ def deduplicate_lines(docs: DataFrame, min_jaccard: float = MIN_JACCARD) -> Data
     documents = texts(docs)
     removed = find_repeated_lines(documents, min_jaccard)
     by_row = settle(removed.groupBy("row").agg(F.sort_array(F.collect_set("line_no")).alias("removed")))
-    lines = attach(documents, by_row, "row").selectExpr("*", "explode(array(split(text, '\n'))) AS lines")
+    are_few = (by_row.agg(F.sum(F.size("removed"))).first()[0] or 0) <= BROADCAST_REMOVALS
+    marked = documents.join(F.broadcast(by_row), "row", "left") if are_few else attach(documents, by_row, "row")
+    lines = marked.selectExpr("*", "explode(array(split(text, '\n'))) AS lines")
     remaining = "array_join(transform(array_except(sequence(0, size(lines) - 1), removed), k -> lines[k]), '\n')"
     return lines.selectExpr(
         "doc_id",
