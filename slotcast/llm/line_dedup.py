@@ -12,6 +12,7 @@ from operator import or_
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -94,8 +95,11 @@ def _words(line: Column) -> Column:
 
 
 def _rarity_levels(documents: DataFrame) -> np.ndarray:
-    """Each slot's level from 0 to 31, which grows with the logarithm of its count over all documents."""
-    by_task = documents.select(F.lower("text").alias("text")).mapInArrow(_count_words, _BLOCK_COUNTS)
+    """Each slot's level from 0 to 31, which grows with the logarithm of its count over all documents.
+
+    Levels decide the order of words and never a result, so for counting it is enough to lower the case of A to Z.
+    """
+    by_task = documents.select("text").mapInArrow(_count_words, _BLOCK_COUNTS)
     totals = by_task.repartition("block").mapInArrow(lambda batches: _in_blocks(_added_up(batches)), _BLOCK_COUNTS)
     steps = np.floor(2 * np.log2(1 + _added_up(totals.toArrow().to_batches())))
     return (steps - steps.min()).clip(max=2**_LEVEL_BITS - 1).astype(np.uint8)
@@ -104,7 +108,7 @@ def _rarity_levels(documents: DataFrame) -> np.ndarray:
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(RARITY_SLOTS, np.int64)
     for batch in batches:
-        np.add.at(counts, _slots(word_hashes(batch["text"])[0]), 1)
+        np.add.at(counts, _slots(word_hashes(pc.ascii_lower(batch["text"]))[0]), 1)
     return _in_blocks(counts)
 
 
