@@ -2,7 +2,8 @@
 
 The pages of a host are merged into one tree by the paths of their elements. A node whose text or layout is the same
 from page to page belongs to the site's template, and one where they vary carries content. The merge is a pair of
-aggregations over hashes, so a host of any size is spread over the cluster.
+aggregations over hashes, so a host of any size is spread over the cluster. No tree is ever held in one place: pages
+with the same nodes have the same `shape`, and each shape gets only the importance of its own nodes.
 """
 
 from collections.abc import Iterator
@@ -14,20 +15,17 @@ from pyspark.sql import functions as F
 
 from slotcast.llm.corpus import or_empty, use_small_batches
 from slotcast.llm.dom import Page, hash_text
-from slotcast.llm.joins import salted_join, settle
+from slotcast.llm.joins import BROADCAST_KEYS, Salting, salted_join, settle
 from slotcast.llm.page_pruning import NodeImportance, main_text
 from slotcast.llm.urls import host_of
 
 # Branches less important than this are removed.
 MIN_IMPORTANCE = 0.5
-# A node is part of a site's style if at least two pages and this share of all have it. Whatever the size of a
-# host, its tree thus has at most a hundred times the nodes of its average page.
-MIN_PAGE_SHARE = 0.01
 # Entropies take the number of pages with the node as their base, within these bounds: a text on two pages may be
 # an article that was posted twice, and one on sixteen is part of the template even on a large site.
 MIN_BASE, MAX_BASE = 4, 16
 
-_OUTLINE = "story long, nodes array<long>, layouts int, features array<long>"
+_OUTLINE = "story long, shape long, nodes array<long>, layouts int, features array<long>"
 
 
 def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> DataFrame:
@@ -39,32 +37,58 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE)
     site's tree. A page without a host, or alone on it, is judged by its own markup. Other columns are ignored.
     """
 
+    @F.arrow_udf("long")
+    def shape_of(html: pa.Array) -> pa.Array:
+        return pa.array([_shape(page) for page in _parsed(html)], pa.int64())
+
     @F.arrow_udf("string")
-    def prune(html: pa.Array, hosts: pa.Array, trees: pa.Array) -> pa.Array:
-        sites, extracted = {}, []
-        for page, host, tree in zip(_parsed(html), hosts.to_pylist(), trees):
-            if host not in sites:
-                sites[host] = {entry.pop("node"): NodeImportance(**entry) for entry in tree.as_py() or []}
-            extracted.append(main_text(page, sites[host], min_importance))
+    def prune(html: pa.Array, trees: pa.Array) -> pa.Array:
+        extracted = []
+        for page, tree in zip(_parsed(html), trees):
+            entries = zip(*(field.to_pylist() for field in tree.values.flatten())) if tree.is_valid else []
+            site = {node: NodeImportance(*importance) for node, *importance in entries}
+            extracted.append(main_text(page, site, min_importance))
         return pa.array(extracted, pa.string())
 
-    entry = F.struct("node", *NodeImportance._fields)
-    trees = settle(site_style_trees(pages).groupBy("host", "pages").agg(F.collect_list(entry).alias("tree")))
-    with_trees = salted_join(_by_host(pages), trees, ["host"], "pages", F.struct("page_id", "url"), "left")
-    return with_trees.select("page_id", "url", prune("html", "host", "tree").alias("text"))
+    trees = _trees_by_shape(_outlines(pages))
+    shaped = _by_host(pages).withColumn("shape", shape_of("html"))
+    key, spread_by = ["host", "shape"], F.struct("page_id", "url")
+    # Shapes repeat their host's nodes, which packs so well that the stored size alone cannot justify a broadcast.
+    if (trees.agg(F.sum(F.size("tree"))).first()[0] or 0) <= BROADCAST_KEYS:
+        with_trees = salted_join(shaped, trees, key, "pages", spread_by, "left")
+    else:
+        with_trees = Salting.of(trees, key, "pages").join(shaped, trees, spread_by, "left", hint="merge")
+    return with_trees.select("page_id", "url", prune("html", "tree").alias("text"))
 
 
 def site_style_trees(pages: DataFrame) -> DataFrame:
-    """`host, pages, node, content, presentation, layouts`: the nodes of each host's tree with their importance.
+    """`host, node, seen, content, presentation, layouts`: all nodes `seen` on several of a host's distinct pages.
 
     `presentation` is the entropy of the node's `layouts`, the sequences of its children, over the pages that have
     it. `content` is 1 less the mean entropy with which each of its texts is spread over those pages.
     """
+    return _shared_nodes(_outlines(pages))
+
+
+def _outlines(pages: DataFrame) -> DataFrame:
     hosted = _by_host(pages).where("host != ''").select("host", "html")
-    outlines = hosted.mapInArrow(_outline_pages, f"host string, {_OUTLINE}")
+    return settle(hosted.mapInArrow(_outline_pages, f"host string, {_OUTLINE}"))
+
+
+def _trees_by_shape(outlines: DataFrame) -> DataFrame:
+    """`host, shape, pages, tree`: how many pages have each shape, and its part of the host's tree."""
+    shared = settle(_shared_nodes(outlines))
+    own = outlines.select("host", "shape", F.expr("sort_array(slice(nodes, 1, layouts)) AS nodes"))
+    shapes = own.groupBy("host", "shape", "nodes").agg(F.count("*").alias("pages"))
+    nodes = shapes.select("host", "shape", "pages", F.explode("nodes").alias("node"))
+    rated = salted_join(nodes, shared, ["host", "node"], "seen", "shape", "left")
+    entry = F.when(F.col("seen").isNotNull(), F.struct("node", *NodeImportance._fields))
+    return settle(rated.groupBy("host", "shape", "pages").agg(F.collect_list(entry).alias("tree")))
+
+
+def _shared_nodes(outlines: DataFrame) -> DataFrame:
     one_copy = F.min(F.struct("nodes", "layouts", "features")).alias("outline")
-    stories = outlines.groupBy("host", "story").agg(one_copy, F.count("*").alias("copies"))
-    stories = settle(stories.select("host", "copies", "outline.*"))
+    stories = settle(outlines.groupBy("host", "story").agg(one_copy).select("host", "outline.*"))
     features = stories.select("*", F.posexplode("nodes").alias("k", "node"))
     uses = features.groupBy("host", "node", F.expr("k < layouts AS is_layout"), F.expr("features[k]")).count()
     nodes = uses.groupBy("host", "node").agg(
@@ -73,12 +97,10 @@ def site_style_trees(pages: DataFrame) -> DataFrame:
         F.expr("int(least(count_if(is_layout), 1000000)) AS layouts"),
         F.expr(f"avg(ln(least(count, {MAX_BASE}))) FILTER (WHERE NOT is_layout) AS text_spread"),
     )
-    hosts = settle(stories.groupBy("host").agg(F.count("*").alias("stories"), F.sum("copies").alias("pages")))
-    shared = salted_join(nodes.where("seen > 1"), hosts, ["host"], "stories", "node")
-    return shared.where(F.col("seen") >= MIN_PAGE_SHARE * F.col("stories")).selectExpr(
+    return nodes.where("seen > 1").selectExpr(
         "host",
-        "pages",
         "node",
+        "seen",
         f"1 - nvl(text_spread, 0) / ln(least(greatest(seen, {MIN_BASE}), {MAX_BASE})) AS content",
         "1 - layout_logs / seen / ln(seen) AS presentation",
         "layouts",
@@ -97,7 +119,9 @@ def _parsed(html: pa.Array) -> Iterator[Page]:
 
 def _outline_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes = pa.list_(pa.int64())
-    schema = pa.schema({"story": pa.int64(), "nodes": hashes, "layouts": pa.int32(), "features": hashes})
+    schema = pa.schema(
+        {"story": pa.int64(), "shape": pa.int64(), "nodes": hashes, "layouts": pa.int32(), "features": hashes}
+    )
     for batch in batches:
         outlines = pa.RecordBatch.from_pylist([_outline(page) for page in _parsed(batch["html"])], schema)
         yield outlines.add_column(0, "host", batch["host"])
@@ -118,4 +142,8 @@ def _outline(page: Page) -> dict:
     titles = [block.text for block in page.blocks if block.element.tag in ("h1", "h2")]
     story = hash_text("\n".join([*titles, max((block.text for block in page.blocks), key=len, default="")]))
     nodes, features = zip(*pairs)
-    return {"story": story, "nodes": nodes, "layouts": len(layouts), "features": features}
+    return {"story": story, "shape": _shape(page), "nodes": nodes, "layouts": len(layouts), "features": features}
+
+
+def _shape(page: Page) -> int:
+    return hash_text(str(sorted({element.node for element in page.elements})))

@@ -45,12 +45,14 @@ class Salting:
         hot = small_table(table.sparkSession, list(dict(salts.collect()).items()), "_hot long, _salts long")
         return cls(keys, F.broadcast(hot))
 
-    def join(self, rows: DataFrame, table: DataFrame, spread_by: str | Column, how: str = "inner") -> DataFrame:
+    def join(
+        self, rows: DataFrame, table: DataFrame, spread_by: str | Column, how: str = "inner", hint: str | None = None
+    ) -> DataFrame:
         """Deal the `rows` of a hot key by `spread_by`, and repeat that key's row of `table` for each salt."""
         salts = F.coalesce("_salts", F.lit(1))
         dealt = self._salted(rows, F.pmod(F.xxhash64(spread_by), salts))
         repeated = self._salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return dealt.join(repeated, [*self.keys, "_salt"], how).drop("_salt")
+        return dealt.join(repeated.hint(hint) if hint else repeated, [*self.keys, "_salt"], how).drop("_salt")
 
     def _salted(self, side: DataFrame, salt: Column) -> DataFrame:
         with_salts = side.join(self.hot, F.xxhash64(*self.keys) == F.col("_hot"), "left")

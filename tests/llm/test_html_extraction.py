@@ -8,9 +8,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from slotcast.llm import queries
+from slotcast.llm import html_extraction, queries
 from slotcast.llm.dom import Page
 from slotcast.llm.html_extraction import MIN_IMPORTANCE, extract_main_text, site_style_trees
+from slotcast.llm.joins import BROADCAST_KEYS
 from slotcast.llm.page_pruning import main_text
 from tests.llm.made_up import PAGES, prose, sample_rows
 from tests.support import assert_same_rows
@@ -55,6 +56,15 @@ def test_articles_are_recovered_from_every_layout_despite_many_copies(table):
     assert_same_rows(found.collect(), [(k, url, text) for k, (url, _, text) in enumerate(pages)])
 
 
+@pytest.mark.parametrize("broadcast_keys", [BROADCAST_KEYS, 0])
+def test_templates_of_small_sections_are_removed_on_a_large_host(table, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(html_extraction, "BROADCAST_KEYS", broadcast_keys)
+    layouts = ["nameless"] * 20 + ["inline"] * 20 + ["semantic"] * 2100
+    pages = [(n, f"https://large.test/{n}", *site_page(layout, n)) for n, layout in enumerate(layouts, 1)]
+    found = extract_main_text(table([page[:3] for page in pages], PAGES))
+    assert_same_rows(found.collect(), [(n, url, text) for n, url, _, text in pages])
+
+
 def test_recurring_subheadings_and_cells_stay_in_their_article(table):
     blocks = [[prose(30, n), "Summary", "Year", "2020", prose(30, -n)] for n in range(1, 21)]
     layout = "<div>Site</div><div><p>{}<h2>{}</h2><table><tr><td>{}<td>{}</table><p>{}</p><div>Share this</div></div>"
