@@ -20,31 +20,42 @@ MAX_TEMPLATE_CHARS = 10_000_000
 
 # A statement such as "Copyright (c) 2019 Some Name", which differs between copies of one licence.
 _COPYRIGHT = r"(?:Copyright|COPYRIGHT|©)[ (cC)©]{1,8}\d{4}[^.\n]{0,80}"
+# The end of a line or of a sentence. The text between two of these is a segment.
+_SEGMENT_END = r"""[\n\r。！？]|[.!?]["'’”)\]*_]*\h"""
 _SLACK = 1e-9
 
+_OPEN_RUNS = "array<struct<start: int, gained: boolean, bigrams: array<long>, familiar: array<long>>>"
+_PASSAGES = "array<struct<start: int, stop: int, size: int, familiar: array<long>>>"
+
 
 def scan_licences(
     docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None, min_dice: float = MIN_DICE
 ) -> DataFrame:
-    """Compare every line, every paragraph and the whole of each text with templates, given as (licence, wording).
+    """Compare all runs of consecutive sentences and lines in each text with templates, given as (licence, wording).
 
-    A passage stands for the licence of its closest template if their coefficient is `min_dice` or more. Returns
+    Such a passage, which may span paragraphs or the whole text, stands for the licence of its closest template if
+    their coefficient is `min_dice` or more, unless a closer match is mostly the same words. Returns
     `doc_id, licence, dice, licences`: the closest match, and all licences found in sorted order. Ties go to the
     longer template and then to the first name. Without a match, as for null and empty texts, the first two are null
     and the list is empty. There is one row per input row, null and repeated ids included, and none for an empty
     table. Other columns are ignored.
     """
     matches = match_passages(docs, standard_templates() if templates is None else templates, min_dice)
-    closeness = F.struct((-F.col("dice")).alias("gap"), -F.col("template_size"), "licence")
-    by_passage = matches.groupBy("row", "passage_no").agg(F.min(closeness).alias("best"))
-    found = by_passage.groupBy("row").agg(F.min("best").alias("best"), F.collect_set("best.licence").alias("all"))
+    closeness = F.struct((-F.col("dice")).alias("gap"), -F.col("template_size"), "licence", "start", "stop")
+    by_passage = matches.groupBy("row", "start", "stop").agg(F.min(closeness).alias("best"))
+    names = F.array_distinct(_without_rivals(F.sort_array(F.collect_list("best")))["licence"])
+    found = by_passage.groupBy("row").agg(F.min("best").alias("best"), names.alias("all"))
     return texts(docs).select("row", "doc_id").join(found, "row", "left").selectExpr(
         "doc_id", "best.licence", "-best.gap AS dice", "sort_array(coalesce(all, array())) AS licences"
     )
 
 
 def match_passages(docs: DataFrame, templates: Sequence[tuple[str, str]], min_dice: float) -> DataFrame:
-    """`row, passage_no, licence, template_size, dice` for all pairs of passage and template that reach `min_dice`."""
+    """`row, start, stop, licence, template_size, dice` for the pairs of passage and template that reach `min_dice`.
+
+    A passage has the words from `start` up to `stop`, counted from 0. One may be left out if a shorter passage within
+    it has all the bigrams that it shares with templates, since that one is at least as close to each of them.
+    """
     if not 0 < min_dice <= 1 or sum(len(wording or "") for _, wording in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"min_dice must be in (0, 1], and templates may have {MAX_TEMPLATE_CHARS} characters in all.")
     ratio = min_dice / (2 - min_dice) - _SLACK
@@ -55,14 +66,11 @@ def match_passages(docs: DataFrame, templates: Sequence[tuple[str, str]], min_di
     by_size = known.select("template_no", F.explode(fitting).alias("size"))
     wordings = known.selectExpr("template_no", "licence", "bigrams AS template", "size AS template_size")
 
-    vocabulary = {bigram for (bigrams,) in known.select("bigrams").collect() for bigram in bigrams}
-    familiar = F.expr(f"filter(bigrams, bigram -> bigram IN ({', '.join(f'{b}L' for b in vocabulary) or 'NULL'}))")
-    passages = evaluated_once(_with_bigrams(_passages(texts(docs)), F.col("passage")), "familiar", familiar)
-    # A passage must have that same share of its bigrams in some template or other.
-    plausible = passages.where(F.size("familiar") >= F.col("size") * ratio)
-    candidates = plausible.join(F.broadcast(by_size), "size").join(F.broadcast(wordings), "template_no")
+    bigram_sets = [bigrams for (bigrams,) in known.select("bigrams").collect()]
+    passages = _passages(texts(docs), bigram_sets, ratio)
+    candidates = passages.join(F.broadcast(by_size), "size").join(F.broadcast(wordings), "template_no")
     dice = 2 * F.size(F.array_intersect("familiar", "template")) / (F.col("size") + F.col("template_size"))
-    scored = candidates.select("row", "passage_no", "licence", "template_size", dice.alias("dice"))
+    scored = candidates.select("row", "start", "stop", "licence", "template_size", dice.alias("dice"))
     return scored.where(F.col("dice") >= min_dice)
 
 
@@ -70,14 +78,84 @@ def _normalized(text: Column) -> Column:
     return F.replace(F.lower(F.regexp_replace(text, _COPYRIGHT, "")), F.lit("licenc"), F.lit("licens"))
 
 
-def _passages(documents: DataFrame) -> DataFrame:
-    whole = evaluated_once(documents, "whole", _normalized(F.col("text")))
-    parts = F.concat(F.array("whole"), F.split("whole", r"\n[ \t\r]*\n"), F.split("whole", "\n"))
-    return whole.select("row", F.posexplode(F.array_distinct(parts)).alias("passage_no", "passage"))
+def _without_rivals(ranked: Column) -> Column:
+    """Going from the closest match, skip those that share over half the words of both with one that was taken.
+
+    Otherwise a part of a licence would also count as the similar licence that lacks the rest.
+    """
+
+    def are_rivals(one: Column, other: Column) -> Column:
+        shared = F.least(one.stop, other.stop) - F.greatest(one.start, other.start)
+        return 2 * shared > F.greatest(one.stop - one.start, other.stop - other.start)
+
+    def take(taken: Column, match: Column) -> Column:
+        has_rival = F.exists(taken, lambda other: are_rivals(match, other))
+        return F.when(has_rival, taken).otherwise(F.concat(taken, F.array(match)))
+
+    return F.aggregate(ranked, F.array(F.get(ranked, 0)), take)
+
+
+def _passages(documents: DataFrame, templates: Sequence[Sequence[int]], ratio: float) -> DataFrame:
+    """`row, start, stop, size, familiar` for the runs of segments that have `ratio` of their bigrams in templates."""
+    vocabulary = ", ".join(f"{bigram}L" for bigram in set().union(*templates)) or "NULL"
+    segments = F.transform(F.split(_normalized(F.col("text")), _SEGMENT_END), lambda segment: plain_words(segment))
+    rows = evaluated_once(documents, "segments", segments)
+    rows = evaluated_once(rows, "lengths", F.expr("array_remove(transform(segments, words -> size(words)), 0)"))
+    rows = evaluated_once(evaluated_once(rows, "words", F.flatten("segments")), "pairs", _word_pairs())
+    rows = evaluated_once(rows, "known", F.expr(f"array_distinct(filter(pairs, pair -> pair IN ({vocabulary})))"))
+    runs = _runs(F.col("lengths"), F.col("pairs"), F.col("known"), max(map(len, templates), default=0), ratio)
+    return rows.where("size(known) > 0").select("row", F.inline(runs))
+
+
+def _runs(lengths: Column, pairs: Column, known: Column, largest: int, ratio: float) -> Column:
+    """One pass over a text's segments, given their `lengths`, all its word `pairs` and those `known` from templates.
+
+    A run opens at each segment in which a known bigram starts. It grows until it has more unknown ones than any
+    match could make up for, even with the `largest` template, so closing it loses nothing.
+    """
+    max_unknown = F.least(F.size(known), F.lit(largest)) * (1 / ratio - 1)
+    no_runs = F.array().cast(_OPEN_RUNS)
+
+    def state(read: Column, runs: Column, found: Column) -> Column:
+        return F.struct(read.alias("read"), runs.alias("runs"), found.alias("found"))
+
+    def grown(start: Column, bigrams: Column, familiar: Column, added: Column) -> Column:
+        fresh = F.array_except(F.array_intersect(added, known), familiar)
+        return F.struct(
+            start.alias("start"),
+            (F.size(fresh) > 0).alias("gained"),
+            F.array_union(bigrams, added).alias("bigrams"),
+            F.concat(familiar, fresh).alias("familiar"),
+        )
+
+    def found_so_far(now: Column) -> Column:
+        plausible = F.filter(now.runs, lambda run: run.gained & (F.size(run.familiar) >= F.size(run.bigrams) * ratio))
+        ending = F.transform(plausible, lambda run: F.struct(run.start, now.read, F.size(run.bigrams), run.familiar))
+        return F.when(F.size(plausible) > 0, F.concat(now.found, F.array(ending.cast(_PASSAGES)))).otherwise(now.found)
+
+    def step(now: Column, length: Column) -> Column:
+        # Open runs are nested, so two of one size are equal. Keeping one bounds their number in repetitive text.
+        unlike = F.filter(
+            now.runs, lambda run, k: ~F.size(run.bigrams).eqNullSafe(F.size(F.get(now.runs, k + 1).bigrams))
+        )
+        added = F.slice(pairs, now.read, length)
+        runs = F.transform(unlike, lambda run: grown(run.start, run.bigrams, run.familiar, added))
+        nothing = F.array().cast("array<long>")
+        opened = grown(now.read, nothing, nothing, F.slice(pairs, now.read + 1, length - 1))
+        opens = F.arrays_overlap(F.slice(pairs, now.read + 1, length), known)
+        runs = F.concat(runs, F.when(opens, F.array(opened)).otherwise(no_runs))
+        alive = F.filter(runs, lambda run: F.size(run.bigrams) - F.size(run.familiar) <= max_unknown)
+        return state(now.read + length, alive, found_so_far(now))
+
+    at_first = state(F.lit(0), no_runs, F.array().cast(f"array<{_PASSAGES}>"))
+    return F.flatten(F.aggregate(lengths, at_first, step, found_so_far))
 
 
 def _with_bigrams(rows: DataFrame, text: Column) -> DataFrame:
     """Add the hashes of the text's distinct word `bigrams`, and their number as `size`."""
-    pairs = F.expr("transform(slice(words, 2, size(words)), (word, k) -> xxhash64(words[k], word))")
     with_words = evaluated_once(rows, "words", plain_words(text))
-    return evaluated_once(with_words, "bigrams", F.array_distinct(pairs)).withColumn("size", F.size("bigrams"))
+    return evaluated_once(with_words, "bigrams", F.array_distinct(_word_pairs())).withColumn("size", F.size("bigrams"))
+
+
+def _word_pairs() -> Column:
+    return F.expr("transform(slice(words, 2, size(words)), (word, k) -> xxhash64(words[k], word))")

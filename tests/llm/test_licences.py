@@ -58,6 +58,50 @@ def test_licences_are_found_as_files_paragraphs_and_lines(table, plans):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plans(found))
 
 
+def test_licences_are_found_across_paragraphs_and_within_lines(table):
+    def in_paragraphs(name: str, starts: str) -> str:
+        parts = re.split(f" (?={starts})", " ".join(TEXTS[name].split()))
+        return "\n\n".join(textwrap.fill(part, 70) for part in parts)
+
+    mit = in_paragraphs("MIT", "The above|The software is")
+    bsd2, bsd3 = (in_paragraphs(f"BSD-{n}-Clause", r"\d\.|This software is") for n in (2, 3))
+    cases = [
+        (f"\n\n{mit}\n\n", ["MIT"]),
+        (f"\n{textwrap.indent(bsd2, '# ', lambda _: True)}\n", ["BSD-2-Clause"]),
+        (f"\n\n{bsd3}\n\n", ["BSD-3-Clause"]),
+        (f"\nAll rights reserved.\n{bsd3}\n{mit}\n{bsd2}\n", [RESERVED, "BSD-2-Clause", "BSD-3-Clause", "MIT"]),
+        (". Licensed under CC BY-NC 4.0. ", ["CC-BY-NC-4.0"]),
+        ("\nAll rights reserved.\n" * 2000, [RESERVED]),
+    ]
+    docs = [(n, prose(400, n) + text + prose(400, -n)) for n, (text, _) in enumerate(cases)]
+    found = scan_licences(table(docs)).select("doc_id", "dice", "licences").collect()
+    assert mit.count("\n\n") == 2
+    assert_same_rows(found, [(n, 1.0, names) for n, (_, names) in enumerate(cases)])
+
+
+@pytest.mark.parametrize("min_dice", [0.5, 0.8, 1.0])
+def test_closest_passages_match_a_comparison_of_all_runs(table, min_dice):
+    draw = random.Random(2)
+    templates = [(f"L{length}", " ".join(words(length, length, 40))) for length in (2, 3, 6, 12, 30)]
+    docs, expected, found = [], {}, {}
+    for n in range(150):
+        copied = " ".join(wording for _, wording in draw.choices(templates, k=2)).split()
+        edited = [word if draw.random() > 0.08 else draw.choice(["x", "y\n" * 9 + word]) for word in copied]
+        spaced = [word + draw.choice([" "] * 5 + ["\n", "\n\n", ". "]) for word in words(9, n) + edited + words(9, -n)]
+        docs.append((n, "".join(spaced)))
+        parts = re.split(r"\n+|\. ", docs[-1][1])
+        runs = [bigrams(" ".join(parts[start:stop])) for stop in range(len(parts) + 1) for start in range(stop)]
+        for name, wording in templates:
+            template = bigrams(wording)
+            if (closest := max(dice(run, template) for run in runs)) >= min_dice:
+                expected[n, name] = closest
+    for match in match_passages(table(docs), templates, min_dice).collect():
+        key = match.row.doc_id, match.licence
+        found[key] = max(found.get(key, 0), match.dice)
+    assert expected
+    assert found == expected
+
+
 def test_ties_go_to_the_first_name(table):
     found = scan_licences(table([(1, "free for all")]), [("B", "free for all"), ("A", "Free, for all!"), ("C", None)])
     assert_same_rows(found.collect(), [(1, "A", 1.0, ["A"])])
