@@ -22,14 +22,18 @@ RULES = "verdict string, host string, path string"
 class Propagation:
     """Every seed restarts with a mass of 1, so that a score means the same in a graph of any size.
 
-    A host is blocked if its distrust is at least `min_distrust` and more than its trust.
+    A host is blocked if its distrust is at least `min_distrust` and more than its trust. All scores together fall
+    short of the exact ones by at most `tolerance`.
     """
 
     damping: float = 0.85
-    max_steps: int = 20
     tolerance: float = 1e-4
     min_distrust: float = 0.01
 
+    def __post_init__(self):
+        if not (0 <= self.damping < 1 and self.tolerance > 0):
+            raise ValueError("Scores converge only with a damping in [0, 1) and a positive tolerance.")
+
 
 def filter_urls(
     pages: DataFrame, rules: DataFrame, seeds: DataFrame | None = None, propagation: Propagation = Propagation()
@@ -89,7 +93,8 @@ def propagate(links: DataFrame, seeds: DataFrame, propagation: Propagation = Pro
     """`host, trust, distrust` for the hosts that the seeds (`host, verdict`) reach.
 
     PageRank is summed as a series: each step passes on only the mass that arrived in the step before, both kinds in
-    one join, until none is left or the steps are used up. Mass at a host without links to follow goes no further.
+    one join, until all further steps could add no more than the tolerance. Mass shrinks at least by the damping in
+    each step, which bounds that rest. Mass at a host without links to follow goes no further.
     """
     key = ["verdict", "host"]
     both_ways = "inline(array(struct('allow', source, target), struct('block', target AS source, source AS target)))"
@@ -100,9 +105,8 @@ def propagate(links: DataFrame, seeds: DataFrame, propagation: Propagation = Pro
     start = seeds.where("verdict IN ('allow', 'block') AND host != ''").select(*key).distinct()
     waves = [settle(start.withColumn("mass", F.lit(1 - propagation.damping)))]
     passed_on = F.sum(propagation.damping * F.col("mass") / F.col("degree")).alias("mass")
-    for _ in range(propagation.max_steps):
-        if waves[-1].agg(total("mass")).first()[0] <= propagation.tolerance:
-            break
+    still_to_come = total("mass") * (propagation.damping / (1 - propagation.damping))
+    while waves[-1].agg(still_to_come).first()[0] > propagation.tolerance:
         arrived = salting.join(edges, waves[-1], "next").groupBy("verdict", F.col("next").alias("host"))
         waves.append(settle(arrived.agg(passed_on)))
     trust, distrust = (total(F.when(F.col("verdict") == verdict, F.col("mass"))) for verdict in ["allow", "block"])

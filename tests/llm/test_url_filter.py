@@ -62,7 +62,8 @@ def test_links_come_from_anchors_alone(table):
     assert_same_rows(links, [("self.test", "one.test"), ("self.test", "two.test")])
 
 
-def test_scores_solve_the_pagerank_equations(table):
+@pytest.mark.parametrize("propagation", [Propagation(damping=0.3), Propagation()])
+def test_scores_solve_the_pagerank_equations(table, propagation):
     draw, count = random.Random(1), 80
     edges = {(draw.randrange(count), draw.randrange(count)) for _ in range(120)} | {(0, n) for n in range(count)}
     edges = [(source, target) for source, target in edges if source != target]
@@ -70,15 +71,22 @@ def test_scores_solve_the_pagerank_equations(table):
     seeds = table(
         [("h0", "allow"), ("h1", "allow"), ("h1", "allow"), ("h2", "block"), ("h3", "block"), (None, "block")], SEEDS
     )
-    found = {row.host: row for row in propagate(links, seeds, Propagation(damping=0.3)).collect()}
+    found = {row.host: row for row in propagate(links, seeds, propagation).collect()}
+    damping = propagation.damping
     adjacency = np.zeros((count, count))
     adjacency[tuple(zip(*edges))] = 1
     for name, matrix, start in [("trust", adjacency, [0, 1]), ("distrust", adjacency.T, [2, 3])]:
         moves = (matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)).T
-        exact = np.linalg.solve(np.eye(count) - 0.3 * moves, 0.7 * np.isin(np.arange(count), start))
+        exact = np.linalg.solve(np.eye(count) - damping * moves, (1 - damping) * np.isin(np.arange(count), start))
         assert [found[f"h{n}"][name] for n in range(count)] == pytest.approx(exact, abs=1e-4)
 
 
+@pytest.mark.parametrize("settings", [{"damping": 1}, {"tolerance": 0}])
+def test_settings_that_never_converge_are_refused(settings):
+    with pytest.raises(ValueError, match="converge"):
+        Propagation(**settings)
+
+
 def test_hosts_that_link_to_blocked_ones_are_blocked_unless_trusted_more(table):
     pages = [linking("good.test", "news.test"), linking("news.test", "bad.test"), linking("bad.test", "victim.test")]
     pages += [linking("farm.test", "bad.test"), linking("feeder.test", "farm.test"), linking("victim.test")]
@@ -95,3 +103,9 @@ def test_hosts_that_link_to_blocked_ones_are_blocked_unless_trusted_more(table):
 
 def test_empty_tables(table):
     assert filter_urls(table([], PAGES), table([], RULES)).collect() == []
+
+
+def test_a_cycle_keeps_all_of_its_seeds_mass(table):
+    links = table([("a", "b"), ("b", "a")], "source string, target string")
+    found = {row.host: row.trust for row in propagate(links, table([("a", "allow")], SEEDS)).collect()}
+    assert found == pytest.approx({"a": 1 / 1.85, "b": 0.85 / 1.85}, abs=1e-4)
