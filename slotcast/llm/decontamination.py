@@ -21,18 +21,19 @@ from slotcast.llm.joins import BROADCAST_KEYS, settle, survivors
 class Overlap:
     """What counts as a shared passage: `window` words in a row of which at most `substitutions` differ.
 
-    An item with fewer words than must agree counts if it occurs whole and has at least `min_item_words`. In a mask,
-    `#` is a word that is hashed. Wherever the substitutions fall, one of the masks must fit between them.
+    An item too short for that counts if it occurs whole, and from `min_edited_words` on also with one word
+    substituted. In a mask, `#` is a word that is hashed. Wherever the substitutions fall in a window, one of the masks
+    must fit between them.
     """
 
     window: int = 13
     substitutions: int = 2
-    min_item_words: int = 8
+    min_edited_words: int = 8
     masks: Sequence[str] = ("#####-#", "#-##---###")
 
     def __post_init__(self):
-        if min(map(len, self.masks)) > self.min_item_words or not all(mask.startswith("#") for mask in self.masks):
-            raise ValueError("Masks must start with #, and one must fit into the shortest item.")
+        if self.min_edited_words < 2 or not all(mask.startswith("#") for mask in self.masks):
+            raise ValueError("Masks must start with #, and an item needs two words to have one substituted.")
         placements = [
             {shift + offset for offset in offsets}
             for offsets in self.offsets
@@ -46,10 +47,15 @@ class Overlap:
     def offsets(self) -> list[list[int]]:
         return [[offset for offset, sign in enumerate(mask) if sign == "#"] for mask in self.masks]
 
+    @property
+    def agreeing(self) -> int:
+        """How many words of a window must agree. The masks may miss an item that has no more than these."""
+        return self.window - self.substitutions
+
     @property
     def lead(self) -> int:
-        """How many words before a hit its window can start."""
-        return self.window - 1 - min(offsets[-1] for offsets in self.offsets)
+        """How many words before a hit its window, or the first half of a short item, can start."""
+        return max(self.window - 1 - min(offsets[-1] for offsets in self.offsets), self.agreeing // 2)
 
 
 def find_overlaps(
@@ -58,15 +64,23 @@ def find_overlaps(
     """`row, item_id, word_no` for each verified hit, where `word_no` counts the document's words from 1.
 
     The benchmark's hashes are broadcast in blocks of about `seeds_per_pass`, with one scan of the documents for
-    each, so only positions that hit are ever shuffled.
+    each, so only positions that hit are ever shuffled. A short item is also hashed in one piece, or in two if a word
+    may be substituted, since one of them then stays intact.
     """
     items = benchmark.select("item_id", or_empty("text").alias("text"))
-    item_seeds = _seeds(items, "item_id", overlap, padding=0).where(F.col("length") >= overlap.min_item_words)
-    needed = F.least("length", F.lit(overlap.window - overlap.substitutions)).alias("needed")
+    length = F.col("length")
+    forgiven = F.when(length >= overlap.min_edited_words, min(overlap.substitutions, 1)).otherwise(0)
+    own_piece = F.when(length.between(1, overlap.agreeing), F.floor(length / (forgiven + 1)))
+    lengths = items.select(F.size(plain_words(F.col("text"))).alias("length"))
+    pieces = sorted(piece for (piece,) in lengths.select(own_piece).distinct().collect() if piece)
+    is_own_piece = (F.col("piece") == own_piece) & ((F.col("word_no") - 1) % own_piece == 0)
+    item_seeds = _seeds(items, "item_id", overlap, pieces, padding=0)
+    item_seeds = item_seeds.where((length > 0) & (F.col("piece").isNull() | is_own_piece))
+    needed = F.least(length - forgiven, F.lit(overlap.agreeing)).alias("needed")
     item_seeds = settle(item_seeds.select("seed", "item_id", needed, F.col("context").alias("source")).distinct())
     passes = max(math.ceil(item_seeds.count() / seeds_per_pass), 1)
     blocks = [item_seeds.select("seed").where(F.pmod("seed", passes) == block).distinct() for block in range(passes)]
-    doc_seeds = _seeds(texts(docs), "row", overlap, padding=1)
+    doc_seeds = _seeds(texts(docs), "row", overlap, pieces, padding=1)
     hits = reduce(DataFrame.union, [doc_seeds.join(F.broadcast(block), "seed", "left_semi") for block in blocks])
     verified = hits.join(item_seeds, "seed").where(_best_agreement(overlap) >= F.col("needed"))
     return verified.select("row", "item_id", "word_no")
@@ -97,9 +111,10 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     return survivors(docs, find_overlaps(docs, benchmark, overlap).select("row", F.lit(False).alias("kept")))
 
 
-def _seeds(rows: DataFrame, key: str, overlap: Overlap, padding: int) -> DataFrame:
+def _seeds(rows: DataFrame, key: str, overlap: Overlap, pieces: Sequence[int], padding: int) -> DataFrame:
     """A `seed` per word and mask, with the hashed words around it as `context`.
 
+    For each of `pieces` there is also a seed of so many words in a row, which has that number as `piece`.
     Beyond a text's ends stands `padding`, which differs between the two sides so that it never agrees.
     """
     before, after = (F.array_repeat(F.lit(padding).cast("long"), count) for count in [overlap.lead, overlap.window])
@@ -109,10 +124,12 @@ def _seeds(rows: DataFrame, key: str, overlap: Overlap, padding: int) -> DataFra
     positions = padded.select("*", F.explode(F.sequence(F.lit(1), F.greatest(length, F.lit(1)))).alias("word_no"))
     seeds = [
         F.xxhash64(F.lit(number), *(F.get("words", F.col("word_no") + (overlap.lead - 1 + k)) for k in offsets))
-        for number, offsets in enumerate(overlap.offsets)
+        for number, offsets in enumerate([*overlap.offsets, *map(range, pieces)])
     ]
     context = F.slice("words", F.col("word_no"), overlap.lead + overlap.window).alias("context")
-    return positions.withColumn("seed", F.explode(F.array(*seeds))).select(key, "word_no", "seed", length, context)
+    piece = F.get(F.array(*map(F.lit, pieces)).cast("array<int>"), F.col("seed_no") - len(overlap.masks)).alias("piece")
+    seeded = positions.select("*", F.posexplode(F.array(*seeds)).alias("seed_no", "seed"))
+    return seeded.select(key, "word_no", "seed", piece, length, context)
 
 
 def _best_agreement(overlap: Overlap) -> Column:

@@ -19,9 +19,10 @@ def plain(text: str | None) -> list[str]:
 
 
 def overlaps_in_some_alignment(doc: list[str], item: list[str]) -> bool:
+    needed = len(item) if len(item) < 8 else min(len(item) - 1, 11)
     for shift in range(-len(item), len(doc)):
         agree = [0 <= shift + k < len(doc) and doc[shift + k] == word for k, word in enumerate(item)]
-        if len(item) >= 8 and any(sum(agree[start : start + 13]) >= min(len(item), 11) for start in range(len(item))):
+        if item and any(sum(agree[start : start + 13]) >= needed for start in range(len(item))):
             return True
     return False
 
@@ -36,6 +37,16 @@ def test_any_two_substitutions_are_forgiven_and_no_three(table, plans):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plans(found))
 
 
+def test_short_items_are_found_whole_and_from_eight_words_with_any_one_substitution(table):
+    items = {length: words(length, length) for length in range(1, 13)}
+    edits = [(n, places) for n in items for count in range(3) for places in combinations(range(n), count)]
+    copies = [" ".join("other" if k in places else word for k, word in enumerate(items[n])) for n, places in edits]
+    docs = [(k, "before " * (k % 3) + copy + " after" * (k % 2)) for k, copy in enumerate(copies)]
+    found = find_contaminated(table(docs), table([(n, " ".join(item)) for n, item in items.items()], ITEMS))
+    expected = [(k, [n] if len(places) <= (n >= 8) else []) for k, (n, places) in enumerate(edits)]
+    assert_same_rows(found.select("doc_id", "item_ids").collect(), expected)
+
+
 def test_edited_passages_match_a_comparison_of_all_alignments(table):
     draw = random.Random(3)
     items = [words(length, length, kinds=30) for length in (5, 7, 8, 9, 10, 11, 12, 14, 20, 40)]
@@ -67,6 +78,7 @@ def test_odd_rows_on_both_sides(table):
         (6, prose(40, 2)),
     ]
     listed = {prose(70_000, 5): [4], prose(30, 1): [], prose(20, 4): [5], prose(40, 2): [6]}
+    listed |= {"one": [3], "One  TWO\nthree": [3]}
     found = find_contaminated(table(odd_documents()), table(items, ITEMS)).collect()
     assert_same_rows(
         [row[:3] for row in found], [(n, text in listed, listed.get(text, [])) for n, text in odd_documents()]
