@@ -50,10 +50,11 @@ def forecast_biz_types(history: DataFrame, calendar: DataFrame, horizon: DataFra
     last_month = keyed(history.where(in_month(shift_month(month, -1))), VOLUME_KEY)
     current = last_month.select("post_id", "periods", "biz_type").distinct()
     # A key has at most 31 horizon rows, so adaptive execution can split the types of a hot post over many tasks.
-    forecast = whole_forecast(model, horizon.join(stage(current), ["post_id", "periods"]))
+    # Both staged tables pack so tightly that Spark would take millions of their rows for few enough to broadcast.
+    forecast = whole_forecast(model, horizon.join(stage(current).hint("merge"), ["post_id", "periods"]))
     types = stage(forecast.select(*SLOT_KEY, "biz_type", "amount"))
     # Nothing limits the types of a slot, so they are summed on the map side and joined back, not windowed.
-    return types.join(types.groupBy(*SLOT_KEY).agg(F.sum("amount").alias("slot_amount")), SLOT_KEY)
+    return types.hint("merge").join(types.groupBy(*SLOT_KEY).agg(F.sum("amount").alias("slot_amount")), SLOT_KEY)
 
 
 def forecast_quantiles(slots: DataFrame, horizon: DataFrame, month: date, half_life_months: float = 1.5) -> DataFrame:
