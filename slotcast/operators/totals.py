@@ -10,16 +10,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.domain import DAY_KEY, SLOT_KEY, SLOTS, VOLUME_KEY
+from slotcast.domain import DAY_KEY, SLOT_KEY, SLOTS
 from slotcast.functions.amounts import total
 from slotcast.functions.codes import bit_set_member, is_real_slot
 from slotcast.functions.dates import month_number, month_start
 from slotcast.session import shuffle_partitions
 
 POST_MONTH = ["post_id", "month_no"]
+TYPE_DAY = [*DAY_KEY, "biz_type"]
 
 # Slots per packed row; a power of two.
-_PACK = 8
+PACK = 8
 
 
 def keyed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -41,33 +42,53 @@ def with_month_no(rows: DataFrame, day: str = "work_date") -> DataFrame:
     return rows.withColumn("month_no", F.coalesce(month_number(day), F.lit(0)))
 
 
-def key_totals(history: DataFrame) -> DataFrame:
-    """`amount` per date, post, business type and slot, so that repeated keys become one row."""
-    return keyed(history, VOLUME_KEY).groupBy(*VOLUME_KEY).agg(total().alias("amount"))
+def pack_and_place() -> tuple[Column, Column]:
+    """A row's slot as the `first_slot` of the packed row that holds it, and its `place` there."""
+    return F.col("periods").bitwiseAND(-PACK).alias("first_slot"), F.col("periods").bitwiseAND(PACK - 1).alias("place")
 
 
-def slot_totals(history: DataFrame, **more: str) -> DataFrame:
-    """`amount` per date, post and slot, with `more` named SQL aggregates if wanted.
+def packed_totals(history: DataFrame, key: Sequence[str], **more: str) -> DataFrame:
+    """Per `key` and `first_slot`, the `amounts` of eight neighbouring slots, null where a slot has no row.
 
-    Eight neighbouring slots are summed side by side in one row and unpacked afterwards. Compared with grouping
-    by the slot itself, that halves the time on large inputs, and a stream keeps a fraction of the state rows.
+    Compared with grouping by the slot itself, summing side by side halves the time and the shuffle on large inputs,
+    and a stream keeps a fraction of the state rows. Each of `more` is a named SQL aggregate that gives another array.
     """
 
     def side_by_side(aggregate: str) -> Column:
-        places = (f"{aggregate} FILTER (WHERE periods & {_PACK - 1} = {place})" for place in range(_PACK))
+        places = (f"{aggregate} FILTER (WHERE periods & {PACK - 1} = {place})" for place in range(PACK))
         return F.expr(f"array({', '.join(places)})")
 
     aggregates = {"amounts": "sum(coalesce(amount, 0))", **more}
+    first_slot, _ = pack_and_place()
     return (
-        keyed(history, SLOT_KEY)
-        .groupBy(*DAY_KEY, F.col("periods").bitwiseAND(-_PACK).alias("first_slot"))
+        keyed(history, [*key, "periods"])
+        .groupBy(*key, first_slot)
         .agg(*[side_by_side(aggregate).alias(name) for name, aggregate in aggregates.items()])
-        .select("*", F.posexplode("amounts").alias("place", "amount"))
+    )
+
+
+def _unpacked(packs: DataFrame, key: Sequence[str], *more: str) -> DataFrame:
+    return (
+        packs.select("*", F.posexplode("amounts").alias("place", "amount"))
         .where("amount IS NOT NULL")
-        .selectExpr(*DAY_KEY, "first_slot + place AS periods", "amount", *[f"{name}[place] AS {name}" for name in more])
+        .selectExpr(*key, "first_slot + place AS periods", "amount", *[f"{name}[place] AS {name}" for name in more])
     )
 
 
+def key_totals(history: DataFrame) -> DataFrame:
+    """`amount` per date, post, business type and slot, so that repeated keys become one row.
+
+    The totals come balanced by month, ready to be filed. They are moved there while they are still packed.
+    """
+    packs = packed_totals(history, TYPE_DAY).select("*", month_start())
+    return _unpacked(packs.hint("rebalance", "month_start"), TYPE_DAY)
+
+
+def slot_totals(history: DataFrame, **more: str) -> DataFrame:
+    """`amount` per date, post and slot, with `more` named SQL aggregates if wanted."""
+    return _unpacked(packed_totals(history, DAY_KEY, **more), DAY_KEY, *more)
+
+
 def counted_slot_totals(history: DataFrame) -> DataFrame:
     """Slot totals with `source_rows`, the number of rows behind each."""
     return slot_totals(history, source_rows="count(*)")

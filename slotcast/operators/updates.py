@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from slotcast.domain import DAY_KEY, VOLUME_KEY
 from slotcast.functions.amounts import total
 from slotcast.operators.evaluation import within_dates_of
-from slotcast.operators.totals import daily_totals, key_totals, keyed
-from slotcast.sources.storage import broadcast_if_few
+from slotcast.operators.totals import PACK, TYPE_DAY, daily_totals, key_totals, keyed, pack_and_place, packed_totals
 
 
 def restated_amount() -> Column:
@@ -60,21 +59,28 @@ def updatable_daily_totals(history: DataFrame) -> DataFrame:
 def daily_changes(history: DataFrame, latest: DataFrame) -> DataFrame:
     """For each day that the `latest` updates touch: its total before and after, and what happened to its keys.
 
-    The history is scanned once, within the updates' dates. While the touched days are few enough to broadcast, Spark
-    drops the other rows before summing.
+    The history is scanned once, within the updates' dates. Its totals stay packed, and the updates come to them.
     """
-    touched_days = broadcast_if_few(latest.select(*DAY_KEY).distinct())
-    stored = key_totals(within_dates_of(history, latest)).join(touched_days, DAY_KEY, "left_semi")
-    was_stored, withdrawn = F.col("stored").isNotNull(), F.col("withdrawn")
+    first_slot, place = pack_and_place()
+    stored = packed_totals(within_dates_of(history, latest), TYPE_DAY)
+    listed = F.collect_list(F.struct(place, "withdrawn", "amount")).alias("updates")
+    pack_total = F.expr(" + ".join(f"coalesce(amounts[{number}], 0)" for number in range(PACK)))
+    # A pack comes once for each of its updates, and counts with the first.
+    old_amount = total(F.when(F.coalesce("update_no", F.lit(0)) == 0, pack_total))
+    superseded = F.col("amounts")[F.col("update.place")]
+    was_stored, withdrawn = superseded.isNotNull(), F.col("update.withdrawn")
     return (
-        stored.withColumnRenamed("amount", "stored")
-        .join(latest, VOLUME_KEY, "full")
+        stored.join(latest.groupBy(*TYPE_DAY, first_slot).agg(listed), [*TYPE_DAY, "first_slot"], "full")
+        .select(*DAY_KEY, "amounts", F.posexplode_outer("updates").alias("update_no", "update"))
         .groupBy(*DAY_KEY)
         .agg(
-            total("stored").alias("old_amount"),
-            total(F.when(withdrawn.isNull(), F.col("stored")).otherwise(F.col("amount"))).alias("new_amount"),
+            old_amount.alias("old_amount"),
+            (old_amount - total(superseded) + total("update.amount")).alias("new_amount"),
             F.count_if(~was_stored & ~withdrawn).alias("inserted"),
             F.count_if(was_stored & ~withdrawn).alias("replaced"),
             F.count_if(was_stored & withdrawn).alias("removed"),
+            F.count("update_no").alias("updates"),
         )
+        .where("updates > 0")
+        .drop("updates")
     )

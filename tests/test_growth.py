@@ -78,3 +78,16 @@ def assert_spread(rows: DataFrame) -> None:
 
 def test_business_type_forecasts_are_never_broadcast(fresh, folders, plan):
     assert "Broadcast" not in plan(forecasting.biz_type_forecast(fresh, folders["odd"]))
+
+
+def test_updates_meet_packed_totals_and_count_each_pack_once(fresh, tmp_path, plan):
+    history = [(DAY, "A", "A1", slot, 5) for slot in (-1, 1, 2, 2, 3, 9)] + [(DAY, "B", "B1", 1, 4)]
+    tables = Tables(fresh, write_tables(tmp_path, volume_history=history))
+    feed = "(1, false, 7L), (2, true, NULL), (4, false, 1L), (5, true, NULL), (20, false, 2L)"
+    latest = fresh.sql(
+        f"SELECT DATE '{DAY}' AS work_date, 'A' AS post_id, 'A1' AS biz_type, * "
+        f"FROM VALUES {feed} AS feed (periods, withdrawn, amount)"
+    )
+    changes = updates.daily_changes(tables.history, latest)
+    assert not re.search(r"Exchange hashpartitioning\(.*periods", plan(changes))
+    assert_same_rows(changes.collect(), [(DAY, "A", 30, 25, 2, 1, 1)])
