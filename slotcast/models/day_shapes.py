@@ -1,5 +1,6 @@
 """Typical intraday shapes, found by k-means over the days of all posts."""
 
+import math
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
@@ -12,6 +13,8 @@ from slotcast.sources.storage import small_table, stage
 
 CLUSTERS = 8
 _CENTRES_SCHEMA = "cluster_no int, centre array<double>"
+# K-means keeps its points in memory, where a day takes about 450 bytes however small it was on disk.
+_DAYS_PER_TASK = 200_000
 
 
 class Clustering(NamedTuple):
@@ -21,7 +24,7 @@ class Clustering(NamedTuple):
 
 def cluster_shapes(shapes: DataFrame, clusters: int = CLUSTERS) -> Clustering:
     """Give each day the `cluster_no` of its nearest centre."""
-    points = stage(shapes).withColumn("features", array_to_vector(F.col("shape")))
+    points = _in_bounded_tasks(stage(shapes)).withColumn("features", array_to_vector(F.col("shape")))
     if points.isEmpty():
         labelled, centres = points.withColumn("cluster_no", F.lit(0)), []
     else:
@@ -31,3 +34,8 @@ def cluster_shapes(shapes: DataFrame, clusters: int = CLUSTERS) -> Clustering:
         labelled.select(*DAY_KEY, "amount", "cluster_no"),
         small_table(shapes.sparkSession, list(enumerate(centres)), _CENTRES_SCHEMA),
     )
+
+
+def _in_bounded_tasks(days: DataFrame) -> DataFrame:
+    tasks = math.ceil(days.count() / _DAYS_PER_TASK)
+    return days.repartition(tasks, *DAY_KEY) if tasks > days.rdd.getNumPartitions() else days

@@ -91,3 +91,16 @@ def test_updates_meet_packed_totals_and_count_each_pack_once(fresh, tmp_path, pl
     changes = updates.daily_changes(tables.history, latest)
     assert not re.search(r"Exchange hashpartitioning\(.*periods", plan(changes))
     assert_same_rows(changes.collect(), [(DAY, "A", 30, 25, 2, 1, 1)])
+
+
+def test_clustering_bounds_the_days_of_a_task(fresh, monkeypatch):
+    monkeypatch.setattr(day_shapes, "_DAYS_PER_TASK", 30_000)
+    shapes = fresh.range(0, 100_000, numPartitions=1).selectExpr(
+        "DATE '2018-01-01' + int(id % 1000) AS work_date",
+        "string(id div 1000) AS post_id",
+        "1L AS amount",
+        "array(double(id % 2), double(1 - id % 2)) AS shape",
+    )
+    sizes = task_sizes(day_shapes.cluster_shapes(shapes, 2).days.select(*DAY_KEY))
+    assert sum(sizes) == 100_000
+    assert max(sizes) <= 30_000
