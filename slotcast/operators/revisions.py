@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast.domain import VOLUME_KEY
@@ -10,10 +10,14 @@ from slotcast.operators.evaluation import within_dates_of
 from slotcast.operators.ordering import with_running_total
 from slotcast.operators.totals import key_totals, keyed
 from slotcast.operators.updates import restated_amount
+from slotcast.sources.key_filter import with_keys, without_keys
 from slotcast.sources.storage import stage
 
 VERSION_KEY = [*VOLUME_KEY, "version_no"]
 
+# A key with more versions than this is numbered by several tasks.
+_VERSIONS_PER_TASK = 100_000
+
 
 def first_versions(history: DataFrame) -> DataFrame:
     """Version 0 of every key in the history, which holds from the beginning."""
@@ -24,19 +28,39 @@ def first_versions(history: DataFrame) -> DataFrame:
 def revised_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """All versions of the keys for which `updates` has a message that is not yet stored.
 
-    A late message renumbers those after it. Versions are numbered range by range and find their successors by a
-    join, so a key may have any number of them.
+    A late message renumbers those after it. A key may have any number of versions.
     """
     messages = keyed(updates, VOLUME_KEY).select(
         *VOLUME_KEY, "update_id", restated_amount().alias("amount"), F.col("received_at").alias("valid_from")
     )
     stored = within_dates_of(stored, messages)
     new = stage(messages.distinct().join(keyed(stored, ["update_id"]), "update_id", "left_anti"))
-    earlier = stage(stored.join(new.select(*VOLUME_KEY).distinct(), VOLUME_KEY, "left_semi").drop("valid_to"))
-    restated = earlier.where("version_no > 0").drop("version_no").unionByName(new).withColumn("step", F.lit(1))
+    earlier = stage(with_keys(stored, new.select(*VOLUME_KEY)).drop("valid_to"))
+    versions = earlier.unionByName(new, allowMissingColumns=True)
+    busy = stage(versions.groupBy(*VOLUME_KEY).count().where(F.col("count") > _VERSIONS_PER_TASK).drop("count"))
+    if busy.isEmpty():
+        return _chained_by_window(versions)
+    return _chained_by_window(without_keys(versions, busy)).unionByName(_chained_by_ranges(with_keys(versions, busy)))
+
+
+def _is_first_version() -> Column:
+    return F.col("version_no").eqNullSafe(0)
+
+
+def _chained_by_window(versions: DataFrame) -> DataFrame:
+    """Number each key's versions and add `valid_to`, in one shuffle."""
+    is_update = ~_is_first_version()
+    in_order = Window.partitionBy(*VOLUME_KEY).orderBy(is_update, "valid_from", "update_id")
+    number = F.count_if(is_update).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return versions.withColumns({"version_no": number.cast("int"), "valid_to": F.lead("valid_from").over(in_order)})
+
+
+def _chained_by_ranges(versions: DataFrame) -> DataFrame:
+    """The same for very busy keys, whose versions are numbered range by range and find their successors by a join."""
+    restated = versions.where(~_is_first_version()).withColumn("step", F.lit(1))
     numbered = with_running_total(restated, "step", VOLUME_KEY, ["valid_from", "update_id"])
-    numbered = numbered.withColumn("version_no", F.col("position").cast("int")).select(*earlier.columns)
-    versions = stage(earlier.where("version_no = 0").unionByName(numbered))
+    numbered = numbered.withColumn("version_no", F.col("position").cast("int")).select(*versions.columns)
+    versions = stage(versions.where(_is_first_version()).unionByName(numbered))
     successors = versions.selectExpr(*VOLUME_KEY, "version_no - 1 AS version_no", "valid_from AS valid_to")
     return versions.join(successors, VERSION_KEY, "left")
 

@@ -126,7 +126,7 @@ def volume_revision_history(
     reported = revisions.first_versions(tables.history)
     table = UpsertTable(spark, path, reported.schema, revisions.VERSION_KEY)
     if not table.exists():
-        table.replace(reported)
+        table.replace(reported, balanced=True)
     table.upsert(revisions.revised_versions(table.read(), tables.updates))
     return revisions.history_known_at(table.read(), known_at) if known_at else table.read()
 

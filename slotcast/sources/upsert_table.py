@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from slotcast.sources.key_filter import without_keys
 from slotcast.sources.storage import complete_folders, matching_paths, replacing, size_in_bytes, small_table
 
 # A month is compacted once it has so many sets of changes, and these have this share of the size of its base.
@@ -43,9 +44,12 @@ class UpsertTable:
     def exists(self) -> bool:
         return bool(self._versions("snapshots"))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table. They may be computed from the table itself."""
-        self._write(rows, "snapshots")
+    def replace(self, rows: DataFrame, balanced: bool = False) -> None:
+        """Make `rows` the whole table. They may be computed from the table itself.
+
+        Rows that are already `balanced` by month are written from where they are.
+        """
+        self._write(rows, "snapshots", balanced)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or overwrite `rows`, whose keys must be unique. Null is a key value like any other."""
@@ -67,7 +71,7 @@ class UpsertTable:
         base = self._scan([folder for month in months for folder in month.base])
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/changes")
         changes = reader.parquet(*(folder for month in months for folder in month.changes))
-        unchanged = base.join(changes, [base[name].eqNullSafe(changes[name]) for name in self.key], "left_anti")
+        unchanged = without_keys(base, changes.select(*self.key))
         if any(len(month.changes) > 1 for month in months):
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
             changes = changes.withColumn("age", age).where("age = 1")
@@ -111,10 +115,11 @@ class UpsertTable:
     def _size(self, folders: Sequence[str]) -> int:
         return sum(size_in_bytes(self.spark, folder) for folder in folders)
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
+    def _write(self, rows: DataFrame, kind: str, balanced: bool = False) -> None:
         version = max(self._versions("{snapshots,compacted,changes}"), default=0) + 1
         days = [name for name in self.key if isinstance(self.schema[name].dataType, DateType)][:1]
         month = F.coalesce(*(F.year(day) * 100 + F.month(day) for day in days), F.lit(0))
+        filed = rows.select(*self.schema.names, month.alias("filed_month"))
         # Rebalancing gives a small month one file and a large one many tasks.
-        filed = rows.select(*self.schema.names, month.alias("filed_month")).hint("rebalance", "filed_month")
+        filed = filed if balanced else filed.hint("rebalance", "filed_month")
         replacing(filed).partitionBy("filed_month").parquet(f"{self.path}/{kind}/version={version}")

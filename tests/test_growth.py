@@ -104,3 +104,21 @@ def test_clustering_bounds_the_days_of_a_task(fresh, monkeypatch):
     sizes = task_sizes(day_shapes.cluster_shapes(shapes, 2).days.select(*DAY_KEY))
     assert sum(sizes) == 100_000
     assert max(sizes) <= 30_000
+
+
+@pytest.mark.parametrize("step", [5, 5000])
+def test_keys_are_found_exactly_and_few_other_rows_are_suspected(fresh, step):
+    rows = fresh.range(600_000).selectExpr("id", "nullif(id, 0) AS key")
+    keys = rows.where(f"id % {step} = 0").select("key")
+    counts, wanted = ["count(*)", f"count_if(id % {step} = 0)"], 600_000 // step
+    assert key_filter.with_keys(rows, keys).selectExpr(*counts).first() == (wanted, wanted)
+    assert key_filter.without_keys(rows, keys).selectExpr(*counts).first() == (600_000 - wanted, 0)
+    assert key_filter.screen(rows, keys).where("suspect").count() < wanted + 12_000
+
+
+def test_busy_keys_get_the_same_versions(fresh, folders, monkeypatch, given_to):
+    monkeypatch.setattr(revisions, "_VERSIONS_PER_TASK", 2)
+    busy = given_to(revisions, "_chained_by_ranges", fresh)
+    versions = upkeep.volume_revision_history(fresh, folders["odd"])
+    assert busy
+    assert_result_is(duck(folders["odd"], result=versions.toArrow()), upkeep.VOLUME_REVISION_HISTORY_SQL)
