@@ -122,3 +122,9 @@ def test_busy_keys_get_the_same_versions(fresh, folders, monkeypatch, given_to):
     versions = upkeep.volume_revision_history(fresh, folders["odd"])
     assert busy
     assert_result_is(duck(folders["odd"], result=versions.toArrow()), upkeep.VOLUME_REVISION_HISTORY_SQL)
+
+
+def test_key_totals_are_unpacked_only_after_their_last_shuffle(fresh, folders, plan):
+    after, _, before = plan(totals.key_totals(Tables(fresh, folders["odd"]).history)).partition("Generate")
+    assert "Exchange" not in after
+    assert "REBALANCE" in before
