@@ -18,6 +18,9 @@ _FORMAT = {"header": True, "dateFormat": "yyyy/M/d", "escape": '"'}
 # Blank fields are always null. Naming a noncharacter as the null marker keeps a quoted "" an empty string.
 _NULL_MARKER = chr(0xFFFF)
 
+# A file that may hold quoted line ends cannot be split, so its length bounds what one task has to read.
+_ROWS_PER_FILE = 1_000_000
+
 
 def header_names(columns: Sequence[str]) -> list[str]:
     """What the columns are called in a file header."""
@@ -29,6 +32,7 @@ def write_csv(rows: DataFrame, path: str, line_end: str = LF, partition_by: Sequ
     (
         replacing(rows.toDF(*header_names(rows.columns)))
         .options(**_FORMAT, lineSep=line_end, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        .option("maxRecordsPerFile", _ROWS_PER_FILE)
         .partitionBy(*partition_by)
         .csv(path)
     )

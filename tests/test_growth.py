@@ -128,3 +128,8 @@ def test_key_totals_are_unpacked_only_after_their_last_shuffle(fresh, folders, p
     after, _, before = plan(totals.key_totals(Tables(fresh, folders["odd"]).history)).partition("Generate")
     assert "Exchange" not in after
     assert "REBALANCE" in before
+
+
+def test_one_task_writes_many_rows_as_several_csv_files(fresh, tmp_path):
+    stored = store_csv(fresh.range(0, 1_000_001, numPartitions=1), str(tmp_path / "out"))
+    assert sorted(size for _, size in stored.groupBy(F.input_file_name()).count().collect()) == [1, 1_000_000]
