@@ -13,7 +13,7 @@ from slotcast.models.slot_model import HINDSIGHT, Settings, SlotModel
 from slotcast.operators.evaluation import split_scores
 from slotcast.operators.splitting import validation_rows
 from slotcast.operators.training_sets import TrendInputs
-from slotcast.plans.months import cells_before, horizon_of, slots_before
+from slotcast.plans.months import cells_before, horizon_of, slots_before, slots_by_post_before
 from slotcast.sources.storage import output_folder, stage, store, write_record
 from slotcast.sources.tables import Tables
 
@@ -69,7 +69,7 @@ def _on_known_days(rows: DataFrame) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str, month: date = FORECAST_MONTH) -> DataFrame:
     """Tell how much post, slot, day type and each monthly lag contribute to the fitted model."""
-    slots = stage(slots_before(Tables(spark, data_dir), month))
+    slots = slots_by_post_before(Tables(spark, data_dir), month)
     model, rows, _ = training.fit_with_holdout(slots, month, Settings(half_life_months=None))
     return training.permutation_importance(model, validation_rows(rows))
 

@@ -133,3 +133,19 @@ def test_key_totals_are_unpacked_only_after_their_last_shuffle(fresh, folders, p
 def test_one_task_writes_many_rows_as_several_csv_files(fresh, tmp_path):
     stored = store_csv(fresh.range(0, 1_000_001, numPartitions=1), str(tmp_path / "out"))
     assert sorted(size for _, size in stored.groupBy(F.input_file_name()).count().collect()) == [1, 1_000_000]
+
+
+@pytest.mark.parametrize(("share", "seed"), [(0.2, 20210504), (0.35, 1)])
+def test_splitting_by_post_draws_the_same_rows(fresh, folders, share, seed):
+    tables = Tables(fresh, folders["odd"])
+    by_post = splitting.with_split_by_post(months.slots_by_post_before(tables, FORECAST_MONTH), share, seed)
+    by_month = splitting.with_split(months.slots_before(tables, FORECAST_MONTH), share, seed)
+    assert_same_rows(by_post.collect(), by_month.collect())
+
+
+def test_importance_joins_a_row_twice_and_not_once_per_input(fresh, folders, given_to):
+    slots = months.slots_before(Tables(fresh, folders["odd"]), FORECAST_MONTH)
+    model, rows, _ = training.fit_with_holdout(slots, FORECAST_MONTH, Settings(trees=0))
+    joined = given_to(UsualVolume, "attach", fresh)
+    assert training.permutation_importance(model, rows).count() == 9
+    assert [table.count() for table in joined] == [2 * rows.count()]
