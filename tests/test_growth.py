@@ -149,3 +149,11 @@ def test_importance_joins_a_row_twice_and_not_once_per_input(fresh, folders, giv
     joined = given_to(UsualVolume, "attach", fresh)
     assert training.permutation_importance(model, rows).count() == 9
     assert [table.count() for table in joined] == [2 * rows.count()]
+
+
+def test_cleaning_groups_only_the_days_that_repeat_a_slot(fresh, tmp_path, given_to):
+    history = [(DAY, f"P{post}", "A1", slot, 5) for post in range(100) for slot in range(1, 11)]
+    tables = Tables(fresh, write_tables(tmp_path, volume_history=[*history, (DAY, "p7", "A1", 3, 6)]))
+    staged = given_to(cleaning, "stage", fresh)
+    assert dict(cleaning.judge_rows(tables.history).groupBy("status").count().collect()) == {"kept": 999, "conflict": 2}
+    assert max(table.count() for table in staged) < 200
