@@ -157,3 +157,9 @@ def test_cleaning_groups_only_the_days_that_repeat_a_slot(fresh, tmp_path, given
     staged = given_to(cleaning, "stage", fresh)
     assert dict(cleaning.judge_rows(tables.history).groupBy("status").count().collect()) == {"kept": 999, "conflict": 2}
     assert max(table.count() for table in staged) < 200
+
+
+def test_hand_in_text_is_made_after_the_sort(fresh, folders, given_to):
+    tables, ordered = Tables(fresh, folders["odd"]), given_to(finalize, "with_position", fresh)
+    assert "line_text" in finalize.hand_in_lines(tables.predictions, tables.day_template).columns
+    assert ["line_text" in table.columns for table in ordered] == [False]
