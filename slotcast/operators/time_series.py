@@ -157,13 +157,14 @@ def seasonal_factors(slots: DataFrame) -> DataFrame:
     """Fit each post's mean slot volume as month factor x day type factor x slot factor.
 
     Iterative proportional fitting needs only the post's sums per month, day type and slot, so all sweeps run
-    in one task per post after a single shuffle of those sums.
+    in one task per post. The sums are formed there too: before that shuffle, a task has few rows of the same cell.
     """
-    cells = slots.groupBy("post_id", month_start(), "day_type", "periods").agg(
+    by_post = spread_by_post(slots)
+    cells = by_post.groupBy("post_id", month_start(), "day_type", "periods").agg(
         F.count("*").alias("days"), F.sum(F.greatest("amount", F.lit(0))).alias("amount")
     )
     schema = f"{cells.schema.toDDL()}, fitted double"
-    return spread_by_post(cells).groupBy("post_id").applyInPandas(_fit_factors, schema)
+    return cells.groupBy("post_id").applyInPandas(_fit_factors, schema)
 
 
 def _fit_factors(cells: pd.DataFrame) -> pd.DataFrame:

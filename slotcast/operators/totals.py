@@ -14,7 +14,7 @@ from slotcast.domain import DAY_KEY, SLOT_KEY, SLOTS
 from slotcast.functions.amounts import total
 from slotcast.functions.codes import bit_set_member, is_real_slot
 from slotcast.functions.dates import month_number, month_start
-from slotcast.session import shuffle_partitions
+from slotcast.session import shuffle_width
 
 POST_MONTH = ["post_id", "month_no"]
 TYPE_DAY = [*DAY_KEY, "biz_type"]
@@ -30,7 +30,7 @@ def keyed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def spread_by_post(totals: DataFrame) -> DataFrame:
     """Shuffle totals by post at full width. Left alone, Spark merges small partitions however much work follows."""
-    return totals.repartition(shuffle_partitions(totals.sparkSession), "post_id")
+    return totals.repartition(shuffle_width(totals.sparkSession), "post_id")
 
 
 def with_month_no(rows: DataFrame, day: str = "work_date") -> DataFrame:

@@ -5,9 +5,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Volume packs into about two bytes a row in Parquet. Spark's smallest split of 4 MB would hand two
-# million rows to one task while other cores idle. Large inputs are split by size and are not affected.
-SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": str(128 * 1024)}
+# Volume packs into about two bytes a row in Parquet and six in a shuffle, but takes a hundred in a sort or a sum.
+# Spark's usual sizes would hand one task two million rows of a small input while other cores idle, and eighty
+# million of a large one. These keep a task to two or three million rows.
+_SPLIT_BYTES = 4 * 1024**2
+SCAN_SETTINGS = {
+    "spark.sql.files.openCostInBytes": str(128 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(_SPLIT_BYTES),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(16 * 1024**2),
+}
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -50,3 +57,14 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, for steps whose work is much larger than their input's size suggests."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """Like `shuffle_partitions`, but as far as `widen_shuffles` has raised it."""
+    return max(shuffle_partitions(spark), int(spark.conf.get(_INITIAL_PARTITIONS, None) or 0))
+
+
+def widen_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Start shuffles with at least a partition per split of the input. Spark merges partitions, but never adds any."""
+    if (splits := input_bytes // _SPLIT_BYTES) > shuffle_width(spark):
+        spark.conf.set(_INITIAL_PARTITIONS, str(splits))

@@ -163,3 +163,14 @@ def test_hand_in_text_is_made_after_the_sort(fresh, folders, given_to):
     tables, ordered = Tables(fresh, folders["odd"]), given_to(finalize, "with_position", fresh)
     assert "line_text" in finalize.hand_in_lines(tables.predictions, tables.day_template).columns
     assert ["line_text" in table.columns for table in ordered] == [False]
+
+
+def test_tasks_are_sized_for_volume_unless_the_owner_chose_otherwise(fresh, folders):
+    fresh.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1g")
+    Tables(fresh, folders["odd"])
+    assert fresh.conf.get("spark.sql.files.maxPartitionBytes") == str(4 * 1024**2)
+    assert fresh.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "1g"
+
+
+def test_seasonal_cells_are_summed_where_their_post_is_fitted(fresh, folders, plan):
+    assert plan(time_series.seasonal_factor_fit(fresh, folders["odd"])).count("Exchange hashpartitioning") == 2
