@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.session import SCAN_SETTINGS, set_if_unset
+from slotcast.session import SCAN_SETTINGS, set_if_unset, widen_shuffles
 from slotcast.sources.csv_files import header_names, read_csv
 from slotcast.sources.schemas import SLOT_PREDICTIONS, SLOT_TEMPLATE, TABLES
-from slotcast.sources.storage import exists, holds_text, is_complete
+from slotcast.sources.storage import exists, holds_text, is_complete, size_in_bytes
 from slotcast.sources.text_files import read_lines
 
 # What a path can be given for: the tables, a folder of delivered files, and a stored table of slot totals.
@@ -50,6 +50,7 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         """The table with its declared schema."""
         path, is_csv = self._source(name)
+        self._make_room_for(path)
         if is_csv:
             return read_csv(self.spark, path, TABLES[name], quoted_line_ends=is_complete(self.spark, path))
         return self.spark.read.schema(TABLES[name]).parquet(path).select(*TABLES[name].names)
@@ -57,7 +58,9 @@ class Tables:
     def stream(self, name: str) -> DataFrame:
         """The Parquet table as a stream of the files that land in it."""
         reader = self.spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", _STREAM_BATCH_BYTES)
-        parent, slash, base = self._source(name)[0].rpartition("/")
+        path = self._source(name)[0]
+        self._make_room_for(path)
+        parent, slash, base = path.rpartition("/")
         # A file stream refuses the plain path of a single file, but accepts a pattern that matches it.
         return reader.parquet(f"{parent}{slash}{{{base}}}")
 
@@ -77,8 +80,10 @@ class Tables:
     @property
     def stored_slots(self) -> DataFrame | None:
         """The table that the `slot_totals` job wrote, if its path was given. It may be stale, so it is never sought."""
-        path = self.inputs.paths.get("slot_totals")
-        return self.spark.read.schema(SLOT_TEMPLATE).parquet(path).select(*SLOT_TEMPLATE.names) if path else None
+        if not (path := self.inputs.paths.get("slot_totals")):
+            return None
+        self._make_room_for(path)
+        return self.spark.read.schema(SLOT_TEMPLATE).parquet(path).select(*SLOT_TEMPLATE.names)
 
     @property
     def volume(self) -> DataFrame:
@@ -121,6 +126,10 @@ class Tables:
     def network_weights(self) -> DataFrame:
         return self.read("network_weights")
 
+    def _make_room_for(self, path: str) -> None:
+        if exists(self.spark, path):
+            widen_shuffles(self.spark, size_in_bytes(self.spark, path))
+
     def _source(self, name: str) -> tuple[str, bool]:
         """Where the table is, and whether it is CSV."""
         if path := self.inputs.paths.get(name):

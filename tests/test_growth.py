@@ -174,3 +174,7 @@ def test_tasks_are_sized_for_volume_unless_the_owner_chose_otherwise(fresh, fold
 
 def test_seasonal_cells_are_summed_where_their_post_is_fitted(fresh, folders, plan):
     assert plan(time_series.seasonal_factor_fit(fresh, folders["odd"])).count("Exchange hashpartitioning") == 2
+
+
+def test_monthly_cells_get_more_tasks_as_the_history_grows(narrow, folders):
+    assert_spread(months.cells_before(Tables(narrow, folders["sample"]), HOLDOUT_MONTH))
