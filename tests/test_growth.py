@@ -178,3 +178,11 @@ def test_seasonal_cells_are_summed_where_their_post_is_fitted(fresh, folders, pl
 
 def test_monthly_cells_get_more_tasks_as_the_history_grows(narrow, folders):
     assert_spread(months.cells_before(Tables(narrow, folders["sample"]), HOLDOUT_MONTH))
+
+
+def test_complete_rows_are_split_and_scored_in_one_shuffle(fresh, folders, plan):
+    slots = months.slots_before(Tables(fresh, folders["odd"]), FORECAST_MONTH)
+    model, rows, _ = training.fit_on_complete_rows(slots, FORECAST_MONTH, Settings(trees=0))
+    after, window, before = plan(model.predict(rows)).partition("Window")
+    assert window
+    assert (after.count("Exchange hashpartitioning"), before.count("Exchange hashpartitioning")) == (0, 1)
