@@ -186,3 +186,11 @@ def test_complete_rows_are_split_and_scored_in_one_shuffle(fresh, folders, plan)
     after, window, before = plan(model.predict(rows)).partition("Window")
     assert window
     assert (after.count("Exchange hashpartitioning"), before.count("Exchange hashpartitioning")) == (0, 1)
+
+
+def test_forecasting_never_shuffles_single_slot_totals(fresh, folders, plan, given_to):
+    staged = given_to(training, "stage", fresh)
+    forecasting.forecast_next_month(fresh, folders["odd"], settings=Settings(trees=0))
+    after, unpacking, _ = plan(staged[0]).partition("Generate")
+    assert unpacking
+    assert "Exchange" not in after
