@@ -194,3 +194,7 @@ def test_forecasting_never_shuffles_single_slot_totals(fresh, folders, plan, giv
     after, unpacking, _ = plan(staged[0]).partition("Generate")
     assert unpacking
     assert "Exchange" not in after
+
+
+def test_stacked_rows_get_more_tasks_as_the_history_grows(narrow, folders):
+    assert_spread(trend.union_history_horizon(narrow, folders["sample"]))
