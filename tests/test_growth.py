@@ -198,3 +198,7 @@ def test_forecasting_never_shuffles_single_slot_totals(fresh, folders, plan, giv
 
 def test_stacked_rows_get_more_tasks_as_the_history_grows(narrow, folders):
     assert_spread(trend.union_history_horizon(narrow, folders["sample"]))
+
+
+def test_slot_totals_get_more_tasks_as_the_history_grows(narrow, folders):
+    assert_spread(months.slots_before(Tables(narrow, folders["sample"]), HOLDOUT_MONTH))
