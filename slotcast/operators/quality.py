@@ -10,8 +10,9 @@ from slotcast.functions.amounts import total
 from slotcast.functions.codes import is_real_slot, is_well_formed_biz_type
 from slotcast.functions.dates import before_month, month_start
 from slotcast.operators.calendar import join_by_date, with_day_type, with_workday_sequence
+from slotcast.operators.cleaning import screen_for_repeats
 from slotcast.operators.splitting import validation_size
-from slotcast.operators.totals import days_seen, keyed
+from slotcast.operators.totals import TYPE_DAY, days_seen, keyed
 from slotcast.operators.trend import LAGS
 from slotcast.sources.storage import stage
 
@@ -42,7 +43,8 @@ def repeated_keys(history: DataFrame) -> DataFrame:
     """Keys that were reported more than once. They conflict if their amounts differ, null being a value."""
     some_null = F.count("amount").between(1, F.count("*") - 1)
     return (
-        keyed(history, VOLUME_KEY)
+        screen_for_repeats(keyed(history, VOLUME_KEY), TYPE_DAY)
+        .where("suspect")
         .groupBy(*VOLUME_KEY)
         .agg(
             F.count("*").alias("copies"),

@@ -202,3 +202,11 @@ def test_stacked_rows_get_more_tasks_as_the_history_grows(narrow, folders):
 
 def test_slot_totals_get_more_tasks_as_the_history_grows(narrow, folders):
     assert_spread(months.slots_before(Tables(narrow, folders["sample"]), HOLDOUT_MONTH))
+
+
+def test_repeats_are_sought_among_suspects_only_and_found_in_any_slot(fresh, tmp_path, plan):
+    slots = [-64, -1, 0, 63, 64, 127]
+    history = [(DAY, f"P{twice}", "A1", slot, 5) for twice in slots for slot in [*slots, twice]]
+    repeated = quality.repeated_keys(Tables(fresh, write_tables(tmp_path, volume_history=history)).history)
+    assert "key_words" in plan(repeated)
+    assert_same_rows(repeated.collect(), [(DAY, f"P{slot}", "A1", slot, 2, False, 5, 5, 10) for slot in slots])
