@@ -68,3 +68,16 @@ def widen_shuffles(spark: SparkSession, input_bytes: int) -> None:
     """Start shuffles with at least a partition per split of the input. Spark merges partitions, but never adds any."""
     if (splits := input_bytes // _SPLIT_BYTES) > shuffle_width(spark):
         spark.conf.set(_INITIAL_PARTITIONS, str(splits))
+
+
+@contextmanager
+def full_width(spark: SparkSession) -> Iterator[None]:
+    """Give streams that first start in the block `shuffle_width` state partitions. They keep that number for good."""
+    usual, width = shuffle_partitions(spark), shuffle_width(spark)
+    if width > usual:
+        spark.conf.set("spark.sql.shuffle.partitions", str(width))
+    try:
+        yield
+    finally:
+        if width > usual:
+            spark.conf.set("spark.sql.shuffle.partitions", str(usual))

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from slotcast.session import default_settings
+from slotcast.session import default_settings, full_width
 from slotcast.sources.storage import scratch_scope
 from slotcast.sources.upsert_table import UpsertTable
 
@@ -22,7 +22,7 @@ _STATE_SETTINGS = {
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     """Process everything that has landed so far, keeping progress and state in `folder`."""
-    with default_settings(spark, _STATE_SETTINGS):
+    with default_settings(spark, _STATE_SETTINGS), full_width(spark):
         query = writer.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start()
     try:
         query.awaitTermination()

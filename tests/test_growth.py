@@ -210,3 +210,10 @@ def test_repeats_are_sought_among_suspects_only_and_found_in_any_slot(fresh, tmp
     repeated = quality.repeated_keys(Tables(fresh, write_tables(tmp_path, volume_history=history)).history)
     assert "key_words" in plan(repeated)
     assert_same_rows(repeated.collect(), [(DAY, f"P{slot}", "A1", slot, 2, False, 5, 5, 10) for slot in slots])
+
+
+def test_stream_state_gets_more_partitions_as_the_history_grows(narrow, folders, tmp_path):
+    load = volume.stream_sliding_load(narrow, folders["sample"], str(tmp_path))
+    assert len(list(tmp_path.glob("live_load/progress/state/0/[0-9]*"))) > 3
+    assert session.shuffle_partitions(narrow) == 1
+    assert_result_is(duck(folders["sample"], result=load.toArrow()), volume.STREAM_SLIDING_LOAD_SQL)
