@@ -217,3 +217,7 @@ def test_stream_state_gets_more_partitions_as_the_history_grows(narrow, folders,
     assert len(list(tmp_path.glob("live_load/progress/state/0/[0-9]*"))) > 3
     assert session.shuffle_partitions(narrow) == 1
     assert_result_is(duck(folders["sample"], result=load.toArrow()), volume.STREAM_SLIDING_LOAD_SQL)
+
+
+def test_distinct_amounts_get_more_tasks_as_the_history_grows(narrow, folders):
+    assert_spread(exploring.distinct_rows(narrow, folders["sample"]))
