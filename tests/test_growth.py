@@ -221,3 +221,12 @@ def test_stream_state_gets_more_partitions_as_the_history_grows(narrow, folders,
 
 def test_distinct_amounts_get_more_tasks_as_the_history_grows(narrow, folders):
     assert_spread(exploring.distinct_rows(narrow, folders["sample"]))
+
+
+def test_many_deliveries_are_scanned_by_more_tasks_than_there_are_cores(fresh, tmp_path):
+    fresh.conf.set("spark.sql.leafNodeDefaultParallelism", "1")
+    for post in range(100):
+        deliver(tmp_path, "volume_history", [(DAY, f"P{post}", "A1", 1, 5)])
+    history = Tables(fresh, str(tmp_path)).history
+    assert max(task_sizes(history)) < 50
+    assert quality.grain_check(history).where("is_complete").count() == 100
