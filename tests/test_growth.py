@@ -230,3 +230,12 @@ def test_many_deliveries_are_scanned_by_more_tasks_than_there_are_cores(fresh, t
     history = Tables(fresh, str(tmp_path)).history
     assert max(task_sizes(history)) < 50
     assert quality.grain_check(history).where("is_complete").count() == 100
+
+
+def test_cells_are_encoded_and_scored_where_they_lie(fresh, folders, plan):
+    fresh.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    slots = months.slots_by_post_before(Tables(fresh, folders["odd"]), FORECAST_MONTH)
+    model, rows, cells = training.fit_with_holdout(slots, FORECAST_MONTH, Settings(trees=0))
+    assert "Exchange" not in plan(cells.groupBy("post_id", "periods").count())
+    assert plan(model.predict(cells)).count("Exchange hashpartitioning") == 1
+    assert model.predict(cells).agg(F.sum("slots")).first()[0] == rows.count()
