@@ -11,7 +11,7 @@ from slotcast.operators import totals, trend
 from slotcast.operators.calendar import with_day_type
 from slotcast.plans.months import cells_before, horizon_of, slots_before, slots_of
 from slotcast.plans.shared_sql import CALENDAR, DAYS, LAG_COLUMNS, SLOTS, TREND
-from slotcast.sources.storage import checkpoint, output_folder, stage, store
+from slotcast.sources.storage import checkpoint, output_folder, stage, store_by_flag
 from slotcast.sources.tables import Tables
 
 _DATED_COLUMNS = "work_date, post_id, periods, amount, wkd, month_start"
@@ -74,7 +74,7 @@ def split_history_horizon(
 ) -> DataFrame:
     """Store history and horizon rows in a folder each, for use with other modelling tools."""
     path = f"{output_folder(spark, output_dir)}/history_and_horizon"
-    return store(union_history_horizon(spark, data_dir, month), path, partition_by=["is_horizon"])
+    return store_by_flag(union_history_horizon(spark, data_dir, month), path, "is_horizon")
 
 
 SPLIT_HISTORY_HORIZON_SQL = UNION_HISTORY_HORIZON_SQL

@@ -107,6 +107,19 @@ def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
     return read_stored(rows.sparkSession, path, rows.schema)
 
 
+def store_by_flag(rows: DataFrame, path: str, flag: str) -> DataFrame:
+    """Like `store` with a folder per value of a non-null flag. Each is written by itself, so no task sorts its rows.
+
+    Writes of no rows replace the earlier output before that, and mark the whole as complete after it.
+    """
+    marker, nothing = "mapreduce.fileoutputcommitter.marksuccessfuljobs", rows.limit(0)
+    replacing(nothing).option(marker, "false").partitionBy(flag).parquet(path)
+    for value in ["false", "true"]:
+        rows.where(f"{flag} = {value}").drop(flag).write.option(marker, "false").parquet(f"{path}/{flag}={value}")
+    nothing.write.mode("append").option(marker, "true").partitionBy(flag).parquet(path)
+    return read_stored(rows.sparkSession, path, rows.schema)
+
+
 def append_missing(rows: DataFrame, path: str, key: Sequence[str], partition_by: str) -> DataFrame:
     """Append the rows whose key the table at `path` lacks, and return the whole table. Repeating this is harmless.
 

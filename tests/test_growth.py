@@ -239,3 +239,16 @@ def test_cells_are_encoded_and_scored_where_they_lie(fresh, folders, plan):
     assert "Exchange" not in plan(cells.groupBy("post_id", "periods").count())
     assert plan(model.predict(cells)).count("Exchange hashpartitioning") == 1
     assert model.predict(cells).agg(F.sum("slots")).first()[0] == rows.count()
+
+
+def test_history_and_horizon_are_written_without_a_sort(fresh, folders, tmp_path):
+    executions = fresh._jsparkSession.sharedState().statusStore()
+    trend.split_history_horizon(fresh, folders["odd"], str(tmp_path))
+    stored = trend.split_history_horizon(fresh, folders["odd"], str(tmp_path))
+    fresh.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    recent = fresh._jvm.scala.jdk.javaapi.CollectionConverters.asJava(executions.executionsList())
+    writes = [text for run in recent if str(tmp_path) in (text := run.physicalPlanDescription() or "")]
+    assert writes
+    assert not any(re.search(r"\bSort\b", text) for text in writes)
+    assert (tmp_path / "history_and_horizon" / "_SUCCESS").exists()
+    assert_result_is(duck(folders["odd"], result=stored.toArrow()), trend.SPLIT_HISTORY_HORIZON_SQL)
