@@ -61,13 +61,16 @@ def forecast_quantiles(slots: DataFrame, horizon: DataFrame, month: date, half_l
     """Forecast quantiles as the post's usual volume times quantiles of past relative errors.
 
     Small counts scatter far more than large ones, so errors are pooled among slots of about the same volume.
+    Totals are best given by post, since a task then holds the cells of few posts.
     """
     slots = stage(slots)
     encoding = UsualVolume.fit(with_recency(cells_of_slots(slots), month, half_life_months), ["post_id"])
     centre = F.greatest("usual", F.lit(0.0)) + 1
     band = F.floor(2 * F.log2(centre)).alias("band")
     error = F.round(_ERROR_STEPS * F.log((F.greatest("amount", F.lit(0)) + 1.0) / centre)).alias("error")
-    past = encoding.encode(slots).groupBy("month_start", band, error).count()
+    # The encoding has one row per post. Hashing that side lets the slot totals stream by, where a merge sorts them all.
+    hashed = replace(encoding, table=encoding.table.hint("shuffle_hash"))
+    past = hashed.encode(slots).groupBy("month_start", band, error).count()
     histogram = (
         with_recency(past, month, half_life_months)
         .groupBy("band", "error")

@@ -14,7 +14,7 @@ from slotcast.models.slot_model import CALENDAR_ONLY, Settings, SlotModel
 from slotcast.operators import finalize, totals
 from slotcast.operators.calendar import join_by_date
 from slotcast.plans import evaluation, finalizing
-from slotcast.plans.months import cells_before, horizon_of, slots_before, slots_by_post_before
+from slotcast.plans.months import cells_before, horizon_of, slots_by_post_before
 from slotcast.plans.shared_sql import CALENDAR, SLOTS
 from slotcast.sources.csv_files import read_csv, store_csv, write_csv
 from slotcast.sources.run_store import RunStore
@@ -159,7 +159,7 @@ def recursive_month_forecast(
 def quantile_slot_forecast(spark: SparkSession, data_dir: str, month: date = HOLDOUT_MONTH) -> DataFrame:
     """Forecast a low, middle and high volume for every slot, so that planners can allow for peaks."""
     tables = Tables(spark, data_dir)
-    return forecasts.forecast_quantiles(slots_before(tables, month), horizon_of(tables, month), month)
+    return forecasts.forecast_quantiles(slots_by_post_before(tables, month), horizon_of(tables, month), month)
 
 
 def biz_type_forecast(spark: SparkSession, data_dir: str, month: date = HOLDOUT_MONTH) -> DataFrame:

@@ -252,3 +252,10 @@ def test_history_and_horizon_are_written_without_a_sort(fresh, folders, tmp_path
     assert not any(re.search(r"\bSort\b", text) for text in writes)
     assert (tmp_path / "history_and_horizon" / "_SUCCESS").exists()
     assert_result_is(duck(folders["odd"], result=stored.toArrow()), trend.SPLIT_HISTORY_HORIZON_SQL)
+
+
+def test_quantiles_never_sort_the_slot_totals(fresh, folders, plan):
+    fresh.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    errors = plan(forecasting.quantile_slot_forecast(fresh, folders["odd"])).partition("partial_count")[2]
+    assert "ShuffledHashJoin" in errors
+    assert "Sort" not in errors
