@@ -135,8 +135,14 @@ def monthly_totals(history: DataFrame) -> DataFrame:
 
 
 def distinct_daily_amounts(history: DataFrame) -> DataFrame:
-    """Each amount that a post reported on a date, once."""
-    return keyed(history, DAY_KEY).select(*DAY_KEY, "amount").distinct()
+    """Each amount that a post reported on a date, once. As a bit set, up to 64 of them are held and moved as one row.
+
+    A null amount is the first bit of a null word.
+    """
+    word, bit = bit_set_member("amount")
+    words = keyed(history, DAY_KEY).groupBy(*DAY_KEY, word).agg(F.coalesce(F.bit_or(bit), F.lit(1)).alias("seen"))
+    members = words.selectExpr("*", "explode(sequence(0, 63)) AS place").where("bit_get(seen, place) = 1")
+    return members.selectExpr(*DAY_KEY, "shiftleft(word, 6) + place AS amount")
 
 
 def daily_distinct_sums(history: DataFrame) -> DataFrame:

@@ -259,3 +259,11 @@ def test_quantiles_never_sort_the_slot_totals(fresh, folders, plan):
     errors = plan(forecasting.quantile_slot_forecast(fresh, folders["odd"])).partition("partial_count")[2]
     assert "ShuffledHashJoin" in errors
     assert "Sort" not in errors
+
+
+def test_distinct_amounts_travel_as_bit_sets_whatever_their_value(fresh, tmp_path, plan):
+    amounts = [None, -(2**63), -65, -64, -1, 0, 1, 63, 64, 2**63 - 1]
+    history = [(DAY, "A", "A1", slot, amount) for amount in amounts for slot in (1, 2)]
+    found = exploring.distinct_rows(fresh, write_tables(tmp_path, volume_history=history))
+    assert not re.search(r"Exchange hashpartitioning\(.*amount", plan(found))
+    assert_same_rows(found.collect(), [(DAY, "A", amount) for amount in amounts])
