@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from slotcast.domain import DAY_KEY, SLOT_KEY, VOLUME_KEY
 from slotcast.functions.amounts import total
-from slotcast.functions.codes import is_real_slot, is_well_formed_biz_type
+from slotcast.functions.codes import bit_set_member, is_real_slot, is_well_formed_biz_type
 from slotcast.functions.dates import before_month, month_start
 from slotcast.operators.calendar import join_by_date, with_day_type, with_workday_sequence
 from slotcast.operators.cleaning import screen_for_repeats
@@ -58,23 +58,25 @@ def repeated_keys(history: DataFrame) -> DataFrame:
 
 
 def grain_check(history: DataFrame) -> DataFrame:
-    """Per post, whether every reported slot has each of the post's business types exactly once."""
-    months = stage(
-        keyed(history, SLOT_KEY)
-        .groupBy("post_id", month_start(), "periods", "biz_type")
-        .agg(F.count("*").alias("rows"), days_seen().alias("days"))
+    """Per post, whether every reported slot has each of the post's business types exactly once.
+
+    A day's slots are counted as a bit set. They are delivered together, so they merge however few days a task reads.
+    """
+    word, bit = bit_set_member("periods")
+    days = stage(
+        keyed(history, SLOT_KEY).groupBy(*TYPE_DAY, word).agg(F.count("*").alias("rows"), F.bit_or(bit).alias("slots"))
     )
     counts = (
-        months.groupBy("post_id", "month_start", "periods")
-        .agg(F.sum("rows").alias("rows"), F.sum(F.bit_count("days")).alias("keys"), F.bit_or("days").alias("days"))
+        days.groupBy(*DAY_KEY, "word")
+        .agg(F.sum("rows").alias("rows"), F.sum(F.bit_count("slots")).alias("keys"), F.bit_or("slots").alias("slots"))
         .groupBy("post_id")
         .agg(
             F.sum("rows").alias("raw_rows"),
-            F.sum(F.bit_count("days")).alias("slot_rows"),
+            F.sum(F.bit_count("slots")).alias("slot_rows"),
             F.sum("keys").alias("keys"),
         )
     )
-    types = months.select("post_id", "biz_type").distinct().groupBy("post_id").agg(F.count("*").alias("biz_types"))
+    types = days.select("post_id", "biz_type").distinct().groupBy("post_id").agg(F.count("*").alias("biz_types"))
     missing = F.col("slot_rows") * F.col("biz_types") - F.col("keys")
     surplus = F.col("raw_rows") - F.col("keys")
     return counts.join(types, "post_id").select(

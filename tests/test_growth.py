@@ -267,3 +267,11 @@ def test_distinct_amounts_travel_as_bit_sets_whatever_their_value(fresh, tmp_pat
     found = exploring.distinct_rows(fresh, write_tables(tmp_path, volume_history=history))
     assert not re.search(r"Exchange hashpartitioning\(.*amount", plan(found))
     assert_same_rows(found.collect(), [(DAY, "A", amount) for amount in amounts])
+
+
+def test_grain_check_holds_one_row_for_the_slots_of_a_day(fresh, tmp_path, given_to):
+    history = [(DAY, "A", biz_type, slot, 5) for biz_type in ("A1", None) for slot in range(1, 49)]
+    history += [(DAY, "A", "A1", slot, 5) for slot in (-1, 1, 63, 64)]
+    tables, staged = Tables(fresh, write_tables(tmp_path, volume_history=history)), given_to(quality, "stage", fresh)
+    assert_same_rows(quality.grain_check(tables.history).collect(), [("A", 100, 51, 2, 50.0, 3, 1, False)])
+    assert [table.count() for table in staged] == [4]
