@@ -23,9 +23,3 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of these lengths start when laid end to end, and where the last ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
-def places_in_runs(lengths: np.ndarray) -> np.ndarray:
-    """For runs of these lengths laid end to end, each element's place from 0 in its own run."""
-    offsets = offsets_of(lengths)
-    return np.arange(offsets[-1]) - offsets[:-1].repeat(lengths)

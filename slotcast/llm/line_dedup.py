@@ -1,43 +1,26 @@
 """Removing lines that repeat, or nearly repeat, an earlier line anywhere in the corpus.
 
 Lines travel as outlines of about a hundred bytes. Equal lines are merged before the similarity join, and a line's text
-is fetched again only if it passes the join's filters. Words are hashed and ordered in NumPy, because Spark interprets
-functions over arrays element by element, which takes several times as long.
+is fetched again only if it passes the join's filters. All steps are Spark SQL, so executors need no Python.
 """
 
-from collections.abc import Iterable, Iterator
 from fractions import Fraction
-from functools import partial, reduce
-from operator import or_
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from slotcast.llm.arrays import cut_bytes
 from slotcast.llm.corpus import texts
 from slotcast.llm.joins import attach, divide, key_list, salted_join, settle
-from slotcast.llm.set_filters import OUTLINE, SetFilters
+from slotcast.llm.set_filters import SetFilters
 from slotcast.llm.set_join import SetJoin
-from slotcast.llm.word_hashes import word_hashes
+from slotcast.llm.word_hashes import rarity_levels, split_words, word_hashes
 
 MIN_JACCARD = 0.8
-# Words are counted in so many slots by their hash, so that every task can hold the counts of the whole corpus.
-RARITY_SLOTS = 2**20
 # Up to so many removals, about 100 MB at most, are sent to the texts. Beyond that, texts are shuffled to them.
 BROADCAST_REMOVALS = 750_000
 
-# Counts are shuffled in so many blocks of slots.
-_BLOCKS = 1024
-_BLOCK_COUNTS = "block long, counts binary"
-# A word's sort key holds its line within the batch, its level of rarity and as much of its hash as then fits.
-_LINE_BITS, _LEVEL_BITS, _HASH_BITS = 12, 5, 46
 # Lines are taken to be equal if they agree in a hash of the text, the number of words and the bitmap of these.
 _IDENTITY = ["digest", "size", "low_bits", "high_bits"]
-_OTHER_SPACES = "\t\x0b\x0c\r"
 
 
 def deduplicate_lines(docs: DataFrame, min_jaccard: float = MIN_JACCARD) -> DataFrame:
@@ -74,7 +57,7 @@ def find_repeated_lines(documents: DataFrame, min_jaccard: float) -> DataFrame:
     lines = documents.select("row", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.select(F.struct("row", "line_no").alias("place"), "line")
 
-    outlines = settle(_outlined(lines, _rarity_levels(documents), join.filters))
+    outlines = settle(_outlined(lines, join.filters))
     copies = settle(_copies(outlines))
     suspects = settle(join.suspects(outlines.join(key_list(copies, "number"), "number", "left_anti")))
 
@@ -82,78 +65,23 @@ def find_repeated_lines(documents: DataFrame, min_jaccard: float) -> DataFrame:
     wanted = outlines.join(key_list(suspects, "number"), "number", "left_semi").orderBy("place")
     wanted = settle(wanted.withColumn("number", F.monotonically_increasing_id()))
     fetched = divide(lines, wanted, "place")[0].dropDuplicates(["place"]).join(wanted, "place")
-    matched = join.with_earlier_match(wanted, settle(fetched.selectExpr("number", "line AS content")))
+    matched = join.with_earlier_match(wanted, settle(fetched.selectExpr("number", "lower(line) AS content")))
     similar = wanted.join(matched, "number", "left_semi")
     return copies.where("is_later").select("place.*").union(similar.select("place.*"))
 
 
 def _words(line: Column) -> Column:
-    """A line's distinct words. Splitting at one character needs no regex, and few lines have other white space."""
-    has_others = reduce(or_, map(line.contains, _OTHER_SPACES))
-    spaced = F.when(has_others, F.regexp_replace(line, f"[{_OTHER_SPACES}]", " ")).otherwise(line)
-    return F.array_except(F.split(F.lower(spaced), " "), F.array(F.lit("")))
+    return F.array_distinct(split_words(line))
 
 
-def _rarity_levels(documents: DataFrame) -> np.ndarray:
-    """Each slot's level from 0 to 31, which grows with the logarithm of its count over all documents.
-
-    Levels decide the order of words and never a result, so for counting it is enough to lower the case of A to Z.
-    """
-    by_task = documents.select("text").mapInArrow(_count_words, _BLOCK_COUNTS)
-    totals = by_task.repartition("block").mapInArrow(lambda batches: _in_blocks(_added_up(batches)), _BLOCK_COUNTS)
-    steps = np.floor(2 * np.log2(1 + _added_up(totals.toArrow().to_batches())))
-    return (steps - steps.min()).clip(max=2**_LEVEL_BITS - 1).astype(np.uint8)
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(RARITY_SLOTS, np.int64)
-    for batch in batches:
-        np.add.at(counts, _slots(word_hashes(pc.ascii_lower(batch["text"]))[0]), 1)
-    return _in_blocks(counts)
-
-
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    return hashes.view(np.int64) & (RARITY_SLOTS - 1)
-
-
-def _in_blocks(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    blocks = counts.reshape(_BLOCKS, -1)
-    used = np.flatnonzero(blocks.any(axis=1))
-    packed = cut_bytes(blocks[used].ravel().view(np.uint8), blocks[0].nbytes * np.arange(len(used) + 1))
-    yield pa.record_batch({"block": used, "counts": packed.cast(pa.binary())})
-
-
-def _added_up(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-    blocks = np.zeros((_BLOCKS, RARITY_SLOTS // _BLOCKS), np.int64)
-    for batch in batches:
-        for block, counts in zip(batch["block"].to_pylist(), batch["counts"].to_pylist()):
-            blocks[block] += np.frombuffer(counts, np.int64)
-    return blocks.ravel()
-
-
-def _outlined(lines: DataFrame, levels: np.ndarray, filters: SetFilters) -> DataFrame:
+def _outlined(lines: DataFrame, filters: SetFilters) -> DataFrame:
     """The `place`, `digest` and outline of each line that has words, under a unique `number`."""
     lowered = lines.select("place", F.xxhash64("line").alias("digest"), F.lower("line").alias("line"))
-    schema = StructType(lowered.drop("line").schema.fields + StructType.fromDDL(OUTLINE).fields)
-    outlines = lowered.mapInArrow(partial(_outline_batches, levels=levels, filters=filters), schema)
-    return outlines.withColumn("number", F.monotonically_increasing_id())
-
-
-def _outline_batches(
-    batches: Iterator[pa.RecordBatch], levels: np.ndarray, filters: SetFilters
-) -> Iterator[pa.RecordBatch]:
-    """One sort of a batch's words puts those of each line in order, rarest first, and brings repeats together."""
-    for whole in batches:
-        for batch in pa.table(whole).to_batches(2**_LINE_BITS):
-            hashes, words = word_hashes(batch["line"])
-            line_keys = np.arange(len(batch)) << (_LEVEL_BITS + _HASH_BITS)
-            keys = line_keys.repeat(words) | (levels[_slots(hashes)].astype(np.int64) << _HASH_BITS)
-            keys |= (hashes >> (64 - _HASH_BITS)).view(np.int64)
-            keys.sort()
-            tokens = keys[np.diff(keys, prepend=-1) != 0]
-            sizes = np.diff(np.searchsorted(tokens, line_keys), append=len(tokens))
-            kept = {name: batch[name].filter(sizes > 0) for name in ["place", "digest"]}
-            yield pa.record_batch(kept | filters.outlines(tokens, sizes[sizes > 0]))
+    # The optimizer moves the levels into the one expression that uses them, so no row gets a copy.
+    rated = lowered.withColumn("levels", settle(rarity_levels(lowered, F.col("line"))).scalar())
+    tokens = F.sort_array(F.array_distinct(word_hashes(F.col("line"), F.col("levels"))))
+    outlines = rated.select("place", "digest", tokens.alias("tokens")).select("place", "digest", *filters.outline())
+    return outlines.withColumn("number", F.monotonically_increasing_id()).where("size > 0")
 
 
 def _copies(outlines: DataFrame) -> DataFrame:

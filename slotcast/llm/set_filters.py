@@ -4,21 +4,15 @@ With tokens in one order, rarest first, two similar sets share a token within sh
 flips one of 128 bits, so sets differ in at least as many tokens as bits (Sandes et al. 2020). No filter loses a match.
 """
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from slotcast.llm.arrays import cut_bytes, flat_bytes, offsets_of, places_in_runs
-
-# What the filters need of a set.
-OUTLINE = "size int, low_bits long, high_bits long, prefix binary"
-# A set in one bucket. `remaining` counts its tokens from the bucket's on.
-ENTRY = np.dtype(
-    [("bucket", "<i4"), ("size", "<i4"), ("remaining", "<i4")]
-    + [("number", "<i8"), ("low_bits", "<i8"), ("high_bits", "<i8")]
-)
+# In how many bits the bitmaps of the entries `a` and `b` differ.
+DIFFERING_BITS = "(bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits))"
 
 
 @dataclass(frozen=True)
@@ -27,83 +21,47 @@ class SetFilters:
 
     threshold: Fraction
 
-    def outlines(self, tokens: np.ndarray, sizes: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
-        """The `OUTLINE` of non-empty sets, whose ordered `tokens` lie end to end and have 39 random low bits."""
-        starts, lengths = offsets_of(sizes)[:-1], sizes - self._least_overlap(sizes) + 1
-        flips = 1 << ((tokens >> 32) & 63)
-        high_bits = np.bitwise_xor.reduceat(flips * ((tokens >> 38) & 1), starts)
-        prefixes = tokens[starts.repeat(lengths) + places_in_runs(lengths)].astype("<i4")
-        return {
-            "size": sizes.astype(np.int32),
-            "low_bits": np.bitwise_xor.reduceat(flips, starts) ^ high_bits,
-            "high_bits": high_bits,
-            "prefix": cut_bytes(prefixes.view(np.uint8), 4 * offsets_of(lengths)).cast(pa.binary()),
-        }
+    def outline(self) -> list[Column]:
+        """What the filters need of a set, from its ordered `tokens`, which have 38 random low bits."""
+        flips = "aggregate(tokens, 0L, (bits, token) -> if(token & 64 = {}, bits ^ shiftleft(1L, token & 63), bits))"
+        prefix_size = F.expr(f"int(size(tokens) - {self._least_overlap('size(tokens)')} + 1)")
+        return [
+            F.size("tokens").alias("size"),
+            F.expr(flips.format(0)).alias("low_bits"),
+            F.expr(flips.format(64)).alias("high_bits"),
+            F.slice("tokens", 1, prefix_size).alias("prefix"),
+        ]
 
-    def entries(self, outlines: pa.RecordBatch) -> np.ndarray:
-        """An `ENTRY` for each bucket of each numbered outline.
+    def entries(self, outlines: DataFrame) -> DataFrame:
+        """Each numbered outline once per `bucket`. `remaining` counts its tokens from the bucket's on.
 
         A bucket is a prefix token and a range of overlaps. The overlap that a match needs is the same for both sets,
         and lies between a set's least overlap and the number of its tokens from this one on. That spans at most two
         ranges, so sets of very different size never meet.
         """
-        data, offsets = flat_bytes(outlines["prefix"])
-        sizes, lengths = outlines["size"].to_numpy().astype(np.int64), np.diff(offsets) // 4
-        bounds = self._range_bounds()
-        lowest = np.searchsorted(bounds, self._least_overlap(sizes), "right").astype(np.int32).repeat(lengths)
-        rows = np.arange(len(outlines)).repeat(lengths)
-        buckets, remaining = data.view("<i4") - lowest, sizes[rows] - places_in_runs(lengths)
-        in_two = remaining >= bounds[lowest]
-        rows = np.append(rows, rows[in_two])
-        entries = np.empty(len(rows), ENTRY)
-        entries["bucket"] = np.append(buckets, buckets[in_two] - 1)
-        entries["remaining"] = np.append(remaining, remaining[in_two])
-        for name in ["size", "number", "low_bits", "high_bits"]:
-            entries[name] = outlines[name].to_numpy()[rows]
-        return entries
-
-    def may_match(self, a, b, differing_bits):
-        """The bitmap, length and positional filters for entries of one bucket, as NumPy arrays or Spark columns."""
+        bucket = f"int(shiftright(token, 7) & {2**31 - 1}) - range AS bucket"
+        return (
+            outlines.selectExpr("*", f"{self._range(self._least_overlap('size'))} AS lowest")
+            .selectExpr("*", "posexplode(prefix) AS (position, token)")
+            .selectExpr("*", "size - position AS remaining")
+            .selectExpr("*", f"explode(sequence(lowest, {self._range('remaining')})) AS range")
+            .selectExpr(bucket, "number", "size", "remaining", "low_bits", "high_bits")
+        )
+
+    def may_match(self) -> Column:
+        """Whether the entries `a` and `b` share a bucket and pass the bitmap, length and positional filters."""
         least, whole = self.threshold.as_integer_ratio()
-        size_a, size_b, left_a, left_b = (x[name].astype("long") for name in ["size", "remaining"] for x in [a, b])
-        both = size_a + size_b
-        by_bitmap = (whole + least) * differing_bits.astype("long") <= (whole - least) * both
-        by_length = (whole * size_a >= least * size_b) & (whole * size_b >= least * size_a)
-        by_position = ((whole + least) * left_a >= least * both) & ((whole + least) * left_b >= least * both)
-        return by_bitmap & by_length & by_position
-
-    def suspects(self, entries: np.ndarray) -> np.ndarray:
-        """The numbers of the entries that may match another of their bucket.
-
-        Each entry meets the next one, then the one after that, and so on. With the largest buckets in front, those
-        that are not yet finished are always one slice, and no pairs are held in memory.
-        """
-        _, bucket, crowds = np.unique(entries["bucket"], return_inverse=True, return_counts=True)
-        order = np.argsort(bucket - crowds[bucket] * len(crowds))
-        entries, negated_crowds = entries.take(order), -crowds[bucket[order]]
-        buckets = entries["bucket"].copy()
-        low, high = (entries[name].astype(np.uint64) for name in ["low_bits", "high_bits"])
-        # The most bits by which a set can differ from its largest possible match.
-        most_bits = np.ceil(entries["size"] * float(1 / self.threshold - 1)).clip(max=128).astype(np.uint8)
-        is_clear = np.ones(len(entries), bool)
-        gaps = np.arange(1, crowds.max(initial=0))
-        for gap, end in zip(gaps.tolist(), np.searchsorted(negated_crowds, -gaps).tolist()):
-            a, b = slice(end - gap), slice(gap, end)
-            differing = np.bitwise_count(low[a] ^ low[b]) + np.bitwise_count(high[a] ^ high[b])
-            (near,) = ((differing <= most_bits[a]) & (buckets[a] == buckets[b]) & (is_clear[a] | is_clear[b])).nonzero()
-            if len(near):
-                ours, theirs = entries.take(near), entries.take(near + gap)
-                near = near[self.may_match(ours, theirs, differing[near]) & (ours["number"] != theirs["number"])]
-                is_clear[near] = is_clear[near + gap] = False
-        return entries["number"][~is_clear]
-
-    def _least_overlap(self, sizes: np.ndarray) -> np.ndarray:
+        return F.expr(
+            f"""a.bucket = b.bucket
+            AND {whole + least}L * {DIFFERING_BITS} <= {whole - least}L * (a.size + b.size)
+            AND {whole}L * least(a.size, b.size) >= {least}L * greatest(a.size, b.size)
+            AND {whole + least}L * least(a.remaining, b.remaining) >= {least}L * (a.size + b.size)"""
+        )
+
+    def _least_overlap(self, size: str) -> str:
         least, whole = self.threshold.as_integer_ratio()
-        return (sizes * least + whole - 1) // whole
+        return f"(({size} * {least}L + {whole - 1}) DIV {whole})"
 
-    def _range_bounds(self) -> np.ndarray:
-        """Where ranges of overlaps start. Each is somewhat wider than from a set's least overlap to its size."""
-        bounds = [1]
-        while bounds[-1] < 2**31:
-            bounds.append(int(bounds[-1] * 1.2 / self.threshold) + 1)
-        return np.array(bounds)
+    def _range(self, overlap: str) -> str:
+        """The number of an overlap's range. Each is somewhat wider than from a set's least overlap to its size."""
+        return f"int(ln({overlap}) / {math.log(1.2 / self.threshold)!r}D)"

@@ -5,19 +5,15 @@ those are then paired and verified. The join asks whether a set has an earlier m
 large group of similar sets never turns into all its pairs.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.llm.arrays import cut_bytes, flat_bytes, offsets_of
 from slotcast.llm.joins import divide, most_frequent, salted_join, settle
-from slotcast.llm.set_filters import ENTRY, SetFilters
-from slotcast.session import shuffle_partitions
+from slotcast.llm.set_filters import DIFFERING_BITS, SetFilters
 
 # Buckets with about so many sets skip the screening, which would hold each in one task.
 CROWDED_BUCKET = 20_000
@@ -25,13 +21,9 @@ CROWDED_BUCKET = 20_000
 MAX_CROWDED_BUCKETS = 500_000
 # Crowded buckets are spotted in one of so many sets. That decides only where sets are compared.
 CROWD_SAMPLE = 64
-# Buckets are screened in shards of about so many entries.
-SHARD_ENTRIES = 250_000
 # At first, a set is compared with about so many others in each of its buckets.
 FIRST_PARTNERS = 8
 
-_NUMBERED_OUTLINE = ["number", "size", "low_bits", "high_bits", "prefix"]
-
 
 @dataclass(frozen=True)
 class SetJoin:
@@ -42,23 +34,14 @@ class SetJoin:
 
     def suspects(self, outlines: DataFrame) -> DataFrame:
         """The `number` of the sets that pass all filters with some other, and so of both sides of every match."""
-        sample = self._entries(outlines.where(F.pmod(F.xxhash64("number"), CROWD_SAMPLE) == 0))
-        buckets = settle(sample.groupBy("bucket").agg((F.count("*") * CROWD_SAMPLE).alias("sets")))
-        crowded = most_frequent(buckets.where(F.col("sets") >= CROWDED_BUCKET), "sets", MAX_CROWDED_BUCKETS)
-        crowded = crowded.select("bucket").toArrow()["bucket"].to_numpy()
-        entries = buckets.agg(F.sum("sets")).first()[0] or 0
-        shards = max(entries // SHARD_ENTRIES, 2 * shuffle_partitions(outlines.sparkSession))
-        filters = self.filters
-
-        def screen(shard: pa.Table) -> pa.Table:
-            filed = flat_bytes(shard["entries"].combine_chunks())[0].view(ENTRY)
-            in_crowd = np.isin(filed["bucket"], crowded)
-            screened = filters.suspects(filed.compress(~in_crowd))
-            return pa.table({"number": np.union1d(screened, filed["number"][in_crowd])})
-
-        pack = partial(_packed_by_shard, filters=filters, shards=shards, crowded=crowded)
-        packed = outlines.select(*_NUMBERED_OUTLINE).mapInArrow(pack, "shard long, entries binary")
-        return packed.groupBy("shard").applyInArrow(screen, "number long").distinct()
+        sample = self.filters.entries(outlines.where(F.pmod(F.xxhash64("number"), CROWD_SAMPLE) == 0))
+        buckets = sample.groupBy("bucket").agg((F.count("*") * CROWD_SAMPLE).alias("sets"))
+        crowded = most_frequent(settle(buckets.where(F.col("sets") >= CROWDED_BUCKET)), "sets", MAX_CROWDED_BUCKETS)
+        entries = self.filters.entries(outlines)
+        if crowded.isEmpty():
+            return self._screened(entries).distinct()
+        in_crowds, others = (entries.join(F.broadcast(crowded), "bucket", how) for how in ["left_semi", "left_anti"])
+        return self._screened(others).union(in_crowds.select("number")).distinct()
 
     def with_earlier_match(self, outlines: DataFrame, contents: DataFrame) -> DataFrame:
         """The `number` of each set that matches one with a smaller number, given a stored `number, content` table.
@@ -66,7 +49,7 @@ class SetJoin:
         In a large bucket, sets first meet a few random members and verify the most promising. Only those still
         without a match go on to meet many more, and in the end all.
         """
-        entries = self._entries(outlines)
+        entries = self.filters.entries(outlines)
         large = settle(entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where(f"crowd > {FIRST_PARTNERS}"))
         entries = settle(salted_join(entries, large, ["bucket"], "crowd", "number", "left").fillna(1, "crowd"))
         pending, found, partners = entries, [], FIRST_PARTNERS
@@ -78,26 +61,17 @@ class SetJoin:
             partners = 4 * partners**2
         return reduce(DataFrame.union, found)
 
-    def _entries(self, outlines: DataFrame) -> DataFrame:
-        """Each set once per bucket, with the fields of an `ENTRY` as columns."""
-        filters = self.filters
-
-        def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for entries in map(filters.entries, batches):
-                yield pa.record_batch({name: entries[name].astype(np.int64) for name in ENTRY.names})
-
-        columns = ", ".join(f"{name} long" for name in ENTRY.names)
-        return outlines.select(*_NUMBERED_OUTLINE).mapInArrow(expand, columns)
+    def _screened(self, entries: DataFrame) -> DataFrame:
+        """The `number` of each entry that may match another. Both sides have one plan, and so share one shuffle."""
+        plausible = self.filters.may_match() & F.expr("a.number != b.number")
+        return entries.alias("a").join(entries.alias("b").hint("merge"), plausible, "left_semi").select("number")
 
     def _candidates(self, pending: DataFrame, entries: DataFrame, partners: int) -> DataFrame:
         """`number, earlier`: all candidates from buckets of up to `partners` sets, and the best from the others."""
         drawn = entries.where(F.pmod(F.xxhash64("bucket", "number"), F.col("crowd")) < partners)
-        a, b = ({name: F.col(f"{side}.{name}") for name in entries.columns} for side in "ab")
-        differing = sum(F.bit_count(a[half].bitwiseXOR(b[half])) for half in ["low_bits", "high_bits"])
-        plausible = (a["bucket"] == b["bucket"]) & (b["number"] < a["number"]) & self.filters.may_match(a, b, differing)
-        pairs = pending.alias("a").join(drawn.alias("b"), plausible)
-        each_or_best = pairs.groupBy(a["number"], F.when(a["crowd"] <= partners, b["number"]))
-        return each_or_best.agg(F.min_by(b["number"], differing).alias("earlier")).select("number", "earlier")
+        pairs = pending.alias("a").join(drawn.alias("b"), self.filters.may_match() & F.expr("b.number < a.number"))
+        each_or_best = pairs.groupBy("a.number", F.expr(f"if(a.crowd <= {partners}, b.number, NULL)"))
+        return each_or_best.agg(F.expr(f"min_by(b.number, {DIFFERING_BITS}) AS earlier")).select("number", "earlier")
 
     def _verified(self, candidates: DataFrame, contents: DataFrame) -> DataFrame:
         """The `number` of the stored `candidates` that truly match. Only the contents that they name are moved."""
@@ -109,14 +83,3 @@ class SetJoin:
         overlap = "size(array_intersect(ours, theirs))"
         matches = paired.where(f"{whole + least}L * {overlap} >= {least}L * (size(ours) + size(theirs))")
         return matches.select("number").distinct()
-
-
-def _packed_by_shard(
-    batches: Iterator[pa.RecordBatch], filters: SetFilters, shards: int, crowded: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """A batch's entries as one row per shard. A bucket lies in one shard, but a crowded one is dealt over all."""
-    for entries in map(filters.entries, batches):
-        shard = np.where(np.isin(entries["bucket"], crowded), entries["number"], entries["bucket"]) % shards
-        present, counts = np.unique(shard, return_counts=True)
-        packed = cut_bytes(entries.take(np.argsort(shard)).view(np.uint8), ENTRY.itemsize * offsets_of(counts))
-        yield pa.record_batch({"shard": present, "entries": packed.cast(pa.binary())})

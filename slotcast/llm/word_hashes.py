@@ -1,40 +1,45 @@
-"""Hashing the words of a batch of texts where they lie, without making a string of each."""
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-
-from slotcast.llm.arrays import flat_bytes, offsets_of, places_in_runs
-
-# The increment and the two multipliers of the SplitMix64 generator (Steele et al. 2014).
-_INCREMENT, _FIRST_MULTIPLIER, _SECOND_MULTIPLIER = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
-
-
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of all bytes of each run between ASCII white space, and the number of such words in each text."""
-    nothing, space = pa.array([b"", b" "], pa.large_binary())
-    data, offsets = flat_bytes(pc.binary_join_element_wise(nothing, texts.cast(pa.large_binary()), space))
-    data = np.append(data, np.frombuffer(b" " * 8, np.uint8))
-    is_space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
-    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
-    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
-
-    hashes = _block_hashes(data, starts, lengths)
-    long = np.flatnonzero(lengths > 8)
-    further_blocks = (lengths[long] - 1) >> 3
-    word, skipped = long.repeat(further_blocks), 8 * places_in_runs(further_blocks) + 8
-    further = _block_hashes(data, starts[word] + skipped, lengths[word] - skipped)
-    hashes[long] += np.add.reduceat(further, offsets_of(further_blocks)[:-1])
-    return hashes, np.diff(np.searchsorted(starts, offsets))
-
-
-def _block_hashes(data: np.ndarray, starts: np.ndarray, remaining: np.ndarray) -> np.ndarray:
-    """Hash up to eight bytes from each start, and how many remain of the word, which tells its blocks apart."""
-    blocks = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))[starts]
-    remaining = remaining.view(np.uint64)
-    blocks <<= 64 - 8 * np.minimum(remaining, 8)
-    blocks += remaining * _INCREMENT
-    for shift, multiplier in [(30, _FIRST_MULTIPLIER), (27, _SECOND_MULTIPLIER)]:
-        blocks ^= blocks >> shift
-        blocks *= multiplier
-    return blocks ^ (blocks >> 31)
+"""The words of a text, and hashes of them that sort rare words first."""
+
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Words are counted in so many slots by their hash, so that every task can hold the counts of the whole corpus in its
+# processor's cache. Words that share a slot may be ordered less well, which changes no result.
+RARITY_SLOTS = 2**16
+
+# A word's level of rarity is followed by so many bits that tell it from other words.
+_HASH_BITS = 58
+_OTHER_SPACES = "\t\n\x0b\x0c\r"
+
+
+def split_words(text: Column) -> Column:
+    """The runs between ASCII white space. Splitting at one character needs no regex, and few lines have the others."""
+    has_others = reduce(or_, map(text.contains, _OTHER_SPACES))
+    spaced = F.when(has_others, F.regexp_replace(text, f"[{_OTHER_SPACES}]", " ")).otherwise(text)
+    return F.array_remove(F.split(spaced, " "), "")
+
+
+def rarity_levels(rows: DataFrame, text: Column) -> DataFrame:
+    """One array that has in its top bits each slot's level from 0 to 31, which grows with the log of its count."""
+    slots = rows.select(F.explode(split_words(text)).alias("word")).select(_slot(F.col("word")).alias("slot"))
+    every_slot = rows.sparkSession.range(RARITY_SLOTS, numPartitions=1).selectExpr("int(id)")
+    counted = slots.union(every_slot).groupBy("slot").agg(F.floor(2 * F.log2(F.count("*"))).alias("steps"))
+    table = counted.selectExpr("sort_array(collect_list(slot * 128 + steps)) AS slots", "min(steps) AS fewest")
+    return table.selectExpr(f"transform(slots, k -> shiftleft(least(k % 128 - fewest, 31), {_HASH_BITS})) AS levels")
+
+
+def word_hashes(text: Column, levels: Column) -> Column:
+    """Each word as its level and a hash of all its bytes. They cannot be null, so Spark sorts them without boxing."""
+
+    def hashed(word: Column) -> Column:
+        level = F.coalesce(F.get(levels, _slot(word)), F.lit(0).cast("long"))
+        return level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS))
+
+    return F.transform(split_words(text), hashed)
+
+
+def _slot(word: Column) -> Column:
+    return F.hash(word).bitwiseAND(RARITY_SLOTS - 1)
