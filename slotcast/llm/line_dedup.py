@@ -9,7 +9,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.llm.corpus import texts
+from slotcast.llm.corpus import evaluated_once, texts
 from slotcast.llm.joins import attach, divide, key_list, salted_join, settle
 from slotcast.llm.set_filters import SetFilters
 from slotcast.llm.set_join import SetJoin
@@ -76,8 +76,10 @@ def _words(line: Column) -> Column:
 
 def _outlined(lines: DataFrame, filters: SetFilters) -> DataFrame:
     """The `place`, `digest` and outline of each line that has words, under a unique `number`."""
-    lowered = lines.select("place", F.xxhash64("line").alias("digest"), F.lower("line").alias("line"))
-    # The optimizer moves the levels into the one expression that uses them, so no row gets a copy.
+    digested = lines.where("line != ''").withColumn("digest", F.xxhash64("line"))
+    # The optimizer moves the levels into the expression that uses them only from a projection that computes nothing
+    # else. Beside the lower-cased line, all of them would be copied into every row.
+    lowered = evaluated_once(digested, "line", F.lower("line"))
     rated = lowered.withColumn("levels", settle(rarity_levels(lowered, F.col("line"))).scalar())
     tokens = F.sort_array(F.array_distinct(word_hashes(F.col("line"), F.col("levels"))))
     outlines = rated.select("place", "digest", tokens.alias("tokens")).select("place", "digest", *filters.outline())

@@ -16,15 +16,14 @@ _OTHER_SPACES = "\t\n\x0b\x0c\r"
 
 
 def split_words(text: Column) -> Column:
-    """The runs between ASCII white space. Splitting at one character needs no regex, and few lines have the others."""
-    has_others = reduce(or_, map(text.contains, _OTHER_SPACES))
-    spaced = F.when(has_others, F.regexp_replace(text, f"[{_OTHER_SPACES}]", " ")).otherwise(text)
-    return F.array_remove(F.split(spaced, " "), "")
+    """The runs between ASCII white space."""
+    return F.array_remove(_pieces(text), "")
 
 
 def rarity_levels(rows: DataFrame, text: Column) -> DataFrame:
     """One array that has in its top bits each slot's level from 0 to 31, which grows with the log of its count."""
-    slots = rows.select(F.explode(split_words(text)).alias("word")).select(_slot(F.col("word")).alias("slot"))
+    words = rows.select(F.explode(_pieces(text)).alias("word")).where("word != ''")
+    slots = words.select(_slot(F.col("word")).alias("slot"))
     every_slot = rows.sparkSession.range(RARITY_SLOTS, numPartitions=1).selectExpr("int(id)")
     counted = slots.union(every_slot).groupBy("slot").agg(F.floor(2 * F.log2(F.count("*"))).alias("steps"))
     table = counted.selectExpr("sort_array(collect_list(slot * 128 + steps)) AS slots", "min(steps) AS fewest")
@@ -41,5 +40,11 @@ def word_hashes(text: Column, levels: Column) -> Column:
     return F.transform(split_words(text), hashed)
 
 
+def _pieces(text: Column) -> Column:
+    """Words and empty strings. Searching bytes and splitting at one character are much faster than a regex."""
+    has_others = reduce(or_, (F.contains(text.cast("binary"), F.lit(space.encode())) for space in _OTHER_SPACES))
+    return F.split(F.when(has_others, F.regexp_replace(text, f"[{_OTHER_SPACES}]", " ")).otherwise(text), " ")
+
+
 def _slot(word: Column) -> Column:
     return F.hash(word).bitwiseAND(RARITY_SLOTS - 1)
