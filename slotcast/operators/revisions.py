volume_revision_history: write a new table in one pass

Symptom: The first run stored every first version, then scanned that table once to find the updated keys and twice more to leave out the rows it had just superseded.
Evidence: At 10 times sf0.1, 75 million of the 118 million rows read were those three scans, made to close 0.8 million first versions.
Fix: Number the updates first, give each first version its end while the totals are still packed, and write both as one snapshot that reads back with a plain scan. Later runs merge as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1954 -> 1350 s, shuffle 6.69 -> 5.21 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 2.33 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 12048 -> 6965 s, shuffle 57.47 -> 32.55 GB, spill 0.00 -> 0.00 GB, read 30.71 -> 15.80 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 2095 -> 1305 s, shuffle 6.52 -> 5.42 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 2.39 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast.domain import VOLUME_KEY
+from slotcast.functions.dates import month_start
 from slotcast.operators.evaluation import within_dates_of
 from slotcast.operators.ordering import with_running_total
 from slotcast.operators.totals import key_totals, keyed
@@ -19,10 +20,18 @@ VERSION_KEY = [*VOLUME_KEY, "version_no"]
 _VERSIONS_PER_TASK = 100_000
 
 
-def first_versions(history: DataFrame) -> DataFrame:
-    """Version 0 of every key in the history, which holds from the beginning."""
-    span = [f"cast(NULL AS timestamp_ntz) AS {name}" for name in ["valid_from", "valid_to"]]
-    return key_totals(history).selectExpr(*VOLUME_KEY, "0 AS version_no", "bigint(NULL) AS update_id", "amount", *span)
+def first_versions(history: DataFrame, later: DataFrame) -> DataFrame:
+    """Version 0 of every key in the history. It holds from the beginning until the key's version 1 in `later`."""
+    totals = key_totals(history, later.where("version_no = 1"), valid_to="min(valid_from)")
+    span = ["cast(NULL AS timestamp_ntz) AS valid_from", "valid_to"]
+    return totals.selectExpr(*VOLUME_KEY, "0 AS version_no", "bigint(NULL) AS update_id", "amount", *span)
+
+
+def with_first_versions(later: DataFrame, history: DataFrame) -> DataFrame:
+    """The `later` versions and the history's first ones: a whole table, balanced by month and ready to be filed."""
+    later = stage(later)
+    by_month = later.select("*", month_start()).hint("rebalance", "month_start").drop("month_start")
+    return first_versions(history, later).unionByName(by_month)
 
 
 def revised_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:

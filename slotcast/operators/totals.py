@@ -75,13 +75,19 @@ def _unpacked(packs: DataFrame, key: Sequence[str], *more: str) -> DataFrame:
     )
 
 
-def key_totals(history: DataFrame) -> DataFrame:
+def key_totals(history: DataFrame, related: DataFrame | None = None, **more: str) -> DataFrame:
     """`amount` per date, post, business type and slot, so that repeated keys become one row.
 
+    Each of `more` is a named SQL aggregate over the `related` rows of the same key, null if there are none. Those rows
+    are packed like the history and come to its totals, which therefore need no further shuffle to meet them.
+
     The totals come balanced by month, ready to be filed. They are moved there while they are still packed.
     """
-    packs = packed_totals(history, TYPE_DAY).select("*", month_start())
-    return _unpacked(packs.hint("rebalance", "month_start"), TYPE_DAY)
+    packs = packed_totals(history, TYPE_DAY)
+    if related is not None:
+        beside = packed_totals(related, TYPE_DAY, **more).drop("amounts")
+        packs = packs.join(beside.hint("shuffle_hash"), [*TYPE_DAY, "first_slot"], "left")
+    return _unpacked(packs.select("*", month_start()).hint("rebalance", "month_start"), TYPE_DAY, *more)
 
 
 def slot_totals(history: DataFrame, **more: str) -> DataFrame:

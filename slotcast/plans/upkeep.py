@@ -9,6 +9,7 @@ from slotcast.functions.dates import in_month, month_start, shift_month
 from slotcast.operators import revisions, totals, trend, updates
 from slotcast.plans.months import cells_before
 from slotcast.plans.shared_sql import HAS_VOLUME_KEY, LAG_COLUMNS, SLOTS, TREND, WINNERS
+from slotcast.sources.schemas import VOLUME_VERSIONS
 from slotcast.sources.storage import output_folder, read_stored, stage, store
 from slotcast.sources.tables import Tables
 from slotcast.sources.upsert_table import UpsertTable
@@ -119,15 +120,17 @@ def volume_revision_history(
 ) -> DataFrame:
     """Merge updates into a stored table of every version of each volume figure, which the first run creates.
 
+    That run writes the history together with its updates, so no row is stored only to be looked up and superseded.
+
     With `known_at`, the result is not that table but the history as it was known then, so that a past forecast's
     input can be read again.
     """
     tables, path = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/volume_versions"
-    reported = revisions.first_versions(tables.history)
-    table = UpsertTable(spark, path, reported.schema, revisions.VERSION_KEY)
-    if not table.exists():
-        table.replace(reported, balanced=True)
-    table.upsert(revisions.revised_versions(table.read(), tables.updates))
+    history, table = tables.history, UpsertTable(spark, path, VOLUME_VERSIONS, revisions.VERSION_KEY)
+    versions = revisions.revised_versions(table.read(), tables.updates)
+    if is_new := not table.exists():
+        versions = revisions.with_first_versions(versions, history)
+    table.upsert(versions, balanced=is_new)
     return revisions.history_known_at(table.read(), known_at) if known_at else table.read()
 
 

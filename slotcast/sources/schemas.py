@@ -36,6 +36,17 @@ VOLUME_UPDATES = _schema(
     amount=LongType,
     withdrawn=BooleanType,
 )
+VOLUME_VERSIONS = _schema(
+    work_date=DateType,
+    post_id=StringType,
+    biz_type=StringType,
+    periods=IntegerType,
+    version_no=IntegerType,
+    update_id=LongType,
+    amount=LongType,
+    valid_from=TimestampNTZType,
+    valid_to=TimestampNTZType,
+)
 VOLUME_LINES = _schema(file_name=StringType, line_no=LongType, line_text=StringType)
 NETWORK_WEIGHTS = _schema(layer_no=IntegerType, unit_no=IntegerType, input_no=IntegerType, weight=DoubleType)
 

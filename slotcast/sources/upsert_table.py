@@ -51,9 +51,12 @@ class UpsertTable:
         """
         self._write(rows, "snapshots", balanced)
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, balanced: bool = False) -> None:
         """Insert or overwrite `rows`, whose keys must be unique. Null is a key value like any other."""
-        self._write(rows, "changes" if self.exists() else "snapshots")
+        if self.exists():
+            self._write(rows, "changes", balanced)
+        else:
+            self.replace(rows, balanced)
         self._compact([month for month in self._months() if self._is_due(month)])
 
     def compact(self) -> None:

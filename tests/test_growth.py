@@ -124,6 +124,21 @@ def test_busy_keys_get_the_same_versions(fresh, folders, monkeypatch, given_to):
     assert_result_is(duck(folders["odd"], result=versions.toArrow()), upkeep.VOLUME_REVISION_HISTORY_SQL)
 
 
+def test_new_versions_are_written_once_and_read_by_a_plain_scan(fresh, folders, tmp_path, plan):
+    versions = upkeep.volume_revision_history(fresh, folders["odd"], str(tmp_path))
+    assert len(list(tmp_path.glob("volume_versions/*/version=*"))) == 1
+    assert plan(versions).count("FileScan") == 1
+    assert_result_is(duck(folders["odd"], result=versions.toArrow()), upkeep.VOLUME_REVISION_HISTORY_SQL)
+
+
+def test_first_versions_meet_their_successors_while_packed(fresh, folders, plan):
+    later = upkeep.volume_revision_history(fresh, folders["odd"]).where("version_no > 0")
+    first = revisions.first_versions(Tables(fresh, folders["odd"]).history, later)
+    after, _, before = plan(first).partition("Generate")
+    assert not re.search("Exchange|Join", after)
+    assert (before.count("Exchange"), before.count("BroadcastExchange")) == (3, 0)
+
+
 def test_key_totals_are_unpacked_only_after_their_last_shuffle(fresh, folders, plan):
     after, _, before = plan(totals.key_totals(Tables(fresh, folders["odd"]).history)).partition("Generate")
     assert "Exchange" not in after

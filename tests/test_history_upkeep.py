@@ -41,6 +41,25 @@ def test_revisions_merged_late_and_twice_equal_one_merge(spark, folders, tmp_pat
     assert_result_is(duck(folders["odd"], result=versions.toArrow()), upkeep.VOLUME_REVISION_HISTORY_SQL)
 
 
+def test_odd_updates_give_the_same_versions_with_the_history_or_after_it(spark, tmp_path):
+    # These rows are made up, and faulty on purpose.
+    noon, evening = datetime(2020, 10, 3, 12), datetime(2020, 10, 3, 18)
+    history = [(DAY, "A", "", slot, amount) for slot, amount in [(-1, None), (1, 2), (1, 2), (2, 5), (3, 6), (None, 1)]]
+    feed = [(1, evening, -1, 7, None), (1, evening, -1, 7, None), (2, noon, -1, None, True), (3, noon, 4, None, False)]
+    feed += [(4, None, 2, 8, False), (None, noon, 2, 9, False), (3, evening, 1, 3, False), (5, noon, None, 1, False)]
+    feed = [(number, time, DAY, "A", "", *rest) for number, time, *rest in feed]
+    unrevised = write_tables(tmp_path / "unrevised", volume_history=history)
+    revised = write_tables(tmp_path / "revised", volume_history=history, volume_updates=feed)
+    expected = [(-1, 0, None, 0, None, noon), (-1, 1, 2, None, noon, evening), (-1, 2, 1, 7, evening, None)]
+    expected += [(1, 0, None, 4, None, evening), (1, 1, 3, 3, evening, None), (3, 0, None, 6, None, None)]
+    expected += [(2, 0, None, 5, None, None), (2, 1, 4, 8, None, noon), (2, 2, None, 9, noon, None)]
+    expected += [(4, 1, 3, 0, noon, None)]
+    assert upkeep.volume_revision_history(spark, unrevised, str(tmp_path / "after")).count() == 4
+    for out in ["with", "after"]:
+        versions = upkeep.volume_revision_history(spark, revised, str(tmp_path / out))
+        assert_same_rows(versions.collect(), [(DAY, "A", "", *version) for version in expected])
+
+
 def test_history_is_read_as_it_was_known(spark, tmp_path):
     noon, evening = datetime(2020, 10, 3, 12), datetime(2020, 10, 3, 18)
     feed = [(noon, 1, 8, False), (noon, 1, 9, None), (evening, 1, 3, False), (noon, 2, 4, True), (evening, 3, 1, True)]
