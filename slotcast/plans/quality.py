clean_volume_history: store only the rows that are in doubt

Symptom: The job went over all rows eight times: four scans of the history, and four of a scratch copy of it with a status added.
Evidence: At 10 times sf0.1 it read 205.8 million rows for 25.0 million of input. Two of those scans served only to quarantine 0.2 million rows and count six statuses.
Fix: One summary per day gives both the post counts and the repeated slots, and one window picks the main codes, also for suspect_post_codes. Only doubtful rows are stored, the quarantine comes from them, and the report is counted during the writes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2003 -> 1564 s, shuffle 1.69 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.43 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 101 -> 168 MB; at 6 GB of input CPU 10550 -> 7852 s, shuffle 15.34 -> 15.39 GB, spill 0.00 -> 0.00 GB, read 23.11 -> 17.33 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 159 -> 168 MB; with hot keys, at 1 GB of input CPU 1889 -> 1772 s, shuffle 2.64 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 3.56 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -3,14 +3,15 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from slotcast.domain import FORECAST_MONTH
 from slotcast.operators import cleaning, quality
 from slotcast.operators.calendar import on_day_types
 from slotcast.plans.months import horizon_of, slots_of
 from slotcast.plans.shared_sql import HAS_VOLUME_KEY, TREND, TYPED_SLOTS
-from slotcast.sources.storage import output_folder, stage, store, write_record
+from slotcast.sources.storage import output_folder, reads_from, stage, store, write_record
 from slotcast.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -147,11 +148,18 @@ def clean_volume_history(spark: SparkSession, data_dir: str, output_dir: str | N
     quarantine by status, and a report accounts for every row. The result is each input row with its fate.
     """
     history, folder = Tables(spark, data_dir).history, output_folder(spark, output_dir)
-    judged = stage(cleaning.judge_rows(history))
+    clean, quarantine = f"{folder}/clean_history", f"{folder}/history_quarantine"
+    judged = cleaning.judge_rows(history)
+    if reads_from(history, clean) or reads_from(history, quarantine):
+        # Earlier output is being cleaned again, and is about to be replaced.
+        judged = stage(judged)
+    kept_count, other_counts = Observation(), Observation()
     kept = judged.where("status = 'kept'").drop("post_id").withColumnRenamed("main_post_id", "post_id")
-    store(kept.select(*history.columns), f"{folder}/clean_history")
-    store(judged.where("status != 'kept'").drop("main_post_id"), f"{folder}/history_quarantine", ["status"])
-    report = dict.fromkeys(cleaning.STATUSES, 0) | dict(judged.groupBy("status").count().collect())
+    store(kept.select(*history.columns).observe(kept_count, F.count("*").alias("kept")), clean)
+    by_status = [F.count_if(F.col("status") == name).alias(name) for name in cleaning.STATUSES if name != "kept"]
+    others = judged.where("status != 'kept'").drop("main_post_id")
+    store(others.observe(other_counts, *by_status), quarantine, ["status"])
+    report = kept_count.get | other_counts.get
     log.info("Rows by status: %s", report)
     write_record(spark, report, f"{folder}/cleaning_report")
     return judged

@@ -194,6 +194,15 @@ def holds_text(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def reads_from(rows: DataFrame, path: str) -> bool:
+    """Whether `rows` may come from the table at `path`. Files are told by name, as links can lead to the same one."""
+    if not exists(rows.sparkSession, path):
+        return False
+    stored = rows.sparkSession.read.option("recursiveFileLookup", "true").text(path)
+    read, held = ({file.rpartition("/")[2] for file in table.inputFiles()} for table in (rows, stored))
+    return not read.isdisjoint(held)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of all files under `path`."""
     file_system, location = _locate(spark, path)

@@ -14,8 +14,9 @@ from slotcast.models.slot_model import Settings
 from slotcast.models.usual_volume import UsualVolume
 from slotcast.operators import cleaning, finalize, quality, revisions, splitting, totals, updates
 from slotcast.plans import forecasting, months, time_series, upkeep
+from slotcast.plans import quality as quality_jobs
 from slotcast.plans.steps import exploring, trend
-from slotcast.sources import key_filter
+from slotcast.sources import key_filter, storage
 from slotcast.sources.csv_files import store_csv
 from slotcast.sources.tables import Tables
 from slotcast.streaming import volume
@@ -174,6 +175,17 @@ def test_cleaning_groups_only_the_days_that_repeat_a_slot(fresh, tmp_path, given
     assert max(table.count() for table in staged) < 200
 
 
+def test_cleaning_stores_only_doubtful_rows_and_sets_them_aside_without_the_history(fresh, tmp_path, given_to):
+    history = [(DAY, f"P{post}", "A1", slot, 5) for post in range(100) for slot in range(1, 11)]
+    data_dir = write_tables(tmp_path, volume_history=[*history, (DAY, "p7", "A1", 3, 6), (DAY, "P8", "A1", 0, 6)])
+    stored = given_to(storage, "store", fresh)
+    judged = quality_jobs.clean_volume_history(fresh, data_dir)
+    assert max(table.count() for table in stored) < 200
+    assert sum("volume_history" in "".join(table.inputFiles()) for table in stored) == 2
+    assert judged.count() == 1002
+    assert "volume_history" not in "".join(judged.where("status != 'kept'").inputFiles())
+
+
 def test_hand_in_text_is_made_after_the_sort(fresh, folders, given_to):
     tables, ordered = Tables(fresh, folders["odd"]), given_to(finalize, "with_position", fresh)
     assert "line_text" in finalize.hand_in_lines(tables.predictions, tables.day_template).columns

@@ -4,9 +4,12 @@ import json
 import math
 from datetime import date, datetime
 
+import pytest
+
+from slotcast.operators.cleaning import STATUSES
 from slotcast.operators.preprocessing import Preprocessor
 from slotcast.plans import quality, upkeep
-from slotcast.sources.storage import small_table
+from slotcast.sources.storage import reads_from, small_table
 from slotcast.sources.tables import Tables, with_paths
 from tests import made_up
 from tests.support import assert_result_is, assert_same_rows, duck, file_text, write_tables
@@ -32,6 +35,37 @@ def test_cleaning_accounts_for_every_row_and_leaves_a_readable_history(spark, tm
     assert json.loads(file_text(out / "cleaning_report")) == counts
 
 
+@pytest.mark.parametrize("source", ["empty", "odd"])
+def test_cleaning_report_counts_the_result(spark, folders, tmp_path, source):
+    judged = quality.clean_volume_history(spark, folders[source], str(tmp_path)).toArrow()
+    assert_result_is(duck(folders[source], result=judged), quality.CLEAN_VOLUME_HISTORY_SQL)
+    statuses = judged["status"].to_pylist()
+    assert json.loads(file_text(tmp_path / "cleaning_report")) == {name: statuses.count(name) for name in STATUSES}
+
+
+def test_defective_rows_keep_their_fault_and_still_count_for_their_spelling(spark, tmp_path):
+    # These rows are made up, and faulty on purpose.
+    fates = [("k1", None, 1, "k1", "null_key")] * 3 + [("K1", 1, 5, "k1", "kept"), ("k1", 1, 5, "k1", "copy")]
+    fates += [("K1", 2, 1, "k1", "conflict"), ("k1", 2, 2, "k1", "conflict"), ("K1", 2, None, "k1", "bad_amount")]
+    fates += [("B", 1, -1, "B", "bad_amount")] * 2 + [("B", 1, 5, "B", "kept"), ("B", 1, 5, "B", "copy")]
+    fates += [(None, 1, 5, None, "null_key")] * 2 + [("B", 65, 5, "B", "bad_slot")] * 2
+    data_dir = write_tables(tmp_path, volume_history=[(DAY, post, "", slot, n) for post, slot, n, *_ in fates])
+    assert_same_rows(quality.clean_volume_history(spark, data_dir).drop("work_date", "biz_type").collect(), fates)
+
+
+def test_clean_history_can_be_cleaned_again_in_place(spark, tmp_path):
+    history, out = [(DAY, "A", "A1", slot, 5) for slot in (1, 2)], tmp_path / "out"
+    data_dir = write_tables(tmp_path / "in", volume_history=[*history, history[0]])
+    quality.clean_volume_history(spark, data_dir, str(out))
+    (tmp_path / "link").symlink_to(out / "clean_history")
+    cleaned = with_paths(data_dir, volume_history=tmp_path / "link")
+    judged = quality.clean_volume_history(spark, cleaned, str(out))
+    assert_same_rows(judged.collect(), [(*row, "A", "kept") for row in history])
+    assert_same_rows(Tables(spark, cleaned).history.collect(), history)
+    assert not reads_from(Tables(spark, cleaned).history, str(out / "history_quarantine"))
+    assert not reads_from(Tables(spark, data_dir).history, str(out / "clean_history"))
+
+
 def test_revisions_merged_late_and_twice_equal_one_merge(spark, folders, tmp_path):
     tables = made_up.odd_tables()
     history, feed = tables["volume_history"], tables["volume_updates"]
