slot_lag_features: shuffle bare totals, neighbouring slots together

Symptom: The job shuffled nine times the size of its input, most of it to bring slot totals to the lag windows.
Evidence: At 10 times sf0.1 that shuffle wrote 260 of 352 MB. Each row carried a day type and a day number that follow from its date, and hashing by single slot scattered rows that compress well side by side.
Fix: Shuffle the four columns of a total by post and group of eight slots, and join the calendar afterwards. Groups fill tasks less evenly, so the windows get twice the usual number of tasks, which grows with the input.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 950 -> 995 s, shuffle 4.84 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 235 -> 285 MB; at 6 GB of input CPU 5521 -> 4763 s, shuffle 29.37 -> 16.72 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.91 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 436 -> 302 MB; with hot keys, at 1 GB of input CPU 912 -> 905 s, shuffle 4.33 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 201 -> 252 MB.

@@ -8,7 +8,8 @@ from slotcast.functions.amounts import quotient
 from slotcast.functions.dates import format_slash_date, month_start
 from slotcast.operators.calendar import join_by_date, with_day_type
 from slotcast.operators.ordering import with_position
-from slotcast.operators.totals import POST_MONTH, with_month_no
+from slotcast.operators.totals import POST_MONTH, pack_and_place, with_month_no
+from slotcast.session import shuffle_width
 from slotcast.sources.storage import checkpoint, stage
 
 TRAILING_ROWS = 200
@@ -19,14 +20,25 @@ BLOCK_ROWS = 100_000
 
 
 def with_slot_lags(slots: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Add the same slot's total a day, a week and four weeks earlier, and on the last day with the same code."""
-    same_slot = Window.partitionBy("post_id", "periods").orderBy("day_no")
-    same_type = Window.partitionBy("post_id", "periods", "day_type").orderBy("day_no")
-    rows = with_day_type(slots, calendar, "left").withColumn("day_no", F.unix_date("work_date"))
-    return rows.select(
+    """Add the same slot's total a day, a week and four weeks earlier, and on the last day with the same code.
+
+    The totals are shuffled bare, and a post's neighbouring slots go to the same task. They were summed side by side, so
+    they stay next to each other and compress well.
+    """
+    first_slot, _ = pack_and_place()
+    # Slots in groups fill tasks less evenly than single ones, and a task holds its rows in two sorts at once.
+    tasks = 2 * shuffle_width(slots.sparkSession)
+    spread = slots.repartition(tasks, "post_id", first_slot).select("*", first_slot)
+    slot = ["post_id", "periods", "first_slot"]
+    same_slot = Window.partitionBy(*slot).orderBy("day_no")
+    same_type = Window.partitionBy(*slot, "day_type").orderBy("work_date")
+    last_same_type = F.when(F.col("day_type").isNotNull(), F.lag("amount").over(same_type))
+    # This window comes first, so that no sort carries both the day type and the lags.
+    rows = with_day_type(spread, calendar, "left").withColumn("last_same_type", last_same_type)
+    return rows.withColumn("day_no", F.unix_date("work_date")).select(
         *slots.columns,
         *[F.max("amount").over(same_slot.rangeBetween(-days, -days)).alias(f"lag_{days}d") for days in LAG_DAYS],
-        F.when(F.col("day_type").isNotNull(), F.lag("amount").over(same_type)).alias("last_same_type"),
+        "last_same_type",
     )
 
 

@@ -13,7 +13,7 @@ from slotcast.models import day_shapes, training
 from slotcast.models.slot_model import Settings
 from slotcast.models.usual_volume import UsualVolume
 from slotcast.operators import cleaning, finalize, quality, revisions, splitting, totals, updates
-from slotcast.plans import forecasting, months, time_series, upkeep
+from slotcast.plans import features, forecasting, months, time_series, upkeep
 from slotcast.plans import quality as quality_jobs
 from slotcast.plans.steps import exploring, trend
 from slotcast.sources import key_filter, storage
@@ -186,6 +186,36 @@ def test_cleaning_stores_only_doubtful_rows_and_sets_them_aside_without_the_hist
     assert "volume_history" not in "".join(judged.where("status != 'kept'").inputFiles())
 
 
+def test_lags_shuffle_bare_totals_once_with_neighbouring_slots_together(fresh, folders, plan):
+    lagged = features.slot_lag_features(fresh, folders["odd"])
+    text = plan(lagged)
+    assert text.count("Exchange hashpartitioning") == 2
+    assert text.index("BroadcastHashJoin") < text.index("Exchange hashpartitioning")
+    tasks = lagged.select("post_id", totals.pack_and_place()[0], F.spark_partition_id().alias("task"), "lag_1d")
+    assert tasks.groupBy("post_id", "first_slot").agg(F.count_distinct("task").alias("n")).where("n > 1").isEmpty()
+
+
+def test_lags_keep_odd_slots_apart_and_pass_over_odd_rows(fresh, tmp_path):
+    # These rows are made up, and faulty on purpose. The calendar lacks the 3rd, and has no code for the 8th and 9th.
+    days, slots = {day: date(2020, 10, day) for day in (1, 2, 3, 8, 9, 29)}, [-1, 0, 7, 8, 99]
+    calendar = [(days[1], "WN"), (days[2], "wn"), (days[8], None), (days[9], None), (days[29], "WN")]
+    history = [(days[day], "", "A1", slot, day * slot) for day in days for slot in slots]
+    history += [(days[1], "A", None, 1, 2)] * 2 + [(days[2], "A", "A1", 1, None)]
+    history += [(None, "A", "A1", 1, 5), (days[3], None, "A1", 1, 5), (days[3], "A", "A1", None, 5)]
+    data_dir = write_tables(tmp_path, volume_history=history, work_calendar=calendar)
+    earlier = {1: [None] * 4, 2: [1, None, None, None], 3: [2, None, None, None], 8: [None, 1, None, None]}
+    earlier |= {9: [8, 2, None, None], 29: [None, None, 1, 1]}
+    expected = [(days[d], "", slot, *[n and n * slot for n in [d, *earlier[d]]]) for d in days for slot in slots]
+    expected += [(days[1], "A", 1, 4, None, None, None, None), (days[2], "A", 1, 0, 4, None, None, None)]
+    assert_same_rows(features.slot_lag_features(fresh, data_dir).collect(), expected)
+
+
+def test_lags_get_more_tasks_as_the_history_grows(narrow, folders):
+    narrow.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1g")
+    narrow.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    assert_spread(features.slot_lag_features(narrow, folders["sample"]))
+
+
 def test_hand_in_text_is_made_after_the_sort(fresh, folders, given_to):
     tables, ordered = Tables(fresh, folders["odd"]), given_to(finalize, "with_position", fresh)
     assert "line_text" in finalize.hand_in_lines(tables.predictions, tables.day_template).columns
